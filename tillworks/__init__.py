@@ -1,3 +1 @@
 """Loading, checking and analysing an online shop's data with Apache Spark."""
-
-__version__ = "0.1.0"

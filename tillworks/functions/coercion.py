@@ -2,13 +2,11 @@
 
 Spark's casts accept more than the loader may: ``2024`` as a date, ``1e3`` as a price, ``true`` as
 a number. Each conversion therefore checks the spelling first, and gives null for a value that is
-misspelled or does not fit.
+misspelled or does not fit. The functions take and return SQL expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType
 
 from tillworks.schema import TEXT, Field
@@ -22,26 +20,31 @@ _SPELLINGS = {
 }
 
 
-def from_text(text: Column, field: Field) -> Column:
+def from_text(text: str, field: Field) -> str:
     """The typed value of a CSV field; surplus decimals are rounded half away from zero."""
     if field.type == TEXT:
-        return F.when(F.char_length(text) <= field.max_length, text)
-    value = text.try_cast(field.type)
-    acceptable = text.rlike(_SPELLINGS[type(field.type)])
+        return f"CASE WHEN char_length({text}) <= {field.max_length} THEN {text} END"
+    value = f"try_cast({text} AS {field.type.simpleString()})"
+    acceptable = f"{text} RLIKE r'{_SPELLINGS[type(field.type)]}'"
     if field.bounds:
-        acceptable &= value.between(*field.bounds)
-    return F.when(acceptable, value)
+        acceptable += f" AND {value} >= {field.bounds[0]} AND {value} <= {field.bounds[1]}"
+    return f"CASE WHEN {acceptable} THEN {value} END"
 
 
-def from_json_number(value: Column, field: Field) -> Column:
+def from_json_number(variant: str, field: Field) -> str:
     """The typed value of a JSON number held as a variant.
 
     An absent value takes the field's default, whereas an explicit JSON null is invalid. Whole
     number fields accept no fraction or exponent, not even ``5.0``.
     """
-    kind = F.schema_of_variant(value)
-    acceptable = kind == "BIGINT"
+    sql_type = field.type.simpleString()
+    kind = f"schema_of_variant({variant})"
     if isinstance(field.type, DecimalType):
-        acceptable = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    default = F.lit(field.default).cast(field.type)
-    return F.when(value.isNull(), default).when(acceptable, value.try_cast(field.type))
+        acceptable = f"substring_index({kind}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
+    else:
+        acceptable = f"{kind} = 'BIGINT'"
+    default = "NULL" if field.default is None else field.default
+    return f"""CASE
+        WHEN {variant} IS NULL THEN CAST({default} AS {sql_type})
+        WHEN {acceptable} THEN try_cast({variant} AS {sql_type})
+    END"""

@@ -1,43 +1,34 @@
-"""Splitting CSV lines and parsing JSON bodies, strictly and inside the JVM."""
+"""Splitting CSV lines and parsing JSON bodies, strictly and inside the JVM.
 
-from __future__ import annotations
+The functions take and return SQL expressions.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 # A CSV field is wholly quoted, with "" for a quote, or has neither quote nor comma. Possessive
 # quantifiers keep matching linear and off the stack, however long the field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _END_OF_BODY = "end of body"
 _LONG_FRACTION = r"(\.0*+[0-9]{12})[0-9]++"
 
 
-def evaluated_once(costly: Column) -> Column:
-    """Select ``costly`` so that later filters use its result instead of recomputing it.
-
-    Spark pushes a filter below a projection by copying the projected expression into every place
-    where the filter mentions it, but it does not push filters below a generator.
-    """
-    return F.explode(F.array(costly))
-
-
-def split_csv_line(line: Column) -> Column:
-    """The fields of a CSV line with their quotes still on, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), quoted_fields
-    )
-
-
-def unquote(field: Column) -> Column:
-    """The text that a field from ``split_csv_line`` stands for."""
-    inner = F.substring(field, 2, F.char_length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_csv_line(line: str) -> str:
+    """The fields of a CSV line with their quoting undone, or null if that quoting is broken."""
+    return rf"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN transform(
+            regexp_extract_all({line} || ',', r'({_FIELD}),', 1),
+            field -> if(
+                startswith(field, '"'),
+                replace(substring(field, 2, char_length(field) - 2), '""', '"'),
+                field
+            )
+        )
+    END"""
 
 
-def parse_enclosed_json(body: Column) -> Column:
+def parse_enclosed_json(body: str) -> str:
     """Parse a JSON text into a variant for ``enclosed_json_value``.
 
     Spark's parser stops after the first value and ignores what follows, so the body is enclosed
@@ -45,11 +36,12 @@ def parse_enclosed_json(body: Column) -> Column:
     Fractions are cut after twelve significant digits, which cannot change how they round to two
     places, whereas reading a longer number as a double can.
     """
-    shortened = F.regexp_replace(body, _LONG_FRACTION, "$1")
-    return F.try_parse_json(F.concat(F.lit("["), shortened, F.lit(f',"{_END_OF_BODY}"]')))
+    shortened = f"regexp_replace({body}, r'{_LONG_FRACTION}', '$1')"
+    return f"""try_parse_json('[' || {shortened} || ',"{_END_OF_BODY}"]')"""
 
 
-def enclosed_json_value(enclosed: Column, key: str, value_type: str = "variant") -> Column:
+def enclosed_json_value(enclosed: str, key: str, value_type: str = "variant") -> str:
     """The body's value under ``key``; null unless the body is one JSON object with such a value."""
-    intact = F.try_variant_get(enclosed, "$[1]", "string") == _END_OF_BODY
-    return F.when(intact, F.try_variant_get(enclosed, f"$[0].{key}", value_type))
+    return f"""CASE WHEN try_variant_get({enclosed}, '$[1]', 'string') = '{_END_OF_BODY}'
+        THEN try_variant_get({enclosed}, '$[0].{key}', '{value_type}')
+    END"""

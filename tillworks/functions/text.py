@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.schema import TEXT, Field
-
 
 def folded(text: Column | str) -> Column:
     """Text that compares, groups and joins ignoring case and accents, but not white space."""
     return F.collate(text, "UNICODE_CI_AI")
-
-
-def comparable(field: Field) -> Column:
-    """A key column in the form in which it is compared: text folded, numbers as they are."""
-    return folded(field.name) if field.type == TEXT else F.col(field.name)

@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Putting DataFrames together, and steering how Spark distributes the work on them."""
 
 from __future__ import annotations
 
@@ -6,30 +6,53 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows of settings or status as a frame with the given DDL columns."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, where one key may be very common, to a computed frame with a row per key.
+    """Join ``rows``, where one key may be very common, to an aggregate with one row per key.
 
     Adaptive execution splits the partition of a hot key only when both sides of the join come
-    straight from a shuffle. A frame that was just grouped or joined on the key would keep its
-    partitioning and so prevent the split; rebalancing it first removes that obstacle.
+    straight from a shuffle, and an aggregate that is already partitioned by the key gets none.
+    Passing its key through an identity that Spark does not see through brings that shuffle back.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
-def status_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A job's few status rows as a frame with the given DDL columns, without a Python worker."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small scan out to all cores, ahead of work that is heavy per row.
+
+    A few files, each perhaps one unsplittable row group, would leave most cores idle. A scan with
+    more splits than cores is left alone, as is a stream, whose size is unknown.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, F.xxhash64(*rows.columns))
+
+
+def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a column so that later filters use its value instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into every place
+    where the filter mentions it, but it cannot push a filter below the generator that feeds it.
+    """
+    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import comparable
+from tillworks.functions.text import folded
 from tillworks.operators.frames import lookup, union_all
 from tillworks.operators.ordered import SumBefore, in_order
-from tillworks.schema import TABLES, Field
+from tillworks.schema import TABLES, TEXT, Field
 
 
 def null_columns(columns: Sequence[str]) -> Column:
@@ -32,31 +32,41 @@ def count_nulls(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFra
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def repeated_values(rows: DataFrame, field: Field, within: Sequence[str] = ()) -> DataFrame:
-    """The non-null values of a key that several rows share, with their ``record_count``.
+def compared(rows: DataFrame, column: str) -> Column:
+    """A key column in the form in which it is compared: text folded, numbers as they are."""
+    return folded(column) if rows.schema[column].dataType == TEXT else F.col(column)
 
-    Text is compared ignoring case and accents; ``value`` is its lowest spelling.
+
+def repeated_values(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of a key ``column`` that several rows share, with their ``record_count``.
+
+    The values come as text. Text is compared ignoring case and accents and is reported in its
+    lowest spelling.
     """
     return (
-        rows.where(F.col(field.name).isNotNull())
-        .groupBy(*within, comparable(field).alias("_compared"))
-        .agg(F.min(field.name).alias("value"), F.count("*").alias("record_count"))
+        rows.where(F.col(column).isNotNull())
+        .groupBy(*within, compared(rows, column).alias("_compared"))
+        .agg(F.min(column).cast("string").alias(column), F.count("*").alias("record_count"))
         .where(F.col("record_count") > 1)
         .drop("_compared")
     )
 
 
 def refuse_repeats(
-    rows: DataFrame, field: Field, order_by: Sequence[str], reason: str, within: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    order_by: Sequence[str],
+    reason: Column,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Give ``reason`` to each row whose value in ``field`` an earlier row already holds.
+    """Give ``reason`` to each row whose value in ``column`` an earlier row already holds.
 
     Rows with a null value, or whose ``reason`` column is already filled, take no part. Only the
     values that repeat are joined back, and those are usually few.
     """
     key = [*within, "_compared"]
     position = F.struct(*order_by)
-    keyed = rows.withColumn("_compared", F.when(F.col("reason").isNull(), comparable(field)))
+    keyed = rows.withColumn("_compared", F.when(F.col("reason").isNull(), compared(rows, column)))
     first_holders = (
         keyed.where(F.col("_compared").isNotNull())
         .groupBy(*key)
@@ -64,13 +74,14 @@ def refuse_repeats(
         .where(F.col("_holders") > 1)
     )
     verdict = F.when(position > F.col("_first"), reason).otherwise(F.col("reason"))
-    return lookup(keyed, first_holders, key, "left").withColumn("reason", verdict).select(rows.columns)
+    judged = lookup(keyed, first_holders, key, "left").withColumn("reason", verdict)
+    return judged.select(rows.columns)
 
 
 def orphans(children: DataFrame, foreign_key: Field, parents: DataFrame) -> DataFrame:
     """The rows of ``children`` whose foreign key matches no row of ``parents``."""
-    keys = parents.select(comparable(TABLES[foreign_key.parent].key).alias("_parent_key"))
-    return children.join(keys, comparable(foreign_key) == F.col("_parent_key"), "left_anti")
+    keys = parents.select(compared(parents, TABLES[foreign_key.parent].key.name).alias("_parent"))
+    return children.join(keys, compared(children, foreign_key.name) == F.col("_parent"), "left_anti")
 
 
 def highest_id(*tables: DataFrame) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +37,7 @@ def repeat_purchase_scores(
     )
 
     def buyers(snapshot: str) -> DataFrame:
-        rows = history.select("user_id", f"{snapshot}.*").where(F.col("orders_before") > 0)
-        return rows.withColumn("features", array_to_vector(F.col("habits")))
+        return history.select("user_id", f"{snapshot}.*").where(F.col("orders_before") > 0)
 
     scores = _predict_reorders(buyers("training"), buyers("held_out")).select(
         "user_id", "orders_before", "reordered", "probability"
@@ -83,9 +82,15 @@ def _predict_reorders(training: DataFrame, buyers: DataFrame) -> DataFrame:
     examples, reorders = training.agg(F.count("*"), F.count_if("reordered")).first()
     if reorders in (0, examples):
         return buyers.withColumn("probability", F.lit((reorders + 1) / (examples + 2)))
-    regression = LogisticRegression(regParam=0.001, tol=1e-4, probabilityCol="chances")
-    model = regression.fit(training.withColumn("label", F.col("reordered").cast("double")))
-    return model.transform(buyers).withColumn("probability", vector_to_array(F.col("chances"))[1])
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(
+        training.select(
+            array_to_vector(F.col("habits")).alias("features"),
+            F.col("reordered").cast("double").alias("label"),
+        )
+    )
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum(F.get("habits", place) * weight for place, weight in enumerate(weights))
+    return buyers.withColumn("probability", 1 / (1 + F.exp(-log_odds - model.intercept)))
 
 
 def _ranking_quality(scores: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from tillworks.plans.loading.feed_jobs import fetch_from_service
 from tillworks.plans.loading.refresh import apply_export, check_exports
 from tillworks.plans.reports.business import stockout_risk
 from tillworks.sources.csv_files import read_export_folder
-from tillworks.sources.exports import CsvExports
 from tillworks.sources.feed_client import FeedUnreachableError, Transport, http_transport
 from tillworks.sources.shop import Shop
 from tillworks.storage.warehouse import Warehouse
@@ -39,8 +38,8 @@ def load_warehouse(
     Running the load again is all the repair that takes.
     """
     warehouse.create_tables(database)
-    exports = check_exports(warehouse, CsvExports.newest(export_lines))
-    loaded = any(apply_export(warehouse, export) for export in exports.values())
+    exports = check_exports(warehouse, export_lines, newest_only=True)
+    loaded = any(apply_export(warehouse, export) for export in exports)
     if loaded:
         enrich_products(warehouse, read_feed(), _stored(warehouse).products)
     return loaded

@@ -27,11 +27,10 @@ def enrich_products(warehouse: Warehouse, responses: DataFrame, products: DataFr
     fetches are stored, each with its first cause of failure, as the table ``failed_fetches``.
     """
     parsed = materialize(feed.flatten_pages(feed.parse_pages(responses), keep_empty=True))
-    walk = feed.walk_fetches(parsed.where(F.col("pos").isNull() | (F.col("pos") == 0)))
-    walked_pages = materialize(walk.pages.select("page_id"))
-    records = parsed.where(F.col("pos").isNotNull()).join(walked_pages, "page_id", "left_semi")
+    visits = materialize(feed.walk_fetches(parsed.where("pos IS NULL OR pos = 0")))
+    records = parsed.where("pos IS NOT NULL").join(visits, "page_id", "left_semi")
 
-    warehouse.replace({"failed_fetches": _failed_fetches(walk, records, products)})
+    warehouse.replace({"failed_fetches": _failed_fetches(visits, records, products)})
     failed = warehouse.read("failed_fetches")
     if failures := failed.count():
         log.warning("%d fetches failed; see failed_fetches in %s", failures, warehouse.root)
@@ -103,7 +102,7 @@ def _merge_details(warehouse: Warehouse, readings: DataFrame, products: DataFram
     return warehouse.rewrite(PRODUCT_DETAILS, merged)
 
 
-def _failed_fetches(walk: feed.Walk, records: DataFrame, products: DataFrame) -> DataFrame:
+def _failed_fetches(visits: DataFrame, records: DataFrame, products: DataFrame) -> DataFrame:
     """Each failed fetch with the place and ``cause`` of its first failure."""
     place = ["fetch_id", "page_skip", "pos"]
     invalid = records.where(~F.col("valid"))
@@ -116,9 +115,9 @@ def _failed_fetches(walk: feed.Walk, records: DataFrame, products: DataFrame) ->
     bad_values = feed.keep_known_products(invalid, products).select(
         *place, complaint.alias("cause")
     )
-    unfinished = walk.ends.where(~F.col("complete")).select(
+    unfinished = visits.where(F.col("page_id").isNull()).select(
         "fetch_id",
-        F.col("end_skip").alias("page_skip"),
+        "page_skip",
         F.lit(None).cast("int").alias("pos"),
         F.lit("no readable page").alias("cause"),
     )

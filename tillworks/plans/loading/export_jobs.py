@@ -7,18 +7,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import status_frame, union_all
+from tillworks.operators.frames import small_frame
 from tillworks.operators.integrity import null_columns
-from tillworks.schema import CSV_TABLES, FILE_ORDER, ORDERS, USERS, Table
-from tillworks.sources.exports import CsvExports, per_table
+from tillworks.schema import CSV_TABLES, FILE_ORDER, ORDERS, USERS
+from tillworks.sources import exports
 from tillworks.sources.shop import Shop
 
-_KEYED_BY_ID = tuple(table for table in CSV_TABLES if table.key.name == "id")
-
 
 def csv_scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user record as text, bound by its file's header and otherwise exactly as written."""
-    records = CsvExports(Shop(spark, data_dir).table("export_lines")).records(USERS)
+    records = exports.raw_records(Shop(spark, data_dir).table("export_lines"), [USERS])
     return records.select(
         *FILE_ORDER,
         "export_no",
@@ -29,10 +27,9 @@ def csv_scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_order_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed order record as its declared types, naming the columns that fail."""
-    records = CsvExports(Shop(spark, data_dir).table("export_lines")).typed_records(ORDERS)
-    return records.where(~F.col("reason").eqNullSafe("malformed")).select(
-        *FILE_ORDER, *ORDERS.columns, null_columns(ORDERS.columns).alias("bad_columns")
-    )
+    records = exports.checked_records(Shop(spark, data_dir).table("export_lines"), [ORDERS])
+    typed = exports.typed_rows(records.where(F.col("values").isNotNull()), ORDERS, *FILE_ORDER)
+    return typed.withColumn("bad_columns", null_columns(ORDERS.columns))
 
 
 def export_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +38,12 @@ def export_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the first valid record of an id counts, and values are compared as their types. Each
     record is sent to the two comparisons that it is a side of, so one shuffle serves all exports.
     """
-    exports = CsvExports(Shop(spark, data_dir).table("export_lines"))
-    sides = status_frame(
+    lines = Shop(spark, data_dir).table("export_lines")
+    sides = small_frame(
         spark,
         (
             (export_no, newer, export_no == newer)
-            for older, newer in pairwise(exports.contents)
+            for older, newer in pairwise(exports.export_contents(lines))
             for export_no in (older, newer)
         ),
         "export_no int, comparison int, is_new boolean",
@@ -54,7 +51,8 @@ def export_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     position = F.struct(*FILE_ORDER)
     old, new = F.col("old"), F.col("new")
     differing = (
-        union_all(_canonical_records(exports, table) for table in _KEYED_BY_ID)
+        exports.checked_records(lines, [table for table in CSV_TABLES if table.key.name == "id"])
+        .where(F.col("reason").isNull())
         .join(sides, "export_no")
         .groupBy("comparison", "table_name", "id")
         .agg(
@@ -63,8 +61,7 @@ def export_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(~old.eqNullSafe(new))
     )
-    names = per_table(_KEYED_BY_ID, lambda table: F.lit(table.columns[1:]))
-    changed = F.filter(names, lambda _, place: F.get(old, place) != F.get(new, place))
+    changed = F.filter(exports.column_names(), lambda _, place: old[place] != new[place])
     change_type = F.when(old.isNull(), "INSERT").when(new.isNull(), "DELETE").otherwise("UPDATE")
     return differing.select(
         F.col("comparison").alias("export_no"),
@@ -73,10 +70,3 @@ def export_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
         change_type.alias("change_type"),
         F.when(change_type == "UPDATE", F.array_join(changed, ",")).alias("changed_columns"),
     )
-
-
-def _canonical_records(exports: CsvExports, table: Table) -> DataFrame:
-    """A table's valid records with ``values`` spelled one way, so that ``11`` equals ``11.00``."""
-    values = F.array(*(F.col(name).cast("string") for name in table.columns[1:]))
-    valid = exports.typed_records(table).where(F.col("reason").isNull())
-    return valid.select("export_no", "table_name", "id", *FILE_ORDER, values.alias("values"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import status_frame
+from tillworks.operators.frames import small_frame
 from tillworks.schema import PRODUCT_DETAILS
 from tillworks.sources import feed
 from tillworks.sources.feed_client import FeedUnreachableError, Transport, fetch_feed
 from tillworks.sources.shop import Shop
+from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
 
@@ -26,7 +27,7 @@ def land_feed(warehouse: Warehouse, endpoints: DataFrame, transport: Transport)
 def fetch_from_service(warehouse: Warehouse, url: str, transport: Transport) -> DataFrame:
     """Land one new fetch of the feed at ``url``; fail if the service does not answer at all."""
     endpoint = (_last_landed(warehouse, "fetch_id") + 1, url)
-    endpoints = status_frame(warehouse.spark, [endpoint], "fetch_id bigint, endpoint string")
+    endpoints = small_frame(warehouse.spark, [endpoint], "fetch_id bigint, endpoint string")
     responses = land_feed(warehouse, endpoints, transport)
     if responses.where(F.col("body").isNotNull()).isEmpty():
         raise FeedUnreachableError(f"no answer from {url}")
@@ -35,19 +36,18 @@ def fetch_from_service(warehouse: Warehouse, url: str, transport: Transport) ->
 
 def summarize_fetches(responses: DataFrame) -> DataFrame:
     """One row per fetch: what it received, what its walk used and whether it reached its total."""
-    walk = feed.walk_fetches(feed.parse_pages(responses))
-    used = walk.pages.groupBy("fetch_id").agg(
-        F.count("*").alias("pages_walked"),
-        F.sum("record_count").alias("records_fetched"),
-        F.max_by("total", "page_skip").alias("last_total"),
-    )
-    return (
-        responses.groupBy("fetch_id")
-        .agg(F.count("*").alias("responses"))
-        .join(used, "fetch_id", "left")
-        .fillna(0, ["pages_walked", "records_fetched"])
-        .join(walk.ends.select("fetch_id", "complete"), "fetch_id")
+    pages = materialize(feed.parse_pages(responses).drop("body", "records"))
+    walks = (
+        feed.walk_fetches(pages)
+        .groupBy("fetch_id")
+        .agg(
+            F.count("page_id").alias("pages_walked"),
+            F.zeroifnull(F.sum("record_count")).alias("records_fetched"),
+            F.expr("max_by(total, page_skip) FILTER (WHERE page_id IS NOT NULL) AS last_total"),
+            F.every(F.col("page_id").isNotNull()).alias("complete"),
+        )
     )
+    return pages.groupBy("fetch_id").agg(F.count("*").alias("responses")).join(walks, "fetch_id")
 
 
 def feed_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:

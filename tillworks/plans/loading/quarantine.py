@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_all
 from tillworks.operators.integrity import refuse_repeats
-from tillworks.schema import CSV_TABLES, FILE_ORDER, Table
-from tillworks.session import map_concurrently
-from tillworks.sources.exports import CsvExports
+from tillworks.schema import CSV_TABLES, FILE_ORDER
+from tillworks.sources import exports
 from tillworks.sources.shop import Shop
 from tillworks.storage.scratch import materialize
-from tillworks.storage.warehouse import Version, Warehouse
+from tillworks.storage.warehouse import Warehouse
 
-OUTCOMES = ("malformed", "bad_value", "repeated_key", "repeated_unique", "loaded")
+REASONS = ("malformed", "bad_value", "repeated_key", "repeated_unique")
 
 
 def csv_load_with_quarantine(
@@ -25,44 +21,40 @@ def csv_load_with_quarantine(
     """Store what is usable of every export, instead of refusing an export for one bad record.
 
     A record is set aside if it is malformed, has an invalid value, or repeats the key, email or
-    slug of an earlier record. The seven typed tables, partitioned by ``export_no``, and the table
-    ``quarantine``, with each refused line and its reason, replace those of an earlier run.
-    Returns how many records of each export and table had each outcome.
+    slug of an earlier record. The seven typed tables and the table ``quarantine``, with each
+    refused line and its reason, are partitioned by ``export_no`` and replace those of an earlier
+    run. Returns how many records of each export and table had each outcome.
     """
     lines = Shop(spark, data_dir).table("export_lines")
-    exports = CsvExports(lines)
-    warehouse = Warehouse(spark, target_dir)
-    staged = map_concurrently(spark, partial(_stage_by_outcome, warehouse, exports), CSV_TABLES)
-    outcomes = union_all(
-        warehouse.read_version(version).select("export_no", "table_name", *FILE_ORDER, "outcome")
-        for version in staged.values()
-    )
-    refused = outcomes.where(F.col("outcome") != "loaded")
-    quarantine = lines.join(
-        materialize(refused.select(*FILE_ORDER, F.col("outcome").alias("reason"))), list(FILE_ORDER)
-    )
-    loaded = {
-        table.name: warehouse.partition(version, "outcome", "loaded").showing(
-            [*table.columns, "export_no"]
+    records = exports.stage_records(lines)
+    refused = materialize(_refusals(records))
+    good = records.join(refused, list(FILE_ORDER), "left_anti")
+    tables = {table.name: exports.typed_rows(good, table, "export_no") for table in CSV_TABLES}
+    quarantine = lines.join(refused, list(FILE_ORDER))
+    Warehouse(spark, target_dir).replace({**tables, "quarantine": quarantine}, ["export_no"])
+
+    counts = (
+        records.drop("reason")
+        .join(refused, list(FILE_ORDER), "left")
+        .groupBy(*exports.PER_TABLE)
+        .agg(
+            F.count("*").alias("records_read"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
+            F.count_if(F.col("reason").isNull()).alias("loaded"),
         )
-        for table, version in staged.items()
-    }
-    warehouse.publish({**loaded, "quarantine": warehouse.stage("quarantine", quarantine)})
-
-    counts = outcomes.groupBy("export_no", "table_name").agg(
-        F.count("*").alias("records_read"),
-        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
     )
-    with_files = exports.tables_with_files().where(F.col("table_name").isin(list(loaded)))
-    return with_files.join(counts, ["export_no", "table_name"], "left").fillna(0)
+    with_files = exports.tables_with_files(lines).where(F.col("table_name").isin(list(tables)))
+    return with_files.join(counts, list(exports.PER_TABLE), "left").fillna(0)
 
 
-def _stage_by_outcome(warehouse: Warehouse, exports: CsvExports, table: Table) -> Version:
-    """Write a table's records partitioned by outcome, so that the loaded ones need no copy."""
-    records = materialize(exports.typed_records(table).drop("line_text"))
-    records = refuse_repeats(records, table.key, FILE_ORDER, "repeated_key", ["export_no"])
-    if table.unique:
-        unique = table.field(table.unique)
-        records = refuse_repeats(records, unique, FILE_ORDER, "repeated_unique", ["export_no"])
-    judged = records.withColumn("outcome", F.coalesce("reason", F.lit("loaded"))).drop("reason")
-    return warehouse.stage(table.name, judged, partition_by=["outcome", "export_no"])
+def _refusals(records: DataFrame) -> DataFrame:
+    """The place and ``reason`` of each record that fails a check. Only keys are shuffled."""
+    judged = refuse_repeats(records, "id", FILE_ORDER, F.lit("repeated_key"), exports.PER_TABLE)
+    # Tables without a text key are done, and they hold nearly all the records.
+    open_or_refused = materialize(
+        judged.where("reason IS NOT NULL OR text_key IS NOT NULL").drop("values")
+    )
+    judged = refuse_repeats(
+        open_or_refused, "text_key", FILE_ORDER, exports.text_key_reason(), exports.PER_TABLE
+    )
+    return judged.where("reason IS NOT NULL").select(*FILE_ORDER, "reason")

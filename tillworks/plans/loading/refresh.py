@@ -1,35 +1,34 @@
 """Replacing the warehouse with a CSV export: all seven tables or none.
 
-Each table is parsed once, for all exports together, into an unpublished version. The rules are
-checked on those files, and a sound export is then published without copying anything.
+One pass parses all exports and one query checks them. Only a sound export is then written as typed
+tables, which are published together.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.controls import verify_tables
-from tillworks.operators.frames import status_frame, union_all
+from tillworks.operators.frames import small_frame, union_all
 from tillworks.operators.integrity import repeated_values
 from tillworks.schema import CSV_TABLES, FILE_ORDER, PRODUCT_DETAILS, TABLES, Table
 from tillworks.session import map_concurrently
-from tillworks.sources.exports import CsvExports
+from tillworks.sources import exports
+from tillworks.sources.exports import PER_TABLE
 from tillworks.sources.shop import Shop
 from tillworks.storage.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 
-_PROBLEM_COLUMNS = "export_no int, table_name string, reason string, records bigint, example string"
+_FINDING_COLUMNS = "export_no int, table_name string, reason string, records bigint, example string"
 
 
-class Problem(NamedTuple):
-    """One reason to refuse an export, with the number of records at fault and an example."""
+class Finding(NamedTuple):
+    """A reason to refuse an export, with the number of records at fault and an example."""
 
     export_no: int
     table_name: str
@@ -38,52 +37,57 @@ class Problem(NamedTuple):
     example: str | None = None
 
 
-@dataclass
+@dataclass(frozen=True)
 class CheckedExport:
-    """An export that is parsed and written but not yet published."""
+    """An export's ``checked_records`` and what is wrong with them; without problems it is sound."""
 
-    versions: dict[str, Version] = field(default_factory=dict)
-    records_read: dict[str, int] = field(default_factory=dict)
-    problems: list[Problem] = field(default_factory=list)
+    export_no: int
+    records: DataFrame
+    problems: list[Finding]
 
 
-def check_exports(warehouse: Warehouse, exports: CsvExports) -> dict[int, CheckedExport]:
-    """Stage and check every export, oldest first.
+def check_exports(
+    warehouse: Warehouse, lines: DataFrame, newest_only: bool = False
+) -> list[CheckedExport]:
+    """Parse and check the exports in ``lines``, oldest first.
 
     The reasons to refuse any of them are logged and stored as the table ``export_refusals``.
     Orphans are no such reason; ``check_foreign_keys`` reports them.
     """
-    staged = map_concurrently(
-        warehouse.spark, partial(_stage_and_inspect, warehouse, exports), CSV_TABLES
-    )
-    checked = {export_no: CheckedExport() for export_no in exports.contents}
-    for export_no, export in checked.items():
-        for table, (version, all_findings) in staged.items():
-            findings = [row for row in all_findings if row.export_no == export_no]
-            own_rows = warehouse.partition(version, "export_no", export_no)
-            export.versions[table.name] = own_rows.showing(table.columns)
-            export.records_read[table.name] = sum(row.records for row in findings if row.parsed)
-            if table.name not in exports.contents[export_no]:
-                export.problems.append(Problem(export_no, table.name, "no_file"))
-            export.problems += [
-                Problem(export_no, table.name, row.reason, row.records, row.example)
-                for row in findings
-                if row.reason
-            ]
-    problems = [problem for export in checked.values() for problem in export.problems]
+    contents = exports.export_contents(lines)
+    numbers = list(contents)[-1:] if newest_only else list(contents)
+    records = exports.stage_records(lines.where(F.col("export_no").isin(numbers)))
+    problems = _record_problems(records) + [
+        Finding(number, table.name, "no_file")
+        for number in numbers
+        for table in CSV_TABLES
+        if table.name not in contents[number]
+    ]
     for problem in problems:
         log.warning("export %d is refused: %s has %s (%d records, such as %s)", *problem)
-    refusals = status_frame(warehouse.spark, problems, _PROBLEM_COLUMNS)
-    warehouse.replace({"export_refusals": refusals})
-    return checked
+    warehouse.replace({"export_refusals": small_frame(warehouse.spark, problems, _FINDING_COLUMNS)})
+    return [
+        CheckedExport(
+            number,
+            records.where(F.col("export_no") == number),
+            [problem for problem in problems if problem.export_no == number],
+        )
+        for number in numbers
+    ]
 
 
 def apply_export(warehouse: Warehouse, export: CheckedExport) -> bool:
-    """Publish a sound export and empty the details of the old catalog; say whether it was sound."""
+    """Store a sound export and empty the details of the old catalog; say whether it was sound."""
     if export.problems:
         return False
-    no_details = warehouse.stage_empty(PRODUCT_DETAILS.name, PRODUCT_DETAILS.schema)
-    warehouse.publish({**export.versions, PRODUCT_DETAILS.name: no_details})
+
+    def stage(table: Table) -> Version:
+        if table is PRODUCT_DETAILS:
+            return warehouse.stage_empty(table.name, table.schema)
+        return warehouse.stage(table.name, exports.typed_rows(export.records, table))
+
+    staged = map_concurrently(warehouse.spark, stage, TABLES.values())
+    warehouse.publish({table.name: version for table, version in staged.items()})
     return True
 
 
@@ -98,61 +102,42 @@ def csv_full_refresh(
     shop = Shop(spark, data_dir)
     warehouse = Warehouse(spark, target_dir)
     warehouse.seed(shop.warehouse_tables())
-    exports = check_exports(warehouse, CsvExports(shop.table("export_lines")))
-    report = []
-    stored = None
-    for export_no, export in exports.items():
+    lines = shop.table("export_lines")
+    steps, stored = [], None
+    for export in check_exports(warehouse, lines):
         loaded = apply_export(warehouse, export)
         if loaded or stored is None:
-            stored = _row_counts(warehouse)
+            stored = map_concurrently(spark, lambda name: warehouse.read(name).count(), TABLES)
         outcome = "LOADED" if loaded else "REFUSED"
-        report += [
-            (export_no, name, outcome, export.records_read.get(name, 0), stored[name])
-            for name in TABLES
-        ]
-    return status_frame(
-        spark,
-        report,
-        "export_no int, table_name string, outcome string, records_read bigint, row_count bigint",
-    )
-
+        steps += [(export.export_no, name, outcome, stored[name]) for name in TABLES]
 
-def _row_counts(warehouse: Warehouse) -> dict[str, int]:
-    verified = verify_tables({name: warehouse.read(name) for name in TABLES})
-    return dict(verified.select("table_name", "row_count").collect())
-
-
-def _stage_and_inspect(
-    warehouse: Warehouse, exports: CsvExports, table: Table
-) -> tuple[Version, list[Row]]:
-    """Write a table's typed records and return them with at most five findings per export."""
-    records = exports.typed_records(table).drop("table_name", "line_text")
-    version = warehouse.stage(table.name, records, partition_by=["export_no"])
-    staged = warehouse.read_version(version)
-    findings = [_parse_findings(staged), _repeat_findings(staged, table, table.key.name)]
-    if table.unique:
-        findings.append(_repeat_findings(staged, table, table.unique))
-    return version, union_all(findings).collect()
-
-
-def _parse_findings(staged: DataFrame) -> DataFrame:
-    """How many records of each export are valid (a null reason), malformed or have bad values."""
-    per_file = staged.groupBy("export_no", "reason", "file_id").agg(
-        F.count("*").alias("records"), F.min("line_no").alias("line_no")
-    )
-    return per_file.groupBy("export_no", "reason").agg(
-        F.sum("records").alias("records"),
-        F.min_by(F.format_string("file %d line %d", *FILE_ORDER), "file_id").alias("example"),
-        F.lit(True).alias("parsed"),
+    read = exports.record_lines(lines).groupBy(*PER_TABLE).count()
+    return (
+        small_frame(spark, steps, "export_no int, table_name string, outcome string, row_count long")
+        .join(read, list(PER_TABLE), "left")
+        .select(*PER_TABLE, "outcome", F.zeroifnull("count").alias("records_read"), "row_count")
     )
 
 
-def _repeat_findings(staged: DataFrame, table: Table, column: str) -> DataFrame:
-    """How many records of each export share their value in a key column with another."""
-    repeats = repeated_values(staged, table.field(column), within=["export_no"])
-    return repeats.groupBy("export_no").agg(
-        F.lit(f"repeated_{column}").alias("reason"),
-        F.sum("record_count").alias("records"),
-        F.min("value").cast("string").alias("example"),
-        F.lit(False).alias("parsed"),
+def _record_problems(records: DataFrame) -> list[Finding]:
+    """At most four findings per export and table: two about values and two about keys."""
+    unusable = (
+        records.where(F.col("reason").isNotNull())
+        .groupBy(*PER_TABLE, "reason")
+        .agg(F.count("*").alias("records"), F.min(F.struct(*FILE_ORDER)).alias("example"))
+        .withColumn("example", F.format_string("file %d line %d", "example.file_id", "example.line_no"))
+    )
+    findings = [
+        unusable,
+        _repeats(records, "id", F.lit("repeated_key")),
+        _repeats(records, "text_key", exports.text_key_reason()),
+    ]
+    return sorted(Finding(*row) for row in union_all(findings).collect())
+
+
+def _repeats(records: DataFrame, key: str, reason: Column) -> DataFrame:
+    return (
+        repeated_values(records, key, within=PER_TABLE)
+        .groupBy(*PER_TABLE, reason.alias("reason"))
+        .agg(F.sum("record_count").alias("records"), F.min(key).alias("example"))
     )

@@ -1,25 +1,30 @@
-"""What is wrong with the values and keys of the CSV exports. Each check reads the lines once."""
+"""What is wrong with the values and keys of the CSV exports. Each check parses the lines once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.coercion import from_text
 from tillworks.functions.text import folded
 from tillworks.operators.frames import union_all
 from tillworks.operators.integrity import repeated_values
-from tillworks.schema import CSV_TABLES, TEXT, Table
-from tillworks.sources.exports import CsvExports, per_table
+from tillworks.schema import CSV_TABLES, Field
+from tillworks.sources import exports
+from tillworks.sources.exports import PER_TABLE
 from tillworks.sources.shop import Shop
 
-_PER_TABLE = ("export_no", "table_name")
-
 
 def check_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each column of each export are unparsable, out of range or too long."""
-    exports = CsvExports(Shop(spark, data_dir).table("export_lines"))
-    return union_all(_invalid_values(exports, table) for table in CSV_TABLES)
+    return (
+        exports.checked_records(Shop(spark, data_dir).table("export_lines"))
+        .select(*PER_TABLE, F.posexplode("values").alias("place", "value"))
+        .groupBy(*PER_TABLE, "place")
+        .agg(F.count("*").alias("checked"), F.count_if(F.col("value").isNull()).alias("invalid"))
+        .withColumn("column_name", F.get(exports.column_names(), "place"))
+        .select(*PER_TABLE, "column_name", "checked", "invalid")
+    )
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,26 +32,20 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ids are compared as numbers and country codes ignoring case and accents.
     """
-    exports = CsvExports(Shop(spark, data_dir).table("export_lines"))
-    by_code = [table for table in CSV_TABLES if table.key.type == TEXT]
-    by_id = [table for table in CSV_TABLES if table.key.type != TEXT]
-    return _repeated_keys(exports, by_code).unionByName(_repeated_keys(exports, by_id))
+    records = exports.raw_records(Shop(spark, data_dir).table("export_lines"))
+    key_rules = dict.fromkeys(table.key.rule for table in CSV_TABLES)
+    return union_all(_repeated_keys(records, rule) for rule in key_rules)
 
 
 def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails and slugs that occur more than once in an export, ignoring case and accents."""
-    exports = CsvExports(Shop(spark, data_dir).table("export_lines"))
-    tables = [table for table in CSV_TABLES if table.unique]
-
-    def unique_field(table: Table) -> Column:
-        return F.get("fields", table.columns.index(table.unique))
-
+    lines = Shop(spark, data_dir).table("export_lines")
     return (
-        exports.records(*tables)
+        exports.raw_records(lines, [table for table in CSV_TABLES if table.unique])
         .where(F.col("fields").isNotNull())
-        .groupBy(*_PER_TABLE, per_table(tables, unique_field).alias("spelling"))
+        .groupBy(*PER_TABLE, exports.text_key("fields").alias("spelling"))
         .agg(F.count("*").alias("records"))
-        .groupBy(*_PER_TABLE, folded("spelling").alias("compared"))
+        .groupBy(*PER_TABLE, folded("spelling").alias("compared"))
         .agg(
             F.min("spelling").alias("unique_value"),
             F.sum("records").alias("record_count"),
@@ -57,28 +56,10 @@ def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _invalid_values(exports: CsvExports, table: Table) -> DataFrame:
-    findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("checked"),
-            (F.count("*") - F.count(name)).alias("invalid"),
-        )
-        for name in table.columns
-    ]
-    return (
-        exports.typed_records(table)
-        .where(~F.col("reason").eqNullSafe("malformed"))
-        .groupBy(*_PER_TABLE)
-        .agg(F.array(*findings).alias("findings"))
-        .select(*_PER_TABLE, F.inline("findings"))
-    )
-
-
-def _repeated_keys(exports: CsvExports, tables: list[Table]) -> DataFrame:
-    """The repeated keys of ``tables``, whose keys are all of one type."""
-    key = tables[0].key
-    keys = exports.records(*tables).withColumn(key.name, from_text(F.get("fields", 0), key))
-    return repeated_values(keys, key, within=_PER_TABLE).select(
-        *_PER_TABLE, F.col("value").cast("string").alias("key_value"), "record_count"
+def _repeated_keys(records: DataFrame, rule: Field) -> DataFrame:
+    """The repeated keys of those tables whose key follows ``rule``."""
+    names = [table.name for table in CSV_TABLES if table.key.rule == rule]
+    keys = records.where(F.col("table_name").isin(names)).withColumn(
+        "key_value", F.expr(from_text("fields[0]", rule))
     )
+    return repeated_values(keys, "key_value", within=PER_TABLE)

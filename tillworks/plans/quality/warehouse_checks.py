@@ -8,10 +8,9 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import comparable
 from tillworks.operators.controls import verify_tables
 from tillworks.operators.frames import union_all
-from tillworks.operators.integrity import orphans
+from tillworks.operators.integrity import compared, orphans
 from tillworks.schema import TABLES
 from tillworks.session import map_concurrently
 from tillworks.sources.shop import Shop
@@ -83,10 +82,9 @@ def _stage_by_fate(
     for foreign_key in table.foreign_keys:
         parent = TABLES[foreign_key.parent]
         key, fate = f"{parent.name}_key", f"{parent.name}_fate"
-        fates = warehouse.read_version(staged_parents[parent.name]).select(
-            comparable(parent.key).alias(key), F.col("fate").alias(fate)
-        )
-        rows = rows.join(fates, comparable(foreign_key) == F.col(key), "left")
+        parents = warehouse.read_version(staged_parents[parent.name])
+        fates = parents.select(compared(parents, parent.key.name), "fate").toDF(key, fate)
+        rows = rows.join(fates, compared(rows, foreign_key.name) == F.col(key), "left")
         orphan |= F.col(fate).isNull()
         cascaded |= F.col(fate) == "removed"
     reason = F.when(orphan, "orphan").when(cascaded, "cascaded")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import order_month
 from tillworks.functions.money import money_sum_or_zero
-from tillworks.operators.frames import status_frame
+from tillworks.operators.frames import small_frame
 from tillworks.operators.merge import earliest_per_key, replace_keys, upsert
 from tillworks.operators.sales_totals import adjust_totals, sales_totals
 from tillworks.plans.quality.order_checks import with_line_total
@@ -48,7 +48,7 @@ def order_bulk_append(
         appended = warehouse.append(ORDERS.name, accepted.where(F.col("batch_month") == month))
         rows_after += appended
         report.append((month, offered_count, appended, amount, rows_after))
-    return status_frame(
+    return small_frame(
         spark,
         report,
         "batch_month date, offered bigint, appended bigint, appended_amount decimal(38,2), "

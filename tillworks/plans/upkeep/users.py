@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import comparable
-from tillworks.operators.integrity import assign_ids, highest_id, null_columns, refuse_repeats
-from tillworks.schema import SENT_ORDER, USERS, Field
+from tillworks.operators.integrity import (
+    assign_ids,
+    compared,
+    highest_id,
+    null_columns,
+    refuse_repeats,
+)
+from tillworks.schema import SENT_ORDER, USERS
 from tillworks.sources.messages import distinct_messages
 from tillworks.sources.shop import Shop
 from tillworks.storage.scratch import materialize
@@ -64,17 +69,17 @@ def _with_refusal_reason(messages: DataFrame, users: DataFrame) -> DataFrame:
     )
     reason = F.when(null_columns(USERS.columns[1:]) != "", "NULL_VALUE").when(too_long, "TOO_LONG")
     checked = messages.withColumns({"id": F.nullif("id", F.lit(0)), "reason": reason})
-    checked = materialize(_refuse_taken(checked, users, USERS.key, "ID_TAKEN"))
-    return _refuse_taken(checked, users, USERS.field("email"), "EMAIL_TAKEN")
+    checked = materialize(_refuse_taken(checked, users, "id", "ID_TAKEN"))
+    return _refuse_taken(checked, users, "email", "EMAIL_TAKEN")
 
 
-def _refuse_taken(messages: DataFrame, users: DataFrame, field: Field, reason: str) -> DataFrame:
-    """Refuse the messages whose value in ``field`` a stored user or an earlier message holds."""
-    stored = users.select(comparable(field).alias("stored_value"))
+def _refuse_taken(messages: DataFrame, users: DataFrame, column: str, reason: str) -> DataFrame:
+    """Refuse the messages whose value in ``column`` a stored user or an earlier message holds."""
+    stored = users.select(compared(users, column).alias("stored_value"))
     verdict = F.coalesce("reason", F.when(F.col("stored_value").isNotNull(), reason))
     return (
-        refuse_repeats(messages, field, SENT_ORDER, reason)
-        .join(stored, comparable(field) == F.col("stored_value"), "left")
+        refuse_repeats(messages, column, SENT_ORDER, F.lit(reason))
+        .join(stored, compared(messages, column) == F.col("stored_value"), "left")
         .withColumn("reason", verdict)
         .drop("stored_value")
     )

@@ -45,6 +45,11 @@ class Field:
     default: int | None = None
     parent: str | None = None
 
+    @property
+    def rule(self) -> Field:
+        """Just what decides whether a value fits, equal for fields that accept the same values."""
+        return Field("value", self.type, self.max_length, self.bounds)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -63,6 +68,11 @@ class Table:
     def key(self) -> Field:
         return self.fields[0]
 
+    @property
+    def text_key(self) -> str | None:
+        """The text column that may not repeat, be it the primary key or the unique one."""
+        return self.key.name if self.key.type == TEXT else self.unique
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -18,6 +18,8 @@ MAX_CONCURRENT_ACTIONS = 10
 JOB_SETTINGS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer generated methods instead of compiling them, at a tenth the speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object may repeat a key, and the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -8,6 +8,8 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tillworks.functions.coercion import from_text
+from tillworks.functions.parsing import split_csv_line
+from tillworks.operators.ordered import FirstAfter, SumBefore, in_order
 from tillworks.schema import CSV_TABLES, Table
 from tillworks.storage.scratch import materialize
 
@@ -16,11 +18,14 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 ROWS_PER_FILE = 1_000_000
+# A quote that stays open for longer than this is taken to be a stray one.
+MAX_LINES_PER_RECORD = 10_000
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -28,31 +33,19 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        F.col("value").alias("line_text"),
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give ``text_lines`` a ``file_id``, in path order, and a ``line_no`` within their file.
+def csv_lines(text: DataFrame, multiline: bool) -> DataFrame:
+    """Turn ``text_lines`` into one row per CSV line, numbered and without its line end.
 
-    Many tasks read one large file. Each numbers the lines of its own blocks, and a first pass
-    counts the lines per block to tell where each block starts. That table has one row per input
-    split, as many as Spark itself keeps track of.
+    The columns are ``file_path``, ``file_id``, ``line_no`` and ``line_text``. With ``multiline``,
+    a line break inside quotes does not end a line.
     """
-    counted = text.withColumn("sequence", F.monotonically_increasing_id())
-    blocks = counted.groupBy("file_path", "block_start").agg(
-        F.max("sequence").alias("last_sequence"), F.count("*").alias("lines")
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = blocks.select(
-        "file_path",
-        "block_start",
-        F.dense_rank().over(Window.orderBy("file_path")).cast("bigint").alias("file_id"),
-        (last_line_no - F.col("last_sequence")).alias("shift"),
-    )
-    return counted.join(materialize(shifts), ["file_path", "block_start"]).select(
-        "file_path", "file_id", (F.col("sequence") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    numbered = _number_lines(text)
+    whole = _join_continued_lines(numbered) if multiline else numbered
+    return whole.withColumn("line_text", F.expr(_without_line_end("line_text")))
 
 
 def path_number(name: str) -> Column:
@@ -61,22 +54,22 @@ def path_number(name: str) -> Column:
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Land a folder of CSV files as the lines that ``CsvExports`` reads.
+    """Land a folder of CSV files as the lines that the ``exports`` module reads.
 
     A table's files are ``orders.csv``, ``orders-2.csv`` or any ``orders/*.csv``. Several exports
     go in folders called ``export_no=<number>``; files outside such folders are export 1.
     """
-    lines = number_lines(text_lines(spark.read.option("pathGlobFilter", "*.csv"), folder))
+    text = text_lines(spark.read.option("pathGlobFilter", "*.csv"), folder)
     names = "|".join(table.name for table in CSV_TABLES)
     table_name = F.regexp_extract("file_path", rf".*/({names})(?:[/-][^/]*)?\.csv\z", 1)
-    landed = lines.select(
+    landed = csv_lines(text, multiline=True).select(
         "file_id",
         "line_no",
         F.coalesce(path_number("export_no"), F.lit(1)).cast("int").alias("export_no"),
         table_name.alias("table_name"),
         "line_text",
     )
-    return materialize(landed.where(F.col("table_name") != ""), ["export_no", "table_name"])
+    return materialize(landed.where(F.col("table_name") != ""), ["export_no"])
 
 
 def unload_table(rows: DataFrame, folder: str) -> None:
@@ -97,8 +90,68 @@ def read_unloaded_table(spark: SparkSession, folder: str, table: Table) -> DataF
     columns = []
     for field in table.fields:
         # No stored value is null; Spark's reader just reports empty text that way.
-        text = F.coalesce(field.name, F.lit(""))
-        complaint = F.concat(F.lit(f"invalid value for {table.name}.{field.name}: "), text)
-        value = F.coalesce(from_text(text, field), F.raise_error(complaint))
-        columns.append(value.alias(field.name))
-    return reader.csv(folder).select(columns)
+        text = f"coalesce({field.name}, '')"
+        failure = f"raise_error('invalid value for {table.name}.{field.name}: ' || {text})"
+        columns.append(f"coalesce({from_text(text, field)}, {failure}) AS {field.name}")
+    return reader.csv(folder).selectExpr(columns)
+
+
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Give ``text_lines`` a ``file_id``, in path order, and a ``line_no`` within their file.
+
+    Many tasks read one large file. Each numbers the lines of its own blocks, and a first pass
+    counts the lines per block to tell where each block starts. That table has one row per input
+    split, as many as Spark itself keeps track of.
+    """
+    counted = text.withColumn("sequence", F.monotonically_increasing_id())
+    blocks = counted.groupBy("file_path", "block_start").agg(
+        F.max("sequence").alias("last_sequence"), F.count("*").alias("lines")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
+    shifts = blocks.select(
+        "file_path",
+        "block_start",
+        F.dense_rank().over(Window.orderBy("file_path")).cast("bigint").alias("file_id"),
+        (last_line_no - F.col("last_sequence")).alias("shift"),
+    )
+    return counted.join(materialize(shifts), ["file_path", "block_start"]).select(
+        "file_path", "file_id", (F.col("sequence") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Put each record whose quoted text has line breaks into one row, under its first line number.
+
+    Such a record starts and ends on a line with an odd number of quotes. Only those lines are
+    ordered and paired up, and only the lines between a pair are gathered. If they do not make a
+    well-quoted record, the quotes were stray ones and the lines stay as they are.
+    """
+    place = ["file_id", "line_no"]
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    unbalanced = materialize(lines.where(quotes % 2 == 1).select(place))
+    if unbalanced.isEmpty():
+        return lines
+    spans = (
+        in_order(unbalanced, ["line_no"], group_by=["file_id"])
+        .with_columns(earlier=SumBefore(F.lit(1)), last=FirstAfter(F.col("line_no")))
+        .rows.withColumnRenamed("line_no", "first")
+        .where(f"earlier % 2 = 0 AND last - first < {MAX_LINES_PER_RECORD}")
+    )
+    each_line_no = F.explode(F.sequence("first", "last"))
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    records = materialize(
+        lines.join(spans.withColumn("line_no", each_line_no), place)
+        .groupBy("file_id", "first", "last")
+        .agg(F.array_join(pieces, "\n").alias("record"))
+        .where(F.expr(split_csv_line(_without_line_end("record"))).isNotNull())
+    )
+    return (
+        lines.join(records.withColumn("line_no", each_line_no), place, "left")
+        .where("record IS NULL OR line_no = first")
+        .withColumn("line_text", F.coalesce("record", "line_text"))
+        .select(lines.columns)
+    )
+
+
+def _without_line_end(line: str) -> str:
+    return rf"trim(TRAILING '\r' FROM {line})"

@@ -2,109 +2,147 @@
 
 Spark's CSV reader binds all files of a folder by position, forgives broken quoting and cannot
 tell an empty field from a missing one. The loader needs all three distinctions, so it works on
-numbered lines: the headers become a small table of column positions, which is joined to the
-records. A file of any size is thus parsed by many tasks.
+numbered lines: ``file_id``, ``line_no``, ``export_no``, ``table_name`` and ``line_text``, from the
+landed table ``export_lines`` or from ``csv_files.read_export_folder``.
+
+Line 1 of a file is its header and every other non-empty line is a record. The headers become a
+small table that says where each file keeps each column and which rule applies to it. Joined to the
+records, it lets one pass parse all files of all tables, a large file in many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import cached_property
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.coercion import from_text
-from tillworks.functions.parsing import evaluated_once, split_csv_line, unquote
-from tillworks.operators.integrity import null_columns
+from tillworks.functions.parsing import split_csv_line
+from tillworks.operators.frames import small_frame, spread, with_costly_column
 from tillworks.schema import CSV_TABLES, Table
 from tillworks.storage.scratch import materialize
 
+PER_TABLE = ("export_no", "table_name")
 
-def per_table(tables: Iterable[Table], value: Callable[[Table], Column]) -> Column:
-    """An expression that depends on which of ``tables`` the row's ``table_name`` names."""
-    return F.coalesce(
-        *(F.when(F.col("table_name") == table.name, value(table)) for table in tables)
-    )
+# The distinct value rules of all exported columns; a file's layout names them by their index.
+_RULES = list(dict.fromkeys(field.rule for table in CSV_TABLES for field in table.fields))
+_CELL = "cells[slot.position]"
+
+
+def tables_with_files(lines: DataFrame) -> DataFrame:
+    """Each ``export_no`` and ``table_name`` that has a file, even one without records."""
+    return lines.select("export_no", "table_name").distinct()
+
+
+def export_contents(lines: DataFrame) -> dict[int, set[str]]:
+    """Which of the warehouse's tables each export has files for, oldest export first."""
+    loaded = F.when(_is_one_of(CSV_TABLES), F.col("table_name"))
+    listing = tables_with_files(lines).groupBy("export_no").agg(F.collect_set(loaded))
+    return {export_no: set(tables) for export_no, tables in sorted(listing.collect())}
+
+
+def record_lines(lines: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> DataFrame:
+    """The lines that are records of ``tables``."""
+    return lines.where(_is_one_of(tables)).where("line_no > 1 AND line_text <> ''")
 
 
-class CsvExports:
-    """The CSV files of one or more exports, given as one row per line.
+def raw_records(lines: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> DataFrame:
+    """The records of ``tables`` with ``fields``, their text in the table's column order.
 
-    ``lines`` has ``file_id``, ``line_no``, ``export_no``, ``table_name`` and ``line_text``; it is
-    the landed ``export_lines`` table or comes from ``csv_files.read_export_folder``. Line 1 of a
-    file is its header and every other non-empty line is a record. Files of tables that the
-    warehouse does not load are ignored.
+    ``fields`` is null for a malformed record: one with broken quoting or without a field for one
+    of its table's columns.
     """
+    return _bind(lines, tables, "fields", _CELL)
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
-        self._layouts = materialize(_column_positions(lines))
-
-    @classmethod
-    def newest(cls, lines: DataFrame) -> CsvExports:
-        """Only the export with the highest number."""
-        number = lines.agg(F.max("export_no")).first()[0]
-        return cls(lines.where(F.col("export_no") == F.lit(number)))
-
-    def tables_with_files(self) -> DataFrame:
-        """Each ``export_no`` and ``table_name`` that has a file, even one without records."""
-        return self._lines.select("export_no", "table_name").distinct()
-
-    @cached_property
-    def contents(self) -> dict[int, set[str]]:
-        """The loaded tables that each export has files for, oldest export first."""
-        names = [table.name for table in CSV_TABLES]
-        loaded = F.when(F.col("table_name").isin(names), F.col("table_name"))
-        listing = self.tables_with_files().groupBy("export_no").agg(F.collect_set(loaded))
-        return {export_no: set(tables) for export_no, tables in sorted(listing.collect())}
-
-    def records(self, *tables: Table) -> DataFrame:
-        """The records of ``tables`` with ``fields``, their text in the table's column order.
-
-        ``fields`` is null for a malformed record: one with broken quoting or without a field for
-        one of its table's columns.
-        """
-        is_record = (F.col("line_no") > 1) & (F.col("line_text") != "")
-        wanted = F.col("table_name").isin([table.name for table in tables])
-        split = (
-            self._lines.where(wanted & is_record)
-            .join(self._layouts, "file_id", "left")
-            .withColumn("raw", evaluated_once(split_csv_line(F.col("line_text"))))
-        )
-        width = max(len(table.fields) for table in tables)
-        picked = [unquote(F.get("raw", F.get("positions", place))) for place in range(width)]
-        complete = F.array_size("raw") > F.array_max("positions")
-        return split.select(*self._lines.columns, F.when(complete, F.array(*picked)).alias("fields"))
-
-    def typed_records(self, table: Table) -> DataFrame:
-        """The records of one table with its typed columns, each null where the text is invalid.
-
-        ``reason`` is null for a valid record, else ``malformed`` or ``bad_value``.
-        """
-        values = [
-            from_text(F.get("fields", place), field).alias(field.name)
-            for place, field in enumerate(table.fields)
-        ]
-        malformed = F.col("fields").isNull().alias("malformed")
-        typed = self.records(table).select(*self._lines.columns, malformed, *values)
-        reason = F.when(F.col("malformed"), "malformed").when(
-            null_columns(table.columns) != "", "bad_value"
-        )
-        return typed.withColumn("reason", reason).drop("malformed")
 
+def checked_records(lines: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> DataFrame:
+    """The records of ``tables`` with their checked ``values``, in the table's column order.
 
-def _column_positions(lines: DataFrame) -> DataFrame:
-    """Where each file keeps its table's columns, for the files whose header names all of them."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_id",
-        F.transform(split_csv_line(F.col("line_text")), unquote).alias("names"),
-        per_table(CSV_TABLES, lambda table: F.lit(table.columns)).alias("wanted"),
+    A valid value has one spelling here (``007`` is ``7``, a price of ``11`` is ``11.00``) and an
+    invalid one is null. ``reason`` is null for a valid record, else ``bad_value``, or
+    ``malformed`` for a record without ``values``. ``id`` and ``text_key`` repeat the values that
+    must be unique, where the table has them.
+    """
+    branches = " ".join(
+        f"WHEN {index} THEN string({from_text(_CELL, rule)})" for index, rule in enumerate(_RULES)
     )
+    reason = """CASE
+        WHEN values IS NULL THEN 'malformed'
+        WHEN exists(values, value -> value IS NULL) THEN 'bad_value'
+    END"""
+    ids = _by_table({table: "bigint(values[0])" for table in CSV_TABLES if table.key.name == "id"})
+    records = _bind(lines, tables, "values", f"CASE slot.rule {branches} END")
+    return records.withColumns({"reason": F.expr(reason), "id": ids, "text_key": text_key("values")})
+
+
+def stage_records(lines: DataFrame) -> DataFrame:
+    """All ``checked_records``, computed once and laid out so that a table can be read alone."""
+    return materialize(checked_records(lines).drop("line_text"), partition_by=["table_name"])
+
+
+def typed_rows(records: DataFrame, table: Table, *keep: str) -> DataFrame:
+    """Those ``checked_records`` that belong to ``table``, as the columns ``keep`` and its own."""
+    columns = [
+        f"CAST(values[{place}] AS {field.type.simpleString()}) AS {field.name}"
+        for place, field in enumerate(table.fields)
+    ]
+    return records.where(_is_one_of([table])).selectExpr(*keep, *columns)
 
-    def last_position(name: Column) -> Column:
-        return (F.array_size("names") - F.array_position(F.reverse("names"), name)).cast("int")
 
-    return headers.where(F.array_size(F.array_except("wanted", "names")) == 0).select(
-        "file_id", F.transform("wanted", last_position).alias("positions")
+def text_key(array: str) -> Column:
+    """A record's country code, slug or email, taken from its ``fields`` or its ``values``."""
+    keyed = [table for table in CSV_TABLES if table.text_key]
+    return _by_table({table: f"{array}[{table.columns.index(table.text_key)}]" for table in keyed})
+
+
+def text_key_reason() -> Column:
+    """What it is called when a record repeats another's ``text_key``."""
+    has_unique_column = _is_one_of([table for table in CSV_TABLES if table.unique])
+    return F.when(has_unique_column, "repeated_unique").otherwise("repeated_key")
+
+
+def column_names() -> Column:
+    """The names that go with a record's ``values``, as an array."""
+    return _by_table({table: f"array({', '.join(map(repr, table.columns))})" for table in CSV_TABLES})
+
+
+def _by_table(expressions: Mapping[Table, str]) -> Column:
+    branches = " ".join(f"WHEN '{table.name}' THEN {sql}" for table, sql in expressions.items())
+    return F.expr(f"CASE table_name {branches} END")
+
+
+def _is_one_of(tables: Sequence[Table]) -> Column:
+    return F.col("table_name").isin([table.name for table in tables])
+
+
+def _bind(lines: DataFrame, tables: Sequence[Table], name: str, value: str) -> DataFrame:
+    """The records with an array ``name``: the SQL ``value`` of each ``slot`` of their ``cells``."""
+    layouts = materialize(_layouts(lines.where(_is_one_of(tables))))
+    records = spread(record_lines(lines, tables)).join(layouts, "file_id", "left")
+    split = with_costly_column(records, "cells", split_csv_line("line_text"))
+    picked = f"CASE WHEN size(cells) > last_position THEN transform(slots, slot -> {value}) END"
+    return with_costly_column(split, name, picked).select(*lines.columns, name)
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """The ``slots`` of each file whose header names all columns; a repeated name counts last."""
+    declared = small_frame(
+        lines.sparkSession,
+        (
+            (table.name, table.columns, [_RULES.index(field.rule) for field in table.fields])
+            for table in CSV_TABLES
+        ),
+        "table_name string, wanted array<string>, rule array<int>",
+    )
+    position = "transform(wanted, name -> int(size(names) - array_position(reverse(names), name)))"
+    return (
+        lines.where("line_no = 1")
+        .withColumn("names", F.expr(split_csv_line("line_text")))
+        .join(declared, "table_name")
+        .where("array_size(array_except(wanted, names)) = 0")
+        .withColumn("position", F.expr(position))
+        .selectExpr(
+            "file_id", "arrays_zip(position, rule) AS slots", "array_max(position) AS last_position"
+        )
     )

@@ -7,39 +7,35 @@ a page says that the total is reached.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.coercion import from_json_number
-from tillworks.functions.parsing import enclosed_json_value, evaluated_once, parse_enclosed_json
-from tillworks.operators.frames import lookup
-from tillworks.operators.integrity import null_columns
+from tillworks.functions.parsing import enclosed_json_value, parse_enclosed_json
+from tillworks.operators.frames import lookup, spread, with_costly_column
 from tillworks.schema import ARRIVAL_ORDER, BIGINT, PRODUCT_DETAILS, Field
 from tillworks.session import apply_job_settings
-from tillworks.storage.scratch import materialize
 
 PAGE_SIZE = 30
 MEASURES = ("stock", "rating", "weight")
+RECORD_KEYS = ("id", *MEASURES)
+
+_RECORDS = f"array<struct<{', '.join(f'{key}: variant' for key in RECORD_KEYS)}>>"
 
 
 def parse_pages(responses: DataFrame) -> DataFrame:
-    """Replace each response's ``body`` with its ``records``, ``record_count`` and ``total``.
+    """Add the ``records``, ``record_count`` and ``total`` of each response's ``body``.
 
     ``readable`` says whether the body is a JSON object with an array of products and a whole
     number as total. Other responses have no records.
     """
     apply_job_settings(responses.sparkSession)
-    parsed = responses.withColumn("json", evaluated_once(parse_enclosed_json(F.col("body"))))
-    total = from_json_number(enclosed_json_value(F.col("json"), "total"), Field("total", BIGINT))
-    records = enclosed_json_value(F.col("json"), "products", "array<variant>")
-    return (
-        parsed.withColumn("total", total)
-        .withColumn("records", evaluated_once(F.when(F.col("total").isNotNull(), records)))
-        .withColumn("record_count", F.array_size("records"))
-        .withColumn("readable", F.col("records").isNotNull())
-        .drop("body", "json")
+    parsed = with_costly_column(spread(responses), "json", parse_enclosed_json("body"))
+    total = from_json_number(enclosed_json_value("json", "total"), Field("total", BIGINT))
+    records = f"if(total IS NULL, NULL, {enclosed_json_value('json', 'products', _RECORDS)})"
+    pages = with_costly_column(parsed.withColumn("total", F.expr(total)), "records", records)
+    return pages.drop("json").selectExpr(
+        "*", "array_size(records) AS record_count", "records IS NOT NULL AS readable"
     )
 
 
@@ -51,22 +47,18 @@ def flatten_pages(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     page without records stays as one row whose ``pos`` is null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    page_columns = [column for column in pages.columns if column != "records"]
-    members = [
-        F.try_variant_get("record", f"$.{key}", "variant").alias(key) for key in ("id", *MEASURES)
-    ]
-    has_id = F.col("product_id").isNotNull()
-    measures = [
-        F.when(has_id, from_json_number(F.col(name), PRODUCT_DETAILS.field(name))).alias(name)
-        for name in MEASURES
-    ]
-    return (
-        pages.select(*page_columns, explode("records").alias("pos", "record"))
-        .select(*page_columns, "pos", *members)
-        .withColumn("product_id", from_json_number(F.col("id"), PRODUCT_DETAILS.key))
-        .withColumn("typed", evaluated_once(F.struct("product_id", *measures)))
-        .select(*page_columns, "pos", "typed.*")
-        .withColumn("valid", null_columns(PRODUCT_DETAILS.columns) == "")
+    page_columns = [column for column in pages.columns if column not in ("body", "records")]
+    records = pages.select("*", explode("records").alias("pos", "record"))
+    values = ", ".join(
+        f"{from_json_number(f'record.{key}', field)} AS {field.name}"
+        for key, field in zip(RECORD_KEYS, PRODUCT_DETAILS.fields, strict=True)
+    )
+    return with_costly_column(records, "typed", f"struct({values})").selectExpr(
+        *page_columns,
+        "pos",
+        "typed.product_id",
+        *(f"if(typed.product_id IS NULL, NULL, typed.{name}) AS {name}" for name in MEASURES),
+        " AND ".join(f"typed.{name} IS NOT NULL" for name in PRODUCT_DETAILS.columns) + " AS valid",
     )
 
 
@@ -81,42 +73,31 @@ def keep_known_products(records: DataFrame, products: DataFrame) -> DataFrame:
     return records.join(products.select("product_id"), "product_id", "left_semi")
 
 
-@dataclass(frozen=True)
-class Walk:
-    """How far each fetch gets.
-
-    ``ends`` has one row per fetch: the offset ``end_skip`` at which it stops, and whether it is
-    ``complete`` there or lacks a readable page. ``pages`` has the pages it takes on the way.
-    """
-
-    ends: DataFrame
-    pages: DataFrame
-
+def walk_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One row for each offset that a fetch of the parsed ``pages`` visits.
 
-def walk_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> Walk:
-    """Follow every fetch of the parsed ``pages``, taking the last readable page at each offset.
+    The row has the ``page_id``, ``total`` and ``record_count`` of the last readable page at its
+    ``page_skip``. If there is none they are null, and the fetch ends there incomplete. ``pages``
+    is read twice, so it should be materialized.
 
-    Stepping from page to page would need a whole fetch in one task. Instead each response vouches
-    for the offsets that a walk could visit: 0, its own and the next. The walk ends at the lowest
-    of these that has no page or whose page reaches its total, which is a plain aggregate.
+    Stepping from page to page would need a whole fetch in one task. Instead each response names
+    the offsets that a walk could visit: 0, its own and the next. The walk ends at the lowest of
+    these that has no page or whose page reaches its total, which is a plain aggregate.
     """
-    skip = F.col("page_skip")
-    next_skip = F.try_add(skip, F.lit(page_size))
-    usable = F.col("readable") & (skip >= 0) & (skip % page_size == 0)
-    page = F.struct("fetched_at", "page_id", "total", "record_count")
-    offsets = F.array_compact(F.array(F.lit(0), F.when(usable, skip), F.when(usable, next_skip)))
-    visits = materialize(
-        pages.withColumn("offset", F.explode(offsets))
+    usable = f"readable AND page_skip >= 0 AND page_skip % {page_size} = 0"
+    next_skip = f"try_add(page_skip, {page_size})"
+    offsets = f"explode(if({usable}, array(0, page_skip, coalesce({next_skip}, 0)), array(0)))"
+    page = "struct(fetched_at, page_id, total, record_count)"
+    candidates = (
+        pages.withColumn("offset", F.expr(offsets))
         .groupBy("fetch_id", "offset")
-        .agg(F.max(F.when(usable & (F.col("offset") == skip), page)).alias("page"))
-        .select("fetch_id", F.col("offset").alias("page_skip"), "page.*")
+        .agg(F.expr(f"max({page}) FILTER (WHERE {usable} AND page_skip = offset) AS page"))
+        .selectExpr("fetch_id", "offset AS page_skip", "page.*")
     )
-    answered = F.col("page_id").isNotNull()
-    goes_on = F.coalesce(next_skip < F.col("total"), F.lit(False))
     ends = (
-        visits.where(~goes_on)
+        candidates.where(f"({next_skip} < total) IS NOT TRUE")
         .groupBy("fetch_id")
-        .agg(F.min(skip).alias("end_skip"), F.min_by(answered, skip).alias("complete"))
+        .agg(F.min("page_skip").alias("end_skip"))
     )
-    walked = lookup(visits.where(answered), ends, "fetch_id").where(skip <= F.col("end_skip"))
-    return Walk(ends, walked.select(visits.columns))
+    visited = lookup(candidates, ends, "fetch_id").where("page_skip <= end_skip")
+    return visited.drop("fetched_at", "end_skip")

@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_all
-from tillworks.sources.feed import MEASURES, PAGE_SIZE, parse_pages, walk_fetches
+from tillworks.operators.frames import lookup, union_all
+from tillworks.sources.feed import PAGE_SIZE, RECORD_KEYS, parse_pages, walk_fetches
 from tillworks.storage.scratch import materialize
 
 # Takes requests with a ``url`` and adds each response's ``body``, null if none came.
@@ -66,7 +66,7 @@ def http_transport(
 def page_url(endpoint: Column, skip: Column, page_size: int = PAGE_SIZE) -> Column:
     """The address of one page, asking only for the fields that the warehouse stores."""
     separator = F.when(endpoint.contains("?"), "&").otherwise("?")
-    query = f"limit={page_size}&skip=%d&select={','.join(('id', *MEASURES))}"
+    query = f"limit={page_size}&skip=%d&select={','.join(RECORD_KEYS)}"
     return F.concat(endpoint, separator, F.format_string(query, skip))
 
 
@@ -80,39 +80,37 @@ def fetch_feed(
     Each wave is written down before it is used, so reading the result sends no further request.
     """
     waves: list[DataFrame] = []
+    pages: list[DataFrame] = []
     offsets = endpoints.withColumn("page_skip", F.lit(0).cast("bigint"))
-    while not waves or not offsets.isEmpty():
-        waves.append(_fetch_wave(offsets, transport, page_size, after_page_id))
+    while True:
+        waves.append(materialize(transport(_requests(offsets, page_size, after_page_id))))
+        pages.append(materialize(parse_pages(waves[-1]).drop("url", "body", "records")))
+        offsets = materialize(_promised_offsets(union_all(pages), page_size))
+        if offsets.isEmpty():
+            return union_all(waves).select("page_id", "fetch_id", "page_skip", "fetched_at", "body")
         after_page_id = waves[-1].agg(F.max("page_id")).first()[0]
-        offsets = materialize(_promised_offsets(union_all(waves), page_size))
-    return union_all(waves).select("page_id", "fetch_id", "page_skip", "fetched_at", "body")
 
 
-def _fetch_wave(
-    offsets: DataFrame, transport: Transport, page_size: int, after_page_id: int
-) -> DataFrame:
-    """Fetch the offsets. Page ids rise with the offset, so a later page counts as arriving later."""
-    requests = offsets.orderBy("fetch_id", "page_skip").withColumns(
+def _requests(offsets: DataFrame, page_size: int, after_page_id: int) -> DataFrame:
+    """A wave's requests. Page ids rise with the offset, so a later page counts as arriving later."""
+    return offsets.orderBy("fetch_id", "page_skip").withColumns(
         {
             "page_id": F.monotonically_increasing_id() + after_page_id + 1,
             "fetched_at": F.localtimestamp(),
             "url": page_url(F.col("endpoint"), F.col("page_skip"), page_size),
         }
     )
-    parsed = parse_pages(transport(requests).withColumn("raw_body", F.col("body")))
-    return materialize(parsed.drop("records", "url").withColumnRenamed("raw_body", "body"))
 
 
 def _promised_offsets(pages: DataFrame, page_size: int) -> DataFrame:
     """The next offsets of the fetches that have walked through everything asked for so far."""
     frontier = pages.groupBy("fetch_id", "endpoint").agg(
-        F.max("page_skip").alias("last_skip"), F.max_by("total", "page_skip").alias("total")
+        F.max("page_skip").alias("last_skip"), F.max_by("total", "page_skip").alias("last_total")
     )
-    until = F.least(F.col("total") - 1, F.col("last_skip") + PAGES_PER_WAVE * page_size)
-    skips = F.sequence("end_skip", until, F.lit(page_size))
+    until = F.least(F.col("last_total") - 1, F.col("last_skip") + PAGES_PER_WAVE * page_size)
+    skips = F.sequence("page_skip", until, F.lit(page_size))
     return (
-        walk_fetches(pages, page_size)
-        .ends.join(frontier, "fetch_id")
-        .where(F.col("end_skip") > F.col("last_skip"))
+        lookup(walk_fetches(pages, page_size), frontier, "fetch_id")
+        .where(F.col("page_skip") > F.col("last_skip"))
         .select("fetch_id", "endpoint", F.explode(skips).alias("page_skip"))
     )

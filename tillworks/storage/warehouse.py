@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.schema import TABLES
+from tillworks.schema import TABLES, Table
 from tillworks.session import map_concurrently
 from tillworks.storage import files
 from tillworks.storage.scratch import output_folder
@@ -98,8 +98,7 @@ class Warehouse:
         files.create_text(self.spark, path, json.dumps(release))
         self._release_no += 1
         self._versions = published
-        if self.database:
-            self._register_in_catalog()
+        self._update_catalog(versions)
 
     def replace(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Write the given tables side by side and publish them together."""
@@ -136,6 +135,7 @@ class Warehouse:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in version.schema))
         counted = typed.observe(written, F.count("*").alias("rows"))
         counted.write.mode("append").parquet(self._path(version))
+        self._update_catalog([name])
         return written.get["rows"]
 
     def create_tables(self, database: str | None = None) -> None:
@@ -146,6 +146,7 @@ class Warehouse:
         """
         default = f"shop_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self.database = database or self.database or default
+        self._update_catalog(self._versions)
         self.ensure(*TABLES.values())
 
     def superseded_folders(self) -> list[str]:
@@ -166,11 +167,15 @@ class Warehouse:
             for name, entry in release["tables"].items()
         }
 
-    def _register_in_catalog(self) -> None:
+    def _update_catalog(self, changed: Iterable[str]) -> None:
+        """Point the catalog's entries for the shop's ``changed`` tables to their current folders."""
+        tables = [TABLES[name] for name in changed if name in TABLES]
+        if not self.database or not tables:
+            return
         root = files.qualify(self.spark, self.root).replace("\\", "\\\\").replace("'", "\\'")
         database = "`" + self.database.replace("`", "``") + "`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_catalog'")
-        for table in TABLES.values():
+        for table in tables:
             name = f"{database}.{table.name}"
             location = f"LOCATION '{root}/{self._versions[table.name].folder}'"
             if self.spark.catalog.tableExists(name):

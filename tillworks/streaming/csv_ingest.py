@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import line_revenue, money_sum_or_zero
 from tillworks.schema import ORDER_ITEMS
-from tillworks.sources.csv_files import number_lines, path_number, text_lines
-from tillworks.sources.exports import CsvExports
+from tillworks.sources.csv_files import csv_lines, path_number, text_lines
+from tillworks.sources.exports import checked_records, typed_rows
 from tillworks.storage.scratch import materialize, output_folder
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 from tillworks.streaming.sinks import BatchLog
@@ -35,9 +35,9 @@ def ingest_order_line_files(
     quarantine = BatchLog(spark, f"{folder}/quarantine", f"{_ORIGIN_COLUMNS}, {_REFUSAL_COLUMNS}")
 
     def store_batch(text: DataFrame, batch_id: int) -> None:
-        records = materialize(_typed_records(text))
+        records = materialize(_labelled_records(text))
         valid = F.col("reason").isNull()
-        order_items.add(records.where(valid).select(*_ORIGIN, *ORDER_ITEMS.columns), batch_id)
+        order_items.add(typed_rows(records.where(valid), ORDER_ITEMS, *_ORIGIN), batch_id)
         quarantine.add(records.where(~valid).select(*_ORIGIN, *_REFUSAL), batch_id)
 
     reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -54,17 +54,14 @@ def ingest_order_line_files(
     )
 
 
-def _typed_records(text: DataFrame) -> DataFrame:
+def _labelled_records(text: DataFrame) -> DataFrame:
     """The records of a micro-batch's files under their labels; only bad ones keep their text."""
-    lines = number_lines(text).withColumn("table_name", F.lit(ORDER_ITEMS.name))
-    return (
-        CsvExports(lines)
-        .typed_records(ORDER_ITEMS)
-        .withColumns(
-            {
-                "file_id": F.coalesce(path_number("file_id"), F.xxhash64("file_path")),
-                "export_no": path_number("export_no").cast("int"),
-                "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text")),
-            }
-        )
+    # Order lines hold no text, so an open quote is a fault of its own line and of no other.
+    lines = csv_lines(text, multiline=False).withColumn("table_name", F.lit(ORDER_ITEMS.name))
+    return checked_records(lines, [ORDER_ITEMS]).withColumns(
+        {
+            "file_id": F.coalesce(path_number("file_id"), F.xxhash64("file_path")),
+            "export_no": path_number("export_no").cast("int"),
+            "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text")),
+        }
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.frames import status_frame
+from tillworks.operators.frames import small_frame
 from tillworks.operators.merge import latest_per_key
 from tillworks.storage import files
 
@@ -42,7 +42,7 @@ class BatchLog:
         """The rows of the micro-batches numbered from ``first`` to ``last``."""
         folders = [folder for number, folder in self.batches().items() if first <= number <= last]
         if not folders:
-            return status_frame(self._spark, [], self._columns)
+            return small_frame(self._spark, [], self._columns)
         return self._spark.read.schema(self._columns).parquet(*folders)
 
 
