@@ -38,13 +38,10 @@ def from_json_number(variant: str, field: Field) -> str:
     number fields accept no fraction or exponent, not even ``5.0``.
     """
     sql_type = field.type.simpleString()
-    kind = f"schema_of_variant({variant})"
     if isinstance(field.type, DecimalType):
-        acceptable = f"substring_index({kind}, '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
+        # Written as JSON again, text keeps its quotes, so only a number passes the cast.
+        number = f"to_json({variant})"
     else:
-        acceptable = f"{kind} = 'BIGINT'"
+        number = f"if(schema_of_variant({variant}) = 'BIGINT', try_cast({variant} AS bigint), NULL)"
     default = "NULL" if field.default is None else field.default
-    return f"""CASE
-        WHEN {variant} IS NULL THEN CAST({default} AS {sql_type})
-        WHEN {acceptable} THEN try_cast({variant} AS {sql_type})
-    END"""
+    return f"if({variant} IS NULL, CAST({default} AS {sql_type}), try_cast({number} AS {sql_type}))"

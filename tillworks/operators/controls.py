@@ -7,18 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import money_sum_or_zero
 from tillworks.operators.frames import union_all
-from tillworks.schema import TABLES
+from tillworks.schema import MONEY_SUM, TABLES
 
 
 def control_totals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """The ``row_count`` of each named table and ``control_total``, the sum of its expression."""
     return union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            money_sum_or_zero(F.expr(control)).alias("control_total"),
+        rows.selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"CAST(zeroifnull(sum({control})) AS {MONEY_SUM.simpleString()}) AS control_total",
         )
         for name, (rows, control) in tables.items()
     )

@@ -37,7 +37,7 @@ def lookup(
     return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *row_key: str) -> DataFrame:
     """Deal the rows of a small scan out to all cores, ahead of work that is heavy per row.
 
     A few files, each perhaps one unsplittable row group, would leave most cores idle. A scan with
@@ -46,7 +46,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores, F.xxhash64(*rows.columns))
+    return rows.repartition(cores, *row_key)
 
 
 def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
@@ -55,4 +55,4 @@ def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into every place
     where the filter mentions it, but it cannot push a filter below the generator that feeds it.
     """
-    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
+    return rows.withColumn(name, F.expr(sql)).withColumn(name, F.expr(f"explode(array({name}))"))

@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import line_revenue
-from tillworks.operators.frames import lookup
 from tillworks.sources.shop import Shop
+from tillworks.storage.scratch import materialize
 
 # A product or user is judged as if it also had this many rows that are typical of the shop.
 _PRIOR_ROWS = 5
 # Values are logarithms, so this says that a difference of a few percent is never surprising.
 _MIN_SPREAD = 0.1
-# The 10th and 90th percentile of a normal distribution lie this many standard deviations apart.
-_INTERDECILE_RANGE = 2.563
 
 
 def unusual_orders(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
@@ -59,30 +57,26 @@ def _magnitude(column: str) -> Column:
 def _with_surprise(rows: DataFrame, key: str, values: Mapping[str, Column]) -> DataFrame:
     """Add ``<name>_score`` for each value: its distance from the other rows of the same key.
 
-    A row is left out of its own yardstick, or an outlier would hide in the spread it causes.
+    A row is left out of its own yardstick, or an outlier would hide in the spread it causes. A
+    key with few rows is drawn towards the mean and variance of the median key.
     """
-    deciles = rows.agg(
-        *(F.percentile_approx(value, [0.1, 0.5, 0.9]).alias(name) for name, value in values.items())
-    ).first()
-    moments, scores = [], {}
-    for name, value in values.items():
-        low, middle, high = deciles[name] or (0, 0, 0)
-        deviation = value - middle
-        moments.append(
-            F.struct(
-                F.count(deviation).alias("rows"),
-                F.sum(deviation).alias("sum"),
-                F.sum(deviation * deviation).alias("squares"),
-            ).alias(f"{name}_moments")
-        )
-        usual_spread = (high - low) / _INTERDECILE_RANGE
-        scores[f"{name}_score"] = _score(deviation, F.col(f"{name}_moments"), usual_spread)
-    return lookup(rows, rows.groupBy(key).agg(*moments), key).withColumns(scores)
+    sums = {f"{name}_sum": F.sum(value) for name, value in values.items()}
+    sums |= {f"{name}_squares": F.sum(value * value) for name, value in values.items()}
+    moments = materialize(
+        rows.groupBy(key).agg(F.count("*").alias("n"), *(sums[name].alias(name) for name in sums))
+    )
+    scores = {f"{name}_score": _score(value, name, moments) for name, value in values.items()}
+    return rows.join(moments, key).withColumns(scores).select(*rows.columns, *scores)
 
 
-def _score(deviation: Column, moments: Column, usual_spread: float) -> Column:
-    others = moments["rows"] - 1 + _PRIOR_ROWS
-    mean = (moments["sum"] - deviation) / others
-    squares = moments["squares"] - deviation * deviation + _PRIOR_ROWS * usual_spread**2
-    variance = F.greatest(squares / others - mean * mean, F.lit(_MIN_SPREAD**2))
-    return F.abs(deviation - mean) / F.sqrt(variance)
+def _score(value: Column, name: str, moments: DataFrame) -> Column:
+    count, total, squares = F.col("n"), F.col(f"{name}_sum"), F.col(f"{name}_squares")
+    key_variance = F.try_divide(squares - total * total / count, count - 1)
+    usual_mean, usual_variance = moments.agg(
+        F.zeroifnull(F.percentile_approx(total / count, 0.5)),
+        F.zeroifnull(F.percentile_approx(key_variance, 0.5)),
+    ).first()
+    others = count - 1 + _PRIOR_ROWS
+    mean = (total - value + _PRIOR_ROWS * usual_mean) / others
+    mean_square = (squares - value * value + _PRIOR_ROWS * (usual_variance + usual_mean**2)) / others
+    return F.abs(value - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_SPREAD**2)))

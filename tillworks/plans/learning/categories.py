@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import spread
 from tillworks.plans.learning.publishing import publish_with_quality
 from tillworks.sources.shop import Shop
 from tillworks.storage.scratch import materialize
@@ -30,9 +31,9 @@ def product_category_prediction(
     shop = Shop(spark, data_dir)
     known = shop.categories.select(F.col("category_id").alias("known_category_id"))
     products = materialize(
-        shop.products.join(known, F.col("category_id") == F.col("known_category_id"), "left").select(
-            "product_id", "known_category_id", _clues().alias("clues")
-        )
+        spread(shop.products, "product_id")
+        .join(known, F.col("category_id") == F.col("known_category_id"), "left")
+        .select("product_id", "known_category_id", _clues().alias("clues"))
     )
     predictions = products.drop("clues").join(_best_categories(products), "product_id", "left")
     return publish_with_quality("product_category_prediction", predictions, _accuracy, target_dir)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.coercion import from_text
 from tillworks.functions.text import folded
 from tillworks.operators.frames import union_all
 from tillworks.operators.integrity import repeated_values
-from tillworks.schema import CSV_TABLES, Field
+from tillworks.schema import CSV_TABLES, TEXT
 from tillworks.sources import exports
 from tillworks.sources.exports import PER_TABLE
 from tillworks.sources.shop import Shop
+from tillworks.storage.scratch import materialize
 
 
 def check_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,13 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ids are compared as numbers and country codes ignoring case and accents.
     """
-    records = exports.raw_records(Shop(spark, data_dir).table("export_lines"))
-    key_rules = dict.fromkeys(table.key.rule for table in CSV_TABLES)
-    return union_all(_repeated_keys(records, rule) for rule in key_rules)
+    records = exports.checked_records(Shop(spark, data_dir).table("export_lines"))
+    by_code = F.col("table_name").isin([table.name for table in CSV_TABLES if table.key.type == TEXT])
+    keys = materialize(records.select(*PER_TABLE, "id", F.when(by_code, F.col("text_key")).alias("code")))
+    return union_all(
+        repeated_values(keys, key, PER_TABLE).withColumnRenamed(key, "key_value")
+        for key in ("id", "code")
+    )
 
 
 def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +58,3 @@ def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("record_count") > 1)
         .drop("compared")
     )
-
-
-def _repeated_keys(records: DataFrame, rule: Field) -> DataFrame:
-    """The repeated keys of those tables whose key follows ``rule``."""
-    names = [table.name for table in CSV_TABLES if table.key.rule == rule]
-    keys = records.where(F.col("table_name").isin(names)).withColumn(
-        "key_value", F.expr(from_text("fields[0]", rule))
-    )
-    return repeated_values(keys, "key_value", within=PER_TABLE)

@@ -56,36 +56,42 @@ def find_order_copies(orders: DataFrame, lines: DataFrame, line_hash: Column) ->
     """
     shared_headers = orders.groupBy(_HEADER).count().where(F.col("count") > 1)
     suspects = materialize(lookup(orders, shared_headers, _HEADER, "left_semi"))
-    contents = materialize(
+    digest = F.sum(line_hash.cast("decimal(28,0)"))
+    undecided = materialize(
         lines.join(suspects, "order_id", "left_semi")
-        .groupBy("order_id", *_LINE)
-        .agg(F.count("*").alias("times"))
-    )
-    digest = F.sum(line_hash.cast("decimal(20,0)") * F.col("times"))
-    undecided = (
-        contents.groupBy("order_id")
-        .agg(F.sum("times").alias("line_count"), digest.alias("digest"))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("line_count"), digest.alias("digest"))
         .join(suspects, "order_id")
     )
-    copies: list[DataFrame] = []
-    while not copies or not undecided.isEmpty():
-        compared = materialize(_compare_with_first(undecided, contents))
-        copies.append(compared.where("same_lines"))
-        undecided = compared.where(~F.col("same_lines")).drop("original_id", "same_lines")
-    return union_all(copies).select("order_id", "original_id", "line_count", "total_amount")
+    copies = []
+    while True:
+        candidates = materialize(_with_first_of_group(undecided))
+        collided = materialize(_with_other_lines(candidates, lines))
+        copies.append(candidates.join(collided, "order_id", "left_anti"))
+        if collided.isEmpty():
+            return union_all(copies).select("order_id", "original_id", "line_count", "total_amount")
+        undecided = candidates.join(collided, "order_id", "left_semi").drop("original_id")
 
 
-def _compare_with_first(orders: DataFrame, contents: DataFrame) -> DataFrame:
-    """For all but the first order of each group, whether it has the ``same_lines`` as the first."""
+def _with_first_of_group(orders: DataFrame) -> DataFrame:
+    """All but the first order of each group, with that first one as ``original_id``."""
     group = [*_HEADER, "line_count", "digest"]
     firsts = orders.groupBy(group).agg(F.min("order_id").alias("original_id"))
-    later = lookup(orders, firsts, group).where(F.col("order_id") != F.col("original_id"))
-    originals = contents.withColumnRenamed("order_id", "original_id")
+    return lookup(orders, firsts, group).where(F.col("order_id") != F.col("original_id"))
+
+
+def _with_other_lines(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``order_id`` of each candidate whose lines are not exactly those of its original."""
+
+    def contents(orders: DataFrame) -> DataFrame:
+        return lines.join(orders, "order_id").groupBy(*orders.columns, *_LINE).count()
+
+    originals = contents(candidates.select(F.col("original_id").alias("order_id")).distinct())
+    same_line = ["original_id", *_LINE, "count"]
     # With equally many lines on both sides, one direction of the comparison is enough.
-    differing = (
-        contents.join(later.select("order_id", "original_id"), "order_id")
-        .join(originals, ["original_id", *_LINE, "times"], "left_anti")
-        .select("order_id", F.lit(False).alias("same_lines"))
+    return (
+        contents(candidates.select("order_id", "original_id"))
+        .join(originals.toDF(*same_line), same_line, "left_anti")
+        .select("order_id")
         .distinct()
     )
-    return later.join(differing, "order_id", "left").fillna({"same_lines": True})

@@ -45,11 +45,6 @@ class Field:
     default: int | None = None
     parent: str | None = None
 
-    @property
-    def rule(self) -> Field:
-        """Just what decides whether a value fits, equal for fields that accept the same values."""
-        return Field("value", self.type, self.max_length, self.bounds)
-
 
 @dataclass(frozen=True)
 class Table:

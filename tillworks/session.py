@@ -18,6 +18,12 @@ MAX_CONCURRENT_ACTIONS = 10
 JOB_SETTINGS = {
     # Split the partition of a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress well, so Spark's own limits notice such a partition too late.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Join by hashing instead of sorting when every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # The JVM interprets longer generated methods instead of compiling them, at a tenth the speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object may repeat a key, and the last value counts.

@@ -6,29 +6,26 @@ numbered lines: ``file_id``, ``line_no``, ``export_no``, ``table_name`` and ``li
 landed table ``export_lines`` or from ``csv_files.read_export_folder``.
 
 Line 1 of a file is its header and every other non-empty line is a record. The headers become a
-small table that says where each file keeps each column and which rule applies to it. Joined to the
-records, it lets one pass parse all files of all tables, a large file in many tasks.
+small table that says where each file keeps each column. Joined to the records, it lets one pass
+parse all files of all tables, a large file in many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.coercion import from_text
 from tillworks.functions.parsing import split_csv_line
-from tillworks.operators.frames import small_frame, spread, with_costly_column
-from tillworks.schema import CSV_TABLES, Table
+from tillworks.operators.frames import spread, with_costly_column
+from tillworks.schema import CSV_TABLES, FILE_ORDER, Table
 from tillworks.storage.scratch import materialize
 
 PER_TABLE = ("export_no", "table_name")
 
-# The distinct value rules of all exported columns; a file's layout names them by their index.
-_RULES = list(dict.fromkeys(field.rule for table in CSV_TABLES for field in table.fields))
-_CELL = "cells[slot.position]"
-
 
 def tables_with_files(lines: DataFrame) -> DataFrame:
     """Each ``export_no`` and ``table_name`` that has a file, even one without records."""
@@ -53,7 +50,7 @@ def raw_records(lines: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> DataF
     ``fields`` is null for a malformed record: one with broken quoting or without a field for one
     of its table's columns.
     """
-    return _bind(lines, tables, "fields", _CELL)
+    return _bind(lines, tables, "fields", lambda place, cell: cell)
 
 
 def checked_records(lines: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> DataFrame:
@@ -64,16 +61,19 @@ def checked_records(lines: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> D
     ``malformed`` for a record without ``values``. ``id`` and ``text_key`` repeat the values that
     must be unique, where the table has them.
     """
-    branches = " ".join(
-        f"WHEN {index} THEN string({from_text(_CELL, rule)})" for index, rule in enumerate(_RULES)
-    )
+
+    def checked(place: int, cell: str) -> str:
+        fields = {table: table.fields[place] for table in tables if place < len(table.fields)}
+        return _by_table({table: f"string({from_text(cell, fields[table])})" for table in fields})
+
     reason = """CASE
         WHEN values IS NULL THEN 'malformed'
         WHEN exists(values, value -> value IS NULL) THEN 'bad_value'
     END"""
     ids = _by_table({table: "bigint(values[0])" for table in CSV_TABLES if table.key.name == "id"})
-    records = _bind(lines, tables, "values", f"CASE slot.rule {branches} END")
-    return records.withColumns({"reason": F.expr(reason), "id": ids, "text_key": text_key("values")})
+    return _bind(lines, tables, "values", checked).withColumns(
+        {"reason": F.expr(reason), "id": F.expr(ids), "text_key": text_key("values")}
+    )
 
 
 def stage_records(lines: DataFrame) -> DataFrame:
@@ -93,7 +93,8 @@ def typed_rows(records: DataFrame, table: Table, *keep: str) -> DataFrame:
 def text_key(array: str) -> Column:
     """A record's country code, slug or email, taken from its ``fields`` or its ``values``."""
     keyed = [table for table in CSV_TABLES if table.text_key]
-    return _by_table({table: f"{array}[{table.columns.index(table.text_key)}]" for table in keyed})
+    places = {table: table.columns.index(table.text_key) for table in keyed}
+    return F.expr(_by_table({table: f"{array}[{place}]" for table, place in places.items()}))
 
 
 def text_key_reason() -> Column:
@@ -104,45 +105,51 @@ def text_key_reason() -> Column:
 
 def column_names() -> Column:
     """The names that go with a record's ``values``, as an array."""
-    return _by_table({table: f"array({', '.join(map(repr, table.columns))})" for table in CSV_TABLES})
+    arrays = {table: f"array({', '.join(map(repr, table.columns))})" for table in CSV_TABLES}
+    return F.expr(_by_table(arrays))
 
 
-def _by_table(expressions: Mapping[Table, str]) -> Column:
-    branches = " ".join(f"WHEN '{table.name}' THEN {sql}" for table, sql in expressions.items())
-    return F.expr(f"CASE table_name {branches} END")
+def _by_table(expressions: Mapping[Table, str]) -> str:
+    """SQL that picks an expression by ``table_name``, with one branch per distinct expression."""
+    names = defaultdict(list)
+    for table, sql in expressions.items():
+        names[sql].append(repr(table.name))
+    branches = (f"WHEN table_name IN ({', '.join(names[sql])}) THEN {sql}" for sql in names)
+    return f"CASE {' '.join(branches)} END"
 
 
 def _is_one_of(tables: Sequence[Table]) -> Column:
     return F.col("table_name").isin([table.name for table in tables])
 
 
-def _bind(lines: DataFrame, tables: Sequence[Table], name: str, value: str) -> DataFrame:
-    """The records with an array ``name``: the SQL ``value`` of each ``slot`` of their ``cells``."""
+def _bind(
+    lines: DataFrame, tables: Sequence[Table], name: str, element: Callable[[int, str], str]
+) -> DataFrame:
+    """The records with an array ``name``, made of the SQL ``element`` of each column's cell."""
     layouts = materialize(_layouts(lines.where(_is_one_of(tables))))
-    records = spread(record_lines(lines, tables)).join(layouts, "file_id", "left")
-    split = with_costly_column(records, "cells", split_csv_line("line_text"))
-    picked = f"CASE WHEN size(cells) > last_position THEN transform(slots, slot -> {value}) END"
-    return with_costly_column(split, name, picked).select(*lines.columns, name)
+    places = range(max(len(table.fields) for table in tables))
+    picked = (
+        spread(record_lines(lines, tables), *FILE_ORDER)
+        .join(layouts, "file_id", "left")
+        .withColumn("cells", F.expr(split_csv_line("line_text")))
+        .selectExpr("*", *(f"get(cells, get(positions, {n})) AS cell_{n}" for n in places))
+    )
+    elements = ", ".join(element(place, f"cell_{place}") for place in places)
+    array = f"""CASE WHEN size(cells) > array_max(positions)
+        THEN slice(array({elements}), 1, size(positions))
+    END"""
+    return with_costly_column(picked, name, array).select(*lines.columns, name)
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """The ``slots`` of each file whose header names all columns; a repeated name counts last."""
-    declared = small_frame(
-        lines.sparkSession,
-        (
-            (table.name, table.columns, [_RULES.index(field.rule) for field in table.fields])
-            for table in CSV_TABLES
-        ),
-        "table_name string, wanted array<string>, rule array<int>",
-    )
-    position = "transform(wanted, name -> int(size(names) - array_position(reverse(names), name)))"
+    """The ``positions`` of the columns, for each file whose header names them all.
+
+    Of a name that the header repeats, the last counts.
+    """
+    last_position = "int(size(names) - array_position(reverse(names), name))"
     return (
         lines.where("line_no = 1")
-        .withColumn("names", F.expr(split_csv_line("line_text")))
-        .join(declared, "table_name")
+        .withColumns({"names": F.expr(split_csv_line("line_text")), "wanted": column_names()})
         .where("array_size(array_except(wanted, names)) = 0")
-        .withColumn("position", F.expr(position))
-        .selectExpr(
-            "file_id", "arrays_zip(position, rule) AS slots", "array_max(position) AS last_position"
-        )
+        .selectExpr("file_id", f"transform(wanted, name -> {last_position}) AS positions")
     )

@@ -30,7 +30,7 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     number as total. Other responses have no records.
     """
     apply_job_settings(responses.sparkSession)
-    parsed = with_costly_column(spread(responses), "json", parse_enclosed_json("body"))
+    parsed = with_costly_column(spread(responses, "page_id"), "json", parse_enclosed_json("body"))
     total = from_json_number(enclosed_json_value("json", "total"), Field("total", BIGINT))
     records = f"if(total IS NULL, NULL, {enclosed_json_value('json', 'products', _RECORDS)})"
     pages = with_costly_column(parsed.withColumn("total", F.expr(total)), "records", records)

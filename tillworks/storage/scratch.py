@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.storage import files
 
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
@@ -33,7 +35,10 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, cleared away when the application ends."""
-    return f"{files.make_temporary_folder(spark, shared_folder(spark))}/rows"
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_folders:
+        _scratch_folders[application] = files.make_temporary_folder(spark, shared_folder(spark))
+    return f"{_scratch_folders[application]}/{files.unique_name('rows')}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,5 +49,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
