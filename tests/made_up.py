@@ -90,7 +90,7 @@ def pretend_service() -> Callable:
 
 
 def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
-    """All twelve tables, with orphans, ties, extreme values and keys that hold a third of a table."""
+    """All twelve tables, with orphans, ties, extreme values and keys on a third of the rows."""
     rng = random.Random(seed)
     orders, order_items = _orders_and_lines(rng)
     codes = ["QM", "qm", "QE", "qé", "XA", "ZZ", "", "Q "]
@@ -102,7 +102,7 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
             ("XB", "Nobody orders here", "ALL", 1000),
         ],
         "shipping_regions": [("qm", "N", "NEAR", 2), ("QE", "N", "near", 0), ("ZZ", "", "FAR", -1)],
-        "categories": [(1, "tools", "Tools"), (2, "more", "Tools"), (3, "toys", ""), (4, "", "None")],
+        "categories": [(1, "tools", "Tools"), (2, "more", "Tools"), (3, "toys", ""), (4, "", "-")],
         "users": [
             (user, rng.choice(ODD_NAMES), f"usér{user}@example.com", rng.choice(codes), _day(rng))
             for user in range(-1, 40)
@@ -174,7 +174,8 @@ def _orders_and_lines(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
 def _feed_record(rng: random.Random) -> object:
     record = {"id": _hot(rng, 2, 50), "stock": _stock(rng), "rating": _rating(rng), "weight": 1.005}
     if rng.random() < 0.06:
-        return rng.choice([None, 7, {"stock": 1}, record | {"stock": None}, record | {"rating": "4"}])
+        spoiled = [record | {"stock": None}, record | {"rating": "4"}]
+        return rng.choice([None, 7, {"stock": 1}, *spoiled])
     return {key: value for key, value in record.items() if key == "id" or rng.random() < 0.9}
 
 

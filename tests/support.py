@@ -96,7 +96,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual_rows, expected_rows = _tuples(actual), _tuples(expected)
     if not re.search(r"^ORDER BY", statement, re.MULTILINE):
         actual_rows, expected_rows = _in_order(actual_rows), _in_order(expected_rows)
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows)
     for got, wanted in zip(actual_rows, expected_rows, strict=True):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tests.support import export_lines, rows, sorted_rows, write_shop
+from tests.support import arrow_schema, export_lines, rows, sorted_rows, write_shop
 from tillworks.operators.frames import small_frame
 from tillworks.plans.loading.roundtrip import warehouse_csv_roundtrip
 from tillworks.schema import CATEGORIES, RAW_SCHEMAS, TABLES, USERS
@@ -100,7 +100,8 @@ SPELLINGS = {
 @pytest.mark.parametrize(("table_name", "column"), SPELLINGS)
 def test_values_are_converted_strictly(spark, table_name, column):
     spellings, columns = SPELLINGS[table_name, column], TABLES[table_name].columns
-    content = "\n".join([",".join(columns), *(",".join([text] * len(columns)) for text in spellings)])
+    lines = [columns, *([text] * len(columns) for text in spellings)]
+    content = "\n".join(",".join(fields) for fields in lines)
     records = checked_records(lines_of(spark, (table_name, content))).orderBy("line_no")
     values = [row["values"][columns.index(column)] for row in records.collect()]
     assert dict(zip(spellings, values, strict=True)) == spellings
@@ -115,7 +116,7 @@ def test_a_file_read_by_many_tasks_keeps_its_line_numbers(spark, set_conf, tmp_p
     (tmp_path / "rates.csv").write_text("code,rate\n")
     (tmp_path / "users.txt").write_text("not a CSV file\n")
     landed = read_export_folder(spark, str(tmp_path))
-    assert sorted_rows(landed.select("file_id", "line_no", "export_no", "table_name", "line_text")) == [
+    assert sorted_rows(landed.select(arrow_schema("export_lines").names)) == [
         *((1, number, 1, "categories", line) for number, line in enumerate(long_file, 1)),
         (2, 1, 3, "orders", "id"),
         (2, 2, 3, "orders", "1"),
@@ -149,7 +150,7 @@ def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     report = {name: rest for name, *rest in rows(warehouse_csv_roundtrip(spark, data, target))}
     for name in ("users", "orders"):
         copy, original = Warehouse(spark, target).read(name), Shop(spark, data).table(name)
-        assert copy.orderBy("id").toArrow().to_pylist() == original.orderBy("id").toArrow().to_pylist()
+        assert copy.toArrow().sort_by("id").equals(original.toArrow().sort_by("id"))
     assert report["users"] == [len(names), 0, sum(map(len, names))]
     assert report["products"] == [0, 0, 0]
 

@@ -25,7 +25,8 @@ def data(tmp_path_factory):
         "categories": "SELECT n, 's' || n, 'c' FROM range(5) AS t(n)",
         "products": "SELECT n, 'p', 1, n % 6 FROM range(60000) AS t(n)",
         "orders": """
-            SELECT n, hash(n) % 150000, DATE '2024-01-01' + (n % 70)::INT, (hash(n, 1) % 9000)::INT - 50
+            SELECT n, hash(n) % 150000, DATE '2024-01-01' + (n % 70)::INT,
+                (hash(n, 1) % 9000)::INT - 50
             FROM range(200000) AS t(n)
         """,
         "order_items": """
@@ -58,7 +59,7 @@ def test_distinct_buyers_are_within_five_percent(spark, data):
 
 
 def test_overlaps_are_within_five_percent_of_the_union(spark, data):
-    statement = f"SELECT category_id, list(user_id) FROM {PURCHASES} WHERE category_id < 5 GROUP BY 1"
+    statement = f"SELECT category_id, list(user_id) FROM {PURCHASES} GROUP BY 1"
     buyers = {category: set(users) for category, users in query(data, statement)}
     estimated = sorted(rows(estimates.approx_category_buyer_overlap(spark, data)))
     assert [row[:2] for row in estimated] == list(combinations(range(5), 2))
@@ -75,7 +76,7 @@ def test_percentiles_are_real_totals_of_nearly_the_right_rank(spark, data):
     """
     totals = dict(query(data, statement))
     estimated = rows(estimates.approx_ticket_percentiles(spark, data))
-    assert {period: count for period, count, *_ in estimated} == {p: len(t) for p, t in totals.items()}
+    assert {row[:2] for row in estimated} == {(period, len(totals[period])) for period in totals}
     for period, count, *percentiles in estimated:
         for level, value in zip((0.5, 0.9, 0.99), percentiles, strict=True):
             below, up_to = bisect_left(totals[period], value), bisect_right(totals[period], value)

@@ -14,7 +14,7 @@ from tillworks.operators.frames import small_frame
 from tillworks.plans.loading.feed_jobs import fetch_from_service, land_feed, summarize_fetches
 from tillworks.schema import RAW_SCHEMAS
 from tillworks.sources import feed_client
-from tillworks.sources.feed import flatten_pages, parse_pages
+from tillworks.sources.feed import MEASURES, flatten_pages, parse_pages
 from tillworks.sources.feed_client import FeedUnreachableError, http_transport
 from tillworks.storage.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ VALUES = [
 ]
 RECORDS = [
     *(f'{{"id":{value},"stock":1}}' for value in VALUES),
-    *(f'{{ "id" : 1, "{key}" :\n{value} }}' for key in ("stock", "rating", "weight") for value in VALUES),
+    *(f'{{ "id" : 1, "{key}" :\n{value} }}' for key in MEASURES for value in VALUES),
     *VALUES,
     '{"id":1,"stock":2,"stock":3}',
     '{"ID":1}',
@@ -93,7 +93,7 @@ def endpoints(spark, *paths):
 def test_fetching_follows_the_totals_and_retries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feed_client, "PAGES_PER_WAVE", 4)
     transport = http_transport(pause=0, connections=2, open_url=pretend_service())
-    paths = ["steady/0", "steady/30", "steady/31?key=1", "steady/194", "flaky/45", "grows/40", "gap/90"]
+    paths = "steady/0 steady/30 steady/31?key=1 steady/194 flaky/45 grows/40 gap/90".split()
     warehouse = Warehouse(spark, str(tmp_path))
     land_feed(warehouse, endpoints(spark, *paths), transport)
     landed = warehouse.read("feed_pages")

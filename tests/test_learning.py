@@ -62,7 +62,8 @@ def test_returning_buyers_outscore_lapsed_ones(spark, sample, tmp_path):
     """
     assert sorted_rows(result.drop("probability")) == query(sample, statement)
     scores = result.toPandas()
-    returned, lapsed = (scores.probability[scores.reordered == did].to_numpy() for did in (True, False))
+    returned = scores.probability[scores.reordered].to_numpy()
+    lapsed = scores.probability[~scores.reordered].to_numpy()
     auc = (np.sign(returned[:, None] - lapsed).mean() + 1) / 2
     assert scores.probability.between(0, 1).all() and auc >= 0.75
     assert quality(spark, tmp_path, "repeat_purchase_scores")[0].auc == pytest.approx(auc)

@@ -127,7 +127,8 @@ def test_a_fetch_counts_wholly_or_fails_with_its_cause(spark, tmp_path):
 
 def test_quarantine_keeps_each_refused_line_and_a_rerun_replaces_it(spark, broken_export, tmp_path):
     target = tmp_path / "target"
-    csv_load_with_quarantine(spark, write_shop(tmp_path / "old", export_lines=exports()), str(target))
+    older_exports = write_shop(tmp_path / "older", export_lines=exports())
+    csv_load_with_quarantine(spark, older_exports, str(target))
     csv_load_with_quarantine(spark, broken_export, str(target))
     refused = stored(spark, target, "quarantine").where("table_name = 'categories'")
     assert sorted_rows(refused.select("file_id", "line_no", "line_text", "reason")) == [

@@ -37,7 +37,8 @@ def test_running_columns_reach_across_slices(spark, group_by):
 
     expected = []
     for step, team, own in table:
-        peers = [(at, x) for at, other, x in table if x is not None and (other == team or not group_by)]
+        group = [row for row in table if row[1] == team or not group_by]
+        peers = [(at, x) for at, _, x in group if x is not None]
         before, after = [x for at, x in peers if at < step], [x for at, x in peers if at > step]
         expected.append((step, team, own, sum(before), [None, *before][-1], [*after, None][0]))
     assert sorted_rows(result.rows) == expected
@@ -63,7 +64,8 @@ def test_quantile_scores_treat_ties_alike(spark):
 def test_text_keys_ignore_case_and_accents_but_not_spaces(spark):
     texts = ["José", "josé", "JOSE", "jose ", "jo-se", "Straße", "STRASSE", "Ø", "o", "", ""]
     frame = small_frame(spark, [(text,) for text in [*texts, None, None]], "key string")
-    assert sorted_rows(repeated_values(frame, "key")) == [("", 2), ("JOSE", 3), ("STRASSE", 2), ("o", 2)]
+    expected = [("", 2), ("JOSE", 3), ("STRASSE", 2), ("o", 2)]
+    assert sorted_rows(repeated_values(frame, "key")) == expected
 
 
 def test_differing_rows_are_counted_on_both_sides(spark):
@@ -145,7 +147,8 @@ def test_lookup_lets_spark_split_a_hot_key(spark, set_conf, capsys):
 
 
 def test_top_per_group_is_cut_before_the_shuffle(spark, capsys):
-    best = top_per_group(spark.range(100).selectExpr("id", "id % 2 AS odd"), "odd", [F.desc("id")], 1)
+    numbers = spark.range(100).selectExpr("id", "id % 2 AS odd")
+    best = top_per_group(numbers, "odd", [F.desc("id")], 1)
     assert sorted_rows(best) == [(98, 0, 1), (99, 1, 1)]
     best.explain()
     assert "row_number(), 1, Partial" in capsys.readouterr().out

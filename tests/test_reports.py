@@ -14,6 +14,7 @@ from tillworks.functions.money import rounded_mean
 from tillworks.operators.frames import small_frame
 from tillworks.plans.reports import business
 from tillworks.plans.reports.pack import business_report_pack
+from tillworks.sources.shop import Shop
 from tillworks.storage.warehouse import Warehouse
 
 
@@ -25,7 +26,7 @@ def shop(tmp_path_factory):
     return write_shop(
         tmp_path_factory.mktemp("shop"),
         categories=[(1, "tools", "Tools"), (2, "garden", "Garden")],
-        users=[(n, name, f"u{n}@example.com", "QM", "2023-01-01") for n, name in enumerate(names, 1)],
+        users=[(n, names[n - 1], f"u{n}@example.com", "QM", "2023-01-01") for n in range(1, 6)],
         products=[
             (1, "Saw", 10, 1),
             (2, "Drill", 20, 1),
@@ -125,8 +126,13 @@ def test_year_and_stock_policy_can_be_chosen(spark, shop):
     assert rows(risks.select("id", "alerta_stock")) == [(4, "CRITICO"), (1, "BAJO")]
 
 
+def test_a_report_also_takes_data_frames(spark, shop):
+    large_orders = Shop(spark, shop).table("orders").where("total_amount > 30")
+    assert printed(business.sales_volume(spark, {"orders": large_orders})) == ["3|181.00"]
+
+
 def test_means_are_rounded_once_and_away_from_zero(spark):
-    cases = [("100.00", 20001, "0.00"), ("0.01", 2, "0.01"), ("-0.01", 2, "-0.01"), ("-1", 3, "-0.33")]
+    cases = [("100", 20001, "0.00"), ("0.01", 2, "0.01"), ("-0.01", 2, "-0.01"), ("-1", 3, "-0.33")]
     frame = small_frame(
         spark, [(Decimal(total), n) for total, n, _ in cases], "total decimal(38,2), n bigint"
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from tests.support import sorted_rows
 from tillworks.schema import CATEGORIES, TABLES
-from tillworks.storage.scratch import materialize, shared_folder
+from tillworks.storage.scratch import materialize, scratch_scope, shared_folder
 from tillworks.storage.warehouse import Warehouse
 
 
@@ -77,6 +79,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_clears_away_only_its_own_scratch_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    assert not any(Path(urlsplit(path).path).exists() for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -81,7 +81,7 @@ def test_each_landed_file_is_loaded_once_by_its_own_header(spark, set_conf, tmp_
 
     # The broken records are made up for the test.
     land(1, header + "1,1,1,2,1.50\n" * 300 + "2,1,1,two,1\n")
-    land(2, 'unit_price,note,quantity,id,order_id,product_id\r\n19.995,"a,b",-1,3,1,1\r\n\r\n1,"\r\n')
+    land(2, 'unit_price,x,quantity,id,order_id,product_id\r\n19.995,"a,b",-1,3,1,1\r\n\r\n1,"\r\n')
     land(3, header)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         ingest()
@@ -90,7 +90,8 @@ def test_each_landed_file_is_loaded_once_by_its_own_header(spark, set_conf, tmp_
     assert ingest() == expected
     assert ingest() == expected
     columns = "file_id bigint, line_no bigint, line_text string, reason string"
-    assert sorted_rows(BatchLog(spark, str(tmp_path / "target" / "quarantine"), columns).read()) == [
+    quarantine = BatchLog(spark, str(tmp_path / "target" / "quarantine"), columns)
+    assert sorted_rows(quarantine.read()) == [
         (1, 302, "2,1,1,two,1", "bad_value"),
         (2, 4, '1,"', "malformed"),
         (4, 2, "4,1", "malformed"),
@@ -105,7 +106,8 @@ def test_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(spark, t
     for batch_id in range(6):
         changes = {rng.randrange(8): rng.randrange(3) for _ in range(5)}
         for _ in range(1 + batch_id % 3 // 2):
-            table.update(small_frame(spark, changes.items(), columns), batch_id, F.col("value") == 0)
+            batch = small_frame(spark, changes.items(), columns)
+            table.update(batch, batch_id, withdraw=F.col("value") == 0)
         states.append({key: value for key, value in (states[-1] | changes).items() if value})
     for batch_id, state in enumerate(states, -1):
         assert sorted_rows(table.read(batch_id)) == sorted(state.items())

@@ -67,7 +67,8 @@ def test_repair_keeps_every_order_and_its_audit_trail(spark, data, target):
     assert sorted_rows(warehouse.read("order_total_audit")) == changes
     new_totals = {order: new_total for order, _, new_total, _ in changes}
     assert sorted_rows(warehouse.read("orders")) == [
-        (order, user, day, new_totals.get(order, total)) for order, user, day, total in TABLES["orders"]
+        (order, user, day, new_totals.get(order, total))
+        for order, user, day, total in TABLES["orders"]
     ]
 
 

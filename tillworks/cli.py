@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job on a data folder or a warehouse")
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("data_dir", help="folder of Parquet tables, or the root of a warehouse")
+    run.add_argument("source", help="folder of Parquet tables, or the root of a warehouse")
     run.add_argument("--target-dir", help="where a job that stores tables keeps them")
 
     for command in (ingest, run):

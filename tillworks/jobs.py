@@ -1,4 +1,4 @@
-"""The catalogue of jobs that run on a data folder."""
+"""The catalogue of jobs that run on the shop's tables."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ _MODULES = {
 
 
 def jobs_by_area() -> dict[str, list[Job]]:
-    """Each area's jobs: the functions of its modules that start with ``(spark, data_dir)``."""
+    """Each area's jobs: the functions of its modules that start with ``(spark, source)``."""
     return {
         area: [
             member
@@ -46,7 +46,7 @@ def jobs_by_area() -> dict[str, list[Job]]:
             for member in vars(module).values()
             if inspect.isfunction(member)
             and member.__module__ == module.__name__
-            and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+            and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
         ]
         for area, modules in _MODULES.items()
     }

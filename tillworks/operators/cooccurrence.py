@@ -73,7 +73,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
         .select(F.array().cast("array<bigint>").alias("products"), "candidates")
     )
 
-    found = [pairs.select(F.array(*PAIR).alias("products"), F.col("shared_baskets").alias("baskets"))]
+    found = [pairs.select(F.array(*PAIR), "shared_baskets").toDF("products", "baskets")]
     occurrences = _narrow(_grow(_narrow(_grow(baskets), partners)), partners)
     for _ in range(3, max_size + 1):
         grown = _grow(occurrences)
@@ -98,7 +98,8 @@ def _tally(pairs: DataFrame) -> DataFrame:
 
 def _pairs_within_baskets(members: DataFrame) -> DataFrame:
     """The pairs of baskets that are known to fit in one tile."""
-    baskets = members.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("ids"))
+    ids = F.sort_array(F.collect_list("product_id"))
+    baskets = members.groupBy("order_id").agg(ids.alias("ids"))
     higher_ids = F.slice("ids", F.col("place") + 2, F.array_size("ids"))
     return baskets.select("ids", F.posexplode("ids").alias("place", "product_a")).select(
         "product_a", F.explode(higher_ids).alias("product_b")
@@ -134,7 +135,8 @@ def _add_held_back(found: DataFrame, held_back: DataFrame, large: DataFrame) ->
     )
     confirmed = probes.join(large, ["order_id", "product_id"], "left_semi")
     extra = _tally(confirmed.select(*PAIR, "order_id").distinct())
-    return found.unionByName(extra).groupBy(PAIR).agg(F.sum("shared_baskets").alias("shared_baskets"))
+    total = F.sum("shared_baskets").alias("shared_baskets")
+    return found.unionByName(extra).groupBy(PAIR).agg(total)
 
 
 def _more_popular_partners(pairs: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         progress = Observation()
-        stars = _small_star(_large_star(links)).observe(progress, F.count_if("moved").alias("moved"))
+        stars = _small_star(_large_star(links))
+        stars = stars.observe(progress, F.count_if("moved").alias("moved"))
         links = materialize(stars.drop("moved"))
         if not progress.get["moved"]:
             return links.toDF("node", "component")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +18,30 @@ def null_columns(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in columns))
 
 
-def count_nulls(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
-    """One row per column with ``checked``, ``null_count`` and the lowest ``row_id`` with a null."""
+def count_violations(rows: DataFrame, faults: Mapping[str, Column], row_id: str) -> DataFrame:
+    """Test all rows for several named faults in one pass.
+
+    Each ``rule`` gets one row with the numbers of rows ``checked`` and of ``violations``, and
+    with ``first_id``, the lowest ``row_id`` that has the fault.
+    """
     findings = [
         F.struct(
-            F.lit(name).alias("column_name"),
+            F.lit(rule).alias("rule"),
             F.count("*").alias("checked"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.min(F.when(F.col(name).isNull(), F.col(row_id))).alias(f"first_{row_id}"),
+            F.count_if(fault).alias("violations"),
+            F.min(F.when(fault, F.col(row_id))).alias("first_id"),
         )
-        for name in columns
+        for rule, fault in faults.items()
     ]
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def count_nulls(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+    """One row per column with ``checked``, ``null_count`` and the lowest ``row_id`` with a null."""
+    counts = count_violations(rows, {name: F.col(name).isNull() for name in columns}, row_id)
+    return counts.toDF("column_name", "checked", "null_count", f"first_{row_id}")
+
+
 def compared(rows: DataFrame, column: str) -> Column:
     """A key column in the form in which it is compared: text folded, numbers as they are."""
     return folded(column) if rows.schema[column].dataType == TEXT else F.col(column)
@@ -40,13 +50,12 @@ def compared(rows: DataFrame, column: str) -> Column:
 def repeated_values(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """The non-null values of a key ``column`` that several rows share, with their ``record_count``.
 
-    The values come as text. Text is compared ignoring case and accents and is reported in its
-    lowest spelling.
+    Text is compared ignoring case and accents and is reported in its lowest spelling.
     """
     return (
         rows.where(F.col(column).isNotNull())
         .groupBy(*within, compared(rows, column).alias("_compared"))
-        .agg(F.min(column).cast("string").alias(column), F.count("*").alias("record_count"))
+        .agg(F.min(column).alias(column), F.count("*").alias("record_count"))
         .where(F.col("record_count") > 1)
         .drop("_compared")
     )
@@ -81,7 +90,8 @@ def refuse_repeats(
 def orphans(children: DataFrame, foreign_key: Field, parents: DataFrame) -> DataFrame:
     """The rows of ``children`` whose foreign key matches no row of ``parents``."""
     keys = parents.select(compared(parents, TABLES[foreign_key.parent].key.name).alias("_parent"))
-    return children.join(keys, compared(children, foreign_key.name) == F.col("_parent"), "left_anti")
+    matches = compared(children, foreign_key.name) == F.col("_parent")
+    return children.join(keys, matches, "left_anti")
 
 
 def highest_id(*tables: DataFrame) -> int:

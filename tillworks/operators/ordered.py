@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,22 @@ from tillworks.storage.scratch import materialize
 _SLICE = "_slice"
 
 
+class Running(Protocol):
+    """A value that a row takes from the earlier, or with ``looks_ahead`` the later, rows."""
+
+    value: Column
+    looks_ahead: bool
+
+    def fold(self, values: Column) -> Column:
+        """The window aggregate, used both over rows and over the summaries of slices."""
+
+    def summarize(self, position: Column) -> Column:
+        """The aggregate that stands for a group's rows in one slice."""
+
+    def combine(self, inside: Column, outside: Column) -> Column:
+        """The result, from what a row's own slice gives and what the other slices give."""
+
+
 @dataclass(frozen=True)
 class SumBefore:
     """The sum of ``value`` over the group's earlier rows, 0 for its first row."""
@@ -75,12 +92,12 @@ class OrderedRows:
         """Keep some of the rows, in the slices they already have."""
         return replace(self, sliced=materialize(self.sliced.where(condition)))
 
-    def with_columns(self, **columns: SumBefore | LastBefore) -> OrderedRows:
+    def with_columns(self, **columns: Running) -> OrderedRows:
         """Add columns that depend on each row's earlier or later rows."""
         piece = [*self.group_by, _SLICE]
         added = {
             name: column.combine(
-                column.fold(column.value).over(_preceding(piece, self.order_by, column.looks_ahead)),
+                column.fold(column.value).over(_frame(column, piece, self.order_by)),
                 F.col(f"_outside.{name}"),
             )
             for name, column in columns.items()
@@ -90,16 +107,14 @@ class OrderedRows:
         joined = self.sliced.join(outside, piece, "left")
         return replace(self, sliced=joined.withColumns(added).select(*self.sliced.columns, *added))
 
-    def _beyond_the_cuts(self, columns: dict[str, SumBefore | LastBefore]) -> DataFrame:
+    def _beyond_the_cuts(self, columns: dict[str, Running]) -> DataFrame:
         """What the other slices contribute to each piece of a group that spans several slices."""
         position = F.struct(*self.order_by)
         summaries = self.sliced.groupBy(*self.group_by, _SLICE).agg(
             *(column.summarize(position).alias(name) for name, column in columns.items())
         )
         outside = [
-            column.fold(F.col(name))
-            .over(_preceding(self.group_by, [_SLICE], column.looks_ahead))
-            .alias(name)
+            column.fold(F.col(name)).over(_frame(column, self.group_by, [_SLICE])).alias(name)
             for name, column in columns.items()
         ]
         pieces = F.count("*").over(Window.partitionBy(*self.group_by))
@@ -121,7 +136,9 @@ def in_order(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] =
     return OrderedRows(sliced, tuple(group_by), tuple(order_by))
 
 
-def top_per_group(rows: DataFrame, group_by: str, order_by: Sequence[Column], top: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group_by: str, order_by: Sequence[Column], top: int
+) -> DataFrame:
     """The first ``top`` rows of each group, numbered from 1 in ``place``.
 
     Spark applies a limit on ``row_number`` in every task before the shuffle, so only ``top`` rows
@@ -131,7 +148,8 @@ def top_per_group(rows: DataFrame, group_by: str, order_by: Sequence[Column], to
     return rows.withColumn("place", place).where(F.col("place") <= top)
 
 
-def _preceding(partition_by: Sequence[str], order_by: Sequence[str], reverse: bool) -> WindowSpec:
-    ordering = [F.desc(name) if reverse else F.asc(name) for name in order_by]
+def _frame(column: Running, partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+    """All the other rows on the side that ``column`` looks at, the nearest one last."""
+    ordering = [F.desc(name) if column.looks_ahead else F.asc(name) for name in order_by]
     window = Window.partitionBy(*partition_by).orderBy(*ordering)
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,9 @@ def with_quantile_scores(rows: DataFrame, merits: Mapping[str, Column], levels:
         ranked.rows.groupBy("merit").agg(F.array_compact(F.array(level_starts))).collect()
     )
     return rows.withColumns(
-        {
-            name: sum(((merit >= start).cast("int") for start in thresholds.get(name, ())), F.lit(1))
-            for name, merit in merits.items()
-        }
+        {name: _level(merit, thresholds.get(name, ())) for name, merit in merits.items()}
     )
+
+
+def _level(merit: Column, level_starts: Sequence) -> Column:
+    return sum(((merit >= start).cast("int") for start in level_starts), F.lit(1))

@@ -19,14 +19,15 @@ from tillworks.operators.cooccurrence import (
 )
 from tillworks.operators.frames import lookup
 from tillworks.operators.graphs import connected_components, page_rank
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 
-def products_bought_together(spark: SparkSession, data_dir: str, min_shared: int = 3) -> DataFrame:
+def products_bought_together(spark: SparkSession, source: Source, min_shared: int = 3) -> DataFrame:
     """Pairs of products that share baskets, with ``lift``: how much more often than by chance."""
-    members = basket_members(Shop(spark, data_dir).lines)
-    pairs = with_support(count_pairs(members, min_shared), materialize(baskets_per_product(members)))
+    members = basket_members(Shop(spark, source).lines)
+    support = materialize(baskets_per_product(members))
+    pairs = with_support(count_pairs(members, min_shared), support)
     together = F.col("shared_baskets").cast("double") * count_baskets(members)
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return pairs.withColumn("lift", together / by_chance)
@@ -34,13 +35,13 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_shared: int
 
 def frequent_product_sets(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     min_baskets: int = 10,
     min_share: Fraction = Fraction(1, 2000),
     max_size: int = 4,
 ) -> DataFrame:
     """Candidates for bundles: sets of products that a given number and share of baskets hold."""
-    members = basket_members(Shop(spark, data_dir).lines)
+    members = basket_members(Shop(spark, source).lines)
     needed = max(min_baskets, math.ceil(min_share * count_baskets(members)))
     return frequent_sets(members, needed, max_size).select(
         F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
@@ -50,14 +51,14 @@ def frequent_product_sets(
 
 
 def product_families(
-    spark: SparkSession, data_dir: str, min_shared: int = 3, min_share: Fraction = Fraction(1, 10)
+    spark: SparkSession, source: Source, min_shared: int = 3, min_share: Fraction = Fraction(1, 10)
 ) -> DataFrame:
     """Families of products tied by chains of strong co-purchase, to be stocked near each other.
 
     A tie is strong if the shared baskets are ``min_share`` of the baskets of both products. A
     family is named after its lowest product id; a product without such ties is a family of one.
     """
-    members = basket_members(Shop(spark, data_dir).lines)
+    members = basket_members(Shop(spark, source).lines)
     support = materialize(baskets_per_product(members))
     strong = (
         F.col("shared_baskets") * min_share.denominator
@@ -74,13 +75,13 @@ def product_families(
 
 def product_copurchase_rank(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     min_shared: int = 3,
     iterations: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
     """How central each product is among joint purchases: its PageRank by shared baskets."""
-    members = basket_members(Shop(spark, data_dir).lines)
+    members = basket_members(Shop(spark, source).lines)
     links = materialize(count_pairs(members, min_shared))
     edges = links.toDF("node", "neighbour", "weight").unionByName(
         links.toDF("neighbour", "node", "weight")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import order_month, with_order_age
 from tillworks.functions.money import money_sum
 from tillworks.operators.quantiles import with_quantile_scores
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 
@@ -26,9 +26,9 @@ def buyer_profiles(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def signup_conversion(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+def signup_conversion(spark: SparkSession, source: Source, within_days: int = 30) -> DataFrame:
     """Per month of signing up, how many users went on to order and how many days that took."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     first_orders = shop.orders.groupBy("user_id").agg(F.min("order_date").alias("first_order"))
     days = F.datediff("first_order", "created_at")
     delay, users = F.col("delay"), F.col("users")
@@ -53,12 +53,12 @@ def signup_conversion(spark: SparkSession, data_dir: str, within_days: int = 30)
     )
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Of the buyers who first ordered in a month, the share that ordered in each later month.
 
     Both windows run over rows that are already monthly, so the calendar bounds their groups.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     cohort_month = F.min("order_month").over(Window.partitionBy("user_id"))
     months_since = F.months_between("order_month", "cohort_month").cast("int")
     # Every member of a cohort is active in its first month.
@@ -81,9 +81,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's fifth, from 1 (worst) to 5, in recency, frequency and spend."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),

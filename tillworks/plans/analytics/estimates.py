@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import order_month
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ PERCENTILE_ACCURACY = 2_000
 
 
 def approx_distinct_buyers(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Estimate each category's distinct buyers per month and, as period ALL, for all time.
 
@@ -25,7 +25,7 @@ def approx_distinct_buyers(
     longer period is the union of its months' sketches and needs no further look at the orders.
     """
     sketches = (
-        _purchases(Shop(spark, data_dir))
+        _purchases(Shop(spark, source))
         .groupBy("category_id", order_month())
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
     )
@@ -42,13 +42,13 @@ def approx_distinct_buyers(
     )
 
 
-def approx_category_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_category_buyer_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate, for every two categories, how many people bought from either and from both.
 
     Each category's buyers shrink to one theta sketch, and only those sketches are combined: their
     number is that of the categories table, which does not grow with the shop.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     sketches = materialize(
         _purchases(shop)
         .join(shop.categories, "category_id", "left_semi")
@@ -73,12 +73,12 @@ def approx_category_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticket_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of order totals per month and for all time."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     percentiles = F.percentile_approx("total_amount", list(levels.values()), PERCENTILE_ACCURACY)
     return (
-        Shop(spark, data_dir)
+        Shop(spark, source)
         .orders.select(order_month(), "total_amount")
         .rollup("order_month")
         .agg(F.count("*").alias("order_count"), percentiles.alias("percentiles"))
@@ -90,7 +90,7 @@ def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_products(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
+def approx_frequent_products(spark: SparkSession, source: Source, one_in: int = 500) -> DataFrame:
     """Find, in one pass, every product that is on more than one in ``one_in`` order lines.
 
     No product with less than half that share is reported. The frequent-items sketch tracks enough
@@ -98,7 +98,7 @@ def approx_frequent_products(spark: SparkSession, data_dir: str, one_in: int = 5
     """
     sketch = F.call_function("approx_top_k", "product_id", F.lit(2 * one_in), F.lit(16 * one_in))
     return (
-        Shop(spark, data_dir)
+        Shop(spark, source)
         .lines.agg(sketch.alias("frequent"), F.count("*").alias("total_lines"))
         .select(F.inline("frequent").alias("product_id", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= 0.75 * F.col("total_lines") / one_in)

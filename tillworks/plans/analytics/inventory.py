@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import with_order_age
 from tillworks.functions.labels import DEFAULT_STOCK_POLICY, StockPolicy
+from tillworks.functions.money import line_revenue, money_sum
+from tillworks.operators.frames import lookup
 from tillworks.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order
 from tillworks.plans.reports.business import sales_per_product
 from tillworks.schema import MONEY_SUM
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 
 def product_abc_classes(
-    spark: SparkSession, data_dir: str, a_percent: int = 80, b_percent: int = 95
+    spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """Rank the products that earn money, and class them by the revenue of all better ones.
 
     A product is in class A while the better ones bring less than ``a_percent`` of the revenue, in
     B while they bring less than ``b_percent``, and in C after that.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     earners = materialize(
         sales_per_product(shop.lines)
         .where(F.col("revenue") > 0)
@@ -48,9 +50,35 @@ def product_abc_classes(
     )
 
 
-def stock_cover_days(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+def product_return_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """For each product with returns, the share of its units that came back and its category's.
+
+    The sales reports net returns off, which hides a product that sells well and disappoints.
+    """
+    shop = Shop(spark, source)
+    is_return = F.col("quantity") < 0
+    products = materialize(
+        shop.lines.groupBy("product_id")
+        .agg(
+            F.sum(F.greatest("quantity", F.lit(0))).alias("units_sold"),
+            (-F.sum(F.least("quantity", F.lit(0)))).alias("units_returned"),
+            money_sum(F.when(is_return, -line_revenue())).alias("refunded"),
+        )
+        .join(shop.products.select("product_id", "category_id"), "product_id")
+    )
+    categories = products.groupBy("category_id").agg(
+        F.try_divide(F.sum("units_returned"), F.sum("units_sold")).alias("category_return_rate")
+    )
+    return lookup(products.where(F.col("units_returned") > 0), categories, "category_id").select(
+        *products.columns,
+        F.try_divide("units_returned", "units_sold").alias("return_rate"),
+        "category_return_rate",
+    )
+
+
+def stock_cover_days(spark: SparkSession, source: Source, days: int = 90) -> DataFrame:
     """How many days each product's stock lasts if it keeps selling as in the last ``days``."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     sales = (
         shop.lines.join(with_order_age(shop.orders), "order_id")
         .groupBy("product_id")
@@ -74,7 +102,7 @@ def stock_cover_days(spark: SparkSession, data_dir: str, days: int = 90) -> Data
 
 
 def stockout_substitutes(
-    spark: SparkSession, data_dir: str, policy: StockPolicy = DEFAULT_STOCK_POLICY
+    spark: SparkSession, source: Source, policy: StockPolicy = DEFAULT_STOCK_POLICY
 ) -> DataFrame:
     """For each well-rated product that is running out, the well-stocked one nearest in price.
 
@@ -82,7 +110,7 @@ def stockout_substitutes(
     the lower id. With a category in price order it is the nearest offer before or after the
     product, so no product is compared with more than two others.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     considered = materialize(
         shop.details.where(policy.well_rated())
         .join(shop.products, "product_id")
@@ -97,8 +125,9 @@ def stockout_substitutes(
     shelves = in_order(
         considered.where("scarce").unionByName(offers), ["price", "product_id"], ["category_id"]
     ).with_columns(cheaper=LastBefore(offer), dearer=FirstAfter(offer))
-    dearer_is_nearer = F.col("dearer.price") - F.col("price") < F.col("price") - F.col("cheaper.price")
-    substitute = F.when(dearer_is_nearer, F.col("dearer")).otherwise(F.coalesce("cheaper", "dearer"))
+    price, cheaper, dearer = F.col("price"), F.col("cheaper"), F.col("dearer")
+    dearer_is_nearer = dearer["price"] - price < price - cheaper["price"]
+    substitute = F.when(dearer_is_nearer, dearer).otherwise(F.coalesce(cheaper, dearer))
     return shelves.rows.where("scarce").select(
         "product_id",
         "price",

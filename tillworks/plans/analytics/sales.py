@@ -12,19 +12,21 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.ordered import top_per_group
 from tillworks.plans.reports.business import sales_per_product
 from tillworks.schema import MONEY_SUM
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
 
-def sales_fact_build(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def sales_fact_build(
+    spark: SparkSession, source: Source, target_dir: str | None = None
+) -> DataFrame:
     """Store and return ``sales_fact``: every order line with what the other tables know about it.
 
     A missing parent leaves nulls and never drops a line. The table is partitioned by
     ``order_month``, with lines that have no order in the null partition. Users and products are
     completed first, so the lines themselves go through only two joins.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     countries = shop.table("countries").select(
         "code", F.col("name").alias("country_name"), F.col("region").alias("country_region")
     )
@@ -60,18 +62,15 @@ def sales_fact_build(spark: SparkSession, data_dir: str, target_dir: str | None
     return warehouse.read("sales_fact").drop("order_month")
 
 
-def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_geography(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers, orders, revenue and revenue per million inhabitants by country, region and in all.
 
     Orders whose user or country is unknown count only in the overall row.
     """
-    shop = Shop(spark, data_dir)
-    per_buyer = shop.orders.groupBy("user_id").agg(
-        F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue")
-    )
+    shop = Shop(spark, source)
     per_spelling = (
-        per_buyer.join(shop.users, "user_id", "left")
-        .withColumn("buyers", F.lit(1))
+        _sales_per_buyer(shop)
+        .join(shop.users, "user_id", "left")
         .groupBy("country_code")
         .agg(*_area_sums())
     )
@@ -92,17 +91,17 @@ def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     per_million = F.try_divide(F.col("revenue").cast("double") * 1_000_000, "population")
     return union_all(
-        areas.select(F.lit(level).alias("area_level"), "*", per_million.alias("revenue_per_million"))
-        for level, areas in levels.items()
+        rows.select(F.lit(level).alias("area_level"), "*", per_million.alias("revenue_per_million"))
+        for level, rows in levels.items()
     )
 
 
-def shipping_load_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_load_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """The orders, units and weight that are due in each shipping zone on each day.
 
     Returns are not shipped. Lines of products without details weigh nothing and are counted.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     parcels = (
         shop.lines.where(F.col("quantity") > 0)
         .join(shop.details, "product_id", "left")
@@ -127,9 +126,27 @@ def shipping_load_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The country codes that have users but no delivery terms, and the orders at stake there.
+
+    These are the orders that ``shipping_load_by_day`` cannot place. A code is reported in its
+    lowest spelling.
+    """
+    shop = Shop(spark, source)
+    return (
+        shop.users.join(_delivery_terms(shop), _in_country("ships_to"), "left_anti")
+        .join(_sales_per_buyer(shop), "user_id", "left")
+        .groupBy(folded("country_code").alias("country"))
+        .agg(
+            F.min("country_code").alias("country_code"), F.count("*").alias("users"), *_area_sums()
+        )
+        .drop("country")
+    )
+
+
+def category_monthly_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's monthly units, revenue and discount, beside its revenue a year before."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     discount = F.col("quantity") * (F.col("price") - F.col("unit_price"))
     month_number = F.year("order_month") * 12 + F.month("order_month")
     year_before = Window.partitionBy("category_id").orderBy(month_number).rangeBetween(-12, -12)
@@ -155,9 +172,9 @@ def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def best_sellers_per_category(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def best_sellers_per_category(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """The products that sold the most units within each category."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     sold = (
         sales_per_product(shop.lines)
         .join(shop.products, "product_id")
@@ -167,13 +184,13 @@ def best_sellers_per_category(spark: SparkSession, data_dir: str, top: int = 5)
     return best.select("category_id", "place", "product_id", "product_name", "units")
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, source: Source, days: int = 28) -> DataFrame:
     """Every calendar day's orders and revenue, with trailing revenue, buyers and a running total.
 
     The orders are reduced to one row per day before the windows run, so the windows see only the
     calendar, however many orders there are.
     """
-    orders = Shop(spark, data_dir).orders
+    orders = Shop(spark, source).orders
     calendar = orders.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
     day_numbers = F.sequence(F.unix_date("first"), F.unix_date("last"))
     sales = orders.groupBy("order_date").agg(
@@ -227,6 +244,14 @@ def _in_country(code: str) -> Column:
     return folded("country_code") == folded(code)
 
 
+def _sales_per_buyer(shop: Shop) -> DataFrame:
+    return shop.orders.groupBy("user_id").agg(
+        F.lit(1).alias("buyers"),
+        F.count("*").alias("order_count"),
+        F.sum("total_amount").alias("revenue"),
+    )
+
+
 def _area_sums() -> list[Column]:
     return [
         F.zeroifnull(F.sum("buyers")).alias("buyers"),

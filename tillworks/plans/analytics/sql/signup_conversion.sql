@@ -1,5 +1,7 @@
 WITH delays AS (
-    SELECT created_at, (SELECT min(order_date) FROM shop_orders WHERE user_id = account.id) - created_at AS days
+    SELECT
+        created_at,
+        (SELECT min(order_date) FROM shop_orders WHERE user_id = account.id) - created_at AS days
     FROM shop_users AS account
 )
 SELECT

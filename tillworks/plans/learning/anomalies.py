@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import line_revenue
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 # A product or user is judged as if it also had this many rows that are typical of the shop.
@@ -17,26 +17,27 @@ _PRIOR_ROWS = 5
 _MIN_SPREAD = 0.1
 
 
-def unusual_orders(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+def unusual_orders(spark: SparkSession, source: Source, threshold: float = 5.0) -> DataFrame:
     """The orders that pass reconciliation but have a very odd price, quantity or total.
 
     A line's price relative to list price and its quantity are compared with the product's other
     lines, and an order's total with the user's other orders. Each score is in standard deviations
     on a logarithmic scale, and ``reasons`` names those that reach ``threshold``.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     line_values = {
         "price": _magnitude("unit_price") - _magnitude("price"),
         "quantity": _magnitude("quantity"),
     }
-    lines = _with_surprise(shop.lines.join(shop.products, "product_id", "left"), "product_id", line_values)
+    with_list_price = shop.lines.join(shop.products, "product_id", "left")
+    lines = _with_surprise(with_list_price, "product_id", line_values)
     from_lines = lines.groupBy("order_id").agg(
         F.sum(line_revenue()).alias("line_total"),
         *(F.max(f"{name}_score").alias(f"{name}_score") for name in line_values),
     )
     orders = _with_surprise(shop.orders, "user_id", {"total": _magnitude("total_amount")})
     scores = {name: F.round(f"{name}_score", 2) for name in (*line_values, "total")}
-    reasons = F.concat_ws(",", *(F.when(score >= threshold, name) for name, score in scores.items()))
+    reasons = F.concat_ws(",", *(F.when(scores[name] >= threshold, name) for name in scores))
     return (
         orders.join(from_lines, "order_id")
         .where(F.col("total_amount") == F.col("line_total"))
@@ -78,5 +79,6 @@ def _score(value: Column, name: str, moments: DataFrame) -> Column:
     ).first()
     others = count - 1 + _PRIOR_ROWS
     mean = (total - value + _PRIOR_ROWS * usual_mean) / others
-    mean_square = (squares - value * value + _PRIOR_ROWS * (usual_variance + usual_mean**2)) / others
-    return F.abs(value - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_SPREAD**2)))
+    usual_square = usual_variance + usual_mean**2
+    variance = (squares - value * value + _PRIOR_ROWS * usual_square) / others - mean * mean
+    return F.abs(value - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)))

@@ -13,19 +13,19 @@ from tillworks.functions.dates import with_order_age
 from tillworks.operators.ordered import SumBefore, in_order
 from tillworks.plans.analytics.customers import buyer_profiles
 from tillworks.plans.learning.publishing import publish_with_quality
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, horizon_days: int = 90
+    spark: SparkSession, source: Source, target_dir: str | None = None, horizon_days: int = 90
 ) -> DataFrame:
     """Score how likely each buyer was to order again in the last ``horizon_days``.
 
     A logistic regression learns from the period before those days, so it never sees the outcome
     that it is tested on. The table ``repeat_purchase_scores_quality`` has the result of the test.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     history = materialize(
         with_order_age(shop.orders)
         .groupBy("user_id")
@@ -46,14 +46,14 @@ def repeat_purchase_scores(
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 1
+    spark: SparkSession, source: Source, segments: int = 5, seed: int = 1
 ) -> DataFrame:
     """Group the buyers by recency, frequency and spend with k-means.
 
     The three are taken as logarithms and standardised, so that neither money nor a few very large
     customers decide the distances.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     profiles = materialize(buyer_profiles(shop.users, shop.orders))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
@@ -62,7 +62,8 @@ def customer_segments(
     unscaled = profiles.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     points = scaler.fit(unscaled).transform(unscaled)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
+    model = k_means.fit(points)
     return model.transform(points).select(*profiles.columns, "segment")
 
 
@@ -88,9 +89,10 @@ def _predict_reorders(training: DataFrame, buyers: DataFrame) -> DataFrame:
             F.col("reordered").cast("double").alias("label"),
         )
     )
-    weights = model.coefficients.toArray().tolist()
+    # Rounding makes the scores independent of the order in which the tasks finished.
+    weights, intercept = model.coefficients.toArray().round(5).tolist(), round(model.intercept, 5)
     log_odds = sum(F.get("habits", place) * weight for place, weight in enumerate(weights))
-    return buyers.withColumn("probability", 1 / (1 + F.exp(-log_odds - model.intercept)))
+    return buyers.withColumn("probability", 1 / (1 + F.exp(-log_odds - intercept)))
 
 
 def _ranking_quality(scores: DataFrame) -> DataFrame:

@@ -7,14 +7,16 @@ that never saw it, at the cost of training once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import RegexTokenizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import spread
 from tillworks.plans.learning.publishing import publish_with_quality
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 # Every product has this clue, so that one with only unseen words still gets a prediction.
 _ANY_PRODUCT = "*"
 # A clue counts as if it had also been seen on this many products of the catalog's usual mix.
@@ -22,29 +24,29 @@ _SMOOTHING = 8.0
 
 
 def product_category_prediction(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Predict every product's category, to place those without one and to spot misfiled ones.
 
     The table ``product_category_prediction_quality`` has the accuracy on known categories.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     known = shop.categories.select(F.col("category_id").alias("known_category_id"))
     products = materialize(
-        spread(shop.products, "product_id")
+        _with_clues(spread(shop.products, "product_id"))
         .join(known, F.col("category_id") == F.col("known_category_id"), "left")
-        .select("product_id", "known_category_id", _clues().alias("clues"))
+        .select("product_id", "known_category_id", "clues")
     )
     predictions = products.drop("clues").join(_best_categories(products), "product_id", "left")
     return publish_with_quality("product_category_prediction", predictions, _accuracy, target_dir)
 
 
-def _clues() -> Column:
-    """The distinct words of the name in one case, and the price's band on a logarithmic scale."""
-    name = F.upper(F.lower("product_name"))
-    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _with_clues(products: DataFrame) -> DataFrame:
+    """Add ``clues``: the name's distinct words in lower case, and a logarithmic price band."""
+    splitter = RegexTokenizer(inputCol="product_name", outputCol="words", pattern=_WORD, gaps=False)
     band = F.floor(2 * F.log1p(F.greatest("price", F.lit(0))))
-    return F.array_union(words, F.array(F.format_string("price %d", band), F.lit(_ANY_PRODUCT)))
+    other_clues = F.array(F.format_string("price %d", band), F.lit(_ANY_PRODUCT))
+    return splitter.transform(products).withColumn("clues", F.array_union("words", other_clues))
 
 
 def _best_categories(products: DataFrame) -> DataFrame:
@@ -64,6 +66,7 @@ def _best_categories(products: DataFrame) -> DataFrame:
     evidence = F.log1p((F.col("seen") - own) / (_SMOOTHING * F.col("prior")))
     # Rounding keeps the order of a floating-point sum from deciding a tie.
     score = F.round(F.log(F.first("prior")) + F.sum(evidence), 9)
+    best = F.max_by("category_id", F.struct("score", "category_id"))
     return (
         clues.join(materialize(counts.join(sizes, "category_id")), "clue")
         .where(F.col("seen") > own)
@@ -71,11 +74,12 @@ def _best_categories(products: DataFrame) -> DataFrame:
         .groupBy("product_id", "category_id")
         .agg(score.alias("score"))
         .groupBy("product_id")
-        .agg(F.max_by("category_id", F.struct("score", "category_id")).alias("predicted_category_id"))
+        .agg(best.alias("predicted_category_id"))
     )
 
 
 def _accuracy(predictions: DataFrame) -> DataFrame:
     correct = F.count_if(F.col("predicted_category_id") == F.col("known_category_id"))
     examples = F.count("known_category_id")
-    return predictions.agg(examples.alias("examples"), F.try_divide(correct, examples).alias("accuracy"))
+    accuracy = F.try_divide(correct, examples)
+    return predictions.agg(examples.alias("examples"), accuracy.alias("accuracy"))

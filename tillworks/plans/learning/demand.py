@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import with_order_age
 from tillworks.plans.learning.publishing import publish_with_quality
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 # Time is counted backwards in periods of one forecast horizon; period 0 is held out.
@@ -22,14 +22,14 @@ _TRAINING_PERIODS = (1, 2, 3)
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, horizon_days: int = 28
+    spark: SparkSession, source: Source, target_dir: str | None = None, horizon_days: int = 28
 ) -> DataFrame:
     """Forecast the last ``horizon_days`` from the sales before them, and flag short stock.
 
     The table ``demand_forecast_quality`` compares the forecast's summed absolute error with that
     of simply repeating the period before.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     history = materialize(
         shop.lines.where(F.col("quantity") > 0)
         .join(with_order_age(shop.orders), "order_id")
@@ -55,7 +55,8 @@ def demand_forecast(
         (forecast > F.col("stock")).alias("at_risk"),
         F.col("held_out.recent").alias("repeat_units"),
     )
-    return publish_with_quality("demand_forecast", forecasts, _errors, target_dir).drop("repeat_units")
+    published = publish_with_quality("demand_forecast", forecasts, _errors, target_dir)
+    return published.drop("repeat_units")
 
 
 def _example(period: int) -> Column:
@@ -68,7 +69,8 @@ def _example(period: int) -> Column:
         (units(period + 1, period + length) / length).alias(name)
         for name, length in _RATE_PERIODS.items()
     ]
-    return F.struct(F.lit(period).alias("target_period"), units(period, period).alias("units"), *rates)
+    target = units(period, period).alias("units")
+    return F.struct(F.lit(period).alias("target_period"), target, *rates)
 
 
 def _learn_blend(examples: DataFrame) -> dict[str, float]:
@@ -79,8 +81,10 @@ def _learn_blend(examples: DataFrame) -> dict[str, float]:
     # Counts scatter more the larger they are; unweighted, the best seller would decide the fit.
     weighted = examples.withColumn("weight", 1 / (1 + F.col("yearly")))
     regression = LinearRegression(labelCol="units", weightCol="weight", fitIntercept=False)
-    model = regression.fit(VectorAssembler(inputCols=rates, outputCol="features").transform(weighted))
-    return dict(zip(rates, model.coefficients.toArray().tolist(), strict=True))
+    assembler = VectorAssembler(inputCols=rates, outputCol="features")
+    model = regression.fit(assembler.transform(weighted))
+    # Rounding makes the forecast independent of the order in which the tasks finished.
+    return dict(zip(rates, model.coefficients.toArray().round(6).tolist(), strict=True))
 
 
 def _errors(forecasts: DataFrame) -> DataFrame:

@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 
 _MIN_VARIANCE = 1e-12
 _ROUNDING_NOISE = 1e-9
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """Per category, the least-squares line of log quantity on the log of price paid over list.
 
     The slope is the elasticity: the percent change in quantity for one percent more in price. A
     category whose prices never vary has none. The fit needs only a few sums per category.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     x = F.log(F.col("unit_price").cast("double") / F.col("price"))
-    slope = F.when(F.var_pop("x") >= _MIN_VARIANCE, F.covar_pop("x", "y") / F.var_pop("x"))
+    slope = F.when(F.var_pop("x") >= _MIN_VARIANCE, F.regr_slope("y", "x"))
     return (
         shop.lines.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
         .join(shop.products.where(F.col("price") > 0), "product_id")

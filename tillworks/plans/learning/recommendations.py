@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import with_order_age
-from tillworks.operators.frames import lookup, union_all
+from tillworks.operators.frames import lookup, spread, union_all
 from tillworks.operators.ordered import SumBefore, in_order, top_per_group
 from tillworks.plans.learning.publishing import publish_with_quality
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 _BUYER_PRODUCT = ["user_id", "product_id"]
@@ -28,7 +28,7 @@ _RANKS_PER_ROW = 1024
 
 def product_recommendations(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     target_dir: str | None = None,
     top: int = 10,
     held_out_days: int = 90,
@@ -38,9 +38,11 @@ def product_recommendations(
     The table ``product_recommendations_quality`` compares the hits and the variety of the
     suggestions with those of suggesting everyone the most popular products.
     """
-    purchases = materialize(_purchases(Shop(spark, data_dir), held_out_days))
+    purchases = materialize(_purchases(Shop(spark, source), held_out_days))
     owned = purchases.where("bought_before")
-    popularity = materialize(owned.groupBy("category_id", "product_id").agg(F.count("*").alias("buyers")))
+    popularity = materialize(
+        owned.groupBy("category_id", "product_id").agg(F.count("*").alias("buyers"))
+    )
     tastes = materialize(owned.groupBy(_BUYER_CATEGORY).agg(F.count("*").alias("owned")))
     buyers = tastes.groupBy("user_id").agg(
         F.sum("owned").alias("all_owned"), F.count("*").alias("categories")
@@ -54,7 +56,8 @@ def product_recommendations(
     chart_readers = buyers.select(
         "user_id", F.col("all_owned").alias("owned"), novel_appeal.alias("appeal")
     )
-    category_readers = lookup(lookup(tastes, buyers, "user_id"), categories, "category_id").select(
+    buyer_tastes = lookup(spread(tastes, *_BUYER_CATEGORY), buyers, "user_id")
+    category_readers = lookup(buyer_tastes, categories, "category_id").select(
         *_BUYER_CATEGORY, "owned", known_appeal.alias("appeal")
     )
     popular = _chart_toppers(chart_readers, popularity, [], top)
@@ -85,7 +88,9 @@ def _purchases(shop: Shop, held_out_days: int) -> DataFrame:
     )
 
 
-def _chart_toppers(readers: DataFrame, popularity: DataFrame, per: list[str], top: int) -> DataFrame:
+def _chart_toppers(
+    readers: DataFrame, popularity: DataFrame, per: list[str], top: int
+) -> DataFrame:
     """Score as many of a chart's first products as are sure to hold ``top`` the reader lacks."""
     ranked = in_order(
         popularity.withColumn("rarity", -F.col("buyers")), ["rarity", "product_id"], per

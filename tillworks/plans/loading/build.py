@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tillworks.operators.controls import verify_tables
 from tillworks.plans.loading.enrichment import enrich_products
 from tillworks.plans.loading.feed_jobs import fetch_from_service
-from tillworks.plans.loading.refresh import apply_export, check_exports
+from tillworks.plans.loading.refresh import apply_export, check_exports, report_refusals
 from tillworks.plans.reports.business import stockout_risk
 from tillworks.sources.csv_files import read_export_folder
 from tillworks.sources.feed_client import FeedUnreachableError, Transport, http_transport
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,8 @@ def load_warehouse(
     Running the load again is all the repair that takes.
     """
     warehouse.create_tables(database)
-    exports = check_exports(warehouse, export_lines, newest_only=True)
+    exports = check_exports(export_lines, newest_only=True)
+    report_refusals(warehouse, exports)
     loaded = any(apply_export(warehouse, export) for export in exports)
     if loaded:
         enrich_products(warehouse, read_feed(), _stored(warehouse).products)
@@ -65,35 +66,35 @@ def load_from_files(
 
 
 def warehouse_build(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, database: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Build the warehouse from the newest landed export and the landed feed pages.
 
     Returns the row count, status and control total of each stored table.
     """
     warehouse = Warehouse(spark, target_dir)
-    _load_landed(warehouse, Shop(spark, data_dir), database)
+    _load_landed(warehouse, Shop(spark, source), database)
     return _verify(warehouse)
 
 
 def raw_to_stockout_risk(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Build the warehouse and report its stock-out risks; a refused export gives no rows."""
     warehouse = Warehouse(spark, target_dir)
-    loaded = _load_landed(warehouse, Shop(spark, data_dir))
+    loaded = _load_landed(warehouse, Shop(spark, source))
     return stockout_risk(spark, warehouse.root).where(F.lit(loaded))
 
 
 def warehouse_restart(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Rehearse the recovery from a feed outage, on a copy of the shop's tables.
 
     A first load is cut off from the feed and fails; a second one simply runs again. Returns each
     table's row count and status at both stages, ``stopped`` and ``rerun``.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     warehouse.seed(shop.warehouse_tables())
     try:

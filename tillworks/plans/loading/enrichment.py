@@ -12,7 +12,7 @@ from tillworks.operators.merge import earliest_per_key, latest_per_key, upsert
 from tillworks.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order
 from tillworks.schema import ARRIVAL_ORDER, PRODUCT_DETAILS
 from tillworks.sources import feed
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
@@ -26,10 +26,7 @@ def enrich_products(warehouse: Warehouse, responses: DataFrame, products: DataFr
     of catalog products are valid. Records of unknown products are dropped unchecked. The other
     fetches are stored, each with its first cause of failure, as the table ``failed_fetches``.
     """
-    parsed = materialize(feed.flatten_pages(feed.parse_pages(responses), keep_empty=True))
-    visits = materialize(feed.walk_fetches(parsed.where("pos IS NULL OR pos = 0")))
-    records = parsed.where("pos IS NOT NULL").join(visits, "page_id", "left_semi")
-
+    visits, records = _walk(responses)
     warehouse.replace({"failed_fetches": _failed_fetches(visits, records, products)})
     failed = warehouse.read("failed_fetches")
     if failures := failed.count():
@@ -40,37 +37,43 @@ def enrich_products(warehouse: Warehouse, responses: DataFrame, products: DataFr
 
 
 def product_enrichment(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Fill an initially empty details table from the successful fetches, and return it."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     warehouse.ensure(PRODUCT_DETAILS)
     enrich_products(warehouse, shop.table("feed_pages"), shop.products)
     return warehouse.read(PRODUCT_DETAILS.name)
 
 
+def feed_failed_fetches(spark: SparkSession, source: Source) -> DataFrame:
+    """The fetches that enrichment would skip, each with the place and cause of its first fault."""
+    shop = Shop(spark, source)
+    return _failed_fetches(*_walk(shop.table("feed_pages")), shop.products)
+
+
 def product_details_upsert(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Merge every valid feed record into a copy of the existing details, skipping bad ones singly.
 
     Returns the stored table with the ``action`` taken for each product.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     warehouse.seed({PRODUCT_DETAILS.name: shop.details})
     return _merge_details(warehouse, feed.valid_readings(shop.table("feed_pages")), shop.products)
 
 
 def product_detail_history(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Store and return each product's successive stock, rating and weight, with their periods.
 
     A new version starts whenever a valid record differs from the one that arrived before it.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     readings = feed.valid_readings(shop.table("feed_pages"))
     known = materialize(feed.keep_known_products(readings, shop.products))
     measures = F.struct(*feed.MEASURES)
@@ -92,6 +95,13 @@ def product_detail_history(
     return warehouse.read("product_detail_history")
 
 
+def _walk(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The offsets that each fetch visits and the records it finds there, parsing each page once."""
+    parsed = materialize(feed.flatten_pages(feed.parse_pages(responses), keep_empty=True))
+    visits = materialize(feed.walk_fetches(parsed.where("pos IS NULL OR pos = 0")))
+    return visits, parsed.where("pos IS NOT NULL").join(visits, "page_id", "left_semi")
+
+
 def _merge_details(warehouse: Warehouse, readings: DataFrame, products: DataFrame) -> DataFrame:
     """Store each catalog product's last reading; return the table with the actions taken."""
     latest = latest_per_key(

@@ -11,12 +11,12 @@ from tillworks.operators.frames import small_frame
 from tillworks.operators.integrity import null_columns
 from tillworks.schema import CSV_TABLES, FILE_ORDER, ORDERS, USERS
 from tillworks.sources import exports
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 
 
-def csv_scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan_users(spark: SparkSession, source: Source) -> DataFrame:
     """Every user record as text, bound by its file's header and otherwise exactly as written."""
-    records = exports.raw_records(Shop(spark, data_dir).table("export_lines"), [USERS])
+    records = exports.raw_records(Shop(spark, source).table("export_lines"), [USERS])
     return records.select(
         *FILE_ORDER,
         "export_no",
@@ -25,20 +25,20 @@ def csv_scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coerce_order_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_order_types(spark: SparkSession, source: Source) -> DataFrame:
     """Every well-formed order record as its declared types, naming the columns that fail."""
-    records = exports.checked_records(Shop(spark, data_dir).table("export_lines"), [ORDERS])
+    records = exports.checked_records(Shop(spark, source).table("export_lines"), [ORDERS])
     typed = exports.typed_rows(records.where(F.col("values").isNotNull()), ORDERS, *FILE_ORDER)
     return typed.withColumn("bad_columns", null_columns(ORDERS.columns))
 
 
-def export_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_change_set(spark: SparkSession, source: Source) -> DataFrame:
     """The inserts, updates and deletes that lead from each export to the next.
 
     Only the first valid record of an id counts, and values are compared as their types. Each
     record is sent to the two comparisons that it is a side of, so one shuffle serves all exports.
     """
-    lines = Shop(spark, data_dir).table("export_lines")
+    lines = Shop(spark, source).table("export_lines")
     sides = small_frame(
         spark,
         (

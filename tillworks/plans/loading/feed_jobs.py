@@ -9,7 +9,7 @@ from tillworks.operators.frames import small_frame
 from tillworks.schema import PRODUCT_DETAILS
 from tillworks.sources import feed
 from tillworks.sources.feed_client import FeedUnreachableError, Transport, fetch_feed
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
@@ -50,20 +50,20 @@ def summarize_fetches(responses: DataFrame) -> DataFrame:
     return pages.groupBy("fetch_id").agg(F.count("*").alias("responses")).join(walks, "fetch_id")
 
 
-def feed_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_page_walk(spark: SparkSession, source: Source) -> DataFrame:
     """Which of the landed fetches got through all their pages, and how far the others came."""
-    return summarize_fetches(Shop(spark, data_dir).table("feed_pages"))
+    return summarize_fetches(Shop(spark, source).table("feed_pages"))
 
 
-def feed_flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_flatten_records(spark: SparkSession, source: Source) -> DataFrame:
     """Every record of every readable page with its typed values: 0 if absent, null if invalid."""
-    pages = feed.parse_pages(Shop(spark, data_dir).table("feed_pages"))
+    pages = feed.parse_pages(Shop(spark, source).table("feed_pages"))
     return feed.flatten_pages(pages).select("page_id", "pos", *PRODUCT_DETAILS.columns, "valid")
 
 
-def feed_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_catalog_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Which products are in both feed and catalog, only in the feed, or only in the catalog."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     mentions = (
         feed.flatten_pages(feed.parse_pages(shop.table("feed_pages")))
         .where(F.col("product_id").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.integrity import refuse_repeats
 from tillworks.schema import CSV_TABLES, FILE_ORDER
 from tillworks.sources import exports
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
@@ -16,7 +16,7 @@ REASONS = ("malformed", "bad_value", "repeated_key", "repeated_unique")
 
 
 def csv_load_with_quarantine(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Store what is usable of every export, instead of refusing an export for one bad record.
 
@@ -25,7 +25,7 @@ def csv_load_with_quarantine(
     refused line and its reason, are partitioned by ``export_no`` and replace those of an earlier
     run. Returns how many records of each export and table had each outcome.
     """
-    lines = Shop(spark, data_dir).table("export_lines")
+    lines = Shop(spark, source).table("export_lines")
     records = exports.stage_records(lines)
     refused = materialize(_refusals(records))
     good = records.join(refused, list(FILE_ORDER), "left_anti")

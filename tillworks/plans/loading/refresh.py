@@ -19,12 +19,13 @@ from tillworks.schema import CSV_TABLES, FILE_ORDER, PRODUCT_DETAILS, TABLES, Ta
 from tillworks.session import map_concurrently
 from tillworks.sources import exports
 from tillworks.sources.exports import PER_TABLE
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 
 _FINDING_COLUMNS = "export_no int, table_name string, reason string, records bigint, example string"
+_STEP_COLUMNS = "export_no int, table_name string, outcome string, row_count bigint"
 
 
 class Finding(NamedTuple):
@@ -46,13 +47,10 @@ class CheckedExport:
     problems: list[Finding]
 
 
-def check_exports(
-    warehouse: Warehouse, lines: DataFrame, newest_only: bool = False
-) -> list[CheckedExport]:
+def check_exports(lines: DataFrame, newest_only: bool = False) -> list[CheckedExport]:
     """Parse and check the exports in ``lines``, oldest first.
 
-    The reasons to refuse any of them are logged and stored as the table ``export_refusals``.
-    Orphans are no such reason; ``check_foreign_keys`` reports them.
+    Orphans are no reason to refuse an export; ``check_foreign_keys`` reports them.
     """
     contents = exports.export_contents(lines)
     numbers = list(contents)[-1:] if newest_only else list(contents)
@@ -63,9 +61,6 @@ def check_exports(
         for table in CSV_TABLES
         if table.name not in contents[number]
     ]
-    for problem in problems:
-        log.warning("export %d is refused: %s has %s (%d records, such as %s)", *problem)
-    warehouse.replace({"export_refusals": small_frame(warehouse.spark, problems, _FINDING_COLUMNS)})
     return [
         CheckedExport(
             number,
@@ -76,6 +71,14 @@ def check_exports(
     ]
 
 
+def report_refusals(warehouse: Warehouse, checked: list[CheckedExport]) -> None:
+    """Log why exports are refused, and store the reasons as the table ``export_refusals``."""
+    problems = [problem for export in checked for problem in export.problems]
+    for problem in problems:
+        log.warning("export %d is refused: %s has %s (%d records, such as %s)", *problem)
+    warehouse.replace({"export_refusals": small_frame(warehouse.spark, problems, _FINDING_COLUMNS)})
+
+
 def apply_export(warehouse: Warehouse, export: CheckedExport) -> bool:
     """Store a sound export and empty the details of the old catalog; say whether it was sound."""
     if export.problems:
@@ -91,20 +94,29 @@ def apply_export(warehouse: Warehouse, export: CheckedExport) -> bool:
     return True
 
 
+def export_refusal_reasons(spark: SparkSession, source: Source) -> DataFrame:
+    """Why the loader would refuse each export, with an example: a dry run that stores nothing."""
+    checked = check_exports(Shop(spark, source).table("export_lines"))
+    problems = [problem for export in checked for problem in export.problems]
+    return small_frame(spark, problems, _FINDING_COLUMNS)
+
+
 def csv_full_refresh(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Apply each export in turn to a warehouse that starts as a copy of the shop's tables.
 
     Returns, per export and table, whether the export was LOADED or REFUSED, how many records it
     had for the table, and how many rows the table held afterwards.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     warehouse.seed(shop.warehouse_tables())
     lines = shop.table("export_lines")
+    checked = check_exports(lines)
+    report_refusals(warehouse, checked)
     steps, stored = [], None
-    for export in check_exports(warehouse, lines):
+    for export in checked:
         loaded = apply_export(warehouse, export)
         if loaded or stored is None:
             stored = map_concurrently(spark, lambda name: warehouse.read(name).count(), TABLES)
@@ -113,7 +125,7 @@ def csv_full_refresh(
 
     read = exports.record_lines(lines).groupBy(*PER_TABLE).count()
     return (
-        small_frame(spark, steps, "export_no int, table_name string, outcome string, row_count long")
+        small_frame(spark, steps, _STEP_COLUMNS)
         .join(read, list(PER_TABLE), "left")
         .select(*PER_TABLE, "outcome", F.zeroifnull("count").alias("records_read"), "row_count")
     )
@@ -121,11 +133,12 @@ def csv_full_refresh(
 
 def _record_problems(records: DataFrame) -> list[Finding]:
     """At most four findings per export and table: two about values and two about keys."""
+    first = F.min(F.struct(*FILE_ORDER))
+    first_place = F.format_string("file %d line %d", first["file_id"], first["line_no"])
     unusable = (
         records.where(F.col("reason").isNotNull())
         .groupBy(*PER_TABLE, "reason")
-        .agg(F.count("*").alias("records"), F.min(F.struct(*FILE_ORDER)).alias("example"))
-        .withColumn("example", F.format_string("file %d line %d", "example.file_id", "example.line_no"))
+        .agg(F.count("*").alias("records"), first_place.alias("example"))
     )
     findings = [
         unusable,
@@ -139,5 +152,5 @@ def _repeats(records: DataFrame, key: str, reason: Column) -> DataFrame:
     return (
         repeated_values(records, key, within=PER_TABLE)
         .groupBy(*PER_TABLE, reason.alias("reason"))
-        .agg(F.sum("record_count").alias("records"), F.min(key).alias("example"))
+        .agg(F.sum("record_count").alias("records"), F.min(key).cast("string").alias("example"))
     )

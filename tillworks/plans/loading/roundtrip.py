@@ -10,20 +10,20 @@ from tillworks.operators.frames import union_all
 from tillworks.schema import CSV_TABLES, Table
 from tillworks.session import map_concurrently
 from tillworks.sources.csv_files import read_unloaded_table, unload_table
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage import files
 from tillworks.storage.warehouse import Version, Warehouse
 
 
 def warehouse_csv_roundtrip(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Unload the seven exported tables to CSV, load those files into a new warehouse and compare.
 
     The files stay in a new ``unload-*`` folder of the target, one subfolder per table. Returns
     each reloaded table's row count and control total, and how many rows only one side has.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     csv_dir = f"{warehouse.root}/{files.unique_name('unload')}"
 

@@ -21,9 +21,11 @@ valued AS (
     LEFT JOIN typed USING (file_id, line_no)
 ),
 keyed AS (
-    SELECT *, coalesce(value_fault, CASE WHEN row_number() OVER same > 1 THEN 'repeated_key' END) AS fault
+    SELECT *, coalesce(value_fault, if(row_number() OVER same > 1, 'repeated_key', NULL)) AS fault
     FROM valued
-    WINDOW same AS (PARTITION BY export_no, table_name, value_fault, key_value ORDER BY file_id, line_no)
+    WINDOW same AS (
+        PARTITION BY export_no, table_name, value_fault, key_value ORDER BY file_id, line_no
+    )
 )
 SELECT
     file_id,

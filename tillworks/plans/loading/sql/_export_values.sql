@@ -4,7 +4,7 @@ WITH cells AS (
     SELECT
         * EXCLUDE (fields),
         fields[place] AS raw,
-        CASE WHEN regexp_full_match(raw, ' *[+-]?[0-9]+ *') THEN try_cast(raw AS BIGINT) END AS whole,
+        if(regexp_full_match(raw, ' *[+-]?[0-9]+ *'), try_cast(raw AS BIGINT), NULL) AS whole,
         CASE WHEN regexp_full_match(raw, ' *[+-]?[0-9]+(\.[0-9]+)? *')
             THEN try_cast(raw AS DECIMAL(18, 2))
         END AS amount

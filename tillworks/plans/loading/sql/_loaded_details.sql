@@ -12,5 +12,8 @@ SELECT product_id, stock, rating, weight
 FROM walked
 WHERE known
     AND fetch_id IN (SELECT fetch_id FROM walked_pages WHERE completes)
-    AND fetch_id NOT IN (SELECT fetch_id FROM walked WHERE product_id IS NULL OR known AND NOT valid)
-QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
+    AND fetch_id NOT IN (
+        SELECT fetch_id FROM walked WHERE product_id IS NULL OR known AND NOT valid
+    )
+WINDOW newest AS (PARTITION BY product_id ORDER BY fetched_at DESC, page_id DESC, pos DESC)
+QUALIFY row_number() OVER newest = 1

@@ -3,7 +3,8 @@
 WITH RECURSIVE answers AS (
     SELECT page_id, fetch_id, page_skip, total, len(records) AS record_count
     FROM readable_pages
-    QUALIFY row_number() OVER (PARTITION BY fetch_id, page_skip ORDER BY fetched_at DESC, page_id DESC) = 1
+    WINDOW newest AS (PARTITION BY fetch_id, page_skip ORDER BY fetched_at DESC, page_id DESC)
+    QUALIFY row_number() OVER newest = 1
 ),
 steps AS (
     SELECT * FROM answers WHERE page_skip = 0

@@ -11,14 +11,14 @@ from tillworks.operators.integrity import repeated_values
 from tillworks.schema import CSV_TABLES, TEXT
 from tillworks.sources import exports
 from tillworks.sources.exports import PER_TABLE
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 
-def check_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_value_types(spark: SparkSession, source: Source) -> DataFrame:
     """How many values of each column of each export are unparsable, out of range or too long."""
     return (
-        exports.checked_records(Shop(spark, data_dir).table("export_lines"))
+        exports.checked_records(Shop(spark, source).table("export_lines"))
         .select(*PER_TABLE, F.posexplode("values").alias("place", "value"))
         .groupBy(*PER_TABLE, "place")
         .agg(F.count("*").alias("checked"), F.count_if(F.col("value").isNull()).alias("invalid"))
@@ -27,23 +27,26 @@ def check_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The keys that several records of one table of one export hold.
 
     Ids are compared as numbers and country codes ignoring case and accents.
     """
-    records = exports.checked_records(Shop(spark, data_dir).table("export_lines"))
-    by_code = F.col("table_name").isin([table.name for table in CSV_TABLES if table.key.type == TEXT])
-    keys = materialize(records.select(*PER_TABLE, "id", F.when(by_code, F.col("text_key")).alias("code")))
+    records = exports.checked_records(Shop(spark, source).table("export_lines"))
+    keyed_by_code = [table.name for table in CSV_TABLES if table.key.type == TEXT]
+    code = F.when(F.col("table_name").isin(keyed_by_code), F.col("text_key"))
+    keys = materialize(records.select(*PER_TABLE, "id", code.alias("code")))
     return union_all(
-        repeated_values(keys, key, PER_TABLE).withColumnRenamed(key, "key_value")
+        repeated_values(keys, key, PER_TABLE).select(
+            *PER_TABLE, F.col(key).cast("string").alias("key_value"), "record_count"
+        )
         for key in ("id", "code")
     )
 
 
-def check_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_values(spark: SparkSession, source: Source) -> DataFrame:
     """The emails and slugs that occur more than once in an export, ignoring case and accents."""
-    lines = Shop(spark, data_dir).table("export_lines")
+    lines = Shop(spark, source).table("export_lines")
     return (
         exports.raw_records(lines, [table for table in CSV_TABLES if table.unique])
         .where(F.col("fields").isNotNull())

@@ -11,16 +11,16 @@ from tillworks.operators.graphs import connected_components
 from tillworks.operators.integrity import count_nulls
 from tillworks.schema import ORDERS, USERS
 from tillworks.sources.messages import distinct_messages
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 # An account may come without an id, because one can be assigned.
 _REQUIRED = {"incoming_orders": ORDERS.columns, "incoming_users": USERS.columns[1:]}
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """How many messages lack each required value, and the first that does."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     return union_all(
         count_nulls(distinct_messages(shop.table(name)), columns, "message_id").select(
             F.lit(name).alias("table_name"), "*"
@@ -29,13 +29,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_conflict_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_conflict_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the incoming accounts that collide on id or email into cases to be resolved as one.
 
     Collisions chain, also through stored users. Each message gets its cluster's lowest message
     id, the cluster's numbers of messages and of stored users, and its lowest stored user id.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     messages = distinct_messages(shop.table("incoming_users").select("message_id", "id", "email"))
     users = shop.table("users")
     claims = materialize(

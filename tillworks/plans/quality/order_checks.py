@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import order_month
 from tillworks.functions.money import line_revenue, money_sum, money_sum_or_zero
 from tillworks.operators.frames import lookup, union_all
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 _HEADER = ["user_id", "order_date", "total_amount"]
@@ -21,10 +21,11 @@ def with_line_total(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(totals, "order_id", "left")
 
 
-def reconciliation_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, how many order totals match their lines and how much money is unexplained."""
-    shop = Shop(spark, data_dir)
-    gap = F.col("total_amount") - F.col("line_total")
+    shop = Shop(spark, source)
+    header_total = F.col("total_amount")
+    gap = header_total - F.col("line_total")
     no_lines = F.col("line_total").isNull()
     return (
         with_line_total(shop.orders, shop.lines)
@@ -36,14 +37,14 @@ def reconciliation_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(gap != 0).alias("mismatching"),
             money_sum_or_zero(gap).alias("net_gap"),
             money_sum_or_zero(F.abs(gap)).alias("absolute_gap"),
-            money_sum_or_zero(F.when(no_lines, F.col("total_amount"))).alias("amount_without_lines"),
+            money_sum_or_zero(F.when(no_lines, header_total)).alias("amount_without_lines"),
         )
     )
 
 
-def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders that were entered again under a higher id, each with the id of its original."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     return find_order_copies(shop.orders, shop.lines, line_hash=F.xxhash64(*_LINE))
 
 
@@ -82,16 +83,15 @@ def _with_first_of_group(orders: DataFrame) -> DataFrame:
 
 def _with_other_lines(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``order_id`` of each candidate whose lines are not exactly those of its original."""
-
-    def contents(orders: DataFrame) -> DataFrame:
-        return lines.join(orders, "order_id").groupBy(*orders.columns, *_LINE).count()
-
-    originals = contents(candidates.select(F.col("original_id").alias("order_id")).distinct())
+    pairs = candidates.select("order_id", "original_id")
+    either_id = F.explode(F.array(pairs.columns)).alias("order_id")
+    involved = materialize(pairs.select(either_id).distinct())
+    own_lines = materialize(lines.select("order_id", *_LINE).join(involved, "order_id"))
+    contents = own_lines.groupBy("order_id", *_LINE).count()
     same_line = ["original_id", *_LINE, "count"]
     # With equally many lines on both sides, one direction of the comparison is enough.
     return (
-        contents(candidates.select("order_id", "original_id"))
-        .join(originals.toDF(*same_line), same_line, "left_anti")
+        lookup(contents.join(pairs, "order_id"), contents.toDF(*same_line), same_line, "left_anti")
         .select("order_id")
         .distinct()
     )

@@ -1,7 +1,9 @@
 -- with: broken_links, stored_counts
 WITH codes AS (SELECT strip_accents(lower(code)) FROM shop_countries),
 kept_users AS (SELECT id FROM shop_users WHERE strip_accents(lower(country_code)) IN (FROM codes)),
-kept_products AS (SELECT id FROM shop_products WHERE category_id IN (SELECT id FROM shop_categories)),
+kept_products AS (
+    SELECT id FROM shop_products WHERE category_id IN (SELECT id FROM shop_categories)
+),
 kept_orders AS (SELECT id FROM shop_orders WHERE user_id IN (FROM kept_users)),
 kept (table_name, rows_after) AS (
     SELECT 'countries', count(*) FROM shop_countries

@@ -1,4 +1,4 @@
-"""Checking the stored tables: their sizes and their foreign keys."""
+"""Checking the stored tables: their sizes, their foreign keys and their values."""
 
 from __future__ import annotations
 
@@ -10,21 +10,33 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.controls import verify_tables
 from tillworks.operators.frames import union_all
-from tillworks.operators.integrity import compared, orphans
+from tillworks.operators.integrity import compared, count_violations, orphans
 from tillworks.schema import TABLES
 from tillworks.session import map_concurrently
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.warehouse import Version, Warehouse
 
+# Values that the column types allow but that hardly ever mean what they say.
+_IMPLAUSIBLE = {
+    "products": {"no_price": "price <= 0", "placeholder_price": "price = 99999999.99"},
+    "product_details": {
+        "negative_stock": "stock < 0",
+        "rating_off_scale": "rating < 0 OR rating > 5",
+        "no_weight": "weight <= 0",
+    },
+    "orders": {"negative_total": "total_amount < 0", "before_signup": "order_date < created_at"},
+    "order_items": {"no_quantity": "quantity = 0", "no_price": "unit_price <= 0"},
+}
 
-def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def table_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows of each of the eight tables, marking the empty ones."""
-    return verify_tables(Shop(spark, data_dir).warehouse_tables()).drop("control_total")
+    return verify_tables(Shop(spark, source).warehouse_tables()).drop("control_total")
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored row whose parent is missing, once for each foreign key that fails."""
-    tables = Shop(spark, data_dir).warehouse_tables()
+    tables = Shop(spark, source).warehouse_tables()
     return union_all(
         orphans(tables[child.name], foreign_key, tables[foreign_key.parent]).select(
             F.lit(child.name).alias("child_table"),
@@ -38,13 +50,26 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_cascade(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def check_plausibility(spark: SparkSession, source: Source) -> DataFrame:
+    """How many stored rows pass the loader but would mislead a report, such as ratings above 5."""
+    shop = Shop(spark, source)
+    tables = {name: shop.table(name) for name in _IMPLAUSIBLE}
+    tables["orders"] = tables["orders"].join(shop.users, "user_id", "left")
+    return union_all(
+        count_violations(
+            tables[name], {rule: F.expr(sql) for rule, sql in rules.items()}, TABLES[name].key.name
+        ).select(F.lit(name).alias("table_name"), "*")
+        for name, rules in _IMPLAUSIBLE.items()
+    )
+
+
+def orphan_cascade(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:
     """Write a warehouse in which every foreign key holds.
 
     A row whose parent is missing (``orphan``) or was itself removed (``cascaded``) goes to the
     table ``<name>_quarantine`` with that reason. Returns each table's counts before and after.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     staged: dict[str, Version] = {}
     pending = TopologicalSorter(

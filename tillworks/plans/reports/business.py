@@ -22,7 +22,7 @@ from tillworks.functions.labels import (
 )
 from tillworks.functions.money import line_revenue, money_sum, rounded_mean
 from tillworks.schema import RATING
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 
 
 def sales_per_product(lines: DataFrame) -> DataFrame:
@@ -37,23 +37,23 @@ def users_without_orders(users: DataFrame, orders: DataFrame) -> DataFrame:
     return users.join(orders.select("user_id").distinct(), "user_id", "left_anti")
 
 
-def sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_volume(spark: SparkSession, source: Source) -> DataFrame:
     """How many orders there have ever been, and what their headers add up to."""
-    return Shop(spark, data_dir).orders.agg(
+    return Shop(spark, source).orders.agg(
         F.count("*").alias("total_pedidos"),
         money_sum("total_amount").alias("monto_total_recaudado"),
     )
 
 
-def top_priced_products(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+def top_priced_products(spark: SparkSession, source: Source, top: int = 15) -> DataFrame:
     """The products with the highest list prices."""
-    products = Shop(spark, data_dir).table("products")
+    products = Shop(spark, source).table("products")
     return products.select("id", "name", "price").orderBy(F.desc("price"), "id").limit(top)
 
 
-def first_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_dates(spark: SparkSession, source: Source) -> DataFrame:
     """When each buyer first ordered, earliest first. Namesakes stay separate rows."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     return (
         shop.orders.groupBy("user_id")
         .agg(F.min("order_date").alias("primer_pedido"))
@@ -63,17 +63,17 @@ def first_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def average_ticket(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+def average_ticket(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
     """The mean order total of a calendar year, null if it has no orders."""
     # A date range reaches the Parquet scan, whereas year(order_date) would not.
     in_year = F.col("order_date").between(date(year, 1, 1), date(year, 12, 31))
     mean = rounded_mean(F.sum("total_amount"), F.count("*"))
-    return Shop(spark, data_dir).orders.where(in_year).agg(mean.alias(f"ticket_promedio_{year}"))
+    return Shop(spark, source).orders.where(in_year).agg(mean.alias(f"ticket_promedio_{year}"))
 
 
-def best_sellers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def best_sellers(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """The catalog products that sold the most units."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     return (
         sales_per_product(shop.lines)
         .join(shop.products, "product_id")
@@ -87,15 +87,15 @@ def best_sellers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     )
 
 
-def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactive_users(spark: SparkSession, source: Source) -> DataFrame:
     """The name and email of everyone who signed up but never ordered."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     return users_without_orders(shop.users, shop.orders).select("name", "email")
 
 
-def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each order's header total equals the sum of its lines, for orders with lines."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     from_lines = shop.lines.groupBy("order_id").agg(
         F.count_distinct("product_id").alias("items_distintos"),
         money_sum(line_revenue()).alias("total_calculado"),
@@ -110,10 +110,10 @@ def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_rating_band(
-    spark: SparkSession, data_dir: str, bands: RatingBands = RATING_BANDS
+    spark: SparkSession, source: Source, bands: RatingBands = RATING_BANDS
 ) -> DataFrame:
     """How many products sold in each rating band, with their units and revenue."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     return (
         sales_per_product(shop.lines)
         .join(shop.products, "product_id", "left_semi")
@@ -128,29 +128,29 @@ def sales_by_rating_band(
     )
 
 
-def top_spenders(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def top_spenders(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """The biggest spenders as the business defines them, with the mean rating of their purchases.
 
     That definition adds an order's total once for each of its rated lines, which overstates what
     was paid; ``top_spenders_per_order`` counts each order once.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     orders = shop.orders.join(_ratings_per_order(shop), "order_id")
     return _rank_spenders(orders, shop.users, F.col("total_amount") * F.col("rated_lines"), top)
 
 
-def top_spenders_per_order(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def top_spenders_per_order(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """The users who really paid the most, with the mean rating of their purchases."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     orders = shop.orders.join(_ratings_per_order(shop), "order_id", "left")
     return _rank_spenders(orders, shop.users, F.col("total_amount"), top)
 
 
 def stockout_risk(
-    spark: SparkSession, data_dir: str, policy: StockPolicy = DEFAULT_STOCK_POLICY
+    spark: SparkSession, source: Source, policy: StockPolicy = DEFAULT_STOCK_POLICY
 ) -> DataFrame:
     """Well-rated products that have sold and are running out, the scarcest first."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     return (
         shop.details.where(policy.at_risk())
         .join(sales_per_product(shop.lines), "product_id")

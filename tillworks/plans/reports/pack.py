@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.controls import control_totals
 from tillworks.plans.reports import business
+from tillworks.sources.shop import Source
 from tillworks.storage.warehouse import Warehouse
 
 # Each report with the value whose sum lets a recipient verify their copy of it.
@@ -24,14 +25,14 @@ REPORT_CONTROLS = {
 
 
 def business_report_pack(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the ten reports, each as a table of its own name, replacing the previous pack.
 
     Returns the row count and control total of each report as published.
     """
     pack = Warehouse(spark, target_dir)
-    pack.replace({report.__name__: report(spark, data_dir) for report in REPORT_CONTROLS})
+    pack.replace({report.__name__: report(spark, source) for report in REPORT_CONTROLS})
     published = {
         report.__name__: (pack.read(report.__name__), control)
         for report, control in REPORT_CONTROLS.items()

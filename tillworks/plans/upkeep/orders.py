@@ -13,13 +13,13 @@ from tillworks.operators.sales_totals import adjust_totals, sales_totals
 from tillworks.plans.quality.order_checks import with_line_total
 from tillworks.schema import MONEY_SUM, ORDER_TOTAL, ORDERS, SENT_ORDER
 from tillworks.sources.messages import current_order_versions, distinct_messages, newer_versions
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
 
 def order_bulk_append(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Append the incoming new orders, one batch per month in which they were sent.
 
@@ -27,7 +27,7 @@ def order_bulk_append(
     decided for all batches at once, so the stored ids are read only once. Returns each batch's
     numbers of offered and appended messages, their amount, and the table's size afterwards.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     warehouse.seed({ORDERS.name: shop.table(ORDERS.name)})
     stored = warehouse.read(ORDERS.name)
@@ -56,26 +56,26 @@ def order_bulk_append(
     )
 
 
-def order_upsert(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def order_upsert(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:
     """Merge the last sent version of each incoming order into the stored orders.
 
     Returns the stored table with the ``action`` taken for each order.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     updates = current_order_versions(shop.table("incoming_orders"))
     return warehouse.rewrite(ORDERS, upsert(_orders_so_far(warehouse, shop), updates, "id"))
 
 
 def order_total_repair(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Set each header total to the sum of the order's lines, and return the changes.
 
     Orders without lines, or whose sum is too large for the column, stay as they are. The changes
     are added to the table ``order_total_audit`` in the same step that replaces the orders.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     orders = _orders_so_far(warehouse, shop).withColumnRenamed("id", "order_id")
     repaired = with_line_total(orders, shop.lines).select(
@@ -88,7 +88,7 @@ def order_total_repair(
     staged = warehouse.stage(ORDERS.name, repaired)
     changes = (
         warehouse.read_version(staged)
-        .select(F.col("id").alias("order_id"), "old_total", F.col("total_amount").alias("new_total"))
+        .selectExpr("id AS order_id", "old_total", "total_amount AS new_total")
         .withColumn("difference", F.col("new_total") - F.col("old_total"))
         .where(F.col("difference") != 0)
     )
@@ -98,7 +98,7 @@ def order_total_repair(
 
 
 def monthly_sales_refresh(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored table ``monthly_sales`` up to date with the incoming orders.
 
@@ -107,7 +107,7 @@ def monthly_sales_refresh(
     alone. The table ``applied_orders`` remembers the versions that the summary already reflects.
     Returns each month's figures before and after this run.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     orders = shop.table(ORDERS.name)
     offered = current_order_versions(shop.table("incoming_orders"))

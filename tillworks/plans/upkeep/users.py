@@ -14,7 +14,7 @@ from tillworks.operators.integrity import (
 )
 from tillworks.schema import SENT_ORDER, USERS
 from tillworks.sources.messages import distinct_messages
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
 
@@ -22,9 +22,9 @@ _ADMISSIONS = "user_admissions"
 _QUARANTINE = "user_quarantine"
 
 
-def assign_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_user_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Give the accounts that come without an id the next free ones, in the order they were sent."""
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     deliveries = shop.table("incoming_users").select(*SENT_ORDER, "id")
     above = highest_id(shop.table(USERS.name), deliveries)
     return assign_ids(distinct_messages(deliveries), SENT_ORDER, above).select(
@@ -32,14 +32,14 @@ def assign_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_intake(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def user_intake(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:
     """Add the acceptable incoming accounts to the stored users; return each message's outcome.
 
     The decisions are stored first, in ``user_admissions`` and ``user_quarantine``, and a message
     is decided only once. The users table then gets whichever admitted accounts it lacks, so a
     rerun finishes an interrupted intake and adds nobody twice.
     """
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     warehouse.seed({USERS.name: shop.table(USERS.name)})
     users = warehouse.read(USERS.name)
@@ -64,9 +64,8 @@ def user_intake(spark: SparkSession, data_dir: str, target_dir: str | None = Non
 
 def _with_refusal_reason(messages: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``reason``, the first check that a message fails, or null if it passes them all."""
-    too_long = F.greatest(
-        *(F.char_length(field.name) > field.max_length for field in USERS.fields if field.max_length)
-    )
+    texts = [field for field in USERS.fields if field.max_length]
+    too_long = F.greatest(*(F.char_length(field.name) > field.max_length for field in texts))
     reason = F.when(null_columns(USERS.columns[1:]) != "", "NULL_VALUE").when(too_long, "TOO_LONG")
     checked = messages.withColumns({"id": F.nullif("id", F.lit(0)), "reason": reason})
     checked = materialize(_refuse_taken(checked, users, "id", "ID_TAKEN"))

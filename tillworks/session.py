@@ -26,6 +26,12 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # The JVM interprets longer generated methods instead of compiling them, at a tenth the speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep a row per key for good, which outgrows the heap, so their state lives on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A JSON object may repeat a key, and the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -99,11 +99,11 @@ def read_unloaded_table(spark: SparkSession, folder: str, table: Table) -> DataF
 def _number_lines(text: DataFrame) -> DataFrame:
     """Give ``text_lines`` a ``file_id``, in path order, and a ``line_no`` within their file.
 
-    Many tasks read one large file. Each numbers the lines of its own blocks, and a first pass
-    counts the lines per block to tell where each block starts. That table has one row per input
-    split, as many as Spark itself keeps track of.
+    Many tasks read one large file. Each numbers the lines of its own blocks, and the line counts
+    of the blocks, one row per input split, tell where each block starts. The numbers are written
+    down at once, because a second scan might cut the files differently.
     """
-    counted = text.withColumn("sequence", F.monotonically_increasing_id())
+    counted = materialize(text.withColumn("sequence", F.monotonically_increasing_id()))
     blocks = counted.groupBy("file_path", "block_start").agg(
         F.max("sequence").alias("last_sequence"), F.count("*").alias("lines")
     )

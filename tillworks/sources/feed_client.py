@@ -92,7 +92,7 @@ def fetch_feed(
 
 
 def _requests(offsets: DataFrame, page_size: int, after_page_id: int) -> DataFrame:
-    """A wave's requests. Page ids rise with the offset, so a later page counts as arriving later."""
+    """A wave's requests. Page ids rise with the offset, so a later page counts as the newer."""
     return offsets.orderBy("fetch_id", "page_skip").withColumns(
         {
             "page_id": F.monotonically_increasing_id() + after_page_id + 1,

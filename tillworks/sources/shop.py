@@ -1,44 +1,54 @@
-"""The tables that a job finds in its data folder."""
+"""The tables that a job reads."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillworks.schema import RAW_SCHEMAS, TABLES
 from tillworks.session import apply_job_settings
 from tillworks.storage.warehouse import Warehouse
 
+Source = str | Mapping[str, DataFrame]
+
 
 class Shop:
-    """Reads a data folder with the declared schemas.
+    """The shop's tables and raw inputs, from any of three kinds of ``source``.
 
-    The folder holds each warehouse table as ``shop_<name>.parquet`` and each raw input as
-    ``<name>.parquet``, a file or a folder of files. It may also be the root of a ``Warehouse``,
-    whose published tables then come first, so every report runs on what a load has stored.
+    * A data folder, which holds each warehouse table as ``shop_<name>.parquet`` and each raw
+      input as ``<name>.parquet``, a file or a folder of files.
+    * The root of a ``Warehouse``, so that every report runs on what a load has stored.
+    * DataFrames by table name, for tables that live elsewhere or have been filtered.
 
     ``table`` gives the stored column names. The properties name each key and each name after its
     table instead (``order_id``, ``product_name``), so that they join without renaming.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, source: Source):
         apply_job_settings(spark)
         self._spark = spark
-        self._warehouse = Warehouse(spark, str(data_dir))
+        self._source = source
+        self._warehouse = None if isinstance(source, Mapping) else Warehouse(spark, str(source))
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table or raw input, as stored."""
+        if self._warehouse is None:
+            return self._source[name]
         if name in self._warehouse:
             return self._warehouse.read(name)
         file_name, schema = _declared(name)
-        return self._spark.read.schema(schema).parquet(f"{self._warehouse.root}/{file_name}")
+        return self._spark.read.schema(schema).parquet(f"{self._source}/{file_name}")
 
-    def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The Parquet files of a table or raw input as a stream, including those added later."""
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        """A table's files as a stream, or the given DataFrame, which must be a stream already."""
+        if self._warehouse is None:
+            return self._source[name]
         file_name, schema = _declared(name)
-        reader = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         # A stream's plain path must be a folder, but a pattern may also match a single file.
-        return reader.parquet(f"{self._warehouse.root}/{{{file_name}}}")
+        return reader.schema(schema).parquet(f"{self._source}/{{{file_name}}}")
 
     def warehouse_tables(self) -> dict[str, DataFrame]:
         """All eight warehouse tables by name, as stored."""

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def unique_name(label: str) -> str:
     """A file or folder name that no other run will pick."""
     return f"{label}-{uuid.uuid4().hex[:16]}"
@@ -37,15 +35,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a new folder in ``parent`` that is removed when the application ends."""
     path = f"{parent}/{unique_name('scratch')}"
-    file_system, located = _locate(spark, path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
+    file_system, own_folder = _locate(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder in ``parent`` that is removed at the end of the ``with`` block."""
+    path = f"{parent}/{unique_name('scratch')}"
+    file_system, own_folder = _locate(spark, path)
+    file_system.mkdirs(own_folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, located = _locate(spark, path)
@@ -67,3 +77,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(located) or not file_system.rename(draft, located):
         raise FileExistsError(f"{path} was created by another run")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and its object for the path."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.storage import files
 
-_scratch_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +37,19 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, cleared away when the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_folders:
-        _scratch_folders[application] = files.make_temporary_folder(spark, shared_folder(spark))
-    return f"{_scratch_folders[application]}/{files.unique_name('rows')}"
+    """An unused path in the shared folder, cleared away with its scope or its application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{files.unique_name('rows')}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear away, at the end of the block, the scratch tables that this thread writes in it."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -52,3 +63,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = files.folder_until_exit(spark, shared_folder(spark))
+    return _application_folders[application]

@@ -168,7 +168,7 @@ class Warehouse:
         }
 
     def _update_catalog(self, changed: Iterable[str]) -> None:
-        """Point the catalog's entries for the shop's ``changed`` tables to their current folders."""
+        """Point the catalog's entries for the ``changed`` shop tables to their current folders."""
         tables = [TABLES[name] for name in changed if name in TABLES]
         if not self.database or not tables:
             return

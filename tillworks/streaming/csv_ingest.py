@@ -40,8 +40,7 @@ def ingest_order_line_files(
         order_items.add(typed_rows(records.where(valid), ORDER_ITEMS, *_ORIGIN), batch_id)
         quarantine.add(records.where(~valid).select(*_ORIGIN, *_REFUSAL), batch_id)
 
-    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-    run_stream(text_lines(reader, landing_dir), store_batch, folder, pace)
+    run_stream(text_lines(pace.reader(spark), landing_dir), store_batch, folder, pace)
     return (
         order_items.read()
         .unionByName(quarantine.read(), allowMissingColumns=True)

@@ -12,18 +12,20 @@ from tillworks.operators.ordered import top_per_group
 from tillworks.operators.sales_totals import adjust_totals
 from tillworks.plans.reports.business import users_without_orders
 from tillworks.sources.messages import current_order_versions, newer_versions
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize, output_folder
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 from tillworks.streaming.sinks import KeyedTable
 
-_DAILY_SALES = "order_date date, order_count bigint, revenue decimal(38,2), mean_ticket decimal(12,2)"
+_DAILY_SALES = (
+    "order_date date, order_count bigint, revenue decimal(38,2), mean_ticket decimal(12,2)"
+)
 _MONTHLY_UNITS = "order_month date, product_id bigint, product_name string, units bigint"
 _RANKING = "order_month date, place int, product_id bigint, product_name string, units bigint"
 
 
 def stream_sales_volume(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each day's order count, revenue and mean ticket current from the incoming orders.
 
@@ -32,7 +34,7 @@ def stream_sales_volume(
     versions change nothing.
     """
     folder = output_folder(spark, target_dir)
-    deliveries = Shop(spark, data_dir).stream("incoming_orders", pace.files_per_batch)
+    deliveries = Shop(spark, source).stream("incoming_orders", pace.reader(spark))
     orders = KeyedTable(spark, f"{folder}/orders", deliveries.schema, ["id"])
     daily_sales = KeyedTable(spark, f"{folder}/daily_sales", _DAILY_SALES, ["order_date"])
 
@@ -49,18 +51,18 @@ def stream_sales_volume(
 
 
 def stream_first_orders(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a table of the so far inactive users who appear in the incoming orders.
 
     Each comes with their earliest order there, which a late row can still replace.
     """
     folder = output_folder(spark, target_dir)
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     inactive = materialize(users_without_orders(shop.users, shop.orders).select("user_id", "name"))
     order = F.struct(F.col("order_date").alias("first_order_date"), F.col("id").alias("order_id"))
     spotted = (
-        shop.stream("incoming_orders", pace.files_per_batch)
+        shop.stream("incoming_orders", pace.reader(spark))
         .dropna()
         .groupBy("user_id")
         .agg(F.min(order).alias("earliest"))
@@ -73,7 +75,7 @@ def stream_first_orders(
 
 
 def stream_order_reconciliation(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each order's reconciliation status current while headers and lines arrive apart.
 
@@ -81,11 +83,11 @@ def stream_order_reconciliation(
     would have to keep every line for ever.
     """
     folder = output_folder(spark, target_dir)
-    shop = Shop(spark, data_dir)
-    headers = shop.stream("orders", pace.files_per_batch).select(
+    shop = Shop(spark, source)
+    headers = shop.stream("orders", pace.reader(spark)).select(
         F.col("id").alias("order_id"), "total_amount"
     )
-    lines = shop.stream("order_items", pace.files_per_batch).select(
+    lines = shop.stream("order_items", pace.reader(spark)).select(
         "order_id", line_revenue().alias("line_amount")
     )
     header_total, line_total = F.col("total_cabecera"), F.col("total_calculado")
@@ -111,7 +113,7 @@ def stream_order_reconciliation(
 
 def stream_best_sellers(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     target_dir: str | None = None,
     pace: Pace = CATCH_UP,
     top: int = 5,
@@ -123,7 +125,7 @@ def stream_best_sellers(
     adaptive execution can split a hot key; a stateful stream would have to do without it.
     """
     folder = output_folder(spark, target_dir)
-    shop = Shop(spark, data_dir)
+    shop = Shop(spark, source)
     month_product = ["order_month", "product_id"]
     units = KeyedTable(spark, f"{folder}/monthly_units", _MONTHLY_UNITS, month_product)
     ranking = KeyedTable(spark, f"{folder}/best_sellers", _RANKING, ["order_month", "place"])
@@ -139,10 +141,11 @@ def stream_best_sellers(
             .join(shop.products, "product_id")
         )
         units.update(changed.select(*month_product, "product_name", new_units), batch_id)
-        months = units.written_in(batch_id).select("order_month").distinct()
+        # The calendar bounds the number of months.
+        months = F.broadcast(units.written_in(batch_id).select("order_month").distinct())
         contenders = units.read(batch_id).join(months, "order_month", "left_semi")
         best = top_per_group(contenders, "order_month", [F.desc("units"), F.col("product_id")], top)
         ranking.update(best, batch_id)
 
-    run_stream(shop.stream("order_items", pace.files_per_batch), store_batch, folder, pace)
+    run_stream(shop.stream("order_items", pace.reader(spark)), store_batch, folder, pace)
     return ranking.read()

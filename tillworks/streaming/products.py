@@ -10,17 +10,19 @@ from tillworks.operators.merge import latest_per_key
 from tillworks.operators.ordered import LastBefore, in_order
 from tillworks.schema import ARRIVAL_ORDER, PRODUCT_DETAILS
 from tillworks.sources.feed import keep_known_products, valid_readings
-from tillworks.sources.shop import Shop
-from tillworks.storage.scratch import output_folder
+from tillworks.sources.shop import Shop, Source
+from tillworks.storage.scratch import materialize, output_folder
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 from tillworks.streaming.sinks import BatchLog, KeyedTable
 
 _ALERT_KEY = ["page_id", "pos"]
-_ALERTS = "page_id bigint, pos int, product_id bigint, stock int, old_level string, new_level string"
+_ALERTS = (
+    "page_id bigint, pos int, product_id bigint, stock int, old_level string, new_level string"
+)
 
 
 def stream_product_enrichment(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, target_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each catalog product's details at its last valid record, with that record's page.
 
@@ -28,8 +30,8 @@ def stream_product_enrichment(
     delivered late never overwrites newer values.
     """
     folder = output_folder(spark, target_dir)
-    shop = Shop(spark, data_dir)
-    readings = valid_readings(shop.stream("feed_pages", pace.files_per_batch))
+    shop = Shop(spark, source)
+    readings = valid_readings(shop.stream("feed_pages", pace.reader(spark)))
     latest = latest_per_key(readings, ["product_id"], ARRIVAL_ORDER).select(
         *PRODUCT_DETAILS.columns, "page_id"
     )
@@ -40,7 +42,7 @@ def stream_product_enrichment(
 
 def stream_stock_alerts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     target_dir: str | None = None,
     pace: Pace = CATCH_UP,
     policy: StockPolicy = DEFAULT_STOCK_POLICY,
@@ -51,14 +53,14 @@ def stream_stock_alerts(
     kept, the products in a micro-batch are judged again, and the differences are stored.
     """
     folder = output_folder(spark, target_dir)
-    shop = Shop(spark, data_dir)
-    stream = valid_readings(shop.stream("feed_pages", pace.files_per_batch))
+    shop = Shop(spark, source)
+    stream = valid_readings(shop.stream("feed_pages", pace.reader(spark)))
     readings = BatchLog(spark, f"{folder}/readings", stream.schema)
     alerts = KeyedTable(spark, f"{folder}/stock_alerts", _ALERTS, _ALERT_KEY)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         readings.add(keep_known_products(batch, shop.products), batch_id)
-        touched = readings.read(batch_id, batch_id).select("product_id").distinct()
+        touched = materialize(readings.read(batch_id, batch_id).select("product_id").distinct())
         history = readings.read(last=batch_id).join(touched, "product_id", "left_semi")
         standing = alerts.read(batch_id - 1).join(touched, "product_id", "left_semi")
         alerts.revise(standing, level_changes(history, policy), batch_id)
@@ -69,7 +71,8 @@ def stream_stock_alerts(
 
 def level_changes(readings: DataFrame, policy: StockPolicy = DEFAULT_STOCK_POLICY) -> DataFrame:
     """The readings whose stock level differs from the product's level before, at first OK."""
-    levels = readings.select("product_id", *ARRIVAL_ORDER, "stock", policy.level().alias("new_level"))
+    level = policy.level().alias("new_level")
+    levels = readings.select("product_id", *ARRIVAL_ORDER, "stock", level)
     ordered = in_order(levels, ARRIVAL_ORDER, group_by=["product_id"])
     return (
         ordered.with_columns(old_level=LastBefore(F.col("new_level")))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from tillworks.storage.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -19,6 +22,11 @@ class Pace:
     files_per_batch: int = 1000
     interval: str | None = None
 
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader of files that, unlike Spark's default, also takes those with an old date."""
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+
 
 CATCH_UP = Pace()
 
@@ -27,10 +35,15 @@ def run_stream(
     stream: DataFrame, store_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> None:
     """Pass the new or changed rows of each micro-batch and its number to ``store_batch``."""
+
+    def store_and_clear_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store_batch(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
+        .foreachBatch(store_and_clear_up)
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -6,6 +6,7 @@ folder of its own and marks it when done, and readers take one marked folder per
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
@@ -17,6 +18,8 @@ from tillworks.operators.frames import small_frame
 from tillworks.operators.merge import latest_per_key
 from tillworks.storage import files
 
+LATEST = 9_999_999_999
+
 
 class BatchLog:
     """A table to which each micro-batch adds rows."""
@@ -28,19 +31,21 @@ class BatchLog:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        attempt = f"{self._folder}/{files.unique_name(f'batch-{batch_id:010d}')}"
-        rows.write.parquet(attempt)
-        files.create_text(self._spark, f"{attempt}/_DONE", "")
-
-    def batches(self) -> dict[int, str]:
-        """The folder of each micro-batch that is stored completely."""
-        marks = files.find(self._spark, self._folder, "batch-*/_DONE")
-        folders = [mark.removesuffix("/_DONE") for mark in marks]
-        return {int(PurePosixPath(folder).name.split("-")[1]): folder for folder in folders}
-
-    def read(self, first: int = 0, last: float = float("inf")) -> DataFrame:
-        """The rows of the micro-batches numbered from ``first`` to ``last``."""
-        folders = [folder for number, folder in self.batches().items() if first <= number <= last]
+        attempt = files.unique_name(f"batch-{batch_id:010d}")
+        rows.write.parquet(f"{self._folder}/{attempt}")
+        files.create_text(self._spark, f"{self._folder}/_marks/{attempt}.done", "")
+
+    def batches(self, first: int = 0, last: int = LATEST) -> dict[int, str]:
+        """The folder of each completely stored micro-batch from ``first`` to ``last``."""
+        shared_digits = os.path.commonprefix([f"{first:010d}", f"{last:010d}"])
+        marks = files.find(self._spark, self._folder, f"_marks/batch-{shared_digits}*.done")
+        attempts = (PurePosixPath(mark).stem for mark in marks)
+        folders = {int(attempt.split("-")[1]): f"{self._folder}/{attempt}" for attempt in attempts}
+        return {number: folder for number, folder in folders.items() if first <= number <= last}
+
+    def read(self, first: int = 0, last: int = LATEST) -> DataFrame:
+        """The rows of the micro-batches from ``first`` to ``last``."""
+        folders = self.batches(first, last).values()
         if not folders:
             return small_frame(self._spark, [], self._columns)
         return self._spark.read.schema(self._columns).parquet(*folders)
@@ -92,13 +97,16 @@ class KeyedTable:
         """The rows that one micro-batch inserted or replaced."""
         return _without_withdrawn(self._changes.read(batch_id, batch_id))
 
-    def read(self, as_of: float = float("inf")) -> DataFrame:
+    def read(self, as_of: int = LATEST) -> DataFrame:
         """The table as it was after the micro-batch ``as_of``, by default the latest."""
-        base = max((number for number in self._snapshots.batches() if number <= as_of), default=0)
+        base = max(self._snapshots.batches(last=as_of), default=0)
         if base:
             snapshot = self._snapshots.read(base, base)
         else:
+            # The first micro-batch changes an empty table, so it doubles as the first snapshot.
             snapshot = _without_withdrawn(self._changes.read(0, min(as_of, 0)))
+        if not self._changes.batches(base + 1, as_of):
+            return snapshot
         changes = self._changes.read(base + 1, as_of)
         latest = _without_withdrawn(latest_per_key(changes, self._key, ["_batch_id"]))
         untouched = snapshot.join(changes, self._key, "left_anti")
