@@ -80,6 +80,16 @@ def test_segments_are_tight(spark, sample):
     assert distances[np.arange(len(points)), result.segment].sum() <= 0.4 * (points**2).sum()
 
 
+def test_equal_buyers_share_a_segment_even_if_there_are_few(spark, tmp_path):
+    data = write_shop(
+        tmp_path,
+        users=[(user, "", f"u{user}@example.com", "QM", "2023-01-01") for user in range(3)],
+        orders=[(user, user, "2024-01-01", total) for user, total in enumerate([-5, 0, 80])],
+    )
+    first, second, third = (row[-1] for row in sorted_rows(customer_segments(spark, data)))
+    assert first == second != third
+
+
 def test_suggestions_are_the_models_true_best_and_beat_popularity(spark, sample, tmp_path):
     statement = f"""
         SELECT DISTINCT user_id, product_id, category_id, age < 90 FROM {SALES}

@@ -62,9 +62,9 @@ def customer_segments(
     unscaled = profiles.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     points = scaler.fit(unscaled).transform(unscaled)
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
-    model = k_means.fit(points)
-    return model.transform(points).select(*profiles.columns, "segment")
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, solver="row").fit(points)
+    return model.transform(points).select(*profiles.columns, F.col("prediction").alias("segment"))
 
 
 def _buyer_as_of(days_ago: int, horizon_days: int) -> Column:
