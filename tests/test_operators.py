@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tests.made_up import odd_shop
 from tests.support import STATEMENTS, assert_matches_sql, rows, sorted_rows, write_shop
 from tillworks.operators.controls import count_differing_rows
-from tillworks.operators.cooccurrence import count_pairs, frequent_sets
+from tillworks.operators.cooccurrence import TILE_SIZE, Baskets, count_pairs
 from tillworks.operators.frames import lookup, small_frame
 from tillworks.operators.graphs import connected_components
 from tillworks.operators.integrity import assign_ids, repeated_values
+from tillworks.operators.itemsets import frequent_sets
 from tillworks.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order, top_per_group
 from tillworks.operators.quantiles import with_quantile_scores
 from tillworks.plans.quality.order_checks import find_order_copies
@@ -84,9 +85,10 @@ def test_components_follow_long_chains_and_hubs(spark):
     )
 
 
-def members_of(spark, baskets):
-    members = [(order, product) for order, basket in enumerate(baskets) for product in basket]
-    return small_frame(spark, members, "order_id bigint, product_id bigint")
+def gathered(spark, baskets, tile_size=TILE_SIZE):
+    lines = [(order, product) for order, basket in enumerate(baskets) for product in basket]
+    with_repeats = small_frame(spark, lines + lines[::7], "order_id bigint, product_id bigint")
+    return Baskets.of(with_repeats, tile_size)
 
 
 def count_by_hand(baskets, size, needed):
@@ -99,7 +101,7 @@ def test_pairs_are_exact_when_baskets_are_oversize(spark, min_shared):
     rng = random.Random(5)
     baskets = [rng.sample(range(40), rng.choice([1, 2, 3, 4, 5, 9, 9])) for _ in range(70)]
     baskets.append(range(40))
-    pairs = count_pairs(members_of(spark, baskets), min_shared, tile_size=4)
+    pairs = count_pairs(gathered(spark, baskets, tile_size=4), min_shared)
     expected = count_by_hand(baskets, 2, min_shared)
     assert sorted_rows(pairs) == sorted((*ids, count) for ids, count in expected.items())
 
@@ -107,14 +109,14 @@ def test_pairs_are_exact_when_baskets_are_oversize(spark, min_shared):
 def test_giant_baskets_are_counted_without_being_paired(spark):
     """Pairing these two baskets would make ten billion rows."""
     baskets = [range(100_000), range(100_000), [5, 6, 100_001]]
-    assert rows(count_pairs(members_of(spark, baskets), min_shared=3)) == [(5, 6, 3)]
+    assert rows(count_pairs(gathered(spark, baskets), min_shared=3)) == [(5, 6, 3)]
 
 
 def test_frequent_sets_match_enumeration(spark):
     rng = random.Random(6)
     baskets = [{0, *rng.sample(range(-3, 12), rng.randrange(8))} for _ in range(120)]
     baskets += [range(20, 26)] * 6 + [range(-3, 30)]
-    found = rows(frequent_sets(members_of(spark, baskets), min_baskets=7, max_size=4))
+    found = rows(frequent_sets(gathered(spark, baskets, tile_size=7), min_baskets=7, max_size=4))
     expected = [item for size in (2, 3, 4) for item in count_by_hand(baskets, size, 7).items()]
     assert sorted((tuple(ids), count) for ids, count in found) == sorted(expected)
 

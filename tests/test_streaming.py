@@ -14,7 +14,7 @@ from tests.support import STATEMENTS, add_file, assert_matches_sql, sorted_rows,
 from tillworks.operators.frames import small_frame
 from tillworks.streaming import csv_ingest, orders, products
 from tillworks.streaming.runner import Pace, run_stream
-from tillworks.streaming.sinks import BatchLog, KeyedTable
+from tillworks.streaming.sinks import KeyedTable, read_stream_table
 
 STREAMED_TABLES = {
     orders.stream_sales_volume: ["incoming_orders"],
@@ -89,9 +89,8 @@ def test_each_landed_file_is_loaded_once_by_its_own_header(spark, set_conf, tmp_
     expected = [(1, 4, 300, 1, Decimal(900)), (2, 4, 1, 1, Decimal(-20)), (4, 4, 0, 1, Decimal(0))]
     assert ingest() == expected
     assert ingest() == expected
-    columns = "file_id bigint, line_no bigint, line_text string, reason string"
-    quarantine = BatchLog(spark, str(tmp_path / "target" / "quarantine"), columns)
-    assert sorted_rows(quarantine.read()) == [
+    quarantine = read_stream_table(spark, str(tmp_path / "target" / "quarantine"))
+    assert sorted_rows(quarantine.select("file_id", "line_no", "line_text", "reason")) == [
         (1, 302, "2,1,1,two,1", "bad_value"),
         (2, 4, '1,"', "malformed"),
         (4, 2, "4,1", "malformed"),
@@ -111,3 +110,4 @@ def test_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(spark, t
         states.append({key: value for key, value in (states[-1] | changes).items() if value})
     for batch_id, state in enumerate(states, -1):
         assert sorted_rows(table.read(batch_id)) == sorted(state.items())
+    assert sorted_rows(read_stream_table(spark, str(tmp_path))) == sorted(states[-1].items())

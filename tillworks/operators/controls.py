@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillworks.operators.frames import union_all
 from tillworks.schema import MONEY_SUM, TABLES
 
+_CHECKSUM_BUCKETS = 4096
+
 
 def control_totals(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """The ``row_count`` of each named table and ``control_total``, the sum of its expression."""
@@ -30,8 +32,22 @@ def verify_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return totals.select("table_name", "row_count", status.alias("status"), "control_total")
 
 
-def count_differing_rows(original: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row with ``differing_rows``, the number of rows that only one of two tables has."""
-    signed = original.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
-    surplus = signed.groupBy(original.columns).agg(F.abs(F.sum("_side")).alias("_surplus"))
-    return surplus.agg(F.zeroifnull(F.sum("_surplus")).alias("differing_rows"))
+def count_differing_rows(original: DataFrame, copy: DataFrame) -> int:
+    """The number of rows that only one of two tables has.
+
+    Rows are hashed into buckets, and only the buckets whose checksums differ are compared row by
+    row. A faithful copy is thus verified by two scans, without shuffling either table.
+    """
+    signed = (
+        original.withColumn("_side", F.lit(1))
+        .unionByName(copy.withColumn("_side", F.lit(-1)))
+        .withColumn("_hash", F.xxhash64(*original.columns))
+        .withColumn("_bucket", F.pmod("_hash", F.lit(_CHECKSUM_BUCKETS)))
+    )
+    differs = "sum(_side) != 0 OR sum(_side * shiftright(_hash, 32)) != 0 OR bit_xor(_hash) != 0"
+    suspect = signed.groupBy("_bucket").agg(F.expr(differs).alias("_differs")).where("_differs")
+    buckets = [row["_bucket"] for row in suspect.collect()]
+    if not buckets:
+        return 0
+    per_row = signed.where(F.col("_bucket").isin(buckets)).groupBy(original.columns)
+    return per_row.agg(F.sum("_side").alias("_surplus")).agg(F.sum(F.abs("_surplus"))).first()[0]

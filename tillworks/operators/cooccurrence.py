@@ -9,82 +9,82 @@ What remains of them is cut into tiles, so that no row or task holds a whole bas
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import lookup, spread, union_all
 from tillworks.operators.ordered import top_per_group
 from tillworks.storage.scratch import materialize
 
 PAIR = ["product_a", "product_b"]
 TILE_SIZE = 512
 
+_MEMBER = ["order_id", "product_id"]
+
 
-def basket_members(lines: DataFrame) -> DataFrame:
-    """Each distinct ``order_id`` and ``product_id`` of the order lines, computed once."""
-    return materialize(lines.select("order_id", "product_id").distinct())
+@dataclass(frozen=True)
+class Baskets:
+    """The distinct products of each order.
 
+    ``ordinary`` has a row with the sorted ``ids`` of each basket of up to ``tile_size`` lines.
+    ``oversize`` has a row for each product of each other basket, with that basket's ``size``; it
+    is None if there is no such basket.
+    """
+
+    ordinary: DataFrame
+    oversize: DataFrame | None
+    tile_size: int
+
+    @classmethod
+    def of(cls, lines: DataFrame, tile_size: int = TILE_SIZE) -> Baskets:
+        """Gather order lines into baskets, measuring each basket before it is gathered."""
+        lines = lines.select(_MEMBER)
+        sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
+        too_large = materialize(sizes.where(F.col("size") > tile_size))
+        ordinary = materialize(
+            lines.join(too_large, "order_id", "left_anti")
+            .groupBy("order_id")
+            .agg(F.sort_array(F.collect_set("product_id")).alias("ids"))
+        )
+        if too_large.isEmpty():
+            return cls(ordinary, None, tile_size)
+        oversize_lines = materialize(lines.join(too_large, "order_id"))
+        return cls(ordinary, materialize(oversize_lines.distinct()), tile_size)
 
-def count_baskets(members: DataFrame) -> int:
-    """The number of baskets."""
-    return members.select("order_id").distinct().count()
+    def members(self) -> DataFrame:
+        """Each ``order_id`` with each of its distinct ``product_id`` values."""
+        members = self.ordinary.select("order_id", F.explode("ids").alias("product_id"))
+        return members if self.oversize is None else members.union(self.oversize.select(_MEMBER))
 
+    def count(self) -> int:
+        """The number of baskets."""
+        if self.oversize is None:
+            return self.ordinary.count()
+        return self.ordinary.count() + self.oversize.select("order_id").distinct().count()
 
-def baskets_per_product(members: DataFrame) -> DataFrame:
-    """The number of ``baskets`` that hold each product."""
-    return members.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    def support(self) -> DataFrame:
+        """The number of ``baskets`` that hold each product."""
+        return self.members().groupBy("product_id").agg(F.count("*").alias("baskets"))
 
 
-def count_pairs(members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def count_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     """The pairs, lower id first, whose ``shared_baskets`` number at least ``min_shared``."""
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    oversize = materialize(sizes.where(F.col("size") > tile_size))
-    if oversize.isEmpty():
-        counts = _tally(_pairs_within_baskets(members))
+    pairs, oversize = _pairs_within(baskets.ordinary), baskets.oversize
+    if oversize is None:
+        counts = _tally(pairs)
     else:
-        ordinary = _pairs_within_baskets(members.join(oversize, "order_id", "left_anti"))
-        large = materialize(members.join(oversize, "order_id"))
         largest_first = [F.desc("size"), F.col("order_id")]
-        held_back = materialize(top_per_group(large, "product_id", largest_first, min_shared - 1))
-        remaining = large.join(held_back, ["order_id", "product_id"], "left_anti")
-        found = materialize(_tally(ordinary.unionByName(_pairs_across_tiles(remaining, tile_size))))
-        counts = _add_held_back(found, held_back, large)
+        held = materialize(top_per_group(oversize, "product_id", largest_first, min_shared - 1))
+        rest = materialize(oversize.join(held, _MEMBER, "left_anti").select(_MEMBER))
+        found = materialize(_tally(pairs.unionByName(_pairs_across_tiles(rest, baskets.tile_size))))
+        counts = _add_held_back(found, held.select(_MEMBER), rest)
     return counts.where(F.col("shared_baskets") >= min_shared)
 
 
-def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
-    """The sets of 2 to ``max_size`` ``products`` that at least ``min_baskets`` ``baskets`` hold.
-
-    Every pair within a frequent set is frequent, so a set grows only by products of its basket
-    that form a frequent pair with each of its members, and only while it is frequent itself. Sets
-    grow from rare to popular products, which leaves a best seller few partners to carry along.
-    The arrays hold frequent products only, at most ``members.count() / min_baskets`` of them.
-    """
-    support = materialize(baskets_per_product(members).where(F.col("baskets") >= min_baskets))
-    members = members.join(support, "product_id", "left_semi")
-    pairs = materialize(count_pairs(members, min_baskets))
-    partners = materialize(_more_popular_partners(with_support(pairs, support)))
-    paired = pairs.select(F.explode(F.array(*PAIR)).alias("product_id"))
-    baskets = (
-        members.join(paired, "product_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("candidates"))
-        .where(F.array_size("candidates") > 2)
-        .select(F.array().cast("array<bigint>").alias("products"), "candidates")
-    )
-
-    found = [pairs.select(F.array(*PAIR), "shared_baskets").toDF("products", "baskets")]
-    occurrences = _narrow(_grow(_narrow(_grow(baskets), partners)), partners)
-    for _ in range(3, max_size + 1):
-        grown = _grow(occurrences)
-        counts = grown.groupBy("products").agg(F.count("*").alias("baskets"))
-        found.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
-        occurrences = _narrow(grown.join(found[-1], "products", "left_semi"), partners)
-    return union_all(found)
-
-
 def with_support(pairs: DataFrame, support: DataFrame) -> DataFrame:
-    """Add ``baskets_a`` and ``baskets_b`` from ``baskets_per_product`` to counted pairs."""
+    """Add ``baskets_a`` and ``baskets_b`` from ``Baskets.support`` to counted pairs."""
     return (
         pairs.join(support.toDF("product_a", "baskets_a"), "product_a")
         .join(support.toDF("product_b", "baskets_b"), "product_b")
@@ -96,20 +96,20 @@ def _tally(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(PAIR).agg(F.count("*").alias("shared_baskets"))
 
 
-def _pairs_within_baskets(members: DataFrame) -> DataFrame:
-    """The pairs of baskets that are known to fit in one tile."""
-    ids = F.sort_array(F.collect_list("product_id"))
-    baskets = members.groupBy("order_id").agg(ids.alias("ids"))
+def _pairs_within(ordinary: DataFrame) -> DataFrame:
     higher_ids = F.slice("ids", F.col("place") + 2, F.array_size("ids"))
-    return baskets.select("ids", F.posexplode("ids").alias("place", "product_a")).select(
-        "product_a", F.explode(higher_ids).alias("product_b")
+    return (
+        spread(ordinary, "order_id")
+        .select("ids", F.posexplode("ids").alias("place", "product_a"))
+        .select("product_a", F.explode(higher_ids).alias("product_b"))
     )
 
 
 def _pairs_across_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """The pairs of oversize baskets, made tile against tile and spread over the cluster."""
+    needed = members.groupBy("order_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = (
-        members.withColumn("tiles", F.ceil(F.col("size") / tile_size))
+        materialize(lookup(members, needed, "order_id"))
         .groupBy("order_id", "tiles", F.pmod(F.xxhash64("product_id"), "tiles").alias("tile"))
         .agg(F.collect_list("product_id").alias("ids"))
     )
@@ -125,39 +125,17 @@ def _pairs_across_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _add_held_back(found: DataFrame, held_back: DataFrame, large: DataFrame) -> DataFrame:
-    """Add to each pair the baskets that one of its products held back and the other is in too."""
-    probes = union_all(
-        found.join(held_back, F.col(holder) == F.col("product_id")).select(
-            *PAIR, "order_id", F.col(partner).alias("product_id")
-        )
-        for holder, partner in (PAIR, reversed(PAIR))
-    )
-    confirmed = probes.join(large, ["order_id", "product_id"], "left_semi")
-    extra = _tally(confirmed.select(*PAIR, "order_id").distinct())
-    total = F.sum("shared_baskets").alias("shared_baskets")
-    return found.unionByName(extra).groupBy(PAIR).agg(total)
-
-
-def _more_popular_partners(pairs: DataFrame) -> DataFrame:
-    """For the rarer product of each pair, as ``newest``, the list of its ``partners``."""
-    a, b = F.col("product_a"), F.col("product_b")
-    a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
-    return pairs.groupBy(F.when(a_is_rarer, a).otherwise(b).alias("newest")).agg(
-        F.collect_list(F.when(a_is_rarer, b).otherwise(a)).alias("partners")
-    )
-
-
-def _grow(occurrences: DataFrame) -> DataFrame:
-    """Extend each set by each of its candidates in turn."""
-    grown = occurrences.withColumn("newest", F.explode("candidates"))
-    return grown.withColumn("products", F.sort_array(F.array_append("products", F.col("newest"))))
+def _add_held_back(found: DataFrame, held: DataFrame, rest: DataFrame) -> DataFrame:
+    """Add to each pair the oversize baskets that it shares but that one product held back."""
 
+    def probe(holder: str, partner: str, partner_in: DataFrame) -> DataFrame:
+        return (
+            found.join(held.toDF("order_id", holder), holder)
+            .join(partner_in.toDF("order_id", partner), ["order_id", partner])
+            .select(*PAIR, F.lit(1).alias("shared_baskets"))
+        )
 
-def _narrow(grown: DataFrame, partners: DataFrame) -> DataFrame:
-    """Keep the candidates that also go with a set's newest member, and the sets that have some."""
-    return (
-        grown.join(partners, "newest")
-        .select("products", F.array_intersect("partners", "candidates").alias("candidates"))
-        .where(F.array_size("candidates") > 0)
-    )
+    held_by_a = probe("product_a", "product_b", held.union(rest))
+    held_by_b_alone = probe("product_b", "product_a", rest)
+    counts = union_all([found, held_by_a, held_by_b_alone])
+    return counts.groupBy(PAIR).agg(F.sum("shared_baskets").alias("shared_baskets"))

@@ -6,7 +6,7 @@ folder as the iterations go, so a lost executor costs only the last few of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import lookup
@@ -32,11 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        progress = Observation()
-        stars = _small_star(_large_star(links))
-        stars = stars.observe(progress, F.count_if("moved").alias("moved"))
-        links = materialize(stars.drop("moved"))
-        if not progress.get["moved"]:
+        stars = materialize(_small_star(_large_star(links)))
+        links = stars.drop("moved")
+        if stars.where("moved").isEmpty():
             return links.toDF("node", "component")
 
 

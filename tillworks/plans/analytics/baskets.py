@@ -8,27 +8,20 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.cooccurrence import (
-    PAIR,
-    basket_members,
-    baskets_per_product,
-    count_baskets,
-    count_pairs,
-    frequent_sets,
-    with_support,
-)
+from tillworks.operators.cooccurrence import PAIR, Baskets, count_pairs, with_support
 from tillworks.operators.frames import lookup
 from tillworks.operators.graphs import connected_components, page_rank
+from tillworks.operators.itemsets import frequent_sets
 from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 
 def products_bought_together(spark: SparkSession, source: Source, min_shared: int = 3) -> DataFrame:
     """Pairs of products that share baskets, with ``lift``: how much more often than by chance."""
-    members = basket_members(Shop(spark, source).lines)
-    support = materialize(baskets_per_product(members))
-    pairs = with_support(count_pairs(members, min_shared), support)
-    together = F.col("shared_baskets").cast("double") * count_baskets(members)
+    baskets = Baskets.of(Shop(spark, source).lines)
+    support = materialize(baskets.support())
+    pairs = with_support(count_pairs(baskets, min_shared), support)
+    together = F.col("shared_baskets").cast("double") * baskets.count()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return pairs.withColumn("lift", together / by_chance)
 
@@ -41,9 +34,9 @@ def frequent_product_sets(
     max_size: int = 4,
 ) -> DataFrame:
     """Candidates for bundles: sets of products that a given number and share of baskets hold."""
-    members = basket_members(Shop(spark, source).lines)
-    needed = max(min_baskets, math.ceil(min_share * count_baskets(members)))
-    return frequent_sets(members, needed, max_size).select(
+    baskets = Baskets.of(Shop(spark, source).lines)
+    needed = max(min_baskets, math.ceil(min_share * baskets.count()))
+    return frequent_sets(baskets, needed, max_size).select(
         F.array_join(F.col("products").cast("array<string>"), ",").alias("product_ids"),
         F.array_size("products").alias("set_size"),
         "baskets",
@@ -58,13 +51,13 @@ def product_families(
     A tie is strong if the shared baskets are ``min_share`` of the baskets of both products. A
     family is named after its lowest product id; a product without such ties is a family of one.
     """
-    members = basket_members(Shop(spark, source).lines)
-    support = materialize(baskets_per_product(members))
+    baskets = Baskets.of(Shop(spark, source).lines)
+    support = materialize(baskets.support())
     strong = (
         F.col("shared_baskets") * min_share.denominator
         >= F.greatest("baskets_a", "baskets_b") * min_share.numerator
     )
-    ties = with_support(count_pairs(members, min_shared), support).where(strong)
+    ties = with_support(count_pairs(baskets, min_shared), support).where(strong)
     components = connected_components(ties.select(PAIR)).withColumnRenamed("node", "product_id")
     families = support.join(components, "product_id", "left").select(
         "product_id", F.coalesce("component", "product_id").alias("family_id")
@@ -81,8 +74,8 @@ def product_copurchase_rank(
     damping: float = 0.85,
 ) -> DataFrame:
     """How central each product is among joint purchases: its PageRank by shared baskets."""
-    members = basket_members(Shop(spark, source).lines)
-    links = materialize(count_pairs(members, min_shared))
+    baskets = Baskets.of(Shop(spark, source).lines)
+    links = materialize(count_pairs(baskets, min_shared))
     edges = links.toDF("node", "neighbour", "weight").unionByName(
         links.toDF("neighbour", "node", "weight")
     )

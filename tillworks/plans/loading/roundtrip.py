@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.controls import count_differing_rows, verify_tables
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import small_frame
 from tillworks.schema import CSV_TABLES, Table
 from tillworks.session import map_concurrently
 from tillworks.sources.csv_files import read_unloaded_table, unload_table
@@ -36,12 +36,12 @@ def warehouse_csv_roundtrip(
     warehouse.publish({table.name: version for table, version in staged.items()})
 
     copies = {table.name: warehouse.read(table.name) for table in CSV_TABLES}
-    differences = union_all(
-        count_differing_rows(shop.table(name), copy).withColumn("table_name", F.lit(name))
-        for name, copy in copies.items()
+    differences = map_concurrently(
+        spark, lambda name: count_differing_rows(shop.table(name), copies[name]), copies
     )
+    compared = small_frame(spark, differences.items(), "table_name string, differing_rows bigint")
     return (
         verify_tables(copies)
-        .join(differences, "table_name")
+        .join(compared, "table_name")
         .select("table_name", "row_count", "differing_rows", "control_total")
     )

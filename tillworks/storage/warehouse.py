@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,8 +120,8 @@ class Warehouse:
 
     def ensure(self, *tables: Table) -> None:
         """Add those of the given tables that the warehouse does not have yet, without rows."""
-        missing = [table for table in tables if table.name not in self]
-        self.publish({table.name: self.stage_empty(table.name, table.schema) for table in missing})
+        if missing := {table.name: table.schema for table in tables if table.name not in self}:
+            self.publish({name: self.stage_empty(name, missing[name]) for name in missing})
 
     def seed(self, tables: Mapping[str, DataFrame]) -> None:
         """Store those of the given tables that the warehouse does not have yet."""
@@ -129,14 +129,16 @@ class Warehouse:
             self.replace(missing)
 
     def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to an unpartitioned table, matching columns by name; return how many."""
+        """Add rows to an unpartitioned table, matching columns by name; return how many.
+
+        The rows are counted and then written, so materialize them if they are costly.
+        """
         version = self._versions[name]
-        written = Observation()
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in version.schema))
-        counted = typed.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("append").parquet(self._path(version))
-        self._update_catalog([name])
-        return written.get["rows"]
+        if added := typed.count():
+            typed.write.mode("append").parquet(self._path(version))
+            self._update_catalog([name])
+        return added
 
     def create_tables(self, database: str | None = None) -> None:
         """Create the catalog database and the shop's eight typed tables unless they exist.
@@ -146,7 +148,7 @@ class Warehouse:
         """
         default = f"shop_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self.database = database or self.database or default
-        self._update_catalog(self._versions)
+        self.publish(self._versions)
         self.ensure(*TABLES.values())
 
     def superseded_folders(self) -> list[str]:

@@ -6,6 +6,7 @@ folder of its own and marks it when done, and readers take one marked folder per
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 from pathlib import PurePosixPath
@@ -19,6 +20,7 @@ from tillworks.operators.merge import latest_per_key
 from tillworks.storage import files
 
 LATEST = 9_999_999_999
+_DESCRIPTION = "_table.json"
 
 
 class BatchLog:
@@ -28,6 +30,7 @@ class BatchLog:
         self._spark = spark
         self._folder = folder
         self._columns = _as_ddl(schema)
+        _describe(spark, folder, schema=self._columns)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
@@ -72,6 +75,7 @@ class KeyedTable:
         self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
         change_columns = f"{_as_ddl(schema)}, _withdrawn boolean, _batch_id bigint"
         self._changes = BatchLog(spark, f"{folder}/changes", change_columns)
+        _describe(spark, folder, schema=_as_ddl(schema), key=self._key)
 
     def update(self, rows: DataFrame, batch_id: int, withdraw: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key, but remove the keys where ``withdraw`` holds."""
@@ -113,6 +117,18 @@ class KeyedTable:
         return untouched.unionByName(latest).select(snapshot.columns)
 
 
+def read_stream_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of a table that a streaming job keeps, also while that job is running."""
+    description = json.loads(files.read_text(spark, f"{folder}/{_DESCRIPTION}"))
+    kind = KeyedTable if "key" in description else BatchLog
+    return kind(spark, folder, **description).read()
+
+
+def _describe(spark: SparkSession, folder: str, **description: object) -> None:
+    if not files.find(spark, folder, _DESCRIPTION):
+        files.create_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
+
+
 def _without_withdrawn(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_withdrawn")).drop("_withdrawn", "_batch_id")
 
