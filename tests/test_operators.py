@@ -70,7 +70,9 @@ def test_text_keys_ignore_case_and_accents_but_not_spaces(spark):
 
 
 def test_differing_rows_are_counted_on_both_sides(spark):
-    assert rows(count_differing_rows(spark.range(5), spark.range(2, 6))) == [(3,)]
+    assert count_differing_rows(spark.range(9000), spark.range(2, 9001)) == 3
+    assert count_differing_rows(spark.range(5), spark.range(5).union(spark.range(1))) == 1
+    assert count_differing_rows(spark.range(5), spark.range(5)) == 0
 
 
 def test_components_follow_long_chains_and_hubs(spark):

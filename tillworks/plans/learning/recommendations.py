@@ -22,7 +22,8 @@ from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 _BUYER_PRODUCT = ["user_id", "product_id"]
-_BUYER_CATEGORY = ["user_id", "category_id"]
+# A category's chart is named by its id, and the chart of all products by this.
+_OVERALL = "overall"
 _RANKS_PER_ROW = 1024
 
 
@@ -40,32 +41,10 @@ def product_recommendations(
     """
     purchases = materialize(_purchases(Shop(spark, source), held_out_days))
     owned = purchases.where("bought_before")
-    popularity = materialize(
-        owned.groupBy("category_id", "product_id").agg(F.count("*").alias("buyers"))
-    )
-    tastes = materialize(owned.groupBy(_BUYER_CATEGORY).agg(F.count("*").alias("owned")))
-    buyers = tastes.groupBy("user_id").agg(
-        F.sum("owned").alias("all_owned"), F.count("*").alias("categories")
-    )
-    categories = popularity.groupBy("category_id").agg(F.sum("buyers").alias("category_buyers"))
-
-    # A product's score is its number of buyers times the appeal of its category to this buyer.
-    evidence = F.col("all_owned") + F.col("categories")
-    novel_appeal = F.col("categories") / popularity.agg(F.sum("buyers")).scalar() / evidence
-    known_appeal = novel_appeal + F.col("owned") / F.col("category_buyers") / evidence
-    chart_readers = buyers.select(
-        "user_id", F.col("all_owned").alias("owned"), novel_appeal.alias("appeal")
-    )
-    buyer_tastes = lookup(spread(tastes, *_BUYER_CATEGORY), buyers, "user_id")
-    category_readers = lookup(buyer_tastes, categories, "category_id").select(
-        *_BUYER_CATEGORY, "owned", known_appeal.alias("appeal")
-    )
-    popular = _chart_toppers(chart_readers, popularity, [], top)
-    candidates = (
-        popular.unionByName(_chart_toppers(category_readers, popularity, ["category_id"], top))
-        .groupBy(_BUYER_PRODUCT)
-        .agg(F.max("score").alias("score"))
-    )
+    charts = materialize(_charts(owned))
+    interests = materialize(_interests(owned, charts))
+    candidates = _contenders(interests, charts, top)
+    popular = _chart_toppers(interests.where(F.col("chart") == _OVERALL), charts, top)
 
     def compare(suggestions: DataFrame) -> DataFrame:
         methods = {"personal": suggestions, "most_popular": _best_new(popular, purchases, top)}
@@ -84,21 +63,69 @@ def _purchases(shop: Shop, held_out_days: int) -> DataFrame:
         .join(orders, "order_id")
         .groupBy(_BUYER_PRODUCT)
         .agg(F.bool_or(~held_out).alias("bought_before"), F.bool_or(held_out).alias("bought_later"))
-        .join(shop.products.select("product_id", "category_id"), "product_id")
+        .join(shop.products.selectExpr("product_id", "string(category_id) AS chart"), "product_id")
     )
 
 
-def _chart_toppers(
-    readers: DataFrame, popularity: DataFrame, per: list[str], top: int
-) -> DataFrame:
-    """Score as many of a chart's first products as are sure to hold ``top`` the reader lacks."""
-    ranked = in_order(
-        popularity.withColumn("rarity", -F.col("buyers")), ["rarity", "product_id"], per
-    ).with_columns(rank=SumBefore(F.lit(1)))
-    chart = materialize(ranked.rows.select(*per, "rank", "product_id", "buyers"))
-    wanted = _ranks_below(readers, F.col("owned") + top)
-    score = F.col("appeal") * F.col("buyers")
-    return wanted.join(chart, [*per, "rank"]).select(*_BUYER_PRODUCT, score.alias("score"))
+def _charts(owned: DataFrame) -> DataFrame:
+    """Each product's ``buyers`` and its ``rank`` from 0, in its category's chart and overall."""
+    popularity = materialize(owned.groupBy("chart", "product_id").agg(F.count("*").alias("buyers")))
+    entries = popularity.union(popularity.withColumn("chart", F.lit(_OVERALL)))
+    ordered = in_order(
+        entries.withColumn("rarity", -F.col("buyers")), ["rarity", "product_id"], group_by=["chart"]
+    )
+    return ordered.with_columns(rank=SumBefore(F.lit(1))).rows.drop("rarity")
+
+
+def _interests(owned: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each buyer and each chart they bought from, the products ``owned`` and its ``appeal``.
+
+    A product's score for a buyer is its number of buyers times the appeal of its chart.
+    """
+    tastes = materialize(owned.groupBy("user_id", "chart").agg(F.count("*").alias("owned")))
+    buyers = tastes.groupBy("user_id").agg(
+        F.sum("owned").alias("all_owned"), F.count("*").alias("categories")
+    )
+    chart_sizes = charts.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
+    evidence = F.col("all_owned") + F.col("categories")
+    novel_appeal = F.col("categories") / tastes.agg(F.sum("owned")).scalar() / evidence
+    known_appeal = novel_appeal + F.col("owned") / F.col("chart_buyers") / evidence
+    return (
+        lookup(lookup(tastes, chart_sizes, "chart"), buyers, "user_id")
+        .select("user_id", "chart", "owned", known_appeal.alias("appeal"))
+        .union(buyers.select("user_id", F.lit(_OVERALL), "all_owned", novel_appeal))
+    )
+
+
+def _contenders(interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
+    """The products that can be among a buyer's ``top`` new ones, with their scores.
+
+    Down to a certain rank, each chart alone has enough products that the buyer lacks. The score
+    at that rank is a floor for the products of all charts.
+    """
+    floors = (
+        interests.withColumn("rank", F.col("owned") + top - 1)
+        .join(charts, ["chart", "rank"])
+        .groupBy("user_id")
+        .agg(F.max(_score()).alias("floor"))
+    )
+    with_floor = lookup(spread(interests, "user_id", "chart"), floors, "user_id", "left")
+    return (
+        _chart_toppers(with_floor, charts, top)
+        .where(F.col("score") >= F.zeroifnull("floor"))
+        .groupBy(_BUYER_PRODUCT)
+        .agg(F.max("score").alias("score"))
+    )
+
+
+def _chart_toppers(interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
+    """Score as many of each chart's first products as are sure to hold ``top`` the buyer lacks."""
+    wanted = _ranks_below(interests, F.col("owned") + top)
+    return wanted.join(charts, ["chart", "rank"]).withColumn("score", _score())
+
+
+def _score() -> Column:
+    return F.col("appeal") * F.col("buyers")
 
 
 def _ranks_below(rows: DataFrame, end: Column) -> DataFrame:
