@@ -12,12 +12,14 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session", autouse=True)
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny queries, which the JVM's quick compiler serves best.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-XX:+UseTransparentHugePages -Xms2g"
         ),
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
@@ -47,6 +49,7 @@ def like_a_cluster(set_conf):
     """Keep small data in many partitions and join it by shuffling, as large data would be."""
     set_conf(
         {
+            "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }

@@ -124,6 +124,37 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def habitual_shop(seed: int = 12) -> dict[str, list[tuple]]:
+    """Buyers with their own pace, lifetime and favourite category, among returns and orphans."""
+    rng = random.Random(seed)
+    nouns = ["Saw", "Hose", "Kite", "Mug", "Lamp", "Sock", "Tent", "Drum", "Comb", "Pen"]
+    products = [
+        (product, f"{rng.choice(ODD_NAMES)} {nouns[product % 10]}", _price(rng), product % 10)
+        for product in range(290)
+    ]
+    orders, lines = [], []
+    for user in range(310):
+        day, pace = rng.uniform(0, 600), rng.choice([15, 40, 200])
+        last_day = min(day + rng.uniform(0, 900), 800)
+        while day <= last_day:
+            total = rng.choice([-5, 0, *range(20, 90)])
+            orders.append((len(orders), user, date(2023, 1, 1) + timedelta(int(day)), total))
+            for _ in range(rng.randrange(4)):
+                category = user % 10 if rng.random() < 0.7 else rng.randrange(10)
+                product = 10 * int(30 * rng.random() ** 2) + category
+                quantity = rng.choice([-1, 0, 1, 1, 1, 1, 2, 2])
+                lines.append((len(lines), len(orders) - 1, product, quantity, 5))
+            day += rng.expovariate(1 / pace)
+    return {
+        "categories": [(category, f"slug-{category}", "") for category in range(9)],
+        "users": [(user, "", f"u{user}@example.com", "QM", "2023-01-01") for user in range(300)],
+        "products": products,
+        "product_details": [(product, _stock(rng), 4, 1) for product in range(0, 300, 2)],
+        "orders": orders[5:],
+        "order_items": lines,
+    }
+
+
 def _day(rng: random.Random) -> date:
     return date(2023, 1, 1) + timedelta(rng.randrange(800))
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.made_up import odd_shop
+from tests.made_up import habitual_shop, odd_shop
 from tests.support import query, rows, sample_data, sorted_rows, write_shop
 from tillworks.plans.learning.anomalies import unusual_orders
 from tillworks.plans.learning.buyers import customer_segments, repeat_purchase_scores
@@ -28,9 +28,11 @@ SALES = """(
 )"""
 
 
-@pytest.fixture
-def sample():
-    return sample_data("sf0.01")
+@pytest.fixture(scope="module", params=["made up", "sample"])
+def sample(request, tmp_path_factory):
+    if request.param == "sample":
+        return sample_data("sf0.01")
+    return write_shop(tmp_path_factory.mktemp("habits"), **habitual_shop())
 
 
 def quality(spark, target, name):
@@ -146,12 +148,11 @@ def test_a_buyer_gets_all_the_candidates_there_are(spark, tmp_path):
     assert sorted_rows(result) == [(2, 1, 3), (2, 2, 2)]
 
 
-@pytest.mark.parametrize(("scale", "needed"), [("sf0.01", 0.35), ("sf0.1", 0.75)])
-def test_categories_are_recognised(spark, tmp_path, scale, needed):
-    result = rows(product_category_prediction(spark, sample_data(scale), str(tmp_path)))
+def test_categories_are_recognised(spark, sample, tmp_path):
+    result = rows(product_category_prediction(spark, sample, str(tmp_path)))
     examples = [(known, predicted) for _, known, predicted in result if known is not None]
     accuracy = sum(known == predicted for known, predicted in examples) / len(examples)
-    assert accuracy >= needed
+    assert accuracy >= 0.75
     assert {predicted for *_, predicted in result} <= {known for known, _ in examples}
     [reported] = quality(spark, tmp_path, "product_category_prediction")
     assert reported.accuracy == pytest.approx(accuracy)

@@ -99,6 +99,17 @@ def test_loading_real_files_survives_an_outage_and_a_missing_file(spark, tmp_pat
     assert tuple(best_sellers(spark, target).first()) == (4, "Stray", 7)
 
 
+def test_exports_on_disk_are_applied_like_landed_ones(spark, tmp_path):
+    landed = write_shop(tmp_path / "landed", export_lines=exports())
+    on_disk = write_shop(tmp_path / "on_disk")
+    for file_id, _, export_no, table_name, line in exports():
+        folder = tmp_path / "on_disk" / "exports" / f"export_no={export_no}"
+        folder.mkdir(parents=True, exist_ok=True)
+        with open(folder / f"{table_name}-{file_id}.csv", "a", encoding="utf-8") as file:
+            print(line, file=file)
+    assert_matches_sql(csv_full_refresh(spark, on_disk), STATEMENTS["csv_full_refresh"], landed)
+
+
 def test_a_fetch_counts_wholly_or_fails_with_its_cause(spark, tmp_path):
     bodies = {
         1: page(2, {"id": 1, "stock": 5, "rating": 4}, {"id": 99, "stock": None}),

@@ -2,7 +2,8 @@
 
 The statements lie in a ``sql`` folder beside the jobs, one file per job. They take the obvious
 route, without regard to scale, so they serve both as a definition and as an independent check.
-A line ``-- with: a, b`` in a file makes the files ``_a.sql`` and ``_b.sql`` available as tables.
+A line ``-- with: a, b`` makes the statements ``a`` and ``b`` available as tables. Those that are
+only such shared parts have a file name that starts with an underscore.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ def all_statements(*more_folders: Path) -> dict[str, str]:
         for folder in (_PACKAGE, *more_folders)
         for path in sorted(folder.rglob("*.sql"))
     }
-    return {name: _complete(text, texts) for name, text in texts.items() if name[0] != "_"}
+    parts = {name.lstrip("_"): text for name, text in texts.items()}
+    return {name: _complete(text, parts) for name, text in texts.items() if name in parts}
 
 
 def _complete(text: str, texts: dict[str, str]) -> str:
-    parts = [f"{name} AS MATERIALIZED (\n{texts[f'_{name}']})" for name in _needs(text, texts)]
+    parts = [f"{name} AS MATERIALIZED (\n{texts[name]})" for name in _needs(text, texts)]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{text})" if parts else text
 
 
@@ -33,5 +35,5 @@ def _needs(text: str, texts: dict[str, str]) -> list[str]:
     listed = " ".join(re.findall(r"^-- with: (.*)$", text, re.MULTILINE))
     ordered = []
     for name in re.findall(r"\w+", listed):
-        ordered += [*_needs(texts[f"_{name}"], texts), name]
+        ordered += [*_needs(texts[name], texts), name]
     return list(dict.fromkeys(ordered))

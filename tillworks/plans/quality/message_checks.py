@@ -22,7 +22,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """How many messages lack each required value, and the first that does."""
     shop = Shop(spark, source)
     return union_all(
-        count_nulls(distinct_messages(shop.table(name)), columns, "message_id").select(
+        count_nulls(_presence(shop.table(name), columns), columns, "message_id").select(
             F.lit(name).alias("table_name"), "*"
         )
         for name, columns in _REQUIRED.items()
@@ -68,6 +68,12 @@ def account_conflict_clusters(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _presence(deliveries: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct messages with every value shrunk to a flag, so that no text is shuffled."""
+    flags = (F.when(F.col(name).isNotNull(), True).alias(name) for name in columns)
+    return distinct_messages(deliveries.select("message_id", *flags))
+
+
 def _claims(messages: DataFrame, users: DataFrame, claimed: Column) -> DataFrame:
     """Link each message to the first one that claims the same value, and to its stored holder.
 

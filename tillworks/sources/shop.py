@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.schema import RAW_SCHEMAS, TABLES
 from tillworks.session import apply_job_settings
+from tillworks.sources.csv_files import read_export_folder
+from tillworks.storage import files
 from tillworks.storage.warehouse import Warehouse
 
 Source = str | Mapping[str, DataFrame]
@@ -19,7 +21,8 @@ class Shop:
     """The shop's tables and raw inputs, from any of three kinds of ``source``.
 
     * A data folder, which holds each warehouse table as ``shop_<name>.parquet`` and each raw
-      input as ``<name>.parquet``, a file or a folder of files.
+      input as ``<name>.parquet``, a file or a folder of files. A folder ``exports`` of CSV files
+      takes the place of ``export_lines``.
     * The root of a ``Warehouse``, so that every report runs on what a load has stored.
     * DataFrames by table name, for tables that live elsewhere or have been filtered.
 
@@ -39,6 +42,8 @@ class Shop:
             return self._source[name]
         if name in self._warehouse:
             return self._warehouse.read(name)
+        if name == "export_lines" and files.find(self._spark, str(self._source), "exports"):
+            return read_export_folder(self._spark, f"{self._source}/exports")
         file_name, schema = _declared(name)
         return self._spark.read.schema(schema).parquet(f"{self._source}/{file_name}")
 

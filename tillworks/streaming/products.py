@@ -50,7 +50,7 @@ def stream_stock_alerts(
     """Keep a table of the feed records at which a catalog product's stock level changes.
 
     A late page falls between earlier records and can add or withdraw alerts. So all readings are
-    kept, the products in a micro-batch are judged again, and the differences are stored.
+    kept, each product is judged again from its earliest new one, and the differences are stored.
     """
     folder = output_folder(spark, target_dir)
     shop = Shop(spark, source)
@@ -60,23 +60,34 @@ def stream_stock_alerts(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         readings.add(keep_known_products(batch, shop.products), batch_id)
-        touched = materialize(readings.read(batch_id, batch_id).select("product_id").distinct())
-        history = readings.read(last=batch_id).join(touched, "product_id", "left_semi")
-        standing = alerts.read(batch_id - 1).join(touched, "product_id", "left_semi")
-        alerts.revise(standing, level_changes(history, policy), batch_id)
+        history, new = readings.read(last=batch_id), readings.read(batch_id, batch_id)
+        affected = _affected_readings(history, new)
+        rejudged = affected.where("rejudge")
+        standing = alerts.read(batch_id - 1).join(rejudged, _ALERT_KEY, "left_semi")
+        alerts.revise(standing, _level_changes(affected, policy), batch_id)
 
     run_stream(stream, store_batch, folder, pace)
     return alerts.read()
 
 
-def level_changes(readings: DataFrame, policy: StockPolicy = DEFAULT_STOCK_POLICY) -> DataFrame:
-    """The readings whose stock level differs from the product's level before, at first OK."""
-    level = policy.level().alias("new_level")
-    levels = readings.select("product_id", *ARRIVAL_ORDER, "stock", level)
-    ordered = in_order(levels, ARRIVAL_ORDER, group_by=["product_id"])
+def _affected_readings(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The readings to ``rejudge``, and for each product the one before them to start from."""
+    arrival = F.struct(*ARRIVAL_ORDER)
+    starts = materialize(new.groupBy("product_id").agg(F.min(arrival).alias("start")))
+    flagged = history.join(starts, "product_id").select(
+        *history.columns, (arrival >= F.col("start")).alias("rejudge")
+    )
+    preceding = latest_per_key(flagged.where("NOT rejudge"), ["product_id"], ARRIVAL_ORDER)
+    return flagged.where("rejudge").unionByName(preceding)
+
+
+def _level_changes(readings: DataFrame, policy: StockPolicy) -> DataFrame:
+    """The readings to rejudge whose level differs from the product's level before, at first OK."""
+    levels = readings.withColumn("new_level", policy.level()).drop("rating", "weight")
     return (
-        ordered.with_columns(old_level=LastBefore(F.col("new_level")))
+        in_order(levels, ARRIVAL_ORDER, group_by=["product_id"])
+        .with_columns(old_level=LastBefore(F.col("new_level")))
         .rows.fillna({"old_level": "OK"})
-        .where(F.col("old_level") != F.col("new_level"))
+        .where("rejudge AND old_level <> new_level")
         .select(*_ALERT_KEY, "product_id", "stock", "old_level", "new_level")
     )
