@@ -50,6 +50,8 @@ BROKEN_FILES = [
     ("orders", "id,user_id,order_date,Total\n3,1,2024-01-01,1"),
     ("orders", 'id,user_id,order_date,total_amount\n4,,2024,"12,50"\n5,1.0,2024-01-01,NaN'),
     ("order_items", "\n6,1,1,1,1"),
+    ("order_items", "\ufeffid,order_id,product_id,quantity,unit_price\n7,1,1,1,1"),
+    ("order_items", "id,order_id,product_id,quantity,unit_price\n8,1,1,1,1\r"),
     ("gift_cards", "id,balance\n1,5"),
 ]
 

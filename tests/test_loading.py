@@ -49,7 +49,8 @@ def test_a_broken_export_changes_nothing_and_is_explained(spark, broken_export,
         ("categories", "repeated_unique", 4, "Fresh"),
         ("countries", "bad_value", 1, "file 7 line 3"),
         ("countries", "repeated_key", 2, "QE"),
-        ("order_items", "malformed", 1, "file 13 line 2"),
+        ("order_items", "bad_value", 1, "file 15 line 2"),
+        ("order_items", "malformed", 2, "file 13 line 2"),
         ("orders", "bad_value", 2, "file 12 line 2"),
         ("orders", "malformed", 1, "file 11 line 2"),
         ("products", "bad_value", 1, "file 10 line 3"),

@@ -17,6 +17,17 @@ RATING_BANDS = (
     (None, "< 3.0 (Regular)"),
 )
 
+# Whether an order's total matches its lines, or which of the two has not arrived.
+TOTAL_MATCHES = "COINCIDE"
+TOTAL_DIFFERS = "NO COINCIDE"
+NO_HEADER = "SIN CABECERA"
+NO_LINES = "SIN LINEAS"
+
+# The stock alert levels, most urgent first.
+STOCK_CRITICAL = "CRITICO"
+STOCK_LOW = "BAJO"
+STOCK_OK = "OK"
+
 RatingBands = Sequence[tuple[Decimal | None, str]]
 
 
@@ -31,8 +42,13 @@ def rating_band(bands: RatingBands = RATING_BANDS) -> Column:
 
 
 def total_agreement(header_total: Column, line_total: Column) -> Column:
-    """Whether an order's header agrees with its lines to the cent."""
-    return F.when(header_total == line_total, "COINCIDE").otherwise("NO COINCIDE")
+    """Whether an order's header agrees with its lines to the cent, if it has both."""
+    return (
+        F.when(header_total.isNull(), NO_HEADER)
+        .when(line_total.isNull(), NO_LINES)
+        .when(header_total == line_total, TOTAL_MATCHES)
+        .otherwise(TOTAL_DIFFERS)
+    )
 
 
 @dataclass(frozen=True)
@@ -55,9 +71,9 @@ class StockPolicy:
     def level(self) -> Column:
         """The alert level of a row with ``rating`` and ``stock``."""
         return (
-            F.when(~self.at_risk(), "OK")
-            .when(F.col("stock") < self.critical, "CRITICO")
-            .otherwise("BAJO")
+            F.when(~self.at_risk(), STOCK_OK)
+            .when(F.col("stock") < self.critical, STOCK_CRITICAL)
+            .otherwise(STOCK_LOW)
         )
 
 

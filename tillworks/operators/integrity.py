@@ -82,9 +82,9 @@ def refuse_repeats(
         .agg(F.min(position).alias("_first"), F.count("*").alias("_holders"))
         .where(F.col("_holders") > 1)
     )
-    verdict = F.when(position > F.col("_first"), reason).otherwise(F.col("reason"))
-    judged = lookup(keyed, first_holders, key, "left").withColumn("reason", verdict)
-    return judged.select(rows.columns)
+    outcome = F.when(position > F.col("_first"), reason).otherwise(F.col("reason"))
+    assessed = lookup(keyed, first_holders, key, "left").withColumn("reason", outcome)
+    return assessed.select(rows.columns)
 
 
 def orphans(children: DataFrame, foreign_key: Field, parents: DataFrame) -> DataFrame:

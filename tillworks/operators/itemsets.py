@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.cooccurrence import PAIR, Baskets, count_pairs, with_support
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import spread, union_all
 from tillworks.storage.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
 
     found = [pairs.select(F.array(*PAIR), "shared_baskets").toDF("products", "baskets")]
     singles = _narrow(_grow(_empty_sets(pruned)), partners)
-    occurrences = materialize(_narrow(_grow(singles), partners))
+    occurrences = spread(materialize(_narrow(_grow(singles), partners)), "products", "candidates")
     for _ in range(3, max_size + 1):
         grown = _grow(occurrences)
         counts = grown.groupBy("products").agg(F.count("*").alias("baskets"))

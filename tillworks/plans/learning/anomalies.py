@@ -11,7 +11,7 @@ from tillworks.functions.money import line_revenue
 from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
-# A product or user is judged as if it also had this many rows that are typical of the shop.
+# A product or user is assessed as if it also had this many rows that are typical of the shop.
 _PRIOR_ROWS = 5
 # Values are logarithms, so this says that a difference of a few percent is never surprising.
 _MIN_SPREAD = 0.1

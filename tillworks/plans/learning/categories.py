@@ -2,7 +2,8 @@
 
 The model is naive Bayes, which is nothing but counts. Taking a product's own counts out again
 gives exactly the model trained on all other products, so each product is predicted by a model
-that never saw it, at the cost of training once.
+that never saw it, at the cost of training once. Each clue meets at most one count per category, and
+the categories do not grow with the shop.
 """
 
 from __future__ import annotations

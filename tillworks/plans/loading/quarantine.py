@@ -49,12 +49,12 @@ def csv_load_with_quarantine(
 
 def _refusals(records: DataFrame) -> DataFrame:
     """The place and ``reason`` of each record that fails a check. Only keys are shuffled."""
-    judged = refuse_repeats(records, "id", FILE_ORDER, F.lit("repeated_key"), exports.PER_TABLE)
+    assessed = refuse_repeats(records, "id", FILE_ORDER, F.lit("repeated_key"), exports.PER_TABLE)
     # Tables without a text key are done, and they hold nearly all the records.
     open_or_refused = materialize(
-        judged.where("reason IS NOT NULL OR text_key IS NOT NULL").drop("values")
+        assessed.where("reason IS NOT NULL OR text_key IS NOT NULL").drop("values")
     )
-    judged = refuse_repeats(
+    assessed = refuse_repeats(
         open_or_refused, "text_key", FILE_ORDER, exports.text_key_reason(), exports.PER_TABLE
     )
-    return judged.where("reason IS NOT NULL").select(*FILE_ORDER, "reason")
+    return assessed.where("reason IS NOT NULL").select(*FILE_ORDER, "reason")

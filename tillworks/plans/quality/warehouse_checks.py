@@ -114,5 +114,5 @@ def _stage_by_fate(
         cascaded |= F.col(fate) == "removed"
     reason = F.when(orphan, "orphan").when(cascaded, "cascaded")
     own_fate = F.when(reason.isNull(), "kept").otherwise("removed")
-    judged = rows.select(*table.columns, reason.alias("reason"), own_fate.alias("fate"))
-    return warehouse.stage(name, judged, partition_by=["fate"])
+    assessed = rows.select(*table.columns, reason.alias("reason"), own_fate.alias("fate"))
+    return warehouse.stage(name, assessed, partition_by=["fate"])

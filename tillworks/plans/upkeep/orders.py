@@ -63,8 +63,9 @@ def order_upsert(spark: SparkSession, source: Source, target_dir: str | None = N
     """
     shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
+    warehouse.seed({ORDERS.name: shop.table(ORDERS.name)})
     updates = current_order_versions(shop.table("incoming_orders"))
-    return warehouse.rewrite(ORDERS, upsert(_orders_so_far(warehouse, shop), updates, "id"))
+    return warehouse.rewrite(ORDERS, upsert(warehouse.read(ORDERS.name), updates, "id"))
 
 
 def order_total_repair(
@@ -77,7 +78,8 @@ def order_total_repair(
     """
     shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
-    orders = _orders_so_far(warehouse, shop).withColumnRenamed("id", "order_id")
+    # Every order is rewritten anyway, so a first run needs no copy to start from.
+    orders = (Shop(spark, warehouse.root) if ORDERS.name in warehouse else shop).orders
     repaired = with_line_total(orders, shop.lines).select(
         F.col("order_id").alias("id"),
         "user_id",
@@ -140,8 +142,3 @@ def monthly_sales_refresh(
         )
         .where((F.col("orders_before") > 0) | (F.col("order_count") > 0))
     )
-
-
-def _orders_so_far(warehouse: Warehouse, shop: Shop) -> DataFrame:
-    """The target's orders, or the shop's on a first run; a full rewrite needs no copy first."""
-    return warehouse.read(ORDERS.name) if ORDERS.name in warehouse else shop.table(ORDERS.name)

@@ -48,10 +48,10 @@ def user_intake(spark: SparkSession, source: Source, target_dir: str | None = No
     if _ADMISSIONS in warehouse:
         undecided = undecided.join(_outcomes(warehouse), "message_id", "left_anti")
 
-    judged = materialize(_with_refusal_reason(undecided, users))
-    acceptable = judged.where(F.col("reason").isNull()).drop("reason")
+    assessed = materialize(_with_refusal_reason(undecided, users))
+    acceptable = assessed.where(F.col("reason").isNull()).drop("reason")
     admitted = assign_ids(acceptable, SENT_ORDER, highest_id(users, deliveries))
-    refused = judged.where(F.col("reason").isNotNull()).withColumnRenamed("reason", "outcome")
+    refused = assessed.where(F.col("reason").isNotNull()).withColumnRenamed("reason", "outcome")
     warehouse.replace(
         {
             _ADMISSIONS: warehouse.extended(_ADMISSIONS, admitted),
@@ -75,11 +75,11 @@ def _with_refusal_reason(messages: DataFrame, users: DataFrame) -> DataFrame:
 def _refuse_taken(messages: DataFrame, users: DataFrame, column: str, reason: str) -> DataFrame:
     """Refuse the messages whose value in ``column`` a stored user or an earlier message holds."""
     stored = users.select(compared(users, column).alias("stored_value"))
-    verdict = F.coalesce("reason", F.when(F.col("stored_value").isNotNull(), reason))
+    outcome = F.coalesce("reason", F.when(F.col("stored_value").isNotNull(), reason))
     return (
         refuse_repeats(messages, column, SENT_ORDER, F.lit(reason))
         .join(stored, compared(messages, column) == F.col("stored_value"), "left")
-        .withColumn("reason", verdict)
+        .withColumn("reason", outcome)
         .drop("stored_value")
     )
 

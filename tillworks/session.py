@@ -53,8 +53,9 @@ def build_session(
     builder = SparkSession.builder.appName("tillworks")
     if master:
         builder = builder.master(master)
-    chosen = {**JOB_SETTINGS, **SESSION_SETTINGS, **(settings or {})}
-    return builder.config(map=chosen).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_job_settings(spark)
+    return spark
 
 
 def apply_job_settings(spark: SparkSession) -> None:

@@ -154,4 +154,4 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
 
 
 def _without_line_end(line: str) -> str:
-    return rf"trim(TRAILING '\r' FROM {line})"
+    return rf"if(endswith({line}, '\r'), left({line}, char_length({line}) - 1), {line})"

@@ -90,12 +90,7 @@ def stream_order_reconciliation(
     lines = shop.stream("order_items", pace.reader(spark)).select(
         "order_id", line_revenue().alias("line_amount")
     )
-    header_total, line_total = F.col("total_cabecera"), F.col("total_calculado")
-    status = (
-        F.when(header_total.isNull(), "SIN CABECERA")
-        .when(line_total.isNull(), "SIN LINEAS")
-        .otherwise(total_agreement(header_total, line_total))
-    )
+    status = total_agreement(F.col("total_cabecera"), F.col("total_calculado"))
     statuses = (
         headers.unionByName(lines, allowMissingColumns=True)
         .groupBy("order_id")

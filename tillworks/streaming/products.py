@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.labels import DEFAULT_STOCK_POLICY, StockPolicy
+from tillworks.functions.labels import DEFAULT_STOCK_POLICY, STOCK_OK, StockPolicy
 from tillworks.operators.merge import latest_per_key
 from tillworks.operators.ordered import LastBefore, in_order
 from tillworks.schema import ARRIVAL_ORDER, PRODUCT_DETAILS
@@ -50,7 +50,7 @@ def stream_stock_alerts(
     """Keep a table of the feed records at which a catalog product's stock level changes.
 
     A late page falls between earlier records and can add or withdraw alerts. So all readings are
-    kept, each product is judged again from its earliest new one, and the differences are stored.
+    kept, each product is assessed again from its earliest new one, and the differences are stored.
     """
     folder = output_folder(spark, target_dir)
     shop = Shop(spark, source)
@@ -62,8 +62,8 @@ def stream_stock_alerts(
         readings.add(keep_known_products(batch, shop.products), batch_id)
         history, new = readings.read(last=batch_id), readings.read(batch_id, batch_id)
         affected = _affected_readings(history, new)
-        rejudged = affected.where("rejudge")
-        standing = alerts.read(batch_id - 1).join(rejudged, _ALERT_KEY, "left_semi")
+        reassessed = affected.where("reassess")
+        standing = alerts.read(batch_id - 1).join(reassessed, _ALERT_KEY, "left_semi")
         alerts.revise(standing, _level_changes(affected, policy), batch_id)
 
     run_stream(stream, store_batch, folder, pace)
@@ -71,23 +71,23 @@ def stream_stock_alerts(
 
 
 def _affected_readings(history: DataFrame, new: DataFrame) -> DataFrame:
-    """The readings to ``rejudge``, and for each product the one before them to start from."""
+    """The readings to ``reassess``, and for each product the one before them to start from."""
     arrival = F.struct(*ARRIVAL_ORDER)
     starts = materialize(new.groupBy("product_id").agg(F.min(arrival).alias("start")))
     flagged = history.join(starts, "product_id").select(
-        *history.columns, (arrival >= F.col("start")).alias("rejudge")
+        *history.columns, (arrival >= F.col("start")).alias("reassess")
     )
-    preceding = latest_per_key(flagged.where("NOT rejudge"), ["product_id"], ARRIVAL_ORDER)
-    return flagged.where("rejudge").unionByName(preceding)
+    preceding = latest_per_key(flagged.where("NOT reassess"), ["product_id"], ARRIVAL_ORDER)
+    return flagged.where("reassess").unionByName(preceding)
 
 
 def _level_changes(readings: DataFrame, policy: StockPolicy) -> DataFrame:
-    """The readings to rejudge whose level differs from the product's level before, at first OK."""
+    """The readings to reassess whose level differs from the product's level before, at first OK."""
     levels = readings.withColumn("new_level", policy.level()).drop("rating", "weight")
     return (
         in_order(levels, ARRIVAL_ORDER, group_by=["product_id"])
         .with_columns(old_level=LastBefore(F.col("new_level")))
-        .rows.fillna({"old_level": "OK"})
-        .where("rejudge AND old_level <> new_level")
+        .rows.fillna({"old_level": STOCK_OK})
+        .where("reassess AND old_level <> new_level")
         .select(*_ALERT_KEY, "product_id", "stock", "old_level", "new_level")
     )
