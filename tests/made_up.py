@@ -81,8 +81,10 @@ def pretend_service() -> Callable:
         _, behaviour, size = address.path.split("/")
         skip, first_time = int(query["skip"]), request.full_url not in asked
         asked.add(request.full_url)
-        if {"down": True, "flaky": first_time, "gap": skip == 30}.get(behaviour):
+        if {"down": True, "flaky": first_time and skip, "gap": skip == 30}.get(behaviour):
             raise TimeoutError("timed out")
+        if behaviour == "flaky" and first_time:
+            return io.BytesIO(b'{"products": [{"id"')
         total = int(size) * (2 if behaviour == "grows" and skip else 1)
         numbers = range(skip + 1, min(skip + 30, total) + 1)
         products = [{"id": number, "stock": number, "rating": 4.495} for number in numbers]

@@ -10,12 +10,13 @@ import pytest
 
 from tests.made_up import pretend_service
 from tests.support import rows, sorted_rows
+from tillworks.errors import FeedUnreachableError
 from tillworks.operators.frames import small_frame
 from tillworks.plans.loading.feed_jobs import fetch_from_service, land_feed, summarize_fetches
 from tillworks.schema import RAW_SCHEMAS
 from tillworks.sources import feed_client
 from tillworks.sources.feed import MEASURES, flatten_pages, parse_pages
-from tillworks.sources.feed_client import FeedUnreachableError, http_transport
+from tillworks.sources.feed_client import http_transport
 from tillworks.storage.warehouse import Warehouse
 
 # Deliberately awkward and corrupted JSON, made up for the test.

@@ -8,8 +8,8 @@ import pytest
 
 from tests.made_up import BROKEN_FILES, SOUND_EXPORT, exports, odd_shop, page, pretend_service
 from tests.support import STATEMENTS, assert_matches_sql, export_lines, sorted_rows, write_shop
+from tillworks.errors import ExportRefusedError, FeedUnreachableError, FetchFailedError
 from tillworks.plans.loading.build import (
-    ExportRefusedError,
     load_from_files,
     raw_to_stockout_risk,
     warehouse_build,
@@ -20,7 +20,7 @@ from tillworks.plans.loading.quarantine import csv_load_with_quarantine
 from tillworks.plans.loading.refresh import csv_full_refresh
 from tillworks.plans.reports.business import best_sellers
 from tillworks.schema import TABLES
-from tillworks.sources.feed_client import FeedUnreachableError, http_transport
+from tillworks.sources.feed_client import http_transport
 from tillworks.storage.warehouse import Warehouse
 
 
@@ -83,18 +83,20 @@ def test_loading_real_files_survives_an_outage_and_a_missing_file(spark, tmp_pat
     transport = http_transport(pause=0, connections=1, open_url=pretend_service())
 
     def load(folder, feed):
-        url = f"https://feed.example/{feed}/2"
+        url = f"https://feed.example/{feed}"
         return load_from_files(spark, str(tmp_path / folder), url, target, "store", transport)
 
     with pytest.raises(FeedUnreachableError):
-        load("whole", "down")
+        load("whole", "down/2")
+    with pytest.raises(FetchFailedError, match="no readable page at offset 30"):
+        load("whole", "gap/40")
     assert spark.table("store.products").count() == 5
     assert spark.table("store.product_details").isEmpty()
 
-    statuses = {row.table_name: row.status for row in load("whole", "steady").collect()}
+    statuses = {row.table_name: row.status for row in load("whole", "steady/2").collect()}
     assert statuses == dict.fromkeys(TABLES, "OK") | {"shipping_regions": "EMPTY"}
     with pytest.raises(ExportRefusedError):
-        load("partial", "steady")
+        load("partial", "steady/2")
     details = sorted_rows(spark.table("store.product_details"))
     assert details == [(1, 1, Decimal("4.50"), 0), (2, 2, Decimal("4.50"), 0)]
     assert tuple(best_sellers(spark, target).first()) == (4, "Stray", 7)

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.errors import LoadError
 from tillworks.jobs import all_jobs, jobs_by_area
-from tillworks.plans.loading.build import ExportRefusedError, load_from_files
+from tillworks.plans.loading.build import load_from_files
 from tillworks.session import build_session
-from tillworks.sources.feed_client import FeedUnreachableError
 from tillworks.streaming.csv_ingest import ingest_order_line_files
 from tillworks.streaming.runner import Pace
 
@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
     try:
         _deliver(job(spark or build_session(), **given), output)
-    except (ExportRefusedError, FeedUnreachableError) as error:
+    except LoadError as error:
         log.error("%s", error)
         return 1
     return 0

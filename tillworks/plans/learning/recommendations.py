@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import with_order_age
-from tillworks.operators.frames import lookup, spread, union_all
+from tillworks.operators.frames import lookup, union_all
 from tillworks.operators.ordered import SumBefore, in_order, top_per_group
 from tillworks.plans.learning.publishing import publish_with_quality
 from tillworks.sources.shop import Shop, Source
@@ -24,7 +24,7 @@ from tillworks.storage.scratch import materialize
 _BUYER_PRODUCT = ["user_id", "product_id"]
 # A category's chart is named by its id, and the chart of all products by this.
 _OVERALL = "overall"
-_RANKS_PER_ROW = 1024
+_RANKS_PER_BLOCK = 1024
 
 
 def product_recommendations(
@@ -109,9 +109,8 @@ def _contenders(interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max(_score()).alias("floor"))
     )
-    with_floor = lookup(spread(interests, "user_id", "chart"), floors, "user_id", "left")
     return (
-        _chart_toppers(with_floor, charts, top)
+        _chart_toppers(lookup(interests, floors, "user_id", "left"), charts, top)
         .where(F.col("score") >= F.zeroifnull("floor"))
         .groupBy(_BUYER_PRODUCT)
         .agg(F.max("score").alias("score"))
@@ -119,22 +118,26 @@ def _contenders(interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
 
 
 def _chart_toppers(interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
-    """Score as many of each chart's first products as are sure to hold ``top`` the buyer lacks."""
-    wanted = _ranks_below(interests, F.col("owned") + top)
-    return wanted.join(charts, ["chart", "rank"]).withColumn("score", _score())
+    """Score as many of each chart's first products as are sure to hold ``top`` the buyer lacks.
+
+    The ranks are dealt out in blocks, so a buyer who owns most of the catalog fills many tasks.
+    """
+    end = F.col("owned") + top
+    block_starts = F.sequence(F.lit(0), end - 1, F.lit(_RANKS_PER_BLOCK))
+    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_BLOCK, end) - 1)
+    return (
+        interests.withColumn("start", F.explode(block_starts))
+        .repartition("user_id", "start")
+        .withColumn("rank", F.explode(ranks))
+        .join(charts, ["chart", "rank"])
+        .withColumn("score", _score())
+    )
 
 
 def _score() -> Column:
     return F.col("appeal") * F.col("buyers")
 
 
-def _ranks_below(rows: DataFrame, end: Column) -> DataFrame:
-    """Repeat each row for every ``rank`` from 0 up to ``end``, without building a long array."""
-    starts = F.sequence(F.lit(0), end - 1, F.lit(_RANKS_PER_ROW))
-    ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW, end) - 1)
-    return rows.withColumn("start", F.explode(starts)).withColumn("rank", F.explode(ranks))
-
-
 def _best_new(candidates: DataFrame, purchases: DataFrame, top: int) -> DataFrame:
     new = (
         candidates.join(purchases, _BUYER_PRODUCT, "left")

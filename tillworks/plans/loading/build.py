@@ -8,23 +8,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.errors import ExportRefusedError, FeedUnreachableError, FetchFailedError
 from tillworks.operators.controls import verify_tables
 from tillworks.plans.loading.enrichment import enrich_products
 from tillworks.plans.loading.feed_jobs import fetch_from_service
 from tillworks.plans.loading.refresh import apply_export, check_exports, report_refusals
 from tillworks.plans.reports.business import stockout_risk
 from tillworks.sources.csv_files import read_export_folder
-from tillworks.sources.feed_client import FeedUnreachableError, Transport, http_transport
+from tillworks.sources.feed_client import Transport, http_transport
 from tillworks.sources.shop import Shop, Source
 from tillworks.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class ExportRefusedError(ValueError):
-    """The export breaks a rule of the warehouse, which was therefore left as it was."""
-
-
 def load_warehouse(
     warehouse: Warehouse,
     export_lines: DataFrame,
@@ -54,7 +51,10 @@ def load_from_files(
     database: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Build the warehouse from a folder of CSV files and the live feed; return its verification."""
+    """Build the warehouse from a folder of CSV files and the live feed; return its verification.
+
+    Raises a ``LoadError`` if the export is refused or the one fetch of the feed fails.
+    """
     warehouse = Warehouse(spark, target_dir)
 
     def read_feed() -> DataFrame:
@@ -62,6 +62,8 @@ def load_from_files(
 
     if not load_warehouse(warehouse, read_export_folder(spark, csv_dir), read_feed, database):
         raise ExportRefusedError(f"{csv_dir} holds no sound export; see export_refusals")
+    if failure := warehouse.read("failed_fetches").first():
+        raise FetchFailedError(f"{failure.cause} at offset {failure.page_skip} of {feed_url}")
     return _verify(warehouse)
 
 

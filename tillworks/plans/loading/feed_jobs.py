@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.errors import FeedUnreachableError
 from tillworks.operators.frames import small_frame
 from tillworks.schema import PRODUCT_DETAILS
 from tillworks.sources import feed
-from tillworks.sources.feed_client import FeedUnreachableError, Transport, fetch_feed
+from tillworks.sources.feed_client import Transport, fetch_feed
 from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse

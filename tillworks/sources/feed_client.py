@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+import json
 import logging
 import time
 import urllib.request
@@ -24,10 +25,6 @@ Transport = Callable[[DataFrame], DataFrame]
 PAGES_PER_WAVE = 10_000
 
 
-class FeedUnreachableError(ConnectionError):
-    """The product feed did not answer at all."""
-
-
 def http_transport(
     timeout: float = 30,
     attempts: int = 3,
@@ -37,20 +34,24 @@ def http_transport(
 ) -> Transport:
     """Send the requests from the executors, at most ``connections`` at a time.
 
-    A request that times out or gets an error status is tried again after a pause that doubles.
+    A request that times out, gets an error status or gets something other than JSON is tried
+    again after a pause that doubles. If all attempts fail, the last body received is kept.
     """
 
     def get(url: str) -> str | None:
+        request = urllib.request.Request(url, headers={"User-Agent": "tillworks"})
+        body = None
         for attempt in range(attempts):
             if attempt:
                 time.sleep(pause * 2 ** (attempt - 1))
-            request = urllib.request.Request(url, headers={"User-Agent": "tillworks"})
             try:
                 with open_url(request, timeout=timeout) as response:
-                    return response.read().decode(errors="replace")
-            except (OSError, http.client.HTTPException) as error:
-                logging.getLogger(__name__).warning("no answer from %s: %s", url, error)
-        return None
+                    body = response.read().decode(errors="replace")
+                json.loads(body)
+                break
+            except (OSError, http.client.HTTPException, json.JSONDecodeError) as error:
+                logging.getLogger(__name__).warning("no usable answer from %s: %s", url, error)
+        return body
 
     @F.pandas_udf("string")
     def get_all(urls: pd.Series) -> pd.Series:
