@@ -18,14 +18,22 @@ def test_run_shows_or_writes_the_result(spark, tmp_path, capsys):
     command = ["run", "best_sellers", sample_data("sf0.001")]
     assert main(command, spark) == 0
     assert "unidades_vendidas" in capsys.readouterr().out
-    assert main([*command, "--output", str(tmp_path / "result")], spark) == 0
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 5
-
-
-def test_an_option_that_the_job_lacks_is_refused(spark, tmp_path, capsys):
+    assert main([*command, "--set", "top=7", "--output", str(tmp_path / "result")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 7
+
+
+@pytest.mark.parametrize(
+    ("option", "complaint"),
+    [
+        ("--target-dir=reports", "best_sellers takes no target_dir"),
+        ("--set=year=2023", "best_sellers has no numeric parameter year"),
+        ("--set=top=many", "invalid literal"),
+    ],
+)
+def test_an_option_that_does_not_suit_the_job_is_refused(spark, capsys, option, complaint):
     with pytest.raises(SystemExit):
-        main(["run", "best_sellers", str(tmp_path), "--target-dir", str(tmp_path)], spark)
-    assert "best_sellers takes no target_dir" in capsys.readouterr().err
+        main(["run", "best_sellers", "warehouse", option], spark)
+    assert complaint in capsys.readouterr().err
 
 
 def test_a_refused_export_gives_a_failing_status(spark, tmp_path, caplog):

@@ -12,7 +12,7 @@ from tests.made_up import pretend_service
 from tests.support import rows, sorted_rows
 from tillworks.errors import FeedUnreachableError
 from tillworks.operators.frames import small_frame
-from tillworks.plans.loading.feed_jobs import fetch_from_service, land_feed, summarize_fetches
+from tillworks.plans.loading.feed_jobs import fetch_live_feed, land_feed, summarize_fetches
 from tillworks.schema import RAW_SCHEMAS
 from tillworks.sources import feed_client
 from tillworks.sources.feed import MEASURES, flatten_pages, parse_pages
@@ -114,9 +114,10 @@ def test_fetching_follows_the_totals_and_retries(spark, tmp_path, monkeypatch):
 
 def test_each_fetch_is_added_and_silence_is_an_error(spark, tmp_path):
     transport = http_transport(pause=0, connections=1, open_url=pretend_service())
-    warehouse = Warehouse(spark, str(tmp_path))
-    fetch_from_service(warehouse, "https://feed.example/steady/3", transport)
+    target = str(tmp_path)
+    fetched = fetch_live_feed(spark, "https://feed.example/steady/3", target, transport)
+    assert rows(fetched) == [(1, 1, 1, 3, 3, True)]
     with pytest.raises(FeedUnreachableError):
-        fetch_from_service(warehouse, "https://feed.example/down/3", transport)
-    landed = warehouse.read("feed_pages").orderBy("page_id")
+        fetch_live_feed(spark, "https://feed.example/down/3", target, transport)
+    landed = Warehouse(spark, target).read("feed_pages").orderBy("page_id")
     assert rows(landed.selectExpr("fetch_id", "body IS NULL")) == [(1, False), (2, True)]

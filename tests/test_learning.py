@@ -98,7 +98,8 @@ def test_suggestions_are_the_models_true_best_and_beat_popularity(spark, sample,
         WHERE user_id IN (SELECT id FROM shop_users)
     """
     owned, later, category = defaultdict(set), set(), {}
-    for user, product, category[product], held_out in query(sample, statement):
+    for user, product, category_id, held_out in query(sample, statement):
+        category[product] = category_id
         if held_out:
             later.add((user, product))
         else:

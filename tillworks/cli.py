@@ -6,18 +6,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import LoadError
-from tillworks.jobs import all_jobs, jobs_by_area
+from tillworks.jobs import Job, all_jobs, jobs_by_area
 from tillworks.plans.loading.build import load_from_files
+from tillworks.plans.loading.feed_jobs import fetch_live_feed
 from tillworks.session import build_session
 from tillworks.streaming.csv_ingest import ingest_order_line_files
 from tillworks.streaming.runner import Pace
 
 log = logging.getLogger("tillworks")
 
+_COMMANDS = {"load": load_from_files, "fetch": fetch_live_feed, "ingest": ingest_order_line_files}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -27,11 +31,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if command == "list":
         _print_jobs()
         return 0
-    commands = {"load": load_from_files, "ingest": ingest_order_line_files}
-    job = commands.get(command) or all_jobs()[options.pop("job")]
-    given = {name: value for name, value in options.items() if value is not None}
-    if unsupported := sorted(given.keys() - inspect.signature(job).parameters.keys()):
-        parser.error(f"{job.__name__} takes no {' or '.join(unsupported)}")
+    job = _COMMANDS.get(command) or all_jobs()[options.pop("job")]
+    try:
+        given = _job_arguments(job, options)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -54,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("target_dir", help="root folder of the warehouse")
     load.add_argument("--database", help="name under which SQL sees the tables")
 
+    fetch = commands.add_parser("fetch", help="land the raw pages of the live feed")
+    fetch.add_argument("feed_url", help="address of the paged product feed")
+    fetch.add_argument("target_dir", help="warehouse whose table feed_pages gets the pages")
+
     ingest = commands.add_parser("ingest", help="load order-line CSV files as they land")
     ingest.add_argument("landing_dir", help="folder in which the files arrive")
     ingest.add_argument("target_dir", help="folder for the tables and the stream's checkpoint")
@@ -62,6 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("source", help="folder of Parquet tables, or the root of a warehouse")
     run.add_argument("--target-dir", help="where a job that stores tables keeps them")
+    run.add_argument(
+        "--set",
+        action="append",
+        metavar="NAME=NUMBER",
+        help="change a numeric parameter of the job, such as top=20 or year=2023",
+    )
 
     for command in (ingest, run):
         command.add_argument(
@@ -71,11 +85,25 @@ def _parser() -> argparse.ArgumentParser:
             type=lambda interval: Pace(interval=interval),
             help="keep a streaming job running, looking for new files this often ('1 minute')",
         )
-    for command in (load, ingest, run):
+    for command in (load, fetch, ingest, run):
         command.add_argument("--output", help="new folder for the result as Parquet")
     return parser
 
 
+def _job_arguments(job: Job, options: dict) -> dict:
+    """The options that were given, as keyword arguments that ``job`` accepts."""
+    parameters = inspect.signature(job).parameters
+    given = {name: value for name, value in options.items() if value is not None}
+    for setting in given.pop("set", []):
+        name, _, text = setting.partition("=")
+        if name not in parameters or not isinstance(parameters[name].default, Number):
+            raise ValueError(f"{job.__name__} has no numeric parameter {name}")
+        given[name] = type(parameters[name].default)(text)
+    if unsupported := sorted(given.keys() - parameters.keys()):
+        raise ValueError(f"{job.__name__} takes no {' or '.join(unsupported)}")
+    return given
+
+
 def _print_jobs() -> None:
     for area, jobs in jobs_by_area().items():
         print(area)

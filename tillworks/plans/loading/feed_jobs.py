@@ -9,7 +9,7 @@ from tillworks.errors import FeedUnreachableError
 from tillworks.operators.frames import small_frame
 from tillworks.schema import PRODUCT_DETAILS
 from tillworks.sources import feed
-from tillworks.sources.feed_client import Transport, fetch_feed
+from tillworks.sources.feed_client import Transport, fetch_feed, http_transport
 from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Warehouse
@@ -35,6 +35,14 @@ def fetch_from_service(warehouse: Warehouse, url: str, transport: Transport) ->
     return responses
 
 
+def fetch_live_feed(
+    spark: SparkSession, feed_url: str, target_dir: str, transport: Transport | None = None
+) -> DataFrame:
+    """Land one fetch of the live feed for later enrichment, and return how far it got."""
+    warehouse = Warehouse(spark, target_dir)
+    return summarize_fetches(fetch_from_service(warehouse, feed_url, transport or http_transport()))
+
+
 def summarize_fetches(responses: DataFrame) -> DataFrame:
     """One row per fetch: what it received, what its walk used and whether it reached its total."""
     pages = materialize(feed.parse_pages(responses).drop("body", "records"))
