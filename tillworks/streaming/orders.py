@@ -39,8 +39,9 @@ def stream_sales_volume(
     daily_sales = KeyedTable(spark, f"{folder}/daily_sales", _DAILY_SALES, ["order_date"])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        counted = orders.read(batch_id - 1)
-        orders.update(newer_versions(current_order_versions(batch), counted), batch_id)
+        offered = materialize(current_order_versions(batch))
+        counted = materialize(orders.before(batch_id, offered))
+        orders.update(newer_versions(offered, counted), batch_id)
         added = orders.written_in(batch_id)
         removed = counted.join(added, "id", "left_semi")
         days = adjust_totals(daily_sales.read(batch_id - 1), F.col("order_date"), added, removed)
@@ -126,16 +127,17 @@ def stream_best_sellers(
     ranking = KeyedTable(spark, f"{folder}/best_sellers", _RANKING, ["order_month", "place"])
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        so_far = units.read(batch_id - 1).select(*month_product, "units")
-        new_units = (F.zeroifnull("units") + F.col("sold")).alias("units")
-        changed = (
+        sold = materialize(
             lines.join(shop.orders, "order_id")
             .groupBy(order_month(), "product_id")
             .agg(F.sum("quantity").alias("sold"))
-            .join(so_far, month_product, "left")
-            .join(shop.products, "product_id")
+            .join(shop.products.select("product_id", "product_name"), "product_id")
         )
-        units.update(changed.select(*month_product, "product_name", new_units), batch_id)
+        so_far = units.before(batch_id, sold).select(*month_product, "units")
+        changed = sold.join(so_far, month_product, "left").select(
+            *month_product, "product_name", (F.zeroifnull("units") + F.col("sold")).alias("units")
+        )
+        units.update(changed, batch_id)
         # The calendar bounds the number of months.
         months = F.broadcast(units.written_in(batch_id).select("order_month").distinct())
         contenders = units.read(batch_id).join(months, "order_month", "left_semi")

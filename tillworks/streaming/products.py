@@ -61,9 +61,8 @@ def stream_stock_alerts(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         readings.add(keep_known_products(batch, shop.products), batch_id)
         history, new = readings.read(last=batch_id), readings.read(batch_id, batch_id)
-        affected = _affected_readings(history, new)
-        reassessed = affected.where("reassess")
-        standing = alerts.read(batch_id - 1).join(reassessed, _ALERT_KEY, "left_semi")
+        affected = materialize(_affected_readings(history, new))
+        standing = alerts.before(batch_id, affected.where("reassess"))
         alerts.revise(standing, _level_changes(affected, policy), batch_id)
 
     run_stream(stream, store_batch, folder, pace)

@@ -57,9 +57,9 @@ class BatchLog:
 class KeyedTable:
     """A table with one current row per key, which micro-batches replace or withdraw.
 
-    A micro-batch writes only its changes, so its cost does not grow with the table. Every
-    ``snapshot_every`` batches the whole table is written as well, which bounds the number of
-    changes that a reader has to apply.
+    A micro-batch writes only its changes, however large the table is. Every ``snapshot_every``
+    batches the whole table is written as well, which bounds the number of changes that a reader
+    has to apply.
     """
 
     def __init__(
@@ -101,6 +101,13 @@ class KeyedTable:
         """The rows that one micro-batch inserted or replaced."""
         return _without_withdrawn(self._changes.read(batch_id, batch_id))
 
+    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows that the table held for ``keys`` before a micro-batch.
+
+        Pass materialized keys: when Spark sees that they are few, the table is only scanned.
+        """
+        return self.read(batch_id - 1).join(keys, self._key, "left_semi")
+
     def read(self, as_of: int = LATEST) -> DataFrame:
         """The table as it was after the micro-batch ``as_of``, by default the latest."""
         base = max(self._snapshots.batches(last=as_of), default=0)
