@@ -43,7 +43,8 @@ def add_file(folder: Path | str, name: str, rows: Iterable[Sequence] | pa.Table)
         rows = pa.table([pa.array(text, pa.string()) for text in texts], schema.names).cast(schema)
     table_folder = Path(folder, f"{FILE_NAMES[name]}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_folder / f"part-{len(list(table_folder.iterdir())):03d}.parquet")
+    path = table_folder / f"part-{len(list(table_folder.iterdir())):03d}.parquet"
+    pq.write_table(rows, path, row_group_size=2000)
 
 
 def write_shop(folder: Path, **tables: Iterable[Sequence] | pa.Table) -> str:
@@ -54,6 +55,15 @@ def write_shop(folder: Path, **tables: Iterable[Sequence] | pa.Table) -> str:
     return str(folder)
 
 
+def generate_shop(folder: Path, **statements: str) -> str:
+    """Write a data folder whose tables are the results of the given DuckDB statements."""
+    tables = {}
+    for name, statement in statements.items():
+        text = duckdb.sql(f"SELECT COLUMNS(*)::VARCHAR FROM ({statement})").to_arrow_table()
+        tables[name] = text.rename_columns(arrow_schema(name).names).cast(arrow_schema(name))
+    return write_shop(folder, **tables)
+
+
 def export_lines(exports: Mapping[int, Sequence[tuple[str, str]]]) -> list[tuple]:
     """The rows of ``export_lines`` for exports given as (table name, file content) pairs."""
     files = [(number, *file) for number, export in exports.items() for file in export]

@@ -5,10 +5,9 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from itertools import combinations
 
-import duckdb
 import pytest
 
-from tests.support import arrow_schema, query, rows, write_shop
+from tests.support import generate_shop, query, rows
 from tillworks.plans.analytics import estimates
 
 PURCHASES = """
@@ -21,24 +20,20 @@ PERIOD = "coalesce(strftime(date_trunc('month', order_date), '%Y-%m'), 'ALL')"
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
-    generated = {
-        "categories": "SELECT n, 's' || n, 'c' FROM range(5) AS t(n)",
-        "products": "SELECT n, 'p', 1, n % 6 FROM range(60000) AS t(n)",
-        "orders": """
+    return generate_shop(
+        tmp_path_factory.mktemp("data"),
+        categories="SELECT n, 's' || n, 'c' FROM range(5) AS t(n)",
+        products="SELECT n, 'p', 1, n % 6 FROM range(60000) AS t(n)",
+        orders="""
             SELECT n, hash(n) % 150000, DATE '2024-01-01' + (n % 70)::INT,
                 (hash(n, 1) % 9000)::INT - 50
             FROM range(200000) AS t(n)
         """,
-        "order_items": """
+        order_items="""
             SELECT n, hash(n) % 210000, floor(70000 ** (hash('p' || n) / 2 ** 64))::BIGINT, 1, 1
             FROM range(400000) AS t(n)
         """,
-    }
-    tables = {}
-    for name, statement in generated.items():
-        text = duckdb.sql(f"SELECT COLUMNS(*)::VARCHAR FROM ({statement})").to_arrow_table()
-        tables[name] = text.rename_columns(arrow_schema(name).names).cast(arrow_schema(name))
-    return write_shop(tmp_path_factory.mktemp("data"), **tables)
+    )
 
 
 @pytest.fixture(autouse=True)

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,13 +15,14 @@ from tests.support import STATEMENTS, assert_matches_sql, rows, sorted_rows, wri
 from tillworks.operators.controls import count_differing_rows
 from tillworks.operators.cooccurrence import TILE_SIZE, Baskets, count_pairs
 from tillworks.operators.frames import lookup, small_frame
-from tillworks.operators.graphs import connected_components
+from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.integrity import assign_ids, repeated_values
 from tillworks.operators.itemsets import frequent_sets
 from tillworks.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order, top_per_group
 from tillworks.operators.quantiles import with_quantile_scores
 from tillworks.plans.quality.order_checks import find_order_copies
 from tillworks.sources.shop import Shop
+from tillworks.storage.scratch import shared_folder
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -87,6 +89,20 @@ def test_components_follow_long_chains_and_hubs(spark):
     )
 
 
+def test_page_rank_matches_matrix_powers_and_rests_on_shared_files(spark):
+    weights = np.triu(np.random.default_rng(4).integers(1, 9, (6, 6)), 1)
+    weights += weights.T
+    edges = [(*ends, int(weight)) for ends, weight in np.ndenumerate(weights) if weight]
+    ranked = page_rank(small_frame(spark, edges, "node int, neighbour int, weight int"), 5, 0.85)
+    expected = np.full(6, 1 / 6)
+    for _ in range(5):
+        expected = 0.15 / 6 + 0.85 * weights @ (expected / weights.sum(axis=1))
+    assert [score for _, _, score in sorted_rows(ranked)] == pytest.approx(expected.tolist())
+
+    folder = shared_folder(spark).removeprefix("file:")
+    assert {folder in path for path in ranked.inputFiles()} == {True}
+
+
 def gathered(spark, baskets, tile_size=TILE_SIZE):
     lines = [(order, product) for order, basket in enumerate(baskets) for product in basket]
     with_repeats = small_frame(spark, lines + lines[::7], "order_id bigint, product_id bigint")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.operators.controls import count_differing_rows, verify_tables
 from tillworks.operators.frames import small_frame
