@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALL_BYTES_PER_CORE = 4 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
@@ -38,13 +40,13 @@ def lookup(
 
 
 def spread(rows: DataFrame, *row_key: str) -> DataFrame:
-    """Deal the rows of a small scan out to all cores, ahead of work that is heavy per row.
+    """Deal the rows of a small input out to all cores, ahead of work that is heavy per row.
 
-    A few files, each perhaps one unsplittable row group, would leave most cores idle. A scan with
-    more splits than cores is left alone, as is a stream, whose size is unknown.
+    A few files, each perhaps one unsplittable row group, would leave most cores idle. An input that
+    Spark estimates to be larger is left alone, as is a stream, whose size is unknown.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or _input_bytes(rows) > cores * _SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, *row_key)
 
@@ -56,3 +58,9 @@ def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
     where the filter mentions it, but it cannot push a filter below the generator that feeds it.
     """
     return rows.withColumn(name, F.expr(sql)).withColumn(name, F.expr(f"explode(array({name}))"))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, without running anything."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.storage import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -58,11 +61,43 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage, and it shows Spark the true size of the rows, so a later join
     broadcasts them only when they are small enough.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _write(rows, scratch_path(rows.sparkSession), partition_by)
+
+
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step from one DataFrame to another so that only its result stays on disk.
+
+    The shuffle files of each table that the step writes are released as soon as that table is
+    complete, and the tables themselves once the result is.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark)
+        with scratch_scope(spark), _releasing_shuffles(spark):
+            return _write(step(rows, *args, **options), path)
+
+    return run
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Otherwise Spark keeps shuffle files until a garbage collection happens to find them."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> str:
