@@ -139,7 +139,8 @@ def _candidates(texts: DataFrame, sets: DataFrame, n_words: int, threshold: Thre
     A family is named after the lowest of a set's typical tokens, leaving out those much rarer than
     its median one. The edits of a near copy are rare, so they seldom part it from its family.
     """
-    firsts = texts.join(sets.select("first.*", "set_id"), KEY).dropDuplicates(KEY)
+    # The sets grow with the corpus, so this is a shuffled join at every size.
+    firsts = texts.join(sets.select("first.*", "set_id").hint("merge"), KEY).dropDuplicates(KEY)
     shingled = materialize(with_shingles(firsts.select("set_id", "text"), n_words))
     cells = shingled.select("set_id", F.explode("tokens").alias("token"))
     shared = cells.groupBy("token").count().where("count > 1")
