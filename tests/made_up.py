@@ -86,6 +86,7 @@ def pretend_service() -> Callable:
         if behaviour == "flaky" and first_time:
             return io.BytesIO(b'{"products": [{"id"')
         total = int(size) * (2 if behaviour == "grows" and skip else 1)
+        total = 1_000_000 if behaviour == "shrinks" and not skip else total
         numbers = range(skip + 1, min(skip + 30, total) + 1)
         products = [{"id": number, "stock": number, "rating": 4.495} for number in numbers]
         return io.BytesIO(json.dumps({"products": products, "total": total}).encode())

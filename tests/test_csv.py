@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import random
 
 import pytest
 
 from tests.support import arrow_schema, export_lines, rows, sorted_rows, write_shop
+from tillworks.errors import ExportRefusedError
 from tillworks.operators.frames import small_frame
 from tillworks.plans.loading.roundtrip import warehouse_csv_roundtrip
 from tillworks.schema import CATEGORIES, RAW_SCHEMAS, TABLES, USERS
@@ -136,6 +139,73 @@ def test_quoted_line_breaks_join_lines_but_stray_quotes_do_not(spark, tmp_path):
     ]
 
 
+def landed_lines(spark, folder, **options):
+    landed = read_export_folder(spark, str(folder), **options)
+    return sorted_rows(landed.select("file_id", "line_no", "line_text"))
+
+
+def test_a_stray_quote_spoils_only_its_line_and_a_field_may_have_any_length(spark, tmp_path):
+    records = ["id,slug,name", '1,a,5" nail', '2,b,"open', '3,c,"two\nlines"', '4,d,"x\n","y\nz"']
+    records += ['5,e,"' + "6,f,not a record\n" * 20_000 + '"', "7,g,last"]
+    (tmp_path / "categories.csv").write_text("\n".join(records))
+    assert [text for _, _, text in landed_lines(spark, tmp_path)] == records
+    single = landed_lines(spark, tmp_path, multiline=False)
+    assert [text for _, _, text in single] == "\n".join(records).split("\n")
+
+
+def join_by_hand(lines):
+    start = 0
+    while start < len(lines):
+        stop = start + 1
+        while stop < len(lines) and split_by_hand("\n".join(lines[start:stop]) + '"'):
+            stop += 1
+        if not split_by_hand("\n".join(lines[start:stop])):
+            stop = start + 1
+        yield start + 1, "\n".join(lines[start:stop])
+        start = stop
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_random_files_are_cut_into_records_as_by_hand(spark, tmp_path):
+    # Deliberately garbled files, made up for the test.
+    rng, expected = random.Random(3), []
+    for file_id, pieces in enumerate([['"', '""', ",", ',"', '",', "a"], ['"', "", ","]], 1):
+        lines = ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(3000)]
+        (tmp_path / f"users-{file_id}.csv").write_text("\n".join(lines) + "\n")
+        expected += [(file_id, *record) for record in join_by_hand(lines)]
+    assert landed_lines(spark, tmp_path) == expected
+
+
+def test_nested_and_compressed_files_load_and_ignored_ones_are_reported(spark, tmp_path, caplog):
+    export = tmp_path / "export_no=9" / "products"
+    tables = {
+        "orders.csv": "orders",
+        "orders-2.csv.gz": "orders",
+        "orders/month=1/part [0].CSV.bz2": "orders",
+        "today/users.csv": "users",
+        **dict.fromkeys(["product_details.csv", "rates.csv", "users_old.csv", "orders/notes.txt"]),
+    }
+    for name in tables:
+        compress = {"gz": gzip.compress, "bz2": bz2.compress}.get(name.split(".")[-1], bytes)
+        (export / name).parent.mkdir(parents=True, exist_ok=True)
+        (export / name).write_bytes(compress(name.encode()))
+    landed = read_export_folder(spark, str(export)).select("line_text", "table_name", "export_no")
+    assert sorted_rows(landed) == sorted((name, table, 1) for name, table in tables.items() if table)
+    assert all((f"{name} is ignored" in caplog.text) == (not table) for name, table in tables.items())
+
+    (export / "orders-3.csv.zip").write_bytes(b"PK")
+    with pytest.raises(ExportRefusedError, match="orders-3.csv.zip"):
+        read_export_folder(spark, str(export))
+
+
+def test_the_files_of_older_exports_are_not_read_for_the_newest(spark, tmp_path):
+    # The older file is deliberately corrupt, made up for the test.
+    for number, name in ((9, "users.csv.gz"), (10, "users.csv")):
+        (tmp_path / f"export_no={number}").mkdir()
+        (tmp_path / f"export_no={number}" / name).write_text("plain text")
+    assert landed_lines(spark, tmp_path, newest_only=True) == [(1, 1, "plain text")]
+
+
 def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     # Deliberately awkward names, made up for the test.
     rng = random.Random(2)

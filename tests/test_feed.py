@@ -12,6 +12,7 @@ from tests.made_up import pretend_service
 from tests.support import rows, sorted_rows
 from tillworks.errors import FeedUnreachableError
 from tillworks.operators.frames import small_frame
+from tillworks.plans.loading.enrichment import feed_failed_fetches
 from tillworks.plans.loading.feed_jobs import fetch_live_feed, land_feed, summarize_fetches
 from tillworks.schema import RAW_SCHEMAS
 from tillworks.sources import feed_client
@@ -26,6 +27,8 @@ VALUES = [
     *'null true "7" "" [7] {"id":7} 4.4949999999999999999 4.4949999999999999999e0'.split(),
     "4.494" + "9" * 60,
     "1" + "0" * 60,
+    *"44949999999999999999e-19 4494999999999.9999999e-12 4494999999.999999999E-9".split(),
+    *"44950000000000000000e-19 0.00000000000000000044949999999999999999e19".split(),
 ]
 RECORDS = [
     *(f'{{"id":{value},"stock":1}}' for value in VALUES),
@@ -42,6 +45,7 @@ BODIES = [
     *(f'{{"products":[{{"id":1}}],"total":{value}}}' for value in VALUES),
     *(f'{{"products":{value},"total":1}}' for value in ['"[1]"', "{}", "null", "[]"]),
     *('{"products":[{"id":1}],"total":1}' + tail for tail in [" \n", " x", "]", ",1", "}", "{}"]),
+    '{"products":[{"id":1}],"total":1},"end of body"] garbage',
     '[{"products":[{"id":1}],"total":1}]',
     '{"products":[{"id":1},],"total":1}',
     '{"products":[{"id":01}],"total":1}',
@@ -121,3 +125,34 @@ def test_each_fetch_is_added_and_silence_is_an_error(spark, tmp_path):
         fetch_live_feed(spark, "https://feed.example/down/3", target, transport)
     landed = Warehouse(spark, target).read("feed_pages").orderBy("page_id")
     assert rows(landed.selectExpr("fetch_id", "body IS NULL")) == [(1, False), (2, True)]
+
+
+def test_a_total_that_shrinks_wastes_few_requests(spark, tmp_path):
+    transport = http_transport(pause=0, connections=2, open_url=pretend_service())
+    asked = endpoints(spark, "shrinks/60", "steady/2000")
+    landed = land_feed(Warehouse(spark, str(tmp_path)), asked, transport)
+    expected = [(0, 17, 2, 60, 60, True), (1, 67, 67, 2000, 2000, True)]
+    assert sorted_rows(summarize_fetches(landed)) == expected
+
+
+def test_a_page_beyond_the_parser_fails_with_its_own_cause(spark):
+    too_large = ["1" * 1001, '"' + "x" * 21_000_000 + '"', "[" * 1100 + "]" * 1100]
+    too_large.append('{"' + "k" * 50_001 + '":1}')
+    # The last of these is deliberately cut off, made up for the test.
+    extras = [*too_large, "[" * 900 + "]" * 900, '"' + "[1" * 2000 + "1" * 2000]
+    bodies = [f'{{"products":[],"total":0,"extra":{extra}}}' for extra in extras]
+    responses = [(n, n, 0, datetime(2025, 7, 1), body) for n, body in enumerate(bodies)]
+    source = {
+        "feed_pages": small_frame(spark, responses, RAW_SCHEMAS["feed_pages"]),
+        "products": spark.range(0),
+    }
+    assert sorted_rows(feed_failed_fetches(spark, source).select("fetch_id", "cause")) == [
+        *((n, "page beyond the limits of the JSON parser") for n in range(len(too_large))),
+        (len(extras) - 1, "no readable page"),
+    ]
+
+
+def test_a_session_that_would_lose_pages_is_refused(spark, set_conf):
+    set_conf({"spark.sql.variant.allowDuplicateKeys": "false"})
+    with pytest.raises(ValueError, match="allowDuplicateKeys"):
+        parse_pages(small_frame(spark, [], RAW_SCHEMAS["feed_pages"]))

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import sorted_rows
 from tillworks.schema import CATEGORIES, TABLES
-from tillworks.storage.scratch import materialize, scratch_scope, shared_folder
+from tillworks.storage.scratch import materialize, materialized, scratch_scope, shared_folder
 from tillworks.storage.warehouse import Warehouse
 
 
@@ -57,6 +57,24 @@ def test_append_binds_by_name_and_counts_each_batch(spark, warehouse):
     assert sorted_rows(warehouse.read("categories")) == sorted_rows(categories(spark, 1, 3))
 
 
+def test_an_append_shows_whole_or_not_at_all(spark, warehouse, monkeypatch):
+    warehouse.append("categories", categories(spark, 1, 2))
+    earlier = Warehouse(spark, warehouse.root)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Warehouse, "publish", lambda *_: 1 / 0)
+        warehouse.append("categories", categories(spark, 3, 9))
+    warehouse.append("categories", categories(spark, 3, 5))
+    assert Warehouse(spark, warehouse.root).read("categories").count() == 5
+    assert earlier.read("categories").count() == 2
+    assert len(warehouse.superseded_folders()) == 1
+
+
+def test_registering_the_tables_again_does_not_disturb_a_writer(spark, warehouse):
+    warehouse.create_tables()
+    Warehouse(spark, warehouse.root).create_tables()
+    assert warehouse.append("categories", categories(spark, 1, 2)) == 2
+
+
 def test_the_catalog_has_typed_tables_that_follow_every_change(spark, warehouse):
     warehouse.create_tables()
     for name, table in TABLES.items():
@@ -87,6 +105,19 @@ def test_a_scope_clears_away_only_its_own_scratch_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_materialized_step_keeps_only_its_result(spark):
+    used = []
+
+    @materialized
+    def step(numbers):
+        halves = materialize(numbers.selectExpr("id div 2 AS half"))
+        used.extend(halves.inputFiles())
+        return halves.distinct()
+
+    assert sorted_rows(step(spark.range(4))) == [(0,), (1,)]
+    assert used and not any(Path(urlsplit(path).path).exists() for path in used)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

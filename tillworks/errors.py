@@ -15,3 +15,11 @@ class FeedUnreachableError(LoadError):
 
 class FetchFailedError(LoadError):
     """The product feed answered, but with a missing page or an invalid record."""
+
+
+class SourceError(LoadError):
+    """A source is missing, or cannot be read in the way that the job needs."""
+
+
+class StatementRefusedError(LoadError):
+    """A reader of the warehouse was given something other than a reading statement."""

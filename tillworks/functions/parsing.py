@@ -7,10 +7,19 @@ from __future__ import annotations
 
 # A CSV field is wholly quoted, with "" for a quote, or has neither quote nor comma. Possessive
 # quantifiers keep matching linear and off the stack, however long the field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
-_END_OF_BODY = "end of body"
 _LONG_FRACTION = r"(\.0*+[0-9]{12})[0-9]++"
+# Matches one by one the digits that follow the first twelve or so of a number with an exponent.
+_LATE_DIGIT = r"(\G(?!\A)\.?|[1-9][0-9.]{12}\.?(?=[0-9.]{1,1000}+[eE]))[0-9]"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+(?:"|\z)'
+
+# The limits of Spark's JSON parser; enclosing a body takes one of its 1,000 levels.
+_MAX_DIGITS = 1000
+_MAX_DEPTH = 999
+_MAX_KEY_LENGTH = 50_000
+_MAX_TEXT_LENGTH = 20_000_000
 
 
 def split_csv_line(line: str) -> str:
@@ -28,20 +37,53 @@ def split_csv_line(line: str) -> str:
     END"""
 
 
+def opens_quoted_text(line: str) -> str:
+    """Whether a line is the well-quoted start of a record and ends inside quotes."""
+    return rf"""{line} RLIKE r'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'"""
+
+
+def continues_quoted_text(line: str) -> str:
+    """Whether a line that starts inside quotes is well quoted and ends inside quotes too."""
+    return rf"""{line} RLIKE r'\A{_QUOTED_TEXT}(?:",(?:{_FIELD},)*+"{_QUOTED_TEXT})?\z'"""
+
+
+def closes_quoted_text(line: str) -> str:
+    """Whether a line that starts inside quotes is the well-quoted end of a record."""
+    return rf"""{line} RLIKE r'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'"""
+
+
 def parse_enclosed_json(body: str) -> str:
     """Parse a JSON text into a variant for ``enclosed_json_value``.
 
-    Spark's parser stops after the first value and ignores what follows, so the body is enclosed
-    in an array with an end marker that only a body without trailing text leaves in place.
-    Fractions are cut after twelve significant digits, which cannot change how they round to two
-    places, whereas reading a longer number as a double can.
+    Spark's parser stops after the first value and ignores what follows, so the body goes into an
+    array between two copies of its hash, which only a body without trailing text leaves in place.
+    Numbers lose their digits after the twelfth, which cannot change how they round to two places,
+    whereas reading a longer number as a double can. Integers are left alone.
     """
-    shortened = f"regexp_replace({body}, r'{_LONG_FRACTION}', '$1')"
-    return f"""try_parse_json('[' || {shortened} || ',"{_END_OF_BODY}"]')"""
+    without_fractions = f"regexp_replace({body}, r'{_LONG_FRACTION}', '$1')"
+    shortened = f"regexp_replace({without_fractions}, r'{_LATE_DIGIT}', '$10')"
+    safe = f"if({body} RLIKE '[0-9.]{{13}}', {shortened}, {body})"
+    return f"try_parse_json(concat('[', xxhash64({body}), ',', {safe}, ',', xxhash64({body}), ']'))"
 
 
 def enclosed_json_value(enclosed: str, key: str, value_type: str = "variant") -> str:
     """The body's value under ``key``; null unless the body is one JSON object with such a value."""
-    return f"""CASE WHEN try_variant_get({enclosed}, '$[1]', 'string') = '{_END_OF_BODY}'
-        THEN try_variant_get({enclosed}, '$[0].{key}', '{value_type}')
-    END"""
+    before, after = (f"try_variant_get({enclosed}, '$[{place}]', 'bigint')" for place in (0, 2))
+    return f"if({before} = {after}, try_variant_get({enclosed}, '$[1].{key}', '{value_type}'), NULL)"
+
+
+def exceeds_json_limits(body: str) -> str:
+    """Whether a text is too long, or has a number, key or nesting too large, for Spark's parser."""
+    bare = f"regexp_replace({body}, r'{_JSON_STRING}', '')"
+    depth = f"""aggregate(
+        regexp_extract_all({bare}, r'[\\[\\]{{}}]', 0), 0,
+        (depth, mark) -> if(depth > {_MAX_DEPTH}, depth, depth + if(mark IN ('[', '{{'), 1, -1))
+    )"""
+    long_key = rf"""exists(
+        regexp_extract_all({body}, r'{_JSON_STRING}\s*+:?', 0),
+        token -> endswith(token, ':') AND char_length(token) > {_MAX_KEY_LENGTH}
+    )"""
+    return f"""(
+        char_length({body}) > {_MAX_TEXT_LENGTH} OR {bare} RLIKE '[0-9]{{{_MAX_DIGITS + 1}}}'
+        OR {depth} > {_MAX_DEPTH} OR {long_key}
+    )"""

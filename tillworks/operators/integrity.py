@@ -75,16 +75,33 @@ def refuse_repeats(
     """
     key = [*within, "_compared"]
     position = F.struct(*order_by)
-    keyed = rows.withColumn("_compared", F.when(F.col("reason").isNull(), compared(rows, column)))
+    takes_part = F.col("reason").isNull() & F.col(column).isNotNull()
+    keyed = rows.where(takes_part).withColumn("_compared", compared(rows, column))
     first_holders = (
-        keyed.where(F.col("_compared").isNotNull())
-        .groupBy(*key)
+        keyed.groupBy(*key)
         .agg(F.min(position).alias("_first"), F.count("*").alias("_holders"))
         .where(F.col("_holders") > 1)
     )
-    outcome = F.when(position > F.col("_first"), reason).otherwise(F.col("reason"))
+    outcome = F.when(position > F.col("_first"), reason)
     assessed = lookup(keyed, first_holders, key, "left").withColumn("reason", outcome)
-    return assessed.select(rows.columns)
+    return assessed.select(rows.columns).union(rows.where(~takes_part))
+
+
+def refuse_taken(
+    rows: DataFrame, stored: DataFrame, column: str, order_by: Sequence[str], reason: str
+) -> DataFrame:
+    """Like ``refuse_repeats``, but also for the values that a ``stored`` row holds."""
+    assessed = refuse_repeats(rows, column, order_by, F.lit(reason))
+    held = with_presence(assessed, column, stored, column, "_held")
+    outcome = F.coalesce("reason", F.when(F.col("_held"), reason))
+    return held.withColumn("reason", outcome).drop("_held")
+
+
+def with_presence(rows: DataFrame, column: str, stored: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row's ``column`` is among the unique ``key`` values of ``stored``."""
+    keys = stored.select(compared(stored, key).alias("_stored"))
+    joined = rows.join(keys, compared(rows, column) == F.col("_stored"), "left")
+    return joined.withColumn(flag, F.col("_stored").isNotNull()).drop("_stored")
 
 
 def orphans(children: DataFrame, foreign_key: Field, parents: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,18 +35,28 @@ def replace_keys(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> D
     return target.join(updates, list(key), "left_anti").unionByName(updates).select(target.columns)
 
 
-def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Like ``replace_keys``, but also say what happened to each row.
+def upsert(target: DataFrame, updates: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Insert the ``updates`` with new keys, and apply the others if they are later by ``order_by``.
 
-    Both sides must have each key at most once. The result has the columns of ``target`` and
-    ``action``, which is INSERTED, UPDATED or UNCHANGED.
+    Both sides must have each key at most once; a row of ``target`` with a null order is older than
+    any update. The result has the columns of ``target`` and ``action``, which is INSERTED, UPDATED
+    or UNCHANGED. Pass materialized updates: when Spark sees that they are few, it broadcasts them
+    and only scans the target, which a full outer join would not allow.
     """
-    values = F.struct(*(column for column in target.columns if column != key))
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "INSERTED").when(old != new, "UPDATED").otherwise("UNCHANGED")
-    return (
-        target.select(key, values.alias("old"))
-        .join(updates.select(key, values.alias("new")), key, "full")
-        .select(key, F.coalesce(new, old).alias("merged"), action.alias("action"))
+    others = [column for column in target.columns if column != key]
+    values = [column for column in others if column not in order_by]
+
+    def old_and_new(columns: Sequence[str]) -> list[Column]:
+        return [F.expr(f"struct({side}{f', {side}'.join(columns)})") for side in ("", "_new.")]
+
+    is_later = F.col("_new").isNotNull() & operator.lt(*old_and_new(order_by))
+    action = F.when(is_later & operator.ne(*old_and_new(values)), "UPDATED").otherwise("UNCHANGED")
+    merged = F.when(is_later, F.col("_new")).otherwise(F.struct(*others))
+    known = (
+        target.join(updates.select(key, F.struct(*others).alias("_new")), key, "left")
+        .select(key, merged.alias("merged"), action.alias("action"))
         .select(key, "merged.*", "action")
     )
+    matched = target.select(key).join(updates, key, "left_semi")
+    new = updates.join(matched, key, "left_anti")
+    return known.union(new.select(key, *others, F.lit("INSERTED")))

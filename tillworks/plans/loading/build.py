@@ -12,11 +12,17 @@ from tillworks.errors import ExportRefusedError, FeedUnreachableError, FetchFail
 from tillworks.operators.controls import verify_tables
 from tillworks.plans.loading.enrichment import enrich_products
 from tillworks.plans.loading.feed_jobs import fetch_from_service
-from tillworks.plans.loading.refresh import apply_export, check_exports, report_refusals
+from tillworks.plans.loading.refresh import (
+    NEWEST_EXPORT,
+    apply_export,
+    check_exports,
+    report_refusals,
+)
 from tillworks.plans.reports.business import stockout_risk
 from tillworks.sources.csv_files import read_export_folder
 from tillworks.sources.feed_client import Transport, http_transport
 from tillworks.sources.shop import Shop, Source
+from tillworks.storage.scratch import scratch_scope
 from tillworks.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +41,7 @@ def load_warehouse(
     Running the load again is all the repair that takes.
     """
     warehouse.create_tables(database)
-    exports = check_exports(export_lines, newest_only=True)
+    exports = check_exports(warehouse, export_lines, NEWEST_EXPORT)
     report_refusals(warehouse, exports)
     loaded = any(apply_export(warehouse, export) for export in exports)
     if loaded:
@@ -50,6 +56,7 @@ def load_from_files(
     target_dir: str,
     database: str | None = None,
     transport: Transport | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Build the warehouse from a folder of CSV files and the live feed; return its verification.
 
@@ -60,8 +67,10 @@ def load_from_files(
     def read_feed() -> DataFrame:
         return fetch_from_service(warehouse, feed_url, transport or http_transport())
 
-    if not load_warehouse(warehouse, read_export_folder(spark, csv_dir), read_feed, database):
-        raise ExportRefusedError(f"{csv_dir} holds no sound export; see export_refusals")
+    with scratch_scope(spark):
+        lines = read_export_folder(spark, csv_dir, newest_only=True, multiline=multiline)
+        if not load_warehouse(warehouse, lines, read_feed, database):
+            raise ExportRefusedError(f"{csv_dir} holds no sound export; see export_refusals")
     if failure := warehouse.read("failed_fetches").first():
         raise FetchFailedError(f"{failure.cause} at offset {failure.page_skip} of {feed_url}")
     return _verify(warehouse)
@@ -100,7 +109,8 @@ def warehouse_restart(
     warehouse = Warehouse(spark, target_dir)
     warehouse.seed(shop.warehouse_tables())
     try:
-        load_warehouse(warehouse, shop.table("export_lines"), _feed_outage)
+        with scratch_scope(spark):
+            load_warehouse(warehouse, shop.newest_export_lines(), _feed_outage)
     except FeedUnreachableError as error:
         log.error("the load stopped after the CSV reload: %s", error)
     stopped = _verify(warehouse).withColumn("stage", F.lit("stopped"))
@@ -112,8 +122,9 @@ def warehouse_restart(
 
 
 def _load_landed(warehouse: Warehouse, raw: Shop, database: str | None = None) -> bool:
-    lines = raw.table("export_lines")
-    return load_warehouse(warehouse, lines, lambda: raw.table("feed_pages"), database)
+    with scratch_scope(warehouse.spark):
+        lines = raw.newest_export_lines()
+        return load_warehouse(warehouse, lines, lambda: raw.table("feed_pages"), database)
 
 
 def _feed_outage() -> DataFrame:

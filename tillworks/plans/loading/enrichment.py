@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillworks.operators.integrity import null_columns
 from tillworks.operators.merge import earliest_per_key, latest_per_key, upsert
 from tillworks.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order
-from tillworks.schema import ARRIVAL_ORDER, PRODUCT_DETAILS
+from tillworks.schema import ARRIVAL_COLUMNS, ARRIVAL_ORDER, PRODUCT_DETAILS
 from tillworks.sources import feed
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, scratch_scope
 from tillworks.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,14 +26,25 @@ def enrich_products(warehouse: Warehouse, responses: DataFrame, products: DataFr
     of catalog products are valid. Records of unknown products are dropped unchecked. The other
     fetches are stored, each with its first cause of failure, as the table ``failed_fetches``.
     """
-    visits, records = _walk(responses)
-    warehouse.replace({"failed_fetches": _failed_fetches(visits, records, products)})
-    failed = warehouse.read("failed_fetches")
-    if failures := failed.count():
-        log.warning("%d fetches failed; see failed_fetches in %s", failures, warehouse.root)
+    with scratch_scope(warehouse.spark):
+        visits, records = _walk(responses)
+        warehouse.replace({"failed_fetches": _failed_fetches(visits, records, products)})
+        failed = warehouse.read("failed_fetches")
+        if failures := failed.count():
+            log.warning("%d fetches failed; see failed_fetches in %s", failures, warehouse.root)
 
-    counted = records.where("valid").join(failed, "fetch_id", "left_anti")
-    _merge_details(warehouse, counted, products)
+        counted = records.where("valid").join(failed, "fetch_id", "left_anti")
+        details = warehouse.read(PRODUCT_DETAILS.name, ARRIVAL_COLUMNS)
+        warehouse.rewrite(PRODUCT_DETAILS, merged_details(details, counted, products))
+
+
+def merged_details(details: DataFrame, readings: DataFrame, products: DataFrame) -> DataFrame:
+    """``details`` and their arrival order with each catalog product's last reading upserted."""
+    latest = latest_per_key(
+        readings.select(*PRODUCT_DETAILS.columns, *ARRIVAL_ORDER), ["product_id"], ARRIVAL_ORDER
+    )
+    updates = materialize(feed.keep_known_products(latest, products))
+    return upsert(details, updates, "product_id", ARRIVAL_ORDER)
 
 
 def product_enrichment(
@@ -58,12 +69,16 @@ def product_details_upsert(
 ) -> DataFrame:
     """Merge every valid feed record into a copy of the existing details, skipping bad ones singly.
 
-    Returns the stored table with the ``action`` taken for each product.
+    A record never replaces one that arrived later, even if an earlier run merged that one. Returns
+    the stored table with the ``action`` taken for each product.
     """
     shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
-    warehouse.seed({PRODUCT_DETAILS.name: shop.details})
-    return _merge_details(warehouse, feed.valid_readings(shop.table("feed_pages")), shop.products)
+    details = shop.kept_in(warehouse, PRODUCT_DETAILS.name, ARRIVAL_COLUMNS)
+    readings = feed.valid_readings(shop.table("feed_pages"))
+    with scratch_scope(spark):
+        merged = merged_details(details, readings, shop.products)
+        return warehouse.rewrite(PRODUCT_DETAILS, merged).drop(*ARRIVAL_ORDER)
 
 
 def product_detail_history(
@@ -99,17 +114,8 @@ def _walk(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The offsets that each fetch visits and the records it finds there, parsing each page once."""
     parsed = materialize(feed.flatten_pages(feed.parse_pages(responses), keep_empty=True))
     visits = materialize(feed.walk_fetches(parsed.where("pos IS NULL OR pos = 0")))
-    return visits, parsed.where("pos IS NOT NULL").join(visits, "page_id", "left_semi")
-
-
-def _merge_details(warehouse: Warehouse, readings: DataFrame, products: DataFrame) -> DataFrame:
-    """Store each catalog product's last reading; return the table with the actions taken."""
-    latest = latest_per_key(
-        readings.select(*PRODUCT_DETAILS.columns, *ARRIVAL_ORDER), ["product_id"], ARRIVAL_ORDER
-    )
-    updates = feed.keep_known_products(latest, products)
-    merged = upsert(warehouse.read(PRODUCT_DETAILS.name), updates, "product_id")
-    return warehouse.rewrite(PRODUCT_DETAILS, merged)
+    records = parsed.where("pos IS NOT NULL").join(visits, "page_id", "left_semi")
+    return visits, records
 
 
 def _failed_fetches(visits: DataFrame, records: DataFrame, products: DataFrame) -> DataFrame:
@@ -129,7 +135,9 @@ def _failed_fetches(visits: DataFrame, records: DataFrame, products: DataFrame)
         "fetch_id",
         "page_skip",
         F.lit(None).cast("int").alias("pos"),
-        F.lit("no readable page").alias("cause"),
+        F.when(F.col("over_limit"), "page beyond the limits of the JSON parser")
+        .otherwise("no readable page")
+        .alias("cause"),
     )
     causes = without_id.unionByName(bad_values).unionByName(unfinished)
     return earliest_per_key(causes, ["fetch_id"], ["page_skip", "pos"])

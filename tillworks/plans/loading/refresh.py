@@ -1,7 +1,7 @@
 """Replacing the warehouse with a CSV export: all seven tables or none.
 
-One pass parses all exports and one query checks them. Only a sound export is then written as typed
-tables, which are published together.
+One pass writes the exports as typed, unpublished tables, and one query checks them there. Loading
+a sound export then only publishes its tables, so no row is written twice.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.frames import small_frame, union_all
 from tillworks.operators.integrity import repeated_values
-from tillworks.schema import CSV_TABLES, FILE_ORDER, PRODUCT_DETAILS, TABLES, Table
+from tillworks.schema import CSV_TABLES, FILE_ORDER, PRODUCT_DETAILS, TABLES
 from tillworks.session import map_concurrently
 from tillworks.sources import exports
 from tillworks.sources.exports import PER_TABLE
 from tillworks.sources.shop import Shop, Source
+from tillworks.storage.scratch import scratch_path, scratch_scope
 from tillworks.storage.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 
+ALL_EXPORTS, OLDEST_EXPORT, NEWEST_EXPORT = slice(None), slice(1), slice(-1, None)
+
 _FINDING_COLUMNS = "export_no int, table_name string, reason string, records bigint, example string"
 _STEP_COLUMNS = "export_no int, table_name string, outcome string, row_count bigint"
 
@@ -40,35 +43,41 @@ class Finding(NamedTuple):
 
 @dataclass(frozen=True)
 class CheckedExport:
-    """An export's ``checked_records`` and what is wrong with them; without problems it is sound."""
+    """An export's staged tables and what is wrong with them; without problems it is sound."""
 
     export_no: int
-    records: DataFrame
+    tables: dict[str, Version]
     problems: list[Finding]
 
 
-def check_exports(lines: DataFrame, newest_only: bool = False) -> list[CheckedExport]:
-    """Parse and check the exports in ``lines``, oldest first.
+def check_exports(
+    warehouse: Warehouse, lines: DataFrame, chosen: slice = ALL_EXPORTS
+) -> list[CheckedExport]:
+    """Stage and check the ``chosen`` ones of the exports in ``lines``, oldest first.
 
     Orphans are no reason to refuse an export; ``check_foreign_keys`` reports them.
     """
     contents = exports.export_contents(lines)
-    numbers = list(contents)[-1:] if newest_only else list(contents)
-    records = exports.stage_records(lines.where(F.col("export_no").isin(numbers)))
-    problems = _record_problems(records) + [
+    numbers = list(contents)[chosen]
+    with scratch_scope(warehouse.spark):
+        records = exports.typed_records(lines.where(F.col("export_no").isin(numbers)))
+        staged = warehouse.stage("export_tables", records, partition_by=PER_TABLE)
+    problems = _record_problems(warehouse.read_version(staged)) + [
         Finding(number, table.name, "no_file")
         for number in numbers
         for table in CSV_TABLES
         if table.name not in contents[number]
     ]
-    return [
-        CheckedExport(
-            number,
-            records.where(F.col("export_no") == number),
-            [problem for problem in problems if problem.export_no == number],
-        )
-        for number in numbers
-    ]
+
+    def checked(number: int) -> CheckedExport:
+        export = warehouse.partition(staged, "export_no", number)
+        tables = {
+            table.name: warehouse.partition(export, "table_name", table.name).showing(table.columns)
+            for table in CSV_TABLES
+        }
+        return CheckedExport(number, tables, [one for one in problems if one.export_no == number])
+
+    return [checked(number) for number in numbers]
 
 
 def report_refusals(warehouse: Warehouse, checked: list[CheckedExport]) -> None:
@@ -83,20 +92,16 @@ def apply_export(warehouse: Warehouse, export: CheckedExport) -> bool:
     """Store a sound export and empty the details of the old catalog; say whether it was sound."""
     if export.problems:
         return False
-
-    def stage(table: Table) -> Version:
-        if table is PRODUCT_DETAILS:
-            return warehouse.stage_empty(table.name, table.schema)
-        return warehouse.stage(table.name, exports.typed_rows(export.records, table))
-
-    staged = map_concurrently(warehouse.spark, stage, TABLES.values())
-    warehouse.publish({table.name: version for table, version in staged.items()})
+    no_details = warehouse.stage_empty(PRODUCT_DETAILS.name, PRODUCT_DETAILS.schema)
+    warehouse.publish({**export.tables, PRODUCT_DETAILS.name: no_details})
     return True
 
 
 def export_refusal_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Why the loader would refuse each export, with an example: a dry run that stores nothing."""
-    checked = check_exports(Shop(spark, source).table("export_lines"))
+    with scratch_scope(spark):
+        trial = Warehouse(spark, scratch_path(spark))
+        checked = check_exports(trial, Shop(spark, source).table("export_lines"))
     problems = [problem for export in checked for problem in export.problems]
     return small_frame(spark, problems, _FINDING_COLUMNS)
 
@@ -113,7 +118,7 @@ def csv_full_refresh(
     warehouse = Warehouse(spark, target_dir)
     warehouse.seed(shop.warehouse_tables())
     lines = shop.table("export_lines")
-    checked = check_exports(lines)
+    checked = check_exports(warehouse, lines)
     report_refusals(warehouse, checked)
     steps, stored = [], None
     for export in checked:
@@ -140,10 +145,12 @@ def _record_problems(records: DataFrame) -> list[Finding]:
         .groupBy(*PER_TABLE, "reason")
         .agg(F.count("*").alias("records"), first_place.alias("example"))
     )
+    text_keys = [(table.name, table.text_key) for table in CSV_TABLES if table.text_key]
+    text_key = F.coalesce(*(F.when(F.col("table_name") == of, F.col(key)) for of, key in text_keys))
     findings = [
         unusable,
         _repeats(records, "id", F.lit("repeated_key")),
-        _repeats(records, "text_key", exports.text_key_reason()),
+        _repeats(records.withColumn("text_key", text_key), "text_key", exports.text_key_reason()),
     ]
     return sorted(Finding(*row) for row in union_all(findings).collect())
 

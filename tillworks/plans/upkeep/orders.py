@@ -11,11 +11,16 @@ from tillworks.operators.frames import small_frame
 from tillworks.operators.merge import earliest_per_key, replace_keys, upsert
 from tillworks.operators.sales_totals import adjust_totals, sales_totals
 from tillworks.plans.quality.order_checks import with_line_total
-from tillworks.schema import MONEY_SUM, ORDER_TOTAL, ORDERS, SENT_ORDER
-from tillworks.sources.messages import current_order_versions, distinct_messages, newer_versions
+from tillworks.schema import MONEY_SUM, ORDER_ITEMS, ORDER_TOTAL, ORDERS, SENT_COLUMNS, SENT_ORDER
+from tillworks.sources.messages import current_order_versions, distinct_messages
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize
-from tillworks.storage.warehouse import Warehouse
+from tillworks.storage.scratch import materialize, scratch_scope
+from tillworks.storage.warehouse import Version, Warehouse
+
+MONTHLY_SALES = "monthly_sales"
+# The version of the orders that the monthly summary describes. It shares their files.
+_SUMMARISED = "summarised_orders"
+_AUDIT = "order_total_audit"
 
 
 def order_bulk_append(
@@ -34,20 +39,20 @@ def order_bulk_append(
     sent_month = F.trunc(F.col("sent_at").cast("date"), "month")
     deliveries = shop.table("incoming_orders").withColumn("batch_month", sent_month)
     firsts = earliest_per_key(deliveries.dropna(), ["id"], SENT_ORDER)
-    accepted = materialize(firsts.join(stored, "id", "left_anti"), partition_by=["batch_month"])
-
     offered = distinct_messages(deliveries.select("batch_month", "message_id"))
-    batches = (
-        offered.unionByName(accepted.select("batch_month", "total_amount"), True)
-        .groupBy("batch_month")
-        .agg(F.count("message_id"), money_sum_or_zero("total_amount"))
-    )
-    report = []
-    rows_after = stored.count()
-    for month, offered_count, amount in sorted(batches.collect()):
-        appended = warehouse.append(ORDERS.name, accepted.where(F.col("batch_month") == month))
-        rows_after += appended
-        report.append((month, offered_count, appended, amount, rows_after))
+    report, rows_after = [], stored.count()
+    with scratch_scope(spark):
+        accepted = materialize(firsts.join(stored, "id", "left_anti"), partition_by=["batch_month"])
+        batches = (
+            offered.unionByName(accepted.select("batch_month", "total_amount"), True)
+            .groupBy("batch_month")
+            .agg(F.count("message_id"), money_sum_or_zero("total_amount"))
+        )
+        for month, offered_count, amount in sorted(batches.collect()):
+            batch = accepted.where(F.col("batch_month") == month)
+            appended = warehouse.append(ORDERS.name, batch, hidden=SENT_ORDER)
+            rows_after += appended
+            report.append((month, offered_count, appended, amount, rows_after))
     return small_frame(
         spark,
         report,
@@ -59,13 +64,15 @@ def order_bulk_append(
 def order_upsert(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:
     """Merge the last sent version of each incoming order into the stored orders.
 
+    A message never replaces one that was sent later, even if an earlier run merged that one.
     Returns the stored table with the ``action`` taken for each order.
     """
     shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
-    warehouse.seed({ORDERS.name: shop.table(ORDERS.name)})
-    updates = current_order_versions(shop.table("incoming_orders"))
-    return warehouse.rewrite(ORDERS, upsert(warehouse.read(ORDERS.name), updates, "id"))
+    orders = shop.kept_in(warehouse, ORDERS.name, SENT_COLUMNS)
+    with scratch_scope(spark):
+        merged = merged_orders(orders, shop.table("incoming_orders"))
+        return warehouse.rewrite(ORDERS, merged).drop(*SENT_ORDER)
 
 
 def order_total_repair(
@@ -73,72 +80,88 @@ def order_total_repair(
 ) -> DataFrame:
     """Set each header total to the sum of the order's lines, and return the changes.
 
-    Orders without lines, or whose sum is too large for the column, stay as they are. The changes
-    are added to the table ``order_total_audit`` in the same step that replaces the orders.
+    A target that has its own orders or lines is repaired from those. Orders without lines, or whose
+    sum is too large for the column, stay as they are. The changes are added to the table
+    ``order_total_audit`` in the same step that replaces the orders.
     """
     shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
-    # Every order is rewritten anyway, so a first run needs no copy to start from.
-    orders = (Shop(spark, warehouse.root) if ORDERS.name in warehouse else shop).orders
-    repaired = with_line_total(orders, shop.lines).select(
-        F.col("order_id").alias("id"),
-        "user_id",
-        "order_date",
-        F.coalesce(F.col("line_total").try_cast(ORDER_TOTAL), "total_amount").alias("total_amount"),
-        F.col("total_amount").alias("old_total"),
-    )
-    staged = warehouse.stage(ORDERS.name, repaired)
-    changes = (
-        warehouse.read_version(staged)
-        .selectExpr("id AS order_id", "old_total", "total_amount AS new_total")
-        .withColumn("difference", F.col("new_total") - F.col("old_total"))
-        .where(F.col("difference") != 0)
-    )
-    audit = warehouse.stage("order_total_audit", warehouse.extended("order_total_audit", changes))
-    warehouse.publish({ORDERS.name: staged.showing(ORDERS.columns), "order_total_audit": audit})
+    orders = shop.kept_in(warehouse, ORDERS.name, SENT_COLUMNS)
+    release, changes = stage_repair(warehouse, orders, shop.kept_in(warehouse, ORDER_ITEMS.name))
+    warehouse.publish(release)
     return changes
 
 
 def monthly_sales_refresh(
     spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored table ``monthly_sales`` up to date with the incoming orders.
+    """Merge the incoming orders, and bring the stored table ``monthly_sales`` up to date with them.
 
-    The shop's orders are summarised only on the first run. After that, a new version of an order
-    takes its predecessor out of one month and puts itself into another, and other months are left
-    alone. The table ``applied_orders`` remembers the versions that the summary already reflects.
-    Returns each month's figures before and after this run.
+    A new version of an order takes its predecessor out of one month and puts itself into another,
+    and other months are left alone. All orders are summarised only on the first run, and when a load
+    or another job has changed them since. Returns each month's figures before and after this run.
     """
     shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
-    orders = shop.table(ORDERS.name)
-    offered = current_order_versions(shop.table("incoming_orders"))
-    warehouse.seed(
-        {"monthly_sales": sales_totals(orders, order_month()), "applied_orders": offered.limit(0)}
-    )
-    before, applied = warehouse.read("monthly_sales"), warehouse.read("applied_orders")
-
-    added = materialize(newer_versions(offered, applied))
-    counted = replace_keys(orders, applied.select(ORDERS.columns), ["id"])
-    touched = adjust_totals(before, order_month(), added, counted.join(added, "id", "left_semi"))
-    warehouse.replace(
-        {
-            "monthly_sales": replace_keys(before, touched, ["order_month"]),
-            "applied_orders": replace_keys(applied, added, ["id"]),
-        }
-    )
+    orders = shop.kept_in(warehouse, ORDERS.name, SENT_COLUMNS)
+    is_current = warehouse.version(_SUMMARISED) == warehouse.version(ORDERS.name)
+    is_current |= MONTHLY_SALES not in warehouse
+    fresh = sales_totals(orders, order_month())
+    warehouse.seed({MONTHLY_SALES: fresh})
+    before = warehouse.read(MONTHLY_SALES)
+
+    with scratch_scope(spark):
+        summary = before if is_current else materialize(fresh)
+        merged = warehouse.stage(ORDERS.name, merged_orders(orders, shop.table("incoming_orders")))
+        added = materialize(warehouse.read_version(merged).where("action <> 'UNCHANGED'"))
+        touched = adjust_totals(summary, order_month(), added, orders.join(added, "id", "left_semi"))
+        summary = replace_keys(summary, materialize(touched), ["order_month"])
+        warehouse.publish(stage_summary(warehouse, merged, summary.where("order_count > 0")))
 
     earlier = before.select("order_month", F.struct("order_count", "revenue").alias("before"))
     return (
-        warehouse.read("monthly_sales")
-        .join(earlier, "order_month", "left")
+        warehouse.read(MONTHLY_SALES)
+        .join(earlier, "order_month", "full")
         .select(
             "order_month",
             F.zeroifnull("before.order_count").alias("orders_before"),
             F.zeroifnull("before.revenue").cast(MONEY_SUM).alias("revenue_before"),
-            "order_count",
-            "revenue",
+            F.zeroifnull("order_count").alias("order_count"),
+            F.zeroifnull("revenue").cast(MONEY_SUM).alias("revenue"),
             "mean_ticket",
         )
-        .where((F.col("orders_before") > 0) | (F.col("order_count") > 0))
     )
+
+
+def merged_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``orders`` and their sent order with the last complete message of each id upserted."""
+    return upsert(orders, materialize(current_order_versions(deliveries)), "id", SENT_ORDER)
+
+
+def stage_repair(
+    warehouse: Warehouse, orders: DataFrame, lines: DataFrame
+) -> tuple[dict[str, Version], DataFrame]:
+    """The release of ``orders`` with repaired totals and of the longer audit, and the changes."""
+    repaired = with_line_total(orders.withColumnRenamed("id", "order_id"), lines).select(
+        F.col("order_id").alias("id"),
+        "user_id",
+        "order_date",
+        F.coalesce(F.col("line_total").try_cast(ORDER_TOTAL), "total_amount").alias("total_amount"),
+        F.col("total_amount").alias("old_total"),
+        *SENT_ORDER,
+    )
+    staged = warehouse.stage(ORDERS.name, repaired)
+    changes = (
+        warehouse.read_version(staged)
+        .selectExpr("id AS order_id", "old_total", "total_amount AS new_total")
+        .withColumn("difference", F.col("new_total") - F.col("old_total"))
+        .where(F.col("difference") != 0)
+    )
+    audit = warehouse.stage_append(_AUDIT, changes)
+    return {ORDERS.name: staged.showing(ORDERS.columns), _AUDIT: audit}, changes
+
+
+def stage_summary(warehouse: Warehouse, orders: Version, summary: DataFrame) -> dict[str, Version]:
+    """The release of staged ``orders`` together with their monthly ``summary``."""
+    both = dict.fromkeys((ORDERS.name, _SUMMARISED), orders.showing(ORDERS.columns))
+    return both | {MONTHLY_SALES: warehouse.stage(MONTHLY_SALES, summary)}

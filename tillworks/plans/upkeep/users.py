@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.integrity import (
-    assign_ids,
-    compared,
-    highest_id,
-    null_columns,
-    refuse_repeats,
-)
+from tillworks.operators.integrity import assign_ids, highest_id, null_columns, refuse_taken
 from tillworks.schema import SENT_ORDER, USERS
 from tillworks.sources.messages import distinct_messages
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, scratch_scope
 from tillworks.storage.warehouse import Warehouse
 
 _ADMISSIONS = "user_admissions"
@@ -48,16 +42,14 @@ def user_intake(spark: SparkSession, source: Source, target_dir: str | None = No
     if _ADMISSIONS in warehouse:
         undecided = undecided.join(_outcomes(warehouse), "message_id", "left_anti")
 
-    assessed = materialize(_with_refusal_reason(undecided, users))
-    acceptable = assessed.where(F.col("reason").isNull()).drop("reason")
-    admitted = assign_ids(acceptable, SENT_ORDER, highest_id(users, deliveries))
-    refused = assessed.where(F.col("reason").isNotNull()).withColumnRenamed("reason", "outcome")
-    warehouse.replace(
-        {
-            _ADMISSIONS: warehouse.extended(_ADMISSIONS, admitted),
-            _QUARANTINE: warehouse.extended(_QUARANTINE, refused),
+    with scratch_scope(spark):
+        assessed = materialize(_with_refusal_reason(undecided, users))
+        acceptable = assessed.where("reason IS NULL").drop("reason")
+        decided = {
+            _ADMISSIONS: assign_ids(acceptable, SENT_ORDER, highest_id(users, deliveries)),
+            _QUARANTINE: assessed.where("reason IS NOT NULL").withColumnRenamed("reason", "outcome"),
         }
-    )
+        warehouse.publish({name: warehouse.stage_append(name, decided[name]) for name in decided})
     warehouse.append(USERS.name, warehouse.read(_ADMISSIONS).join(users, "id", "left_anti"))
     return _outcomes(warehouse)
 
@@ -68,20 +60,8 @@ def _with_refusal_reason(messages: DataFrame, users: DataFrame) -> DataFrame:
     too_long = F.greatest(*(F.char_length(field.name) > field.max_length for field in texts))
     reason = F.when(null_columns(USERS.columns[1:]) != "", "NULL_VALUE").when(too_long, "TOO_LONG")
     checked = messages.withColumns({"id": F.nullif("id", F.lit(0)), "reason": reason})
-    checked = materialize(_refuse_taken(checked, users, "id", "ID_TAKEN"))
-    return _refuse_taken(checked, users, "email", "EMAIL_TAKEN")
-
-
-def _refuse_taken(messages: DataFrame, users: DataFrame, column: str, reason: str) -> DataFrame:
-    """Refuse the messages whose value in ``column`` a stored user or an earlier message holds."""
-    stored = users.select(compared(users, column).alias("stored_value"))
-    outcome = F.coalesce("reason", F.when(F.col("stored_value").isNotNull(), reason))
-    return (
-        refuse_repeats(messages, column, SENT_ORDER, F.lit(reason))
-        .join(stored, compared(messages, column) == F.col("stored_value"), "left")
-        .withColumn("reason", outcome)
-        .drop("stored_value")
-    )
+    checked = materialize(refuse_taken(materialize(checked), users, "id", SENT_ORDER, "ID_TAKEN"))
+    return refuse_taken(checked, users, "email", SENT_ORDER, "EMAIL_TAKEN")
 
 
 def _outcomes(warehouse: Warehouse) -> DataFrame:

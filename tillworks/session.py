@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 10
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # Settings that the jobs count on, whoever built the session.
 JOB_SETTINGS = {
@@ -33,7 +35,7 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A JSON object may repeat a key, and the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    REPEATED_JSON_KEYS: "true",
 }
 
 # Further settings for sessions that this library starts.
@@ -71,6 +73,7 @@ def map_concurrently(
     """Run one Spark action per item at the same time, so small tables leave no cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
         return {item: future.result() for item, future in running.items()}

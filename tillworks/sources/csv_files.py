@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+import re
+from pathlib import PurePosixPath
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from tillworks.errors import ExportRefusedError
 from tillworks.functions.coercion import from_text
-from tillworks.functions.parsing import split_csv_line
-from tillworks.operators.ordered import FirstAfter, SumBefore, in_order
-from tillworks.schema import CSV_TABLES, Table
+from tillworks.functions.parsing import closes_quoted_text, continues_quoted_text, opens_quoted_text
+from tillworks.operators.frames import small_frame
+from tillworks.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order
+from tillworks.schema import CSV_TABLES, FILE_ORDER, RAW_SCHEMAS, TABLES, Table
+from tillworks.storage import files
 from tillworks.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Text must come back exactly, so nothing is trimmed and no line break is rewritten.
 _DIALECT = {
     "header": True,
@@ -24,28 +34,32 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 ROWS_PER_FILE = 1_000_000
-# A quote that stays open for longer than this is taken to be a stray one.
-MAX_LINES_PER_RECORD = 10_000
+# The endings of the compressed files that Spark reads.
+_COMPRESSIONS = (".gz", ".bz2", ".zst", ".deflate", ".lz4", ".snappy")
+
 
+class ExportFile(NamedTuple):
+    """A file of an export; its ``table_name`` is None if it belongs to no loaded table."""
 
-def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files below ``folder``, with the file and block that each is from."""
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    export_no: int
+    path: str
+    file_path: str
+    table_name: str | None
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The lines of all files at or below ``paths``, with the file and block that each is from."""
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )
 
 
-def csv_lines(text: DataFrame, multiline: bool) -> DataFrame:
-    """Turn ``text_lines`` into one row per CSV line, numbered and without its line end.
-
-    The columns are ``file_path``, ``file_id``, ``line_no`` and ``line_text``. With ``multiline``,
-    a line break inside quotes does not end a line.
-    """
-    numbered = _number_lines(text)
-    whole = _join_continued_lines(numbered) if multiline else numbered
-    return whole.withColumn("line_text", F.expr(_without_line_end("line_text")))
+def csv_lines(text: DataFrame) -> DataFrame:
+    """Give ``text_lines`` a ``line_no`` and a hash of their path as ``file_id``; drop line ends."""
+    counted = _in_sequence(text).withColumn("file_id", F.xxhash64("file_path"))
+    return _without_line_ends(_number_lines(materialize(counted)))
 
 
 def path_number(name: str) -> Column:
@@ -53,23 +67,49 @@ def path_number(name: str) -> Column:
     return F.regexp_extract("file_path", rf".*/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Land a folder of CSV files as the lines that the ``exports`` module reads.
+def list_export_files(spark: SparkSession, folder: str) -> list[ExportFile]:
+    """The files below ``folder`` in the order of their exports, but for empty and hidden ones.
 
-    A table's files are ``orders.csv``, ``orders-2.csv`` or any ``orders/*.csv``. Several exports
-    go in folders called ``export_no=<number>``; files outside such folders are export 1.
+    A table's files are ``orders.csv``, ``orders-2.csv`` or any ``*.csv`` at any depth of a folder
+    ``orders``, compressed or not. Several exports go in folders called ``export_no=<number>``; files
+    outside such folders are export 1. Only the part of a path below ``folder`` counts.
+    """
+    root = PurePosixPath(files.qualify(spark, folder))
+    listing = spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True)
+    found = []
+    for path, file_path in listing.select("path", "_metadata.file_path").collect():
+        inner = PurePosixPath(path).relative_to(root)
+        numbers = re.findall(r"/export_no=(-?[0-9]+)(?=/)", f"/{inner}") or [1]
+        found.append(ExportFile(int(numbers[-1]), path, file_path, _table_of(inner)))
+    return sorted(found)
+
+
+def read_export_folder(
+    spark: SparkSession, folder: str, newest_only: bool = False, multiline: bool = True
+) -> DataFrame:
+    """Land the ``list_export_files`` once, as the lines that the ``exports`` module reads.
+
+    Each file that belongs to no table is reported in the log. With ``multiline``, as in ordinary
+    CSV, a line break inside quotes is part of the text; without it, every line is a record.
     """
-    text = text_lines(spark.read.option("pathGlobFilter", "*.csv"), folder)
-    names = "|".join(table.name for table in CSV_TABLES)
-    table_name = F.regexp_extract("file_path", rf".*/({names})(?:[/-][^/]*)?\.csv\z", 1)
-    landed = csv_lines(text, multiline=True).select(
-        "file_id",
-        "line_no",
-        F.coalesce(path_number("export_no"), F.lit(1)).cast("int").alias("export_no"),
-        table_name.alias("table_name"),
-        "line_text",
+    listed = list_export_files(spark, folder)
+    listed = [file for file in listed if file.export_no == listed[-1].export_no or not newest_only]
+    for file in listed:
+        if not file.table_name:
+            log.warning("%s is ignored: it is no CSV file of a table that exports fill", file.path)
+    loaded = [file for file in listed if file.table_name]
+    if not loaded:
+        return small_frame(spark, [], RAW_SCHEMAS["export_lines"])
+
+    labels = small_frame(
+        spark,
+        [(no, file.file_path, file.export_no, file.table_name) for no, file in enumerate(loaded, 1)],
+        "file_id bigint, file_path string, export_no int, table_name string",
     )
-    return materialize(landed.where(F.col("table_name") != ""), ["export_no"])
+    text = _in_sequence(text_lines(spark.read, [files.literal(file.path) for file in loaded]))
+    labelled = text.join(labels, "file_path").drop("file_path")
+    lines = _number_lines(materialize(labelled, partition_by=["export_no", "table_name"]))
+    return _without_line_ends(_join_continued_lines(lines) if multiline else lines)
 
 
 def unload_table(rows: DataFrame, folder: str) -> None:
@@ -96,62 +136,86 @@ def read_unloaded_table(spark: SparkSession, folder: str, table: Table) -> DataF
     return reader.csv(folder).selectExpr(columns)
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Give ``text_lines`` a ``file_id``, in path order, and a ``line_no`` within their file.
+def _table_of(path: PurePosixPath) -> str | None:
+    """The loaded table that a CSV file's name stands for, or else its nearest folder's name."""
+    name = re.fullmatch(r"([^-]*).*(?i:\.csv)(\..*)?", path.name, re.DOTALL)
+    names = [name[1], *reversed(path.parent.parts)] if name else []
+    table = next((TABLES[name] for name in names if name in TABLES), None)
+    if table not in CSV_TABLES:
+        return None
+    if name[2] and name[2] not in _COMPRESSIONS:
+        raise ExportRefusedError(f"{path} seems to hold {table.name}, but cannot be read")
+    return table.name
+
+
+def _in_sequence(text: DataFrame) -> DataFrame:
+    """Count the lines as they are scanned. Write this down, as another scan may cut differently."""
+    return text.withColumn("sequence", F.monotonically_increasing_id())
+
 
-    Many tasks read one large file. Each numbers the lines of its own blocks, and the line counts
-    of the blocks, one row per input split, tell where each block starts. The numbers are written
-    down at once, because a second scan might cut the files differently.
+def _number_lines(counted: DataFrame) -> DataFrame:
+    """Turn the ``sequence`` within each block of a file into a ``line_no`` within the file.
+
+    Many tasks read one large file. The line counts of its blocks tell where each block starts.
     """
-    counted = materialize(text.withColumn("sequence", F.monotonically_increasing_id()))
-    blocks = counted.groupBy("file_path", "block_start").agg(
+    block = ["file_id", "block_start"]
+    blocks = counted.groupBy(block).agg(
         F.max("sequence").alias("last_sequence"), F.count("*").alias("lines")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = blocks.select(
-        "file_path",
-        "block_start",
-        F.dense_rank().over(Window.orderBy("file_path")).cast("bigint").alias("file_id"),
-        (last_line_no - F.col("last_sequence")).alias("shift"),
-    )
-    return counted.join(materialize(shifts), ["file_path", "block_start"]).select(
-        "file_path", "file_id", (F.col("sequence") + F.col("shift")).alias("line_no"), "line_text"
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block_start"))
+    shifts = blocks.select(*block, (last_line_no - F.col("last_sequence")).alias("shift"))
+    return (
+        counted.join(materialize(shifts), block)
+        .withColumn("line_no", F.col("sequence") + F.col("shift"))
+        .drop("block_start", "sequence", "shift")
     )
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Put each record whose quoted text has line breaks into one row, under its first line number.
-
-    Such a record starts and ends on a line with an odd number of quotes. Only those lines are
-    ordered and paired up, and only the lines between a pair are gathered. If they do not make a
-    well-quoted record, the quotes were stray ones and the lines stay as they are.
-    """
-    place = ["file_id", "line_no"]
-    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    unbalanced = materialize(lines.where(quotes % 2 == 1).select(place))
-    if unbalanced.isEmpty():
+    """Put each record whose quoted text has line breaks into one row, under its first line number."""
+    quoting = lines.where(F.col("line_text").contains('"'))
+    if quoting.where(opens_quoted_text("line_text")).isEmpty():
         return lines
-    spans = (
-        in_order(unbalanced, ["line_no"], group_by=["file_id"])
-        .with_columns(earlier=SumBefore(F.lit(1)), last=FirstAfter(F.col("line_no")))
-        .rows.withColumnRenamed("line_no", "first")
-        .where(f"earlier % 2 = 0 AND last - first < {MAX_LINES_PER_RECORD}")
+    spanned = materialize(
+        _record_spans(quoting).select(
+            "file_id", "first", F.explode(F.sequence("first", "last")).alias("line_no")
+        )
     )
-    each_line_no = F.explode(F.sequence("first", "last"))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     records = materialize(
-        lines.join(spans.withColumn("line_no", each_line_no), place)
-        .groupBy("file_id", "first", "last")
-        .agg(F.array_join(pieces, "\n").alias("record"))
-        .where(F.expr(split_csv_line(_without_line_end("record"))).isNotNull())
+        lines.join(spanned, list(FILE_ORDER))
+        .groupBy("export_no", "table_name", "file_id", "first")
+        .agg(F.array_join(pieces, "\n").alias("line_text"))
+        .withColumnRenamed("first", "line_no")
+    )
+    return lines.join(spanned, list(FILE_ORDER), "left_anti").unionByName(records)
+
+
+def _record_spans(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that spans several.
+
+    Quoted text runs from a line that opens it to the next line that cannot continue it. Unless that
+    line closes it properly, the opening quote was a stray one, which spoils only its own line. Some
+    lines could both close and open; in a chain of those, every other link is a record.
+    """
+    turns = materialize(
+        lines.where(f"NOT {continues_quoted_text('line_text')}").selectExpr(
+            *FILE_ORDER,
+            f"{opens_quoted_text('line_text')} AS opens",
+            f"{closes_quoted_text('line_text')} AS closes",
+        )
     )
+    is_link = F.col("opens") & F.col("next.closes")
     return (
-        lines.join(records.withColumn("line_no", each_line_no), place, "left")
-        .where("record IS NULL OR line_no = first")
-        .withColumn("line_text", F.coalesce("record", "line_text"))
-        .select(lines.columns)
+        in_order(turns, ["line_no"], group_by=["file_id"])
+        .with_columns(place=SumBefore(F.lit(1)), next=FirstAfter(F.struct("line_no", "closes")))
+        .with_columns(chain_start=LastBefore(F.when(~is_link, F.col("place") + 1)))
+        .rows.where(is_link & ((F.col("place") - F.zeroifnull("chain_start")) % 2 == 0))
+        .selectExpr("file_id", "line_no AS first", "next.line_no AS last")
     )
 
 
-def _without_line_end(line: str) -> str:
-    return rf"if(endswith({line}, '\r'), left({line}, char_length({line}) - 1), {line})"
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    text = F.col("line_text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.char_length(text) - 1)).otherwise(text)
+    return lines.withColumn("line_text", bare)

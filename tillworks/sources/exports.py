@@ -76,6 +76,26 @@ def checked_records(lines: DataFrame, tables: Sequence[Table] = CSV_TABLES) -> D
     )
 
 
+def typed_records(lines: DataFrame) -> DataFrame:
+    """The records of all tables as typed columns, so that one pass can write every table.
+
+    A column is null where its value is invalid, and for the tables that lack it. ``reason`` is as
+    in ``checked_records``.
+    """
+    conversions = defaultdict(dict)
+    for table in CSV_TABLES:
+        for place, field in enumerate(table.fields):
+            conversions[field.name][table] = from_text(f"fields[{place}]", field)
+    typed = [f"{_by_table(per_table)} AS {name}" for name, per_table in conversions.items()]
+    invalid = {table: " IS NULL OR ".join(table.columns) + " IS NULL" for table in CSV_TABLES}
+    reason = f"CASE WHEN malformed THEN 'malformed' WHEN {_by_table(invalid)} THEN 'bad_value' END"
+    return (
+        raw_records(lines)
+        .selectExpr(*PER_TABLE, *FILE_ORDER, "fields IS NULL AS malformed", *typed)
+        .selectExpr(*PER_TABLE, *FILE_ORDER, *conversions, f"{reason} AS reason")
+    )
+
+
 def stage_records(lines: DataFrame) -> DataFrame:
     """All ``checked_records``, computed once and laid out so that a table can be read alone."""
     return materialize(checked_records(lines).drop("line_text"), partition_by=["table_name"])

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.coercion import from_json_number
-from tillworks.functions.parsing import enclosed_json_value, parse_enclosed_json
+from tillworks.functions.parsing import enclosed_json_value, exceeds_json_limits, parse_enclosed_json
 from tillworks.operators.frames import lookup, spread, with_costly_column
 from tillworks.schema import ARRIVAL_ORDER, BIGINT, PRODUCT_DETAILS, Field
-from tillworks.session import apply_job_settings
+from tillworks.session import REPEATED_JSON_KEYS, apply_job_settings
 
 PAGE_SIZE = 30
 MEASURES = ("stock", "rating", "weight")
@@ -27,15 +27,21 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     """Add the ``records``, ``record_count`` and ``total`` of each response's ``body``.
 
     ``readable`` says whether the body is a JSON object with an array of products and a whole
-    number as total. Other responses have no records.
+    number as total. Other responses have no records; ``over_limit`` marks those that may be good
+    JSON, but are beyond what Spark's parser takes.
     """
     apply_job_settings(responses.sparkSession)
+    if responses.sparkSession.conf.get(REPEATED_JSON_KEYS).lower() != "true":
+        raise ValueError(f"{REPEATED_JSON_KEYS} must be true, or pages that repeat a key are lost")
     parsed = with_costly_column(spread(responses, "page_id"), "json", parse_enclosed_json("body"))
     total = from_json_number(enclosed_json_value("json", "total"), Field("total", BIGINT))
     records = f"if(total IS NULL, NULL, {enclosed_json_value('json', 'products', _RECORDS)})"
     pages = with_costly_column(parsed.withColumn("total", F.expr(total)), "records", records)
-    return pages.drop("json").selectExpr(
-        "*", "array_size(records) AS record_count", "records IS NOT NULL AS readable"
+    return pages.selectExpr(
+        "* EXCEPT (json)",
+        "array_size(records) AS record_count",
+        "records IS NOT NULL AS readable",
+        f"if(json IS NULL, {exceeds_json_limits('body')}, false) AS over_limit",
     )
 
 
@@ -77,22 +83,25 @@ def walk_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row for each offset that a fetch of the parsed ``pages`` visits.
 
     The row has the ``page_id``, ``total`` and ``record_count`` of the last readable page at its
-    ``page_skip``. If there is none they are null, and the fetch ends there incomplete. ``pages``
-    is read twice, so it should be materialized.
+    ``page_skip``. If there is none they are null, and the fetch ends there incomplete; ``over_limit``
+    says whether a response there was. ``pages`` is read twice, so it should be materialized.
 
     Stepping from page to page would need a whole fetch in one task. Instead each response names
     the offsets that a walk could visit: 0, its own and the next. The walk ends at the lowest of
     these that has no page or whose page reaches its total, which is a plain aggregate.
     """
-    usable = f"readable AND page_skip >= 0 AND page_skip % {page_size} = 0"
+    on_path = f"page_skip >= 0 AND page_skip % {page_size} = 0"
     next_skip = f"try_add(page_skip, {page_size})"
-    offsets = f"explode(if({usable}, array(0, page_skip, coalesce({next_skip}, 0)), array(0)))"
+    offsets = f"explode(if({on_path}, array(0, page_skip, coalesce({next_skip}, 0)), array(0)))"
     page = "struct(fetched_at, page_id, total, record_count)"
     candidates = (
         pages.withColumn("offset", F.expr(offsets))
         .groupBy("fetch_id", "offset")
-        .agg(F.expr(f"max({page}) FILTER (WHERE {usable} AND page_skip = offset) AS page"))
-        .selectExpr("fetch_id", "offset AS page_skip", "page.*")
+        .agg(
+            F.expr(f"max({page}) FILTER (WHERE readable AND page_skip = offset) AS page"),
+            F.expr("bool_or(over_limit AND page_skip = offset) AS over_limit"),
+        )
+        .selectExpr("fetch_id", "offset AS page_skip", "page.*", "over_limit")
     )
     ends = (
         candidates.where(f"({next_skip} < total) IS NOT TRUE")

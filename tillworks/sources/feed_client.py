@@ -21,7 +21,9 @@ from tillworks.storage.scratch import materialize
 # Takes requests with a ``url`` and adds each response's ``body``, null if none came.
 Transport = Callable[[DataFrame], DataFrame]
 
-# How far a wave runs ahead on the word of a page's total. Later waves fetch the rest.
+# How far a wave runs ahead on the word of a page's total: as many pages as the fetch has walked
+# already, within these bounds. A total that shrinks thus wastes few requests.
+FIRST_WAVE_PAGES = 16
 PAGES_PER_WAVE = 10_000
 
 
@@ -76,8 +78,8 @@ def fetch_feed(
 ) -> DataFrame:
     """Page through each of ``endpoints`` (``fetch_id``, ``endpoint``) and return the responses.
 
-    The first wave asks for offset 0. Each later wave asks at once for all the offsets that the
-    totals seen so far promise, until every fetch is complete or stuck at an unreadable page.
+    The first wave asks for offset 0. Each later wave asks at once for more of the offsets that the
+    latest total promises, until every fetch is complete or stuck at an unreadable page.
     Each wave is written down before it is used, so reading the result sends no further request.
     """
     waves: list[DataFrame] = []
@@ -108,7 +110,9 @@ def _promised_offsets(pages: DataFrame, page_size: int) -> DataFrame:
     frontier = pages.groupBy("fetch_id", "endpoint").agg(
         F.max("page_skip").alias("last_skip"), F.max_by("total", "page_skip").alias("last_total")
     )
-    until = F.least(F.col("last_total") - 1, F.col("last_skip") + PAGES_PER_WAVE * page_size)
+    least, most = (F.lit(count * page_size) for count in (FIRST_WAVE_PAGES, PAGES_PER_WAVE))
+    ahead = F.least(F.greatest("last_skip", least), most)
+    until = F.least(F.col("last_total") - 1, F.col("last_skip") + ahead)
     skips = F.sequence("page_skip", until, F.lit(page_size))
     return (
         lookup(walk_fetches(pages, page_size), frontier, "fetch_id")

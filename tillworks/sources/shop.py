@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillworks.errors import SourceError
 from tillworks.schema import RAW_SCHEMAS, TABLES
 from tillworks.session import apply_job_settings
 from tillworks.sources.csv_files import read_export_folder
@@ -36,24 +38,57 @@ class Shop:
         self._source = source
         self._warehouse = None if isinstance(source, Mapping) else Warehouse(spark, str(source))
 
-    def table(self, name: str) -> DataFrame:
-        """A warehouse table or raw input, as stored."""
+    def table(self, name: str, hidden: str | None = None) -> DataFrame:
+        """A warehouse table or raw input, as stored.
+
+        ``hidden`` declares the further columns that a warehouse may keep; elsewhere they are null.
+        """
+        if self.stored_folders(name):
+            return self._warehouse.read(name, hidden)
+        if hidden:
+            fields = StructType.fromDDL(hidden)
+            nulls = {field.name: F.lit(None).cast(field.dataType) for field in fields}
+            return self.table(name).withColumns(nulls)
         if self._warehouse is None:
             return self._source[name]
-        if name in self._warehouse:
-            return self._warehouse.read(name)
-        if name == "export_lines" and files.find(self._spark, str(self._source), "exports"):
+        if name == "export_lines" and self._has_export_files():
             return read_export_folder(self._spark, f"{self._source}/exports")
         file_name, schema = _declared(name)
         return self._spark.read.schema(schema).parquet(f"{self._source}/{file_name}")
 
+    def kept_in(self, target: Warehouse, name: str, hidden: str | None = None) -> DataFrame:
+        """A table of a job's ``target``, which starts as the shop's without being copied first."""
+        return target.read(name, hidden) if name in target else self.table(name, hidden)
+
+    def newest_export_lines(self) -> DataFrame:
+        """Lines that include the newest export's. The files of older exports are not read."""
+        if self._has_export_files():
+            return read_export_folder(self._spark, f"{self._source}/exports", newest_only=True)
+        return self.table("export_lines")
+
     def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
-        """A table's files as a stream, or the given DataFrame, which must be a stream already."""
+        """A table's files as a stream, or the given DataFrame, which must be a stream already.
+
+        Of a warehouse, the stream has the files that were published when it was opened.
+        """
         if self._warehouse is None:
             return self._source[name]
         file_name, schema = _declared(name)
+        if version := self._warehouse.version(name):
+            return reader.schema(schema).parquet(self._warehouse.pattern(version))
+        if not files.find(self._spark, str(self._source), file_name):
+            raise SourceError(f"{self._source} has no table {name} to stream")
         # A stream's plain path must be a folder, but a pattern may also match a single file.
-        return reader.schema(schema).parquet(f"{self._source}/{{{file_name}}}")
+        return reader.schema(schema).parquet(f"{files.literal(str(self._source))}/{{{file_name}}}")
+
+    def stored_folders(self, name: str) -> tuple[str, ...]:
+        """The folders of a table, oldest first, if the source is a warehouse that has it."""
+        version = self._warehouse and self._warehouse.version(name)
+        return version.folders if version else ()
+
+    def given(self, name: str) -> DataFrame | None:
+        """The DataFrame of this name, if the source is a dictionary that has one."""
+        return self._source.get(name) if self._warehouse is None else None
 
     def warehouse_tables(self) -> dict[str, DataFrame]:
         """All eight warehouse tables by name, as stored."""
@@ -85,6 +120,9 @@ class Shop:
     def lines(self) -> DataFrame:
         return self.table("order_items").withColumnRenamed("id", "line_id")
 
+    def _has_export_files(self) -> bool:
+        return bool(self._warehouse and files.find(self._spark, str(self._source), "exports"))
+
 
 def _declared(name: str) -> tuple[str, StructType | str]:
     if name in TABLES:

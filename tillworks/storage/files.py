@@ -22,10 +22,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, located = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, located = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
 
 

@@ -1,7 +1,7 @@
 """A folder of Parquet tables that jobs change by writing first and publishing afterwards.
 
 New contents go to a new folder, where they can be checked. A small release file then says which
-folder holds each table. So several tables change together or not at all, a job may read the table
+folders hold each table. So several tables change together or not at all, a job may read the table
 it is replacing, and a job that stops halfway leaves the published tables as they were.
 """
 
@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.errors import SourceError
 from tillworks.schema import TABLES, Table
 from tillworks.session import map_concurrently
 from tillworks.storage import files
@@ -25,14 +26,14 @@ from tillworks.storage.scratch import output_folder
 
 @dataclass(frozen=True)
 class Version:
-    """Written contents of a table: a folder below the warehouse's root and its visible columns."""
+    """Written contents of a table: folders below the warehouse's root and the visible columns."""
 
-    folder: str
+    folders: tuple[str, ...]
     schema: StructType
 
     def showing(self, columns: Sequence[str]) -> Version:
         """The same files without the working columns that only the writing job needs."""
-        return Version(self.folder, StructType([self.schema[column] for column in columns]))
+        return Version(self.folders, StructType([self.schema[column] for column in columns]))
 
 
 class Warehouse:
@@ -50,39 +51,71 @@ class Warehouse:
         if releases := files.find(spark, self.root, "_releases/*.json"):
             self._open_release(releases[-1])
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+        """A warehouse that must exist already. Opening and reading it write nothing."""
+        warehouse = cls(spark, root)
+        if not warehouse._versions:
+            raise SourceError(f"{root} holds no warehouse")
+        return warehouse
+
     def __contains__(self, name: str) -> bool:
         return name in self._versions
 
-    def read(self, name: str) -> DataFrame:
-        """The published rows of a table; later changes to the table do not affect the result."""
-        return self.read_version(self._versions[name])
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._versions)
+
+    def version(self, name: str) -> Version | None:
+        """The published version of a table, if there is one."""
+        return self._versions.get(name)
+
+    def read(self, name: str, hidden: str | None = None) -> DataFrame:
+        """The published rows of a table; later changes to the table do not affect the result.
+
+        ``hidden`` declares further columns, which are null for rows that were stored without them.
+        """
+        version = self._versions[name]
+        if hidden:
+            schema = StructType([*version.schema, *StructType.fromDDL(hidden)])
+            version = Version(version.folders, schema)
+        return self.read_version(version)
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""
-        return self.spark.read.schema(version.schema).parquet(self._path(version))
+        return self.spark.read.schema(version.schema).parquet(self.pattern(version))
 
-    def extended(self, name: str, rows: DataFrame) -> DataFrame:
-        """The published rows of a table, if it exists, followed by ``rows``."""
-        return self.read(name).unionByName(rows) if name in self else rows
+    def pattern(self, version: Version) -> str:
+        """The glob pattern that matches the folders of a version."""
+        return _pattern(self.root, version)
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Write new contents for a table without showing them to readers yet."""
-        version = Version(f"{name}/{files.unique_name('version')}", rows.schema)
-        rows.write.partitionBy(*partition_by).parquet(self._path(version))
-        return version
+        folder = f"{name}/{files.unique_name('version')}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return Version((folder,), rows.schema)
 
     def stage_empty(self, name: str, schema: StructType) -> Version:
         """A version of a table without rows."""
-        version = Version(f"{name}/{files.unique_name('version')}", schema)
-        files.make_folder(self.spark, self._path(version))
-        return version
+        return self._in_folder(f"{name}/{files.unique_name('version')}", schema)
+
+    def stage_append(self, name: str, rows: DataFrame, hidden: Sequence[str] = ()) -> Version:
+        """A version with the published rows of a table, if any, and ``rows``, matched by name.
+
+        Only the new rows are written, together with their ``hidden`` columns.
+        """
+        if name not in self:
+            visible = [column for column in rows.columns if column not in hidden]
+            return self.stage(name, rows).showing(visible)
+        published = self._versions[name]
+        typed = [F.col(field.name).cast(field.dataType) for field in published.schema]
+        batch = self.stage(name, rows.select(*typed, *hidden))
+        return Version(published.folders + batch.folders, published.schema)
 
     def partition(self, version: Version, column: str, value: int | str) -> Version:
-        """One top-level partition of a version as a version of its own, copying nothing."""
+        """One top-level partition of a staged version as a version of its own, copying nothing."""
+        [folder] = version.folders
         others = StructType([field for field in version.schema if field.name != column])
-        part = Version(f"{version.folder}/{column}={value}", others)
-        files.make_folder(self.spark, self._path(part))
-        return part
+        return self._in_folder(f"{folder}/{column}={value}", others)
 
     def publish(self, versions: Mapping[str, Version]) -> None:
         """Make the given versions the contents of their tables, all in one step."""
@@ -90,7 +123,7 @@ class Warehouse:
         release = {
             "database": self.database,
             "tables": {
-                name: {"folder": version.folder, "schema": version.schema.jsonValue()}
+                name: {"folders": version.folders, "schema": version.schema.jsonValue()}
                 for name, version in published.items()
             },
         }
@@ -128,44 +161,48 @@ class Warehouse:
         if missing := {name: rows for name, rows in tables.items() if name not in self}:
             self.replace(missing)
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to an unpartitioned table, matching columns by name; return how many.
+    def append(self, name: str, rows: DataFrame, hidden: Sequence[str] = ()) -> int:
+        """Add all of ``rows`` to an unpartitioned table, or none if that fails; return how many.
 
-        The rows are counted and then written, so materialize them if they are costly.
+        This checks no rule. ``plans.upkeep.inserts`` appends under the rules of the shop's tables.
         """
-        version = self._versions[name]
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in version.schema))
-        if added := typed.count():
-            typed.write.mode("append").parquet(self._path(version))
-            self._update_catalog([name])
-        return added
+        written = Observation()
+        version = self.stage_append(name, rows.observe(written, F.count("*").alias("rows")), hidden)
+        if written.get["rows"] or name not in self:
+            self.publish({name: version})
+        return written.get["rows"]
 
     def create_tables(self, database: str | None = None) -> None:
         """Create the catalog database and the shop's eight typed tables unless they exist.
 
         From then on every release is also visible to SQL as ``<database>.<table>``. The default
-        name is derived from the root, so two warehouses never share a database by accident.
+        name is derived from the root, so two warehouses never share a database by accident. If
+        all exist already, this only registers them in the session and writes no release.
         """
         default = f"shop_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
-        self.database = database or self.database or default
-        self.publish(self._versions)
-        self.ensure(*TABLES.values())
+        known_as, self.database = self.database, database or self.database or default
+        self._update_catalog(self)
+        missing = [table for name, table in TABLES.items() if name not in self]
+        if missing or self.database != known_as:
+            self.publish({new.name: self.stage_empty(new.name, new.schema) for new in missing})
 
     def superseded_folders(self) -> list[str]:
         """Folders that no published table uses, for the operator's retention policy to remove."""
-        used = {PurePosixPath(version.folder).parts[:2] for version in self._versions.values()}
+        folders = (folder for version in self._versions.values() for folder in version.folders)
+        used = {PurePosixPath(folder).parts[:2] for folder in folders}
         written = files.find(self.spark, self.root, "*/version-*")
         return [path for path in written if PurePosixPath(path).parts[-2:] not in used]
 
-    def _path(self, version: Version) -> str:
-        return f"{self.root}/{version.folder}"
+    def _in_folder(self, folder: str, schema: StructType) -> Version:
+        files.make_folder(self.spark, f"{self.root}/{folder}")
+        return Version((folder,), schema)
 
     def _open_release(self, path: str) -> None:
         release = json.loads(files.read_text(self.spark, path))
         self.database = release["database"]
         self._release_no = int(PurePosixPath(path).stem)
         self._versions = {
-            name: Version(entry["folder"], StructType.fromJson(entry["schema"]))
+            name: Version(tuple(entry["folders"]), StructType.fromJson(entry["schema"]))
             for name, entry in release["tables"].items()
         }
 
@@ -174,14 +211,23 @@ class Warehouse:
         tables = [TABLES[name] for name in changed if name in TABLES]
         if not self.database or not tables:
             return
-        root = files.qualify(self.spark, self.root).replace("\\", "\\\\").replace("'", "\\'")
+        root = files.qualify(self.spark, self.root)
         database = "`" + self.database.replace("`", "``") + "`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_catalog'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_location(f'{root}/_catalog')}")
         for table in tables:
             name = f"{database}.{table.name}"
-            location = f"LOCATION '{root}/{self._versions[table.name].folder}'"
+            location = _location(_pattern(root, self._versions[table.name]))
             if self.spark.catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET {location}")
             else:
                 columns = table.schema.toDDL()
                 self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {location}")
+
+
+def _pattern(root: str, version: Version) -> str:
+    folders = ",".join(version.folders)
+    return f"{files.literal(root)}/" + (f"{{{folders}}}" if len(version.folders) > 1 else folders)
+
+
+def _location(path: str) -> str:
+    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"

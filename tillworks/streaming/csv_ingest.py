@@ -56,7 +56,7 @@ def ingest_order_line_files(
 def _labelled_records(text: DataFrame) -> DataFrame:
     """The records of a micro-batch's files under their labels; only bad ones keep their text."""
     # Order lines hold no text, so an open quote is a fault of its own line and of no other.
-    lines = csv_lines(text, multiline=False).withColumn("table_name", F.lit(ORDER_ITEMS.name))
+    lines = csv_lines(text).withColumn("table_name", F.lit(ORDER_ITEMS.name))
     return checked_records(lines, [ORDER_ITEMS]).withColumns(
         {
             "file_id": F.coalesce(path_number("file_id"), F.xxhash64("file_path")),
