@@ -6,13 +6,18 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.made_up import odd_shop
+from tests.made_up import odd_shop, pretend_service
 from tests.support import STATEMENTS, add_file, assert_matches_sql, sorted_rows, write_shop
-from tillworks.operators.frames import small_frame
-from tillworks.streaming import csv_ingest, orders, products
+from tillworks.errors import SourceError
+from tillworks.operators.frames import near, small_frame
+from tillworks.plans.loading.feed_jobs import fetch_live_feed
+from tillworks.sources.feed_client import http_transport
+from tillworks.sources.shop import Shop
+from tillworks.storage.warehouse import Warehouse
+from tillworks.streaming import csv_ingest, orders, products, sinks
 from tillworks.streaming.runner import Pace, run_stream
 from tillworks.streaming.sinks import KeyedTable, read_stream_table
 
@@ -97,10 +102,10 @@ def test_each_landed_file_is_loaded_once_by_its_own_header(spark, set_conf, tmp_
     ]
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(spark, tmp_path):
+def test_keyed_table_follows_a_dictionary_through_merges_and_repeats(spark, tmp_path):
     rng = random.Random(9)
     columns = "key int, value int"
-    table = KeyedTable(spark, str(tmp_path), columns, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), columns, ["key"], merge_every=2)
     states = [{}]
     for batch_id in range(6):
         changes = {rng.randrange(8): rng.randrange(3) for _ in range(5)}
@@ -111,3 +116,65 @@ def test_keyed_table_follows_a_dictionary_through_snapshots_and_repeats(spark, t
     for batch_id, state in enumerate(states, -1):
         assert sorted_rows(table.read(batch_id)) == sorted(state.items())
     assert sorted_rows(read_stream_table(spark, str(tmp_path))) == sorted(states[-1].items())
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_a_stream_follows_the_appends_to_a_warehouse_or_fails_loudly(spark, tmp_path, job):
+    data = write_shop(tmp_path / "data", **odd_shop(seed=5))
+    shop, target = Shop(spark, data), str(tmp_path / "target")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    static = {"users", "products", "orders"} - set(STREAMED_TABLES[job])
+    warehouse.replace({name: shop.table(name) for name in static})
+    with pytest.raises(SourceError, match="has no table"):
+        job(spark, warehouse.root, target)
+
+    for half in (0, 1):
+        for name in STREAMED_TABLES[job]:
+            warehouse.append(name, shop.table(name).where(f"pmod(hash(*), 2) = {half}"))
+        result = job(spark, warehouse.root, target)
+    assert_matches_sql(result, STATEMENTS[job.__name__], data)
+
+    with pytest.raises(SourceError, match="cannot wait"):
+        job(spark, warehouse.root, target, Pace(interval="1 second"))
+    warehouse.replace({name: shop.table(name) for name in STREAMED_TABLES[job]})
+    with pytest.raises(SourceError, match="has been replaced"):
+        job(spark, warehouse.root, target)
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_a_wrong_path_is_an_error(spark, tmp_path, job):
+    with pytest.raises((SourceError, AnalysisException), match="nowhere"):
+        job(spark, str(tmp_path / "nowhere"))
+
+
+def test_fetched_pages_feed_the_enrichment_stream(spark, tmp_path):
+    root = str(tmp_path)
+    Warehouse(spark, root).replace({"products": spark.range(39, 45)})
+    transport = http_transport(pause=0, connections=1, open_url=pretend_service())
+    fetch_live_feed(spark, "https://feed.example/steady/40", root, transport)
+    details = products.stream_product_enrichment(spark, root)
+    assert sorted_rows(details.select("product_id", "stock")) == [(39, 39), (40, 40)]
+
+
+def test_a_lookup_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+    folders, rows_read = [], []
+
+    def measured(*arguments):
+        narrowed = near(*arguments)
+        execution = narrowed._jdf.queryExecution()
+        execution.toRdd().count()
+        scan = execution.executedPlan().collectLeaves().head()
+        rows_read.append(scan.metrics().apply("numOutputRows").value())
+        folders.append(len({path.rsplit("/", 1)[0] for path in narrowed.inputFiles()}))
+        return narrowed
+
+    monkeypatch.setattr(sinks, "near", measured)
+    for batch_id in range(28):
+        # Each micro-batch opens the table anew, as after a restart.
+        table = KeyedTable(spark, str(tmp_path), "id long, batch int", ["id"], merge_every=3)
+        new = spark.range(5000 * batch_id + 1, 5000 * batch_id + 5001)
+        batch = new.union(spark.range(1)).withColumn("batch", F.lit(batch_id))
+        assert sorted_rows(table.before(batch_id, batch)) == [(0, batch_id - 1)] * (batch_id > 0)
+        table.update(batch, batch_id)
+    assert max(folders) <= 6 and folders[-1] == 1
+    assert max(rows_read) <= 7000 < table.read().count() / 20

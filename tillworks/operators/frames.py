@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 _SMALL_BYTES_PER_CORE = 4 << 20
+_KEY_RANGES = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,6 +40,28 @@ def lookup(
     return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def near(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """Narrow ``rows`` to a few ranges around the ``keys``' values, in whole-number or date columns.
+
+    A join cannot tell a scan what to skip, but these ranges reach Parquet, which leaves out the
+    files and pages outside them. Every row that matches a key is kept.
+    """
+    for column in columns:
+        is_date = keys.schema[column].dataType == DateType()
+        number = f"unix_date({column})" if is_date else column
+        numbers = keys.selectExpr(f"bigint({number}) AS number").dropna()
+        bounds = (F.min("number"), F.max("number"))
+        lowest, highest = numbers.agg(*bounds).first()
+        if lowest is None:
+            return rows.limit(0)
+        width = (highest - lowest) // _KEY_RANGES + 1
+        ranges = numbers.groupBy(F.expr(f"number div {width}")).agg(*bounds).collect()
+        value = ("date_from_unix_date({})" if is_date else "{}").format
+        tests = (f"{column} >= {value(low)} AND {column} <= {value(high)}" for _, low, high in ranges)
+        rows = rows.where(" OR ".join(tests))
+    return rows
+
+
 def spread(rows: DataFrame, *row_key: str) -> DataFrame:
     """Deal the rows of a small input out to all cores, ahead of work that is heavy per row.
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import order_month
 from tillworks.functions.labels import total_agreement
 from tillworks.functions.money import line_revenue, money_sum
+from tillworks.operators.frames import near
 from tillworks.operators.ordered import top_per_group
 from tillworks.operators.sales_totals import adjust_totals
 from tillworks.plans.reports.business import users_without_orders
 from tillworks.sources.messages import current_order_versions, newer_versions
 from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize, output_folder
-from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
+from tillworks.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
 from tillworks.streaming.sinks import KeyedTable
 
 _DAILY_SALES = (
@@ -34,7 +35,7 @@ def stream_sales_volume(
     versions change nothing.
     """
     folder = output_folder(spark, target_dir)
-    deliveries = Shop(spark, source).stream("incoming_orders", pace.reader(spark))
+    deliveries = open_stream(spark, Shop(spark, source), "incoming_orders", folder, pace)
     orders = KeyedTable(spark, f"{folder}/orders", deliveries.schema, ["id"])
     daily_sales = KeyedTable(spark, f"{folder}/daily_sales", _DAILY_SALES, ["order_date"])
 
@@ -42,7 +43,7 @@ def stream_sales_volume(
         offered = materialize(current_order_versions(batch))
         counted = materialize(orders.before(batch_id, offered))
         orders.update(newer_versions(offered, counted), batch_id)
-        added = orders.written_in(batch_id)
+        added = orders.added_in(batch_id)
         removed = counted.join(added, "id", "left_semi")
         days = adjust_totals(daily_sales.read(batch_id - 1), F.col("order_date"), added, removed)
         daily_sales.update(days, batch_id, withdraw=F.col("order_count") == 0)
@@ -63,7 +64,7 @@ def stream_first_orders(
     inactive = materialize(users_without_orders(shop.users, shop.orders).select("user_id", "name"))
     order = F.struct(F.col("order_date").alias("first_order_date"), F.col("id").alias("order_id"))
     spotted = (
-        shop.stream("incoming_orders", pace.reader(spark))
+        open_stream(spark, shop, "incoming_orders", folder, pace)
         .dropna()
         .groupBy("user_id")
         .agg(F.min(order).alias("earliest"))
@@ -85,10 +86,10 @@ def stream_order_reconciliation(
     """
     folder = output_folder(spark, target_dir)
     shop = Shop(spark, source)
-    headers = shop.stream("orders", pace.reader(spark)).select(
+    headers = open_stream(spark, shop, "orders", folder, pace).select(
         F.col("id").alias("order_id"), "total_amount"
     )
-    lines = shop.stream("order_items", pace.reader(spark)).select(
+    lines = open_stream(spark, shop, "order_items", folder, pace).select(
         "order_id", line_revenue().alias("line_amount")
     )
     status = total_agreement(F.col("total_cabecera"), F.col("total_calculado"))
@@ -126,23 +127,23 @@ def stream_best_sellers(
     units = KeyedTable(spark, f"{folder}/monthly_units", _MONTHLY_UNITS, month_product)
     ranking = KeyedTable(spark, f"{folder}/best_sellers", _RANKING, ["order_month", "place"])
 
-    def store_batch(lines: DataFrame, batch_id: int) -> None:
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = materialize(batch.select("order_id", "product_id", "quantity"))
+        products = near(shop.products, lines, "product_id").select("product_id", "product_name")
         sold = materialize(
-            lines.join(shop.orders, "order_id")
+            lines.join(near(shop.orders, lines, "order_id"), "order_id")
             .groupBy(order_month(), "product_id")
             .agg(F.sum("quantity").alias("sold"))
-            .join(shop.products.select("product_id", "product_name"), "product_id")
+            .join(products, "product_id")
         )
         so_far = units.before(batch_id, sold).select(*month_product, "units")
         changed = sold.join(so_far, month_product, "left").select(
             *month_product, "product_name", (F.zeroifnull("units") + F.col("sold")).alias("units")
         )
         units.update(changed, batch_id)
-        # The calendar bounds the number of months.
-        months = F.broadcast(units.written_in(batch_id).select("order_month").distinct())
-        contenders = units.read(batch_id).join(months, "order_month", "left_semi")
+        contenders = units.before(batch_id + 1, sold.select("order_month").distinct())
         best = top_per_group(contenders, "order_month", [F.desc("units"), F.col("product_id")], top)
         ranking.update(best, batch_id)
 
-    run_stream(shop.stream("order_items", pace.reader(spark)), store_batch, folder, pace)
+    run_stream(open_stream(spark, shop, "order_items", folder, pace), store_batch, folder, pace)
     return ranking.read()

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.labels import DEFAULT_STOCK_POLICY, STOCK_OK, StockPolicy
+from tillworks.operators.frames import near, union_all
 from tillworks.operators.merge import latest_per_key
 from tillworks.operators.ordered import LastBefore, in_order
 from tillworks.schema import ARRIVAL_ORDER, PRODUCT_DETAILS
 from tillworks.sources.feed import keep_known_products, valid_readings
 from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize, output_folder
-from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
+from tillworks.streaming.runner import CATCH_UP, Pace, open_stream, run_stream
 from tillworks.streaming.sinks import BatchLog, KeyedTable
 
 _ALERT_KEY = ["page_id", "pos"]
@@ -31,7 +32,7 @@ def stream_product_enrichment(
     """
     folder = output_folder(spark, target_dir)
     shop = Shop(spark, source)
-    readings = valid_readings(shop.stream("feed_pages", pace.reader(spark)))
+    readings = valid_readings(open_stream(spark, shop, "feed_pages", folder, pace))
     latest = latest_per_key(readings, ["product_id"], ARRIVAL_ORDER).select(
         *PRODUCT_DETAILS.columns, "page_id"
     )
@@ -51,17 +52,23 @@ def stream_stock_alerts(
 
     A late page falls between earlier records and can add or withdraw alerts. So all readings are
     kept, each product is assessed again from its earliest new one, and the differences are stored.
+    Only a product with a late reading needs its history; the others go on from their last reading.
     """
     folder = output_folder(spark, target_dir)
     shop = Shop(spark, source)
-    stream = valid_readings(shop.stream("feed_pages", pace.reader(spark)))
-    readings = BatchLog(spark, f"{folder}/readings", stream.schema)
+    stream = valid_readings(open_stream(spark, shop, "feed_pages", folder, pace))
+    readings = BatchLog(spark, f"{folder}/readings", stream.schema, ["product_id", *ARRIVAL_ORDER])
+    last_readings = KeyedTable(spark, f"{folder}/last_readings", stream.schema, ["product_id"])
     alerts = KeyedTable(spark, f"{folder}/stock_alerts", _ALERTS, _ALERT_KEY)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        readings.add(keep_known_products(batch, shop.products), batch_id)
-        history, new = readings.read(last=batch_id), readings.read(batch_id, batch_id)
-        affected = materialize(_affected_readings(history, new))
+        batch = materialize(batch)
+        readings.add(keep_known_products(batch, near(shop.products, batch, "product_id")), batch_id)
+        new = readings.added_in(batch_id)
+        last = materialize(last_readings.before(batch_id, new))
+        latest = latest_per_key(last.unionByName(new), ["product_id"], ARRIVAL_ORDER)
+        last_readings.update(latest, batch_id)
+        affected = materialize(_affected_readings(readings.read(batch_id - 1), last, new))
         standing = alerts.before(batch_id, affected.where("reassess"))
         alerts.revise(standing, _level_changes(affected, policy), batch_id)
 
@@ -69,15 +76,20 @@ def stream_stock_alerts(
     return alerts.read()
 
 
-def _affected_readings(history: DataFrame, new: DataFrame) -> DataFrame:
+def _affected_readings(history: DataFrame, last: DataFrame, new: DataFrame) -> DataFrame:
     """The readings to ``reassess``, and for each product the one before them to start from."""
     arrival = F.struct(*ARRIVAL_ORDER)
     starts = materialize(new.groupBy("product_id").agg(F.min(arrival).alias("start")))
-    flagged = history.join(starts, "product_id").select(
-        *history.columns, (arrival >= F.col("start")).alias("reassess")
-    )
-    preceding = latest_per_key(flagged.where("NOT reassess"), ["product_id"], ARRIVAL_ORDER)
-    return flagged.where("reassess").unionByName(preceding)
+
+    def flagged(readings: DataFrame) -> DataFrame:
+        joined = readings.join(starts, "product_id")
+        return joined.select(*new.columns, (arrival >= F.col("start")).alias("reassess"))
+
+    late = flagged(last).where("reassess").select("product_id")
+    past = near(history, late, "product_id").join(late, "product_id", "left_semi")
+    known = union_all([flagged(last).where("NOT reassess"), flagged(past), flagged(new)])
+    preceding = latest_per_key(known.where("NOT reassess"), ["product_id"], ARRIVAL_ORDER)
+    return known.where("reassess").unionByName(preceding)
 
 
 def _level_changes(readings: DataFrame, policy: StockPolicy) -> DataFrame:

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillworks.errors import SourceError
+from tillworks.sources.shop import Shop
+from tillworks.storage import files
 from tillworks.storage.scratch import scratch_scope
 
 
@@ -31,6 +34,23 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def open_stream(spark: SparkSession, shop: Shop, name: str, folder: str, pace: Pace) -> DataFrame:
+    """A table of the shop as the input of the streaming job that lives in ``folder``.
+
+    From a warehouse, each run takes what has been appended since the last. If the table has been
+    replaced instead, its rows would all count again, so that is an error.
+    """
+    if stored := shop.stored_folders(name):
+        if pace.interval:
+            raise SourceError("a stream cannot wait for a warehouse; run it again after each change")
+        followed = f"_sources/{name}"
+        if not files.find(spark, folder, followed):
+            files.create_text(spark, f"{folder}/{followed}", stored[0])
+        if files.read_text(spark, f"{folder}/{followed}") != stored[0]:
+            raise SourceError(f"{name} has been replaced; stream it to a new target, not {folder}")
+    return shop.stream(name, pace.reader(spark))
+
+
 def run_stream(
     stream: DataFrame, store_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> None:

@@ -1,13 +1,16 @@
-"""Parquet tables that take each micro-batch exactly once.
+"""Parquet tables that take each micro-batch exactly once, at a cost that does not follow their age.
 
 After a stop, Spark repeats the micro-batch that was under way. Every attempt therefore writes a
-folder of its own and marks it when done, and readers take one marked folder per batch number.
+folder of its own, and a mark names the first one that was finished.
+
+Every eighth micro-batch also merges the last eight folders into a sorted one, every 64th the last
+eight of those, and so on. A reader thus needs few folders and knows which without listing any, a
+row is rewritten only a few times, and a lookup skips the pages that its keys cannot be in.
 """
 
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
@@ -15,52 +18,94 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.frames import small_frame
+from tillworks.operators.frames import near, small_frame
 from tillworks.operators.merge import latest_per_key
 from tillworks.storage import files
 
-LATEST = 9_999_999_999
 _DESCRIPTION = "_table.json"
+_ROWS_PER_PAGE = 1000
 
 
 class BatchLog:
-    """A table to which each micro-batch adds rows."""
+    """A table to which each micro-batch adds rows. Merged folders are sorted by ``sort_by``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        sort_by: Sequence[str] = (),
+        merge_every: int = 8,
+    ):
         self._spark = spark
         self._folder = folder
         self._columns = _as_ddl(schema)
-        _describe(spark, folder, schema=self._columns)
+        self._sort_by = list(sort_by)
+        self._merge_every = merge_every
+        self._marked: dict[range, str] = {}
+        if not files.find(spark, folder, _DESCRIPTION):
+            files.create_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps(self._description()))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch."""
-        attempt = files.unique_name(f"batch-{batch_id:010d}")
-        rows.write.parquet(f"{self._folder}/{attempt}")
-        files.create_text(self._spark, f"{self._folder}/_marks/{attempt}.done", "")
-
-    def batches(self, first: int = 0, last: int = LATEST) -> dict[int, str]:
-        """The folder of each completely stored micro-batch from ``first`` to ``last``."""
-        shared_digits = os.path.commonprefix([f"{first:010d}", f"{last:010d}"])
-        marks = files.find(self._spark, self._folder, f"_marks/batch-{shared_digits}*.done")
-        attempts = (PurePosixPath(mark).stem for mark in marks)
-        folders = {int(attempt.split("-")[1]): f"{self._folder}/{attempt}" for attempt in attempts}
-        return {number: folder for number, folder in folders.items() if first <= number <= last}
-
-    def read(self, first: int = 0, last: int = LATEST) -> DataFrame:
-        """The rows of the micro-batches from ``first`` to ``last``."""
-        folders = self.batches(first, last).values()
-        if not folders:
+        """Store the rows of one micro-batch. Every micro-batch must be stored, in order."""
+        stop, size = batch_id + 1, 1
+        self._store(rows, range(batch_id, stop))
+        while stop % (size * self._merge_every) == 0:
+            whole = range(stop - size * self._merge_every, stop)
+            merged = self._merged(self._read([range(at, at + size) for at in whole[::size]]))
+            self._store(merged.orderBy(self._sort_by) if self._sort_by else merged, whole)
+            size = len(whole)
+
+    def added_in(self, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch stored."""
+        return self._read([range(batch_id, batch_id + 1)])
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table as it was after the micro-batch ``as_of``, by default the latest."""
+        return self._read(self._spans(as_of))
+
+    def _description(self) -> dict:
+        return {"schema": self._columns, "merge_every": self._merge_every}
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _spans(self, as_of: int | None) -> list[range]:
+        """The fewest stored runs of micro-batches that make up those until ``as_of``."""
+        stop = self._n_stored() if as_of is None else as_of + 1
+        spans, size = [], 1
+        while stop > 0:
+            while stop % (size * self._merge_every) == 0:
+                size *= self._merge_every
+            spans.append(range(stop - size, stop))
+            stop -= size
+        return spans
+
+    def _n_stored(self) -> int:
+        """How many micro-batches are stored together with the merges that they were due."""
+        paths = files.find(self._spark, self._folder, "_marks/*.done")
+        marks = {PurePosixPath(path).name for path in paths}
+        stop = max((int(mark.split("-")[1].removesuffix(".done")) for mark in marks), default=0)
+        return stop if {_mark(span) for span in self._spans(stop - 1)} <= marks else stop - 1
+
+    def _store(self, rows: DataFrame, span: range) -> None:
+        attempt = files.unique_name(f"batches-{span.start}-{span.stop}")
+        writer = rows.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(f"{self._folder}/{attempt}")
+        if not files.find(self._spark, self._folder, f"_marks/{_mark(span)}"):
+            files.create_text(self._spark, f"{self._folder}/_marks/{_mark(span)}", attempt)
+
+    def _read(self, spans: Sequence[range]) -> DataFrame:
+        if not spans:
             return small_frame(self._spark, [], self._columns)
-        return self._spark.read.schema(self._columns).parquet(*folders)
-
+        for span in set(spans) - self._marked.keys():
+            attempt = files.read_text(self._spark, f"{self._folder}/_marks/{_mark(span)}")
+            self._marked[span] = files.literal(f"{self._folder}/{attempt}")
+        return self._spark.read.schema(self._columns).parquet(*map(self._marked.get, spans))
 
-class KeyedTable:
-    """A table with one current row per key, which micro-batches replace or withdraw.
 
-    A micro-batch writes only its changes, however large the table is. Every ``snapshot_every``
-    batches the whole table is written as well, which bounds the number of changes that a reader
-    has to apply.
-    """
+class KeyedTable(BatchLog):
+    """A table with one current row per key. A micro-batch writes only its changes to it."""
 
     def __init__(
         self,
@@ -68,23 +113,17 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         key: Sequence[str],
-        snapshot_every: int = 20,
+        merge_every: int = 8,
     ):
         self._key = list(key)
-        self._snapshot_every = snapshot_every
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
-        change_columns = f"{_as_ddl(schema)}, _withdrawn boolean, _batch_id bigint"
-        self._changes = BatchLog(spark, f"{folder}/changes", change_columns)
-        _describe(spark, folder, schema=_as_ddl(schema), key=self._key)
+        self._visible = _as_ddl(schema)
+        changes = f"{self._visible}, _withdrawn boolean, _batch_id bigint"
+        super().__init__(spark, folder, changes, key, merge_every)
 
     def update(self, rows: DataFrame, batch_id: int, withdraw: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key, but remove the keys where ``withdraw`` holds."""
-        changes = rows.withColumns(
-            {"_withdrawn": F.lit(withdraw), "_batch_id": F.lit(batch_id).cast("bigint")}
-        )
-        self._changes.add(changes, batch_id)
-        if batch_id > 0 and batch_id % self._snapshot_every == 0:
-            self._snapshots.add(self.read(batch_id), batch_id)
+        marks = {"_withdrawn": F.lit(withdraw), "_batch_id": F.lit(batch_id).cast("bigint")}
+        self.add(rows.withColumns(marks), batch_id)
 
     def revise(self, stored: DataFrame, wanted: DataFrame, batch_id: int) -> None:
         """Turn some ``stored`` rows of the table into the ``wanted`` ones, writing what differs."""
@@ -97,31 +136,37 @@ class KeyedTable:
         )
         self.update(differences, batch_id, withdraw=F.col("_withdrawn"))
 
-    def written_in(self, batch_id: int) -> DataFrame:
+    def added_in(self, batch_id: int) -> DataFrame:
         """The rows that one micro-batch inserted or replaced."""
-        return _without_withdrawn(self._changes.read(batch_id, batch_id))
+        return _without_withdrawn(super().added_in(batch_id))
 
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows that the table held for ``keys`` before a micro-batch.
+        """The rows that the table held before a micro-batch for the materialized ``keys``.
 
-        Pass materialized keys: when Spark sees that they are few, the table is only scanned.
+        ``keys`` may have only the first columns of the table's key.
         """
-        return self.read(batch_id - 1).join(keys, self._key, "left_semi")
-
-    def read(self, as_of: int = LATEST) -> DataFrame:
+        changes = super().read(batch_id - 1)
+        if batch_id == 0:
+            return _without_withdrawn(changes)
+        shared = [column for column in self._key if column in keys.columns]
+        matching = near(changes, keys, *shared).join(keys, shared, "left_semi")
+        return _without_withdrawn(self._merged(matching))
+
+    def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it was after the micro-batch ``as_of``, by default the latest."""
-        base = max(self._snapshots.batches(last=as_of), default=0)
-        if base:
-            snapshot = self._snapshots.read(base, base)
-        else:
-            # The first micro-batch changes an empty table, so it doubles as the first snapshot.
-            snapshot = _without_withdrawn(self._changes.read(0, min(as_of, 0)))
-        if not self._changes.batches(base + 1, as_of):
-            return snapshot
-        changes = self._changes.read(base + 1, as_of)
-        latest = _without_withdrawn(latest_per_key(changes, self._key, ["_batch_id"]))
-        untouched = snapshot.join(changes, self._key, "left_anti")
-        return untouched.unionByName(latest).select(snapshot.columns)
+        spans = self._spans(as_of)
+        oldest = self._read(spans[-1:])
+        if len(spans) < 2:
+            return _without_withdrawn(oldest)
+        later = self._read(spans[:-1])
+        current = oldest.join(later, self._key, "left_anti").unionByName(self._merged(later))
+        return _without_withdrawn(current.select(oldest.columns))
+
+    def _description(self) -> dict:
+        return super()._description() | {"schema": self._visible, "key": self._key}
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key, ["_batch_id"])
 
 
 def read_stream_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,9 +176,8 @@ def read_stream_table(spark: SparkSession, folder: str) -> DataFrame:
     return kind(spark, folder, **description).read()
 
 
-def _describe(spark: SparkSession, folder: str, **description: object) -> None:
-    if not files.find(spark, folder, _DESCRIPTION):
-        files.create_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
+def _mark(span: range) -> str:
+    return f"{span.start}-{span.stop}.done"
 
 
 def _without_withdrawn(changes: DataFrame) -> DataFrame:
