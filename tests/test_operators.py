@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -12,17 +13,20 @@ from pyspark.sql import functions as F
 
 from tests.made_up import odd_shop
 from tests.support import STATEMENTS, assert_matches_sql, rows, sorted_rows, write_shop
+from tillworks.operators import cooccurrence
 from tillworks.operators.controls import count_differing_rows
 from tillworks.operators.cooccurrence import TILE_SIZE, Baskets, count_pairs
 from tillworks.operators.frames import lookup, small_frame
 from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.integrity import assign_ids, repeated_values
 from tillworks.operators.itemsets import frequent_sets
+from tillworks.operators.merge import upsert
 from tillworks.operators.ordered import FirstAfter, LastBefore, SumBefore, in_order, top_per_group
 from tillworks.operators.quantiles import with_quantile_scores
+from tillworks.plans.analytics.baskets import product_families
 from tillworks.plans.quality.order_checks import find_order_copies
 from tillworks.sources.shop import Shop
-from tillworks.storage.scratch import shared_folder
+from tillworks.storage.scratch import materialize, shared_folder
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -130,6 +134,53 @@ def test_giant_baskets_are_counted_without_being_paired(spark):
     assert rows(count_pairs(gathered(spark, baskets), min_shared=3)) == [(5, 6, 3)]
 
 
+@pytest.mark.parametrize("tile_size", [4, TILE_SIZE])
+def test_pairs_that_need_a_share_of_each_product_are_exact(spark, tile_size):
+    rng = random.Random(7)
+    baskets = [rng.sample(range(25), rng.choice([2, 3, 5, 9, 14])) for _ in range(60)]
+    support = count_by_hand(baskets, 1, 1)
+    pairs = count_pairs(gathered(spark, baskets, tile_size), 2, Fraction(2, 5))
+    assert sorted_rows(pairs) == sorted(
+        (a, b, count)
+        for (a, b), count in count_by_hand(baskets, 2, 2).items()
+        if 5 * count >= 2 * max(support[a,], support[b,])
+    )
+
+
+def test_catalog_wide_orders_that_tie_nothing_are_not_paired(spark):
+    """Three orders hold all 50,000 products, each of which also sells alone 28 times."""
+    lines = spark.range(31 * 50_000).selectExpr(
+        "if(id < 150000, id div 50000, id) AS order_id", "id % 50000 AS product_id"
+    )
+    sizes = product_families(spark, {"order_items": lines}).groupBy("family_size").count()
+    assert rows(sizes) == [(1, 50_000)]
+
+
+def test_one_oversize_basket_does_not_make_every_pair_be_stored(spark, monkeypatch):
+    rng, stored = random.Random(8), []
+    baskets = [*(rng.sample(range(400), 12) for _ in range(150)), range(20)]
+
+    def counting(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(cooccurrence, "materialize", counting)
+    count_pairs(gathered(spark, baskets, tile_size=16), 3)
+    assert max(table.count() for table in stored) < len(count_by_hand(baskets, 2, 1)) / 10
+
+
+def test_a_small_upsert_only_scans_the_stored_table(spark, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    target = materialize(spark.range(100_000).selectExpr("id", "id AS value", "1 AS sent"))
+    updates = materialize(spark.range(99_998, 100_001).selectExpr("id", "0L AS value", "2 AS sent"))
+    merged = upsert(target, updates, "id", ["sent"])
+    assert Counter(merged.toArrow()["action"].to_pylist()) == Counter(
+        UNCHANGED=99_998, UPDATED=2, INSERTED=1
+    )
+    merged.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
 def test_frequent_sets_match_enumeration(spark):
     rng = random.Random(6)
     baskets = [{0, *rng.sample(range(-3, 12), rng.randrange(8))} for _ in range(120)]

@@ -3,19 +3,20 @@
 A basket of ordinary size yields a bounded number of pairs, which its task counts before anything
 is shuffled. Pairing the products of an oversize basket could take for ever and is mostly in vain:
 a pair must share several baskets to count, so it is certain to turn up even if each product holds
-back its few largest ones. Those baskets are only probed afterwards, for the pairs that were found.
-What remains of them is cut into tiles, so that no row or task holds a whole basket.
+back its few largest ones. Those are only probed afterwards, for the pairs that they could still
+lift to the threshold. What remains of them is cut into tiles, so no task holds a whole basket.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import lookup, spread, union_all
-from tillworks.operators.ordered import top_per_group
+from tillworks.operators.ordered import SumBefore, in_order
 from tillworks.storage.scratch import materialize
 
 PAIR = ["product_a", "product_b"]
@@ -69,18 +70,29 @@ class Baskets:
         return self.members().groupBy("product_id").agg(F.count("*").alias("baskets"))
 
 
-def count_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
-    """The pairs, lower id first, whose ``shared_baskets`` number at least ``min_shared``."""
-    pairs, oversize = _pairs_within(baskets.ordinary), baskets.oversize
-    if oversize is None:
-        counts = _tally(pairs)
-    else:
-        largest_first = [F.desc("size"), F.col("order_id")]
-        held = materialize(top_per_group(oversize, "product_id", largest_first, min_shared - 1))
-        rest = materialize(oversize.join(held, _MEMBER, "left_anti").select(_MEMBER))
-        found = materialize(_tally(pairs.unionByName(_pairs_across_tiles(rest, baskets.tile_size))))
-        counts = _add_held_back(found, held.select(_MEMBER), rest)
-    return counts.where(F.col("shared_baskets") >= min_shared)
+def count_pairs(baskets: Baskets, min_shared: int, min_share: Fraction = Fraction(0)) -> DataFrame:
+    """The pairs, lower id first, whose ``shared_baskets`` number at least ``min_shared``.
+
+    They must also be ``min_share`` of the baskets of each of the two products.
+    """
+
+    def needed(support: Column) -> Column:
+        share = support * min_share.numerator + min_share.denominator - 1
+        rounded_up = F.call_function("div", share, F.lit(min_share.denominator))
+        return F.greatest(rounded_up, F.lit(min_shared))
+
+    counts = _tally(_pairs_within(baskets.ordinary))
+    if baskets.oversize is None and not min_share:
+        return counts.where(F.col("shared_baskets") >= min_shared)
+    support = materialize(baskets.support().where(F.col("baskets") >= min_shared))
+    if baskets.oversize is not None:
+        needs = support.select("product_id", needed(F.col("baskets")).alias("needed"))
+        counts = _count_with_oversize(baskets, needs, min_shared)
+    counts = counts.where(F.col("shared_baskets") >= min_shared)
+    if not min_share:
+        return counts
+    strong = F.col("shared_baskets") >= needed(F.greatest("baskets_a", "baskets_b"))
+    return with_support(counts, support).where(strong).select(counts.columns)
 
 
 def with_support(pairs: DataFrame, support: DataFrame) -> DataFrame:
@@ -92,6 +104,37 @@ def with_support(pairs: DataFrame, support: DataFrame) -> DataFrame:
     )
 
 
+def _count_with_oversize(baskets: Baskets, needs: DataFrame, min_shared: int) -> DataFrame:
+    """Exact counts for at least those pairs that share as many baskets as both products need."""
+    members = materialize(
+        baskets.oversize.join(needs, "product_id").withColumn("smallness", -F.col("size"))
+    )
+    ranked = in_order(members, ["smallness", "order_id"], group_by=["product_id"]).with_columns(
+        larger=SumBefore(F.lit(1))
+    )
+    members = materialize(ranked.rows.withColumn("held", F.col("larger") + 1 < F.col("needed")))
+    held, rest = (members.where(F.col("held") == side).select(_MEMBER) for side in (True, False))
+    reserves = materialize(
+        members.groupBy("product_id").agg(
+            F.struct(F.count("*").alias("baskets"), F.max("needed").alias("needed"))
+        )
+    )
+
+    pairs = _pairs_within(baskets.ordinary).unionByName(_pairs_across_tiles(rest, baskets.tile_size))
+    at_best = F.col("shared_baskets") + F.least("a.baskets", "b.baskets")
+    in_reach = F.col("a").isNotNull() & F.col("b").isNotNull()
+    in_reach &= at_best >= F.greatest("a.needed", "b.needed")
+    found = materialize(
+        _tally(pairs)
+        .join(reserves.toDF("product_a", "a"), "product_a", "left")
+        .join(reserves.toDF("product_b", "b"), "product_b", "left")
+        .select(*PAIR, "shared_baskets", in_reach.alias("in_reach"))
+        .where(F.col("in_reach") | (F.col("shared_baskets") >= min_shared))
+    )
+    probed = _add_held_back(found.where("in_reach").drop("in_reach"), held, rest)
+    return found.where("NOT in_reach").drop("in_reach").unionByName(probed)
+
+
 def _tally(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(PAIR).agg(F.count("*").alias("shared_baskets"))
 

@@ -23,10 +23,13 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     frequent_members = baskets.members().join(support, "product_id", "left_semi")
     pruned = Baskets.of(frequent_members, baskets.tile_size)
     pairs = materialize(with_support(count_pairs(pruned, min_baskets), support))
-    partners = materialize(_more_popular_partners(pairs))
+    directed = _from_rare_to_popular(pairs)
+    partners = materialize(directed.groupBy("newest").agg(F.collect_list("partner").alias("partners")))
 
     found = [pairs.select(F.array(*PAIR), "shared_baskets").toDF("products", "baskets")]
-    singles = _narrow(_grow(_empty_sets(pruned)), partners)
+    singles = _narrow(_grow(_empty_sets(pruned.ordinary)), partners)
+    if pruned.oversize is not None:
+        singles = singles.union(_oversize_singles(pruned.oversize, directed))
     occurrences = spread(materialize(_narrow(_grow(singles), partners)), "products", "candidates")
     for _ in range(3, max_size + 1):
         grown = _grow(occurrences)
@@ -36,28 +39,32 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     return union_all(found)
 
 
-def _empty_sets(pruned: Baskets) -> DataFrame:
-    """One empty set for each basket that can hold a triple, with its products as ``candidates``.
-
-    Even an oversize basket fits in a row by now. It has only frequent products left, and their
-    number is at most the mean basket size divided by the share of baskets that makes one frequent.
-    """
-    contents = pruned.ordinary
-    if pruned.oversize is not None:
-        gathered = pruned.oversize.groupBy("order_id").agg(F.collect_list("product_id"))
-        contents = contents.union(gathered)
-    return contents.where(F.array_size("ids") > 2).select(
+def _empty_sets(ordinary: DataFrame) -> DataFrame:
+    """One empty set for each basket that can hold a triple, with its products as ``candidates``."""
+    return ordinary.where(F.array_size("ids") > 2).select(
         F.array().cast("array<bigint>").alias("products"), F.col("ids").alias("candidates")
     )
 
 
-def _more_popular_partners(pairs: DataFrame) -> DataFrame:
-    """For the rarer product of each pair, as ``newest``, the list of its ``partners``."""
+def _oversize_singles(oversize: DataFrame, directed: DataFrame) -> DataFrame:
+    """The sets of one product in oversize baskets, found by joins so no row holds such a basket."""
+    members = oversize.select("order_id", "product_id")
+    return (
+        members.toDF("order_id", "newest")
+        .join(directed, "newest")
+        .join(members.toDF("order_id", "partner"), ["order_id", "partner"], "left_semi")
+        .groupBy("order_id", "newest")
+        .agg(F.collect_list("partner").alias("candidates"))
+        .select(F.array("newest").alias("products"), "candidates")
+    )
+
+
+def _from_rare_to_popular(pairs: DataFrame) -> DataFrame:
+    """The rarer product of each pair as ``newest``, and the other as its ``partner``."""
     a, b = F.col("product_a"), F.col("product_b")
     a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
-    return pairs.groupBy(F.when(a_is_rarer, a).otherwise(b).alias("newest")).agg(
-        F.collect_list(F.when(a_is_rarer, b).otherwise(a)).alias("partners")
-    )
+    ends = (F.when(a_is_rarer, a).otherwise(b), F.when(a_is_rarer, b).otherwise(a))
+    return pairs.select(*ends).toDF("newest", "partner")
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:

@@ -52,15 +52,12 @@ def product_families(
     family is named after its lowest product id; a product without such ties is a family of one.
     """
     baskets = Baskets.of(Shop(spark, source).lines)
-    support = materialize(baskets.support())
-    strong = (
-        F.col("shared_baskets") * min_share.denominator
-        >= F.greatest("baskets_a", "baskets_b") * min_share.numerator
-    )
-    ties = with_support(count_pairs(baskets, min_shared), support).where(strong)
+    ties = count_pairs(baskets, min_shared, min_share)
     components = connected_components(ties.select(PAIR)).withColumnRenamed("node", "product_id")
-    families = support.join(components, "product_id", "left").select(
-        "product_id", F.coalesce("component", "product_id").alias("family_id")
+    families = materialize(
+        baskets.support()
+        .join(components, "product_id", "left")
+        .select("product_id", F.coalesce("component", "product_id").alias("family_id"))
     )
     sizes = families.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return lookup(families, sizes, "family_id").select("product_id", "family_id", "family_size")
