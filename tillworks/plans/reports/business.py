@@ -24,6 +24,9 @@ from tillworks.functions.money import line_revenue, money_sum, rounded_mean
 from tillworks.schema import RATING
 from tillworks.sources.shop import Shop, Source
 
+# Under this name, a dictionary source may bring ``sales_per_product`` ready-made.
+PRODUCT_SALES = "product_sales"
+
 
 def sales_per_product(lines: DataFrame) -> DataFrame:
     """The ``units`` and ``revenue`` of each product that has an order line, net of returns."""
@@ -75,7 +78,7 @@ def best_sellers(spark: SparkSession, source: Source, top: int = 5) -> DataFrame
     """The catalog products that sold the most units."""
     shop = Shop(spark, source)
     return (
-        sales_per_product(shop.lines)
+        _product_sales(shop)
         .join(shop.products, "product_id")
         .select(
             F.col("product_id").alias("id"),
@@ -115,7 +118,7 @@ def sales_by_rating_band(
     """How many products sold in each rating band, with their units and revenue."""
     shop = Shop(spark, source)
     return (
-        sales_per_product(shop.lines)
+        _product_sales(shop)
         .join(shop.products, "product_id", "left_semi")
         .join(shop.details, "product_id")
         .groupBy(rating_band(bands).alias("rango_rating"))
@@ -153,7 +156,7 @@ def stockout_risk(
     shop = Shop(spark, source)
     return (
         shop.details.where(policy.at_risk())
-        .join(sales_per_product(shop.lines), "product_id")
+        .join(_product_sales(shop), "product_id")
         .join(shop.products, "product_id")
         .join(shop.categories, "category_id")
         .select(
@@ -169,6 +172,11 @@ def stockout_risk(
     )
 
 
+def _product_sales(shop: Shop) -> DataFrame:
+    given = shop.given(PRODUCT_SALES)
+    return sales_per_product(shop.lines) if given is None else given
+
+
 def _ratings_per_order(shop: Shop) -> DataFrame:
     return (
         shop.lines.join(shop.details, "product_id")

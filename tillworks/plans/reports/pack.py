@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators.controls import control_totals
 from tillworks.plans.reports import business
-from tillworks.sources.shop import Source
-from tillworks.storage.warehouse import Warehouse
+from tillworks.session import map_concurrently
+from tillworks.sources.shop import Shop, Source
+from tillworks.storage.scratch import materialize, scratch_scope
+from tillworks.storage.warehouse import Version, Warehouse
+
+_TABLES_READ = ("categories", "users", "products", "product_details", "orders", "order_items")
 
 # Each report with the value whose sum lets a recipient verify their copy of it.
 REPORT_CONTROLS = {
@@ -32,7 +38,16 @@ def business_report_pack(
     Returns the row count and control total of each report as published.
     """
     pack = Warehouse(spark, target_dir)
-    pack.replace({report.__name__: report(spark, source) for report in REPORT_CONTROLS})
+    shop = Shop(spark, source)
+    tables = {name: shop.table(name) for name in _TABLES_READ}
+    with scratch_scope(spark):
+        tables[business.PRODUCT_SALES] = materialize(business.sales_per_product(shop.lines))
+
+        def stage(report: Callable[..., DataFrame]) -> Version:
+            return pack.stage(report.__name__, report(spark, tables))
+
+        staged = map_concurrently(spark, stage, REPORT_CONTROLS)
+    pack.publish({report.__name__: version for report, version in staged.items()})
     published = {
         report.__name__: (pack.read(report.__name__), control)
         for report, control in REPORT_CONTROLS.items()
