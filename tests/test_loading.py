@@ -15,11 +15,12 @@ from tillworks.plans.loading.build import (
     warehouse_build,
     warehouse_restart,
 )
+from tillworks.plans.loading.changes import apply_export_change_set
 from tillworks.plans.loading.enrichment import product_enrichment
 from tillworks.plans.loading.quarantine import csv_load_with_quarantine
 from tillworks.plans.loading.refresh import csv_full_refresh
 from tillworks.plans.reports.business import best_sellers
-from tillworks.schema import TABLES
+from tillworks.schema import CSV_TABLES, TABLES
 from tillworks.sources.feed_client import http_transport
 from tillworks.storage.warehouse import Warehouse
 
@@ -37,7 +38,8 @@ def stored(spark, target, name):
 
 @pytest.mark.parametrize(
     "job",
-    [warehouse_build, warehouse_restart, raw_to_stockout_risk, csv_full_refresh],
+    [warehouse_build, warehouse_restart, raw_to_stockout_risk, csv_full_refresh]
+    + [apply_export_change_set],
     ids=lambda job: job.__name__,
 )
 def test_a_broken_export_changes_nothing_and_is_explained(spark, broken_export, tmp_path, job):
@@ -74,6 +76,21 @@ def test_a_restarted_load_ends_like_an_unbroken_one(spark, tmp_path):
         assert restarted.equals(unbroken)
 
 
+def test_applied_changes_end_like_a_full_refresh_and_repeat_as_nothing(spark, tmp_path):
+    data = write_shop(tmp_path / "data", export_lines=exports())
+    apply_export_change_set(spark, data, str(tmp_path / "changed"))
+    csv_full_refresh(spark, data, str(tmp_path / "refreshed"))
+    newest = write_shop(tmp_path / "newest", export_lines=[row for row in exports() if row[2] == 7])
+    again = apply_export_change_set(spark, newest, str(tmp_path / "changed"))
+    assert sorted_rows(again.select("inserted", "updated", "deleted")) == [(0, 0, 0)] * 7
+    for table in CSV_TABLES:
+        changed, refreshed = (
+            stored(spark, tmp_path / run, table.name).toArrow().sort_by(table.key.name)
+            for run in ("changed", "refreshed")
+        )
+        assert changed.equals(refreshed)
+
+
 def test_loading_real_files_survives_an_outage_and_a_missing_file(spark, tmp_path):
     for folder, names in (("whole", SOUND_EXPORT), ("partial", ["orders"])):
         (tmp_path / folder).mkdir()

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import odd_shop
 from tests.support import STATEMENTS, add_file, assert_matches_sql, query, sorted_rows, write_shop
+from tillworks.functions.dates import order_month
+from tillworks.operators.frames import small_frame
+from tillworks.operators.sales_totals import sales_totals
 from tillworks.plans.analytics.sales import sales_fact_build
 from tillworks.plans.loading.enrichment import product_details_upsert
+from tillworks.plans.loading.refresh import csv_full_refresh
 from tillworks.plans.quality.warehouse_checks import check_foreign_keys, orphan_cascade
 from tillworks.plans.upkeep.orders import (
     monthly_sales_refresh,
@@ -16,7 +22,9 @@ from tillworks.plans.upkeep.orders import (
     order_total_repair,
     order_upsert,
 )
+from tillworks.plans.upkeep.routine import warehouse_upkeep
 from tillworks.plans.upkeep.users import user_intake
+from tillworks.sources.shop import Shop
 from tillworks.storage.warehouse import Warehouse
 
 TABLES = odd_shop(seed=11)
@@ -86,6 +94,61 @@ def test_monthly_summary_is_the_same_however_the_messages_are_split(spark, tmp_p
     )
 
 
+def share(spark, data, name, condition):
+    """The shop's tables with only a part of one raw input."""
+    shop = Shop(spark, data)
+    return shop.warehouse_tables() | {name: shop.table(name).where(condition)}
+
+
+def assert_summary_is_fresh(spark, target):
+    warehouse = Warehouse(spark, target)
+    fresh = sales_totals(warehouse.read("orders"), order_month())
+    assert sorted_rows(warehouse.read("monthly_sales")) == sorted_rows(fresh)
+
+
+def test_mixed_jobs_on_late_messages_end_like_one_run(spark, data, target, tmp_path):
+    for month, merge in ((9, monthly_sales_refresh), (8, order_upsert), (7, monthly_sales_refresh)):
+        source = share(spark, data, "incoming_orders", f"month(sent_at) = {month}")
+        merge(spark, source, target)
+        order_total_repair(spark, source, target)
+        monthly_sales_refresh(spark, source, target)
+        assert_summary_is_fresh(spark, target)
+    at_once = str(tmp_path / "at once")
+    order_upsert(spark, data, at_once)
+    order_total_repair(spark, data, at_once)
+    mixed, single = (sorted_rows(Warehouse(spark, run).read("orders")) for run in (target, at_once))
+    assert mixed == single
+
+    csv_full_refresh(spark, data, target)
+    monthly_sales_refresh(spark, data, target)
+    assert_summary_is_fresh(spark, target)
+
+
+def test_late_pages_do_not_overwrite_newer_details(spark, data, target):
+    for condition in ("month(fetched_at) > 7", "month(fetched_at) = 7"):
+        merged = product_details_upsert(spark, share(spark, data, "feed_pages", condition), target)
+    expected = query(data, STATEMENTS["product_details_upsert"])
+    assert sorted_rows(merged.drop("action")) == sorted(row[:-1] for row in expected)
+
+
+def test_a_target_is_repaired_from_its_own_lines(spark, data, target):
+    lines = "id long, order_id long, product_id long, quantity int, unit_price decimal(10,2)"
+    own = small_frame(spark, [(1, 5, 1, 2, Decimal("49.50"))], lines)
+    Warehouse(spark, target).replace({"order_items": own})
+    changes = order_total_repair(spark, data, target)
+    assert sorted_rows(changes.select("order_id", "new_total")) == [(5, 99)]
+
+
+def test_upkeep_survives_a_stop_and_can_be_repeated(spark, data, target, monkeypatch):
+    Warehouse(spark, target).seed(Shop(spark, data).warehouse_tables())
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Warehouse, "publish", stop)
+        warehouse_upkeep(spark, data, target)
+    assert sorted_rows(Warehouse(spark, target).read("orders")) == TABLES["orders"]
+    for _ in range(2):
+        assert_matches_sql(warehouse_upkeep(spark, data, target), STATEMENTS["warehouse_upkeep"], data)
+
+
 def test_an_interrupted_intake_is_finished_and_adds_nobody_twice(spark, data, target, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Warehouse, "append", stop)

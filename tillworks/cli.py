@@ -14,13 +14,19 @@ from tillworks.errors import LoadError
 from tillworks.jobs import Job, all_jobs, jobs_by_area
 from tillworks.plans.loading.build import load_from_files
 from tillworks.plans.loading.feed_jobs import fetch_live_feed
+from tillworks.plans.reports.statements import query_warehouse
 from tillworks.session import build_session
 from tillworks.streaming.csv_ingest import ingest_order_line_files
 from tillworks.streaming.runner import Pace
 
 log = logging.getLogger("tillworks")
 
-_COMMANDS = {"load": load_from_files, "fetch": fetch_live_feed, "ingest": ingest_order_line_files}
+_COMMANDS = {
+    "load": load_from_files,
+    "fetch": fetch_live_feed,
+    "ingest": ingest_order_line_files,
+    "sql": query_warehouse,
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -57,6 +63,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("feed_url", help="address of the paged product feed")
     load.add_argument("target_dir", help="root folder of the warehouse")
     load.add_argument("--database", help="name under which SQL sees the tables")
+    load.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        help="whether quoted text may hold line breaks, as it may by default",
+    )
+
+    sql = commands.add_parser("sql", help="answer a reading statement on a warehouse")
+    sql.add_argument("root", help="root folder of the warehouse")
+    sql.add_argument("statement", help="SQL that names the tables as they are stored")
 
     fetch = commands.add_parser("fetch", help="land the raw pages of the live feed")
     fetch.add_argument("feed_url", help="address of the paged product feed")
@@ -85,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
             type=lambda interval: Pace(interval=interval),
             help="keep a streaming job running, looking for new files this often ('1 minute')",
         )
-    for command in (load, fetch, ingest, run):
+    for command in (load, sql, fetch, ingest, run):
         command.add_argument("--output", help="new folder for the result as Parquet")
     return parser
 

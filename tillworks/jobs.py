@@ -11,6 +11,7 @@ from tillworks.plans.analytics import baskets, customers, estimates, inventory,
 from tillworks.plans.learning import anomalies, buyers, categories, demand, pricing, recommendations
 from tillworks.plans.loading import (
     build,
+    changes,
     enrichment,
     export_jobs,
     feed_jobs,
@@ -19,18 +20,18 @@ from tillworks.plans.loading import (
     roundtrip,
 )
 from tillworks.plans.quality import export_checks, message_checks, order_checks, warehouse_checks
-from tillworks.plans.reports import business, pack
-from tillworks.plans.upkeep import orders, users
+from tillworks.plans.reports import business, pack, statements
+from tillworks.plans.upkeep import inserts, orders, routine, users
 from tillworks.streaming import orders as order_streams
 from tillworks.streaming import products as product_streams
 
 Job = Callable[..., DataFrame]
 
 _MODULES = {
-    "reports": (business, pack),
-    "loading": (build, refresh, quarantine, roundtrip, export_jobs, enrichment, feed_jobs),
+    "reports": (business, pack, statements),
+    "loading": (build, refresh, changes, quarantine, roundtrip, export_jobs, enrichment, feed_jobs),
     "quality": (warehouse_checks, export_checks, message_checks, order_checks),
-    "upkeep": (orders, users),
+    "upkeep": (routine, orders, users, inserts),
     "analytics": (sales, customers, inventory, baskets, estimates),
     "learning": (demand, buyers, recommendations, categories, pricing, anomalies),
     "streaming": (order_streams, product_streams),

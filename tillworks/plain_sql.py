@@ -16,15 +16,21 @@ _PACKAGE = Path(__file__).parent
 
 def all_statements(*more_folders: Path) -> dict[str, str]:
     """The complete statement of each job that has one, by job name."""
-    texts = {
-        path.stem: path.read_text(encoding="utf-8")
-        for folder in (_PACKAGE, *more_folders)
-        for path in sorted(folder.rglob("*.sql"))
-    }
+    texts = _texts(*more_folders)
     parts = {name.lstrip("_"): text for name, text in texts.items()}
     return {name: _complete(text, parts) for name, text in texts.items() if name in parts}
 
 
+def with_parts(statement: str) -> str:
+    """Any statement, together with the shared parts that it names."""
+    return _complete(statement, {name.lstrip("_"): text for name, text in _texts().items()})
+
+
+def _texts(*more_folders: Path) -> dict[str, str]:
+    paths = (path for folder in (_PACKAGE, *more_folders) for path in sorted(folder.rglob("*.sql")))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+
 def _complete(text: str, texts: dict[str, str]) -> str:
     parts = [f"{name} AS MATERIALIZED (\n{texts[name]})" for name in _needs(text, texts)]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{text})" if parts else text

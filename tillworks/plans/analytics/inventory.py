@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import with_order_age
@@ -101,6 +103,42 @@ def stock_cover_days(spark: SparkSession, source: Source, days: int = 90) -> Dat
     )
 
 
+def stock_reorder_plan(
+    spark: SparkSession,
+    source: Source,
+    days: int = 90,
+    delivery_days: int = 14,
+    safety_factor: Fraction = Fraction("1.65"),
+) -> DataFrame:
+    """How many units to order so that stock covers the delivery time and a safety margin.
+
+    Demand is that of the last ``days``, without returns. The margin is ``safety_factor`` standard
+    deviations of the demand during a delivery. A product without details gets no order.
+    """
+    shop = Shop(spark, source)
+    units = F.col("units").cast("decimal(19,0)")
+    demand = (
+        shop.lines.where(F.col("quantity") > 0)
+        .join(with_order_age(shop.orders).where(F.col("age") < days), "order_id")
+        .groupBy("product_id", "order_date")
+        .agg(F.sum("quantity").alias("units"))
+        .groupBy("product_id")
+        .agg(F.sum("units").alias("units"), F.sum(units * units).alias("squares"))
+    )
+    factor, per = Fraction(str(safety_factor)).as_integer_ratio()
+    scatter = F.zeroifnull(days * F.col("squares") - units * units)
+    needs = shop.products.join(demand, "product_id", "left").select(
+        "product_id",
+        F.zeroifnull("units").alias("demand_units"),
+        F.expr(f"({delivery_days} * zeroifnull(units) + {days - 1}) div {days} AS delivery_units"),
+        _root_rounded_up(scatter * (factor**2 * delivery_days), days * per).alias("safety_units"),
+    )
+    short = F.col("delivery_units") + F.col("safety_units") - F.greatest("stock", F.lit(0))
+    order_units = F.when(F.col("stock").isNotNull(), F.greatest(short, F.lit(0)))
+    stocked = needs.join(shop.details, "product_id", "left")
+    return stocked.select(*needs.columns, "stock", order_units.alias("order_units"))
+
+
 def stockout_substitutes(
     spark: SparkSession, source: Source, policy: StockPolicy = DEFAULT_STOCK_POLICY
 ) -> DataFrame:
@@ -134,3 +172,10 @@ def stockout_substitutes(
         substitute["product_id"].alias("substitute_id"),
         substitute["price"].alias("substitute_price"),
     )
+
+
+def _root_rounded_up(square: Column, divisor: int) -> Column:
+    """``sqrt(square) / divisor`` rounded up; whole numbers settle what floating point cannot."""
+    nearest = F.round(F.sqrt(square) / divisor).cast("bigint")
+    root = (nearest * divisor).cast("decimal(19,0)")
+    return nearest + (root * root < square).cast("bigint")

@@ -7,11 +7,12 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillworks.operators.controls import verify_tables
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import small_frame, union_all
 from tillworks.operators.integrity import compared, count_violations, orphans
-from tillworks.schema import TABLES
+from tillworks.schema import DATE, TABLES, TEXT, Field
 from tillworks.session import map_concurrently
 from tillworks.sources.shop import Shop, Source
 from tillworks.storage.warehouse import Version, Warehouse
@@ -34,6 +35,38 @@ def table_counts(spark: SparkSession, source: Source) -> DataFrame:
     return verify_tables(Shop(spark, source).warehouse_tables()).drop("control_total")
 
 
+def warehouse_column_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """The range, distinct values and commonest value of every column, to show placeholders and skew.
+
+    Values are compared exactly and returned as text; of equally common ones the lowest is shown.
+    Each table is scanned once, and its tasks count their own values before anything is shuffled.
+    """
+    shop, column = Shop(spark, source), ["table_name", "column_name"]
+    cells = union_all(
+        shop.table(name).selectExpr(
+            f"'{name}' AS table_name", f"inline(array({', '.join(map(_cell, table.fields))}))"
+        )
+        for name, table in TABLES.items()
+    )
+    value = F.struct("number", "text")
+    profiles = (
+        cells.groupBy(*column, "number", "text")
+        .count()
+        .groupBy(column)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("distinct_values"),
+            F.min(value)["text"].alias("lowest"),
+            F.max(value)["text"].alias("highest"),
+            F.min_by("text", F.struct(-F.col("count"), value)).alias("top_value"),
+            F.max("count").alias("top_count"),
+        )
+    )
+    declared = [(name, own) for name, table in TABLES.items() for own in table.columns]
+    columns = small_frame(spark, declared, "table_name string, column_name string")
+    return columns.join(profiles, column, "left").fillna(0)
+
+
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored row whose parent is missing, once for each foreign key that fails."""
     tables = Shop(spark, source).warehouse_tables()
@@ -97,6 +130,15 @@ def orphan_cascade(spark: SparkSession, source: Source, target_dir: str | None =
     )
 
 
+def _cell(field: Field) -> str:
+    """A value as ``text``, with the whole ``number`` that orders it if it is not text itself."""
+    number = {TEXT: "NULL", DATE: f"unix_date({field.name})"}.get(field.type, field.name)
+    if isinstance(field.type, DecimalType):
+        number += f" * {10**field.type.scale}"
+    value = f"bigint({number}) AS number, string({field.name}) AS text"
+    return f"struct('{field.name}' AS column_name, {value})"
+
+
 def _stage_by_fate(
     warehouse: Warehouse, shop: Shop, staged_parents: dict[str, Version], name: str
 ) -> Version:
