@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import STATEMENTS, assert_matches_sql, generate_shop
 from tillworks.jobs import all_jobs
@@ -16,7 +17,7 @@ def data(tmp_path_factory):
         shipping_regions="SELECT 'QM', 'North', 'NEAR', 2",
         categories="SELECT n, 's' || n, 'c' FROM range(5) AS t(n)",
         users="SELECT n, 'u', 'e' || n, 'QM', '2023-01-01' FROM range(3000) AS t(n)",
-        products="SELECT n, 'p', 1 + n % 90, n % 6 FROM range(3000) AS t(n)",
+        products="SELECT n, 'p p' || n, 1 + n % 90, n % 6 FROM range(3000) AS t(n)",
         product_details="SELECT n, n % 50, n % 6, 1 FROM range(3000) AS t(n)",
         orders="""
             SELECT n, if(n % 3 = 0, 7, hash(n) % 3100), DATE '2024-01-01' + (n % 200)::INT, n
@@ -27,6 +28,16 @@ def data(tmp_path_factory):
                 1 + n % 4, hash('c' || n) % 9000
             FROM range(60000) AS t(n)
         """,
+        incoming_users="""
+            SELECT n, '2025-07-01 00:00:00', if(n % 3 = 0, 5000, 0), md5(n::VARCHAR),
+                if(n % 3 = 1, 'same', 'new' || n), 'QM', '2025-01-01'
+            FROM range(9000) AS t(n)
+        """,
+        export_lines="""
+            SELECT 1, n, 1, 'users',
+                if(n = 1, 'id,name,email,country_code,created_at', n || ',u,e,QM,2024-01-01')
+            FROM range(1, 30001) AS t(n)
+        """,
     )
 
 
@@ -59,3 +70,32 @@ def test_hot_keys_are_summed_before_the_join_or_split_in_it(spark, data, capsys,
     assert_matches_sql(result, STATEMENTS[name], data)
     result.explain()
     assert capsys.readouterr().out.count("skew=true") == hot_joins
+
+
+@pytest.mark.parametrize(
+    ("name", "hot_key"),
+    [
+        ("product_category_prediction", "clue"),
+        ("product_recommendations", "chart"),
+        ("user_intake", "_compared"),
+        ("csv_scan_users", "file_id"),
+    ],
+)
+def test_jobs_of_several_steps_split_their_hot_key(spark, data, capsys, monkeypatch, name, hot_key):
+    write = DataFrameWriter.parquet
+
+    def explained(frame):
+        frame.toArrow()
+        frame.explain()
+        return frame
+
+    def explain_and_write(writer, path):
+        explained(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    result = explained(all_jobs()[name](spark, data))
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], data)
+    split = [line for line in capsys.readouterr().out.splitlines() if "skew=true" in line]
+    assert any(hot_key in line for line in split)

@@ -18,8 +18,6 @@ from tillworks.sources.shop import Shop, Source
 from tillworks.storage.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# Every product has this clue, so that one with only unseen words still gets a prediction.
-_ANY_PRODUCT = "*"
 # A clue counts as if it had also been seen on this many products of the catalog's usual mix.
 _SMOOTHING = 8.0
 
@@ -46,8 +44,8 @@ def _with_clues(products: DataFrame) -> DataFrame:
     """Add ``clues``: the name's distinct words in lower case, and a logarithmic price band."""
     splitter = RegexTokenizer(inputCol="product_name", outputCol="words", pattern=_WORD, gaps=False)
     band = F.floor(2 * F.log1p(F.greatest("price", F.lit(0))))
-    other_clues = F.array(F.format_string("price %d", band), F.lit(_ANY_PRODUCT))
-    return splitter.transform(products).withColumn("clues", F.array_union("words", other_clues))
+    price_clue = F.array(F.format_string("price %d", band))
+    return splitter.transform(products).withColumn("clues", F.array_union("words", price_clue))
 
 
 def _best_categories(products: DataFrame) -> DataFrame:
@@ -58,19 +56,25 @@ def _best_categories(products: DataFrame) -> DataFrame:
         .groupBy("clue", F.col("known_category_id").alias("category_id"))
         .agg(F.count("*").alias("seen"))
     )
-    sizes = counts.where(F.col("clue") == _ANY_PRODUCT).select(
-        "category_id", F.col("seen").alias("size")
+    examples = products.where(F.col("known_category_id").isNotNull())
+    sizes = materialize(examples.groupBy("known_category_id").count().toDF("category_id", "size"))
+    # Without evidence the largest category wins, or the second once a product leaves its own.
+    largest = sizes.orderBy(F.desc("size"), F.desc("category_id")).limit(2)
+    largest = largest.agg(F.collect_list(F.struct("category_id", "size"))).scalar()
+    by_size = products.withColumn("largest", largest).select(
+        "product_id", "known_category_id", F.inline("largest")
     )
     own = F.col("category_id").eqNullSafe(F.col("known_category_id")).cast("int")
     is_example = F.col("known_category_id").isNotNull().cast("int")
     prior = (F.col("size") - own) / (sizes.agg(F.sum("size")).scalar() - is_example)
     evidence = F.log1p((F.col("seen") - own) / (_SMOOTHING * F.col("prior")))
     # Rounding keeps the order of a floating-point sum from deciding a tie.
-    score = F.round(F.log(F.first("prior")) + F.sum(evidence), 9)
+    score = F.round(F.log(F.first("prior")) + F.zeroifnull(F.sum(evidence)), 9)
     best = F.max_by("category_id", F.struct("score", "category_id"))
     return (
         clues.join(materialize(counts.join(sizes, "category_id")), "clue")
-        .where(F.col("seen") > own)
+        .unionByName(by_size, allowMissingColumns=True)
+        .where(F.coalesce("seen", "size") > own)
         .withColumn("prior", prior)
         .groupBy("product_id", "category_id")
         .agg(score.alias("score"))

@@ -1,7 +1,8 @@
 """Forecasting each product's units for the next four weeks.
 
 One regression for the whole catalog learns how to blend a product's recent, quarterly and yearly
-rates of sale. Most products sell too little for a model of their own.
+rates of sale, from every period of every product between its first sale and the cut-off. Most
+products sell too little for a model of their own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from tillworks.storage.scratch import materialize
 
 # Time is counted backwards in periods of one forecast horizon; period 0 is held out.
 _RATE_PERIODS = {"recent": 1, "quarterly": 3, "yearly": 13}
-_TRAINING_PERIODS = (1, 2, 3)
 
 
 def demand_forecast(
@@ -33,18 +33,20 @@ def demand_forecast(
     history = materialize(
         shop.lines.where(F.col("quantity") > 0)
         .join(with_order_age(shop.orders), "order_id")
-        .withColumn("period", F.floor(F.col("age") / horizon_days))
+        .groupBy("product_id", F.floor(F.col("age") / horizon_days).alias("period"))
+        .agg(F.sum("quantity").alias("units"))
         .groupBy("product_id")
         .agg(
             F.max("period").alias("first_period"),
-            _example(0).alias("held_out"),
-            F.array([_example(period) for period in _TRAINING_PERIODS]).alias("training"),
+            # The calendar bounds the number of a product's periods.
+            F.map_from_entries(F.collect_list(F.struct("period", "units"))).alias("sales"),
         )
         .where(F.col("first_period") > 0)
         .join(shop.products.select("product_id"), "product_id")
-    )
-    examples = history.select("first_period", F.inline("training"))
-    weights = _learn_blend(examples.where(F.col("first_period") > F.col("target_period")))
+    ).withColumn("held_out", _example(F.lit(0)))
+    periods = history.withColumn("period", F.explode(F.sequence(F.lit(1), "first_period")))
+    examples = periods.where("period < first_period").select(_example(F.col("period")).alias("one"))
+    weights = _learn_blend(examples.select("one.*"))
     blend = sum(F.col(f"held_out.{rate}") * weight for rate, weight in weights.items())
     forecast = F.greatest(blend, F.lit(0.0))
     forecasts = history.join(shop.details, "product_id", "left").select(
@@ -59,18 +61,17 @@ def demand_forecast(
     return published.drop("repeat_units")
 
 
-def _example(period: int) -> Column:
+def _example(period: Column) -> Column:
     """A product's units in ``period``, with its mean units per period in the times before it."""
 
-    def units(first: int, last: int) -> Column:
-        return F.sum(F.when(F.col("period").between(first, last), F.col("quantity")).otherwise(0))
+    def units(periods_earlier: int) -> Column:
+        return F.coalesce(F.col("sales")[period + periods_earlier], F.lit(0))
 
     rates = [
-        (units(period + 1, period + length) / length).alias(name)
+        (sum(map(units, range(1, length + 1))) / length).alias(name)
         for name, length in _RATE_PERIODS.items()
     ]
-    target = units(period, period).alias("units")
-    return F.struct(F.lit(period).alias("target_period"), target, *rates)
+    return F.struct(period.alias("period"), units(0).alias("units"), *rates)
 
 
 def _learn_blend(examples: DataFrame) -> dict[str, float]:
@@ -79,7 +80,8 @@ def _learn_blend(examples: DataFrame) -> dict[str, float]:
         return {"recent": 1.0}
     rates = list(_RATE_PERIODS)
     # Counts scatter more the larger they are; unweighted, the best seller would decide the fit.
-    weighted = examples.withColumn("weight", 1 / (1 + F.col("yearly")))
+    # Old periods count less, or a shop's early growth would be projected onto today.
+    weighted = examples.withColumn("weight", 1 / (1 + F.col("yearly")) / F.col("period") ** 2)
     regression = LinearRegression(labelCol="units", weightCol="weight", fitIntercept=False)
     assembler = VectorAssembler(inputCols=rates, outputCol="features")
     model = regression.fit(assembler.transform(weighted))
