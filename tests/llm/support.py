@@ -61,7 +61,9 @@ def overlapping_texts(seed: int, vocabulary: int) -> list[str | None]:
     for _ in range(60):
         texts.append(edited(chance, chance.choice(texts), chance.randrange(4)))
     for _ in range(30):
-        texts.append(prose(chance, chance.randrange(25)) + passage + prose(chance, chance.randrange(5)))
+        texts.append(
+            prose(chance, chance.randrange(25)) + passage + prose(chance, chance.randrange(5))
+        )
     texts += [prose(chance, period) * (70 // period + 1) for period in (2, 7, 18, 19, 20, 21, 40)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, texts[0].upper()]
     chance.shuffle(texts)

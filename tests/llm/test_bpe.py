@@ -35,7 +35,9 @@ def assert_encodes_like_the_library(texts):
 
 def test_random_mixes_of_spaces_contractions_and_special_tokens():
     chance = random.Random(3)
-    parts = [*"   ''\n\t\r\x1c\x85\xa0\u2003stmdlS1²é漢😀!.\x00", "re", "ve", "ll", "aaa", "===", "the"]
+    parts = [
+        *"   ''\n\t\r\x1c\x85\xa0\u2003stmdlS1²é漢😀!.\x00", "re", "ve", "ll", "aaa", "===", "the"
+    ]
     parts += ["<|endoftext|>", "<|endof", "text|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(20_000)]
     assert_encodes_like_the_library(texts)
@@ -44,7 +46,9 @@ def test_random_mixes_of_spaces_contractions_and_special_tokens():
 def test_every_kind_of_character():
     codes = [code for code in range(0x32400) if not 0xD800 <= code < 0xE000]
     blocks = (codes[start : start + 500] for start in range(0, len(codes), 500))
-    assert_encodes_like_the_library(["".join(f"{chr(code)}'s" for code in block) for block in blocks])
+    assert_encodes_like_the_library(
+        ["".join(f"{chr(code)}'s" for code in block) for block in blocks]
+    )
 
 
 @pytest.mark.parametrize("texts", [[""], ["", ""], ["a"], [" "], ["'"]])
@@ -85,6 +89,8 @@ def test_sample_documents(spark):
     expected = []
     for row in sample_table("documents"):
         ids = library_ids(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
+        digests = (
+            sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"])
+        )
         expected.append((row["doc_id"], len(ids), *digests))
     assert sorted_rows(token_round_trip(spark, sample_data("sf0.01"))) == sorted(expected)

@@ -17,7 +17,9 @@ from tillworks.operators.frames import small_frame
 
 
 def turns(spark, given):
-    return small_frame(spark, given, "conv_id long, turn int, role string, text string").repartition(3)
+    return small_frame(
+        spark, given, "conv_id long, turn int, role string, text string"
+    ).repartition(3)
 
 
 def read_back(examples, template=DEFAULT_TEMPLATE):
@@ -48,7 +50,9 @@ def test_unanswered_turns_are_kept_without_a_loss_unless_unwanted(spark):
 @pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, ChatTemplate("<s>", "[INST]", "</s>", ())])
 def test_texts_cannot_forge_turns_and_read_back_exactly(spark, template):
     chance = random.Random(1)
-    parts = ["<", "\\", "|im_end|>", "|im_start|>", "|im_sep|>", "/s>", "s>", "[", "INST]", "\n", "$1"]
+    parts = [
+        "<", "\\", "|im_end|>", "|im_start|>", "|im_sep|>", "/s>", "s>", "[", "INST]", "\n", "$1"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(400)]
     given = [(no, turn, *said) for no, text in enumerate(texts) for turn, said in _exchange(text)]
     examples = expand_replies(turns(spark, given), template)
@@ -67,7 +71,9 @@ def test_a_template_that_escaping_cannot_protect_is_refused():
 
 def test_nulls_ties_and_repeated_rows(spark):
     given = [(None, None, "assistant", None), (None, 1, None, "x"), *[(None, 1, "user", "q")] * 2]
-    examples = expand_replies(with_clashing_columns(turns(spark, given)).withColumn("body", F.lit(1)))
+    examples = expand_replies(
+        with_clashing_columns(turns(spark, given)).withColumn("body", F.lit(1))
+    )
     assert read_back(examples) == [(None, [("", "x"), *[("user", "q")] * 2, ("assistant", "")], "")]
     assert expand_replies(turns(spark, [])).isEmpty()
 

@@ -52,7 +52,9 @@ def test_differences_equal_those_of_the_sets(spark):
 
 def test_the_table_grows_with_the_difference_and_not_with_the_text(spark):
     long = numbered(range(20_000))
-    near, far = compared(spark, [(long, numbered(range(1, 20_001))), (long, numbered(range(9_000)))])
+    near, far = compared(
+        spark, [(long, numbered(range(1, 20_001))), (long, numbered(range(9_000)))]
+    )
     assert (near.n_cells, len(near.removed), len(near.added)) == (24, 1, 1)
     assert 11_000 == len(far.removed) < far.n_cells < 6 * 11_000
 

@@ -32,7 +32,7 @@ def all_pairs(texts, n_words, similarity):
         sets.append({tuple(split[at : at + n_words]) for at in starts})
     least = Fraction(str(similarity))
     linked = [
-        {no for no, other in enumerate(sets) if one and len(one & other) >= least * len(one | other)}
+        {no for no, two in enumerate(sets) if one and len(one & two) >= least * len(one | two)}
         for one in sets
     ]
     results = []
@@ -66,18 +66,24 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     texts = ["a b c d e f g h i", "A b c d e f g h i j", "a b c d e f g h"]
     texts += [long, long + "x", long + " ".join(map(str, range(1000)))]
     found = link_near_duplicates(documents(spark, list(enumerate(texts))), 1, 0.9)
-    assert [row[1] for row in sorted_rows(found.select("doc_id", "component_id"))] == [0, 0, 2, 3, 3, 5]
+    assert [
+        row[1] for row in sorted_rows(found.select("doc_id", "component_id"))
+    ] == [0, 0, 2, 3, 3, 5]
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    given = [(None, "a"), (4, "a"), (4, "a"), (4, "b"), (None, "c"), (None, "C"), (5, None), (6, "")]
+    given = [
+        (None, "a"), (4, "a"), (4, "a"), (4, "b"), (None, "c"), (None, "C"), (5, None), (6, "")
+    ]
     docs = with_clashing_columns(documents(spark, given)).withColumn("is_first", F.lit(False))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_clashing_columns_survive(kept.collect())
     expected = [(None, "c"), (4, "a"), (4, "b"), (5, None), (6, "")]
     assert sorted_rows(kept.select("doc_id", F.lower("text"))) == expected
-    linked = link_near_duplicates(docs).where("text = 'a'").select("doc_id", "component_id", "n_links")
+    linked = link_near_duplicates(docs).where("text = 'a'").select(
+        "doc_id", "component_id", "n_links"
+    )
     assert sorted_rows(linked) == [(None, 4, 2), (4, 4, 2), (4, 4, 2)]
 
 

@@ -48,8 +48,12 @@ def textbook_bits(training, text, order):
     data, bits = b"\xff" * order + text.encode(), 0.0
     for at in range(order, len(data)):
         excluded = set()
-        for counts in filter(None, (seen[data[at - length : at]] for length in range(order, -1, -1))):
-            total = sum(count for byte, count in counts.items() if byte not in excluded) + len(counts)
+        for counts in filter(
+            None, (seen[data[at - length : at]] for length in range(order, -1, -1))
+        ):
+            total = sum(
+                count for byte, count in counts.items() if byte not in excluded
+            ) + len(counts)
             bits += math.log2(total / (counts[data[at]] or len(counts)))
             if counts[data[at]]:
                 break
@@ -64,7 +68,9 @@ def test_code_lengths_are_exact_across_blocks(spark, monkeypatch, order):
     model = trained(spark, order=order)
     monkeypatch.setattr(language, "_BLOCK_BYTES", 7)
     texts = ["", "the hat", "", "der Hut 😀 saß", "\x00q", "the cat sat on the mat" * 3, ""]
-    training = {name: [text for lang, text in LABELLED if lang == name and text] for name in ("de", "en")}
+    training = {
+        name: [text for lang, text in LABELLED if lang == name and text] for name in ("de", "en")
+    }
     assert list(model.trees) == list(training)
     expected = [[textbook_bits(own, text, order) for own in training.values()] for text in texts]
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected)

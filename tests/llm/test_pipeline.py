@@ -52,7 +52,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
 
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = small_frame(spark, [(1, "words", None, "a", 5), (2, "12", None, "a", 2)], COLUMNS)
-    assert sorted_rows(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")) == [(1,)]
+    assert sorted_rows(
+        corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id")
+    ) == [(1,)]
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

@@ -37,11 +37,14 @@ def measures(text):
     repeats = {at + step for at, one in enumerate(windows) if counts[one] > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(split) < 50 or 2 * len(repeats) > len(split)
-    return [len(split), len("".join(split)), symbols, len(lines) - len(set(lines)), len(repeats), failed]
+    dup_lines = len(lines) - len(set(lines))
+    return [len(split), len("".join(split)), symbols, dup_lines, len(repeats), failed]
 
 
 def test_measures_of_odd_and_long_texts(spark):
-    texts = [*overlapping_texts(1, 4), "a#\n \na#\n \na# \n<*>", prose(random.Random(1), 200_000, 90)]
+    texts = [
+        *overlapping_texts(1, 4), "a#\n \na#\n \na# \n<*>", prose(random.Random(1), 200_000, 90)
+    ]
     docs = with_clashing_columns(hosted(spark, [(None, text, None) for text in texts]))
     found = judge_documents(docs.withColumn("KEPT", F.lit("replaced"))).collect()
     assert Counter(row.text for row in found) == Counter(texts)

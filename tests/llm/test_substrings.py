@@ -49,14 +49,18 @@ def test_null_and_repeated_ids(spark):
     given = [(None, "x\ty a b c\nz"), (1, "a b c"), (1, "a b c"), (2, "p q r"), (2, "p  q r")]
     found = remove_repeated_passages(with_clashing_columns(documents(spark, given)), window=3)
     assert_clashing_columns_survive(found.collect())
-    assert sorted_rows(found.select("doc_id", "n_removed")) == [(None, 3), (1, 0), (1, 0), (2, 0), (2, 3)]
+    assert sorted_rows(found.select("doc_id", "n_removed")) == [
+        (None, 3), (1, 0), (1, 0), (2, 0), (2, 3)
+    ]
     assert found.where("doc_id IS NULL").first().text == "x\ty z"
 
 
 def test_the_end_of_a_very_long_text(spark):
     chance = random.Random(9)
     passage = " ".join(map(str, range(25)))
-    docs = documents(spark, [(1, passage), (2, prose(chance, 400_000) + "x" * 10**6 + " " + passage)])
+    docs = documents(
+        spark, [(1, passage), (2, prose(chance, 400_000) + "x" * 10**6 + " " + passage)]
+    )
     assert sorted_rows(remove_repeated_passages(docs).select("n_removed")) == [(0,), (25,)]
 
 

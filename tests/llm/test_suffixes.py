@@ -1,4 +1,4 @@
-"""Bucket-pointer refinement against plain sorting, and the removal against counting every string."""
+"""Bucket-pointer refinement against plain sorting, and removal against counting every string."""
 
 from __future__ import annotations
 
@@ -38,7 +38,9 @@ def every_string(texts, length):
 def assert_equal_to_every_string(docs, length, **options):
     found = remove_repeated_bytes(docs, length, **options).collect()
     assert len(found) == docs.count()
-    results = [(row.n_bytes, row.n_removed, len(row.removed_spans), row.kept_bytes) for row in found]
+    results = [
+        (row.n_bytes, row.n_removed, len(row.removed_spans), row.kept_bytes) for row in found
+    ]
     assert results == list(every_string([row.text for row in found], length))
     return found
 
@@ -60,7 +62,9 @@ def test_suffixes_are_sorted_and_bucketed(depth, alphabet):
     [(200, 5000, 2048), (200, 5000, 2), (200, 2, 5), (37, 3, 1), (1, 9, 50)],
 )
 def test_equal_to_every_string(spark, length, vocabulary, excerpts_per_shard):
-    texts = overlapping_texts(length, vocabulary) + ["x" * 200, "y" * 201, "uv" * 100 + "u", "ok" * 101]
+    texts = overlapping_texts(length, vocabulary) + [
+        "x" * 200, "y" * 201, "uv" * 100 + "u", "ok" * 101
+    ]
     docs = documents(spark, list(enumerate(texts)))
     assert_equal_to_every_string(docs, length, excerpts_per_shard=excerpts_per_shard)
 

@@ -37,7 +37,8 @@ def invented_urls(chance, count):
 
     for _ in range(count):
         page = f"{noise('aeinrst', 4, 12)}/{chance.randrange(3000)}"
-        yield f"https://{noise('aeinrst', 4, 14)}.{chance.choice(['test', 'example'])}/{page}", "allow"
+        name = noise("aeinrst", 4, 14)
+        yield f"https://{name}.{chance.choice(['test', 'example'])}/{page}", "allow"
         host = noise(string.ascii_lowercase + string.digits, 5, 16)
         query = "&".join(["id=7"] * chance.randrange(4))
         yield f"https://{host}.{chance.choice(['test', 'invalid'])}/{page}?{query}", "block"

@@ -177,7 +177,8 @@ class Words:
         """A 64-bit hash of every word, summed over its blocks of eight bytes."""
         blocks = (self.stops - self.starts + 7) >> 3
         first_blocks = offsets_of(blocks)
-        at = 8 * np.arange(first_blocks[-1]) + np.repeat(self.starts - 8 * first_blocks[:-1], blocks)
+        shifts = np.repeat(self.starts - 8 * first_blocks[:-1], blocks)
+        at = 8 * np.arange(first_blocks[-1]) + shifts
         left = np.repeat(self.stops, blocks) - at
         content = octets(self.data)[at] >> (8 * np.maximum(8 - left, 0)).view(np.uint64)
         return np.add.reduceat(mix(content + left.view(np.uint64) * _GOLDEN), first_blocks[:-1])

@@ -48,7 +48,9 @@ class BytePairCodec:
         self._tokens = pa.array([spelling.get(number, b"") for number in range(self._size + 1)])
         self._byte_ids = np.array([vocabulary[bytes([byte])] for byte in range(256)], np.int32)
 
-        ids = [[vocabulary[token] for token in (left, right, left + right)] for left, right in merges]
+        ids = [
+            [vocabulary[token] for token in (left, right, left + right)] for left, right in merges
+        ]
         left, right, self._merged_ids = np.array(ids, np.int32).reshape(-1, 3).T
         keys = self._pair_key(left, right)
         by_key = np.argsort(keys)
@@ -86,7 +88,8 @@ class BytePairCodec:
         edges = word_edges(data, offsets, self._special)
         words = binary_array(data, edges).dictionary_encode()
         encoded = self._encode_words(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(edges, offsets)]
+        first_words = np.searchsorted(edges, offsets)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The inverse of ``encode``. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -174,12 +177,11 @@ def decoded(ids: Column, codec: BytePairCodec) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return pa.concat_arrays(
-            [
-                codec.decode(lists[rows].flatten().fill_null(-1).to_numpy(), offsets_of(sizes[rows]))
-                for rows in slices_of(sizes, _DECODED_AT_ONCE)
-            ]
+        parts = (
+            (lists[rows].flatten().fill_null(-1).to_numpy(), offsets_of(sizes[rows]))
+            for rows in slices_of(sizes, _DECODED_AT_ONCE)
         )
+        return pa.concat_arrays([codec.decode(*part) for part in parts])
 
     return decode(ids)
 
@@ -211,5 +213,7 @@ def _is_plain_byte_level(described: dict) -> bool:
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or described["normalizer"])
         and not any(model.get(option) for option in model_options)
-        and not any(added[option] for added in described["added_tokens"] for option in token_options)
+        and not any(
+            added[option] for added in described["added_tokens"] for option in token_options
+        )
     )

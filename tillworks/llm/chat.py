@@ -32,7 +32,9 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         openers = {control[:1] for control in self._controls} | {"\\"}
         if any(len(control) < 2 or openers & set(control[1:]) for control in self._controls):
-            raise ValueError("control strings must start with a character found inside none of them")
+            raise ValueError(
+                "control strings must start with a character found inside none of them"
+            )
 
     def render(self, role: Column, text: Column) -> Column:
         """One turn, from a role and a text that are escaped already."""
@@ -52,7 +54,9 @@ class ChatTemplate:
 
         def fields(parts: Column) -> Column:
             text = F.left(parts[1], F.length(parts[1]) - len(self.turn_end))
-            return F.struct(self.unescape(parts[0]).alias("role"), self.unescape(text).alias("text"))
+            return F.struct(
+                self.unescape(parts[0]).alias("role"), self.unescape(text).alias("text")
+            )
 
         turns = F.array_remove(F.split(formatted, re.escape(self.turn_start)), "")
         return F.transform(turns, lambda turn: let(F.split(turn, re.escape(self.role_end)), fields))
@@ -77,9 +81,9 @@ def expand_replies(
 ) -> DataFrame:
     """One example per assistant turn, with all earlier turns as context and that reply trainable.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. An example
-    has ``conv_id``, ``n_turns``, ``is_last``, the formatted ``text`` and its loss mask, which covers
-    the code points from ``loss_start`` (counted from 0) up to ``loss_stop``. With
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. An
+    example has ``conv_id``, ``n_turns``, ``is_last``, the formatted ``text`` and its loss mask,
+    which covers the code points from ``loss_start`` (counted from 0) up to ``loss_stop``. With
     ``keep_unanswered``, a conversation that does not end in a reply gets a last example with an
     empty mask, so that no turn is lost.
 
@@ -129,7 +133,7 @@ def _placed_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _conversations(placed: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Each conversation's whole ``text``, of which every example is a prefix, and its ``endings``."""
+    """Each conversation's ``text``, of which every example is a prefix, and its ``endings``."""
     ends_example = F.col("is_reply") | (F.col("ending.is_last") & F.lit(keep_unanswered))
     in_order = F.sort_array(F.collect_list(F.struct("ending.n_turns", "rendered")))
     return placed.groupBy("conv_id").agg(

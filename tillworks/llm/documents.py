@@ -64,7 +64,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, computing it once per row even if they are filtered."""
+    """Add the fields of a struct as columns, computing it only once even if they are filtered."""
     fields = F.inline(F.array(record))
     return rows.select(*map(column, _others(rows, rows.select(fields).columns)), fields)
 

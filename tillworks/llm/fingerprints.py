@@ -50,7 +50,9 @@ def fingerprint_text(sketched: Column) -> Column:
     """The filled cells of a fingerprint as ``cell:count:digests:checks`` in hex; ``-`` for none."""
 
     def spell(cell: Column) -> Column:
-        return F.concat_ws(":", *(F.hex(cell[name]) for name in ("cell", "count", "digest", "check")))
+        return F.concat_ws(
+            ":", *(F.hex(cell[name]) for name in ("cell", "count", "digest", "check"))
+        )
 
     spelled = F.lower(F.array_join(F.transform(sketched["cells"], spell), ","))
     return F.when(F.size(sketched["cells"]) > 0, spelled).otherwise("-")
@@ -59,8 +61,9 @@ def fingerprint_text(sketched: Column) -> Column:
 def difference(old: Column, new: Column) -> Column:
     """What two fingerprints differ in, found by subtracting and peeling their sketches.
 
-    The struct has the digests ``removed`` and ``added``, the ``n_cells`` of the table that sufficed,
-    and ``likeness``, the Jaccard similarity of the paragraphs, which is 1 for two empty texts.
+    The struct has the digests ``removed`` and ``added``, the ``n_cells`` of the table that
+    sufficed, and ``likeness``, the Jaccard similarity of the paragraphs, which is 1 for two empty
+    texts.
     """
 
     def attempt(state: Column, width: Column) -> Column:
@@ -72,7 +75,9 @@ def difference(old: Column, new: Column) -> Column:
 
     def report(state: Column) -> Column:
         def side(count: int) -> Column:
-            return F.sort_array(F.filter(state["found"], lambda one: one["count"] == count)["digest"])
+            return F.sort_array(
+                F.filter(state["found"], lambda one: one["count"] == count)["digest"]
+            )
 
         n_old, stuck = F.size(old["digests"]), F.size(state["cells"]) > 0
         likeness = F.try_divide(n_old - F.size(side(1)), n_old + F.size(side(-1)))

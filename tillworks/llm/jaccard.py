@@ -108,9 +108,10 @@ def _components(
 def _documents(texts: DataFrame, n_words: int, threshold: Threshold) -> DataFrame:
     """Each document's set and number of ``rows``, and whether the set provably has no partner.
 
-    A set's head is its lowest tokens: as many as a partner may lack, and some to spare. The heads of
-    linked sets have at least the smaller of their spares in common. So a set whose head has fewer
-    tokens that occur in any other head ``is_loner``, which takes only a part of the tokens to see.
+    A set's head is its lowest tokens: as many as a partner may lack, and some to spare. The heads
+    of linked sets have at least the smaller of their spares in common. So a set whose head has
+    fewer tokens that occur in any other head ``is_loner``, which takes only a part of the tokens to
+    see.
     """
 
     def spare(size: Column) -> Column:
@@ -168,7 +169,7 @@ def _all_links(sets: DataFrame, threshold: Threshold, group_tokens: int) -> Data
 
 
 def _connecting_links(sets: DataFrame, threshold: Threshold, group_tokens: int) -> DataFrame:
-    """The ``component`` of the linked sets: first within families, then between what is still apart."""
+    """The ``component`` of the linked sets: within families, then between what is still apart."""
     groups = build_groups(sets, threshold, group_tokens)
     pairs = pairs_within_groups(groups).union(pairs_with_leaders(groups))
     within = _connected(open_groups(groups, pairs, threshold))

@@ -105,9 +105,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
 
-    Rows with a null or ``und`` label, or without text, teach nothing; repeated rows count each time.
-    The languages share ``max_grams`` counts equally, which bounds the model. A language with more
-    loses its rarest grams, so its tree is deep only where the data is dense.
+    Rows with a null or ``und`` label, or without text, teach nothing; repeated rows count each
+    time. The languages share ``max_grams`` counts equally, which bounds the model. A language with
+    more loses its rarest grams, so its tree is deep only where the data is dense.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -170,7 +170,7 @@ def _summed(counts: DataFrame, *key: str) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams down to the lowest count that fits; a kept gram's tails are kept too."""
+    """Each language's grams down to the lowest count that fits; their tails are among them."""
     share = max_grams // max(counts.select("lang").distinct().count(), 1)
     so_far = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
     floors = (
@@ -203,13 +203,16 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     per_gram = pa.concat_tables(counts).group_by(["lang", "gram"], use_threads=False)
-    return per_gram.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
+    totals = per_gram.aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Block by block: the gram that ends at each byte, the rows met, and where each one begins."""
     lead_in = bytes([_BEFORE_TEXT] * (order + 1))
-    data, offsets = flat_bytes(pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, lead_in))
+    data, offsets = flat_bytes(
+        pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, lead_in)
+    )
     for start in range(0, len(data) - order, _BLOCK_BYTES):
         stop = min(start + _BLOCK_BYTES, len(data) - order)
         grams = octets(data[start : stop + order])[: stop - start] >> np.uint64(8 * (7 - order))

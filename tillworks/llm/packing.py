@@ -60,9 +60,9 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, going by its ``length``.
 
-    Offsets start at 0 and leave no gaps. Every row is placed, repeated ones too, and pieces of equal
-    length are interchangeable. A length that is null or not between 1 and ``max_tokens`` has no
-    place, and gets nulls. An empty table gives an empty result; other columns pass through.
+    Offsets start at 0 and leave no gaps. Every row is placed, repeated ones too, and pieces of
+    equal length are interchangeable. A length that is null or not between 1 and ``max_tokens`` has
+    no place, and gets nulls. An empty table gives an empty result; other columns pass through.
     """
     row_no = unused_prefix(pieces) + "row_no"
     pieces = materialize(pieces.withColumn(row_no, F.monotonically_increasing_id()))

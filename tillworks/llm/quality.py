@@ -67,8 +67,8 @@ def text_measures(text: Column) -> Column:
     """A struct of the counts that the rules look at.
 
     ``word_chars`` are the code points in words, ``n_lines`` the lines with a word, ``n_dup_lines``
-    those equal to an earlier one, and ``n_repeat_words`` the words inside any three-word window that
-    occurs more than once.
+    those equal to an earlier one, and ``n_repeat_words`` the words inside any three-word window
+    that occurs more than once.
     """
 
     def measure(split: Column) -> Column:
@@ -90,8 +90,9 @@ def text_measures(text: Column) -> Column:
 def estimate_prior(hosts: DataFrame) -> BetaPrior:
     """Fit a beta prior to the hosts' ``failures`` among ``documents`` by the method of moments.
 
-    Every host counts once, so that a huge one does not set the prior. The spread of the rates beyond
-    sampling noise gives the weight, which stays between two documents and the mean host size.
+    Every host counts once, so that a huge one does not set the prior. The spread of the rates
+    beyond sampling noise gives the weight, which stays between two documents and the mean host
+    size.
     """
     rate = F.col("failures") / F.col("documents")
     mean, spread, noise, mean_size = hosts.agg(

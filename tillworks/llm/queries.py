@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, with digests in place of long texts."""
+"""Each operator applied to a whole table of a corpus folder, with digests for long texts."""
 
 from __future__ import annotations
 
@@ -112,7 +112,9 @@ def repeated_byte_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     codec = BytePairCodec.from_file(folder=tokenizer_dir)
     pieces = cut_into_pieces(_documents(spark, data_dir), codec)

@@ -54,8 +54,8 @@ class Threshold:
 def with_shingles(rows: DataFrame, n_words: int) -> DataFrame:
     """Replace the non-null ``text`` by its ``tokens``, their number ``size`` and their ``digest``.
 
-    Tokens are the ascending, distinct 64-bit hashes of each ``n_words`` consecutive words, with A to
-    Z in lower case. A text with fewer words has one token for all of them; one without has none.
+    Tokens are the ascending, distinct 64-bit hashes of each ``n_words`` consecutive words, with A
+    to Z in lower case. A text with fewer words has one token for all of them; one without has none.
     """
     others = rows.drop("text").schema
     names = others.names

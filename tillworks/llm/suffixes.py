@@ -69,8 +69,8 @@ def remove_repeated_bytes(
 
     Adds ``kept_bytes``, the text without them, and ``n_bytes``, ``n_removed`` and the maximal
     ``removed_spans``. All occurrences go, overlapping ones too, and a cut may fall inside a
-    character. Matches never cross documents. ``excerpts_per_shard`` bounds what a task sorts at once
-    and does not change the result.
+    character. Matches never cross documents. ``excerpts_per_shard`` bounds what a task sorts at
+    once and does not change the result.
 
     A null text is empty, and a long one is processed whole. Ids may be null or repeated. A repeated
     row is one more copy of its text. An empty table gives an empty result.

@@ -1,4 +1,4 @@
-"""URL filtering: explicit rules first, and gradient-boosted trees for the URLs that no rule fits."""
+"""URL filtering: explicit rules first, and gradient-boosted trees where no rule fits."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ class UrlModel:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the longest ``rule`` that fits and its verdict.
+    """Add the ``host`` and ``path`` of each ``url``, the longest fitting ``rule`` and its verdict.
 
     A URL that is null or lacks ``://`` has an empty host and path. Of equally long rules the first
     wins. Where none fits, ``rule`` and ``verdict`` are null.
@@ -75,7 +75,9 @@ def train_url_model(
         text_or_empty("url").alias("url"), (F.col("verdict") == BLOCK).cast("int").alias("label")
     )
     per_suffix = examples.groupBy(_suffix().alias("suffix"))
-    suffixes = materialize(per_suffix.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")))
+    suffixes = materialize(
+        per_suffix.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
+    )
     rate = suffixes.agg(F.sum("blocked") / F.sum("urls")).first()[0] or 0.0
     sample = examples.distinct().orderBy(F.xxhash64("url"), "label").limit(max_examples)
     with scratch_scope(labelled.sparkSession):
