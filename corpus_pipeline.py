@@ -38,7 +38,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.trees:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    is_known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)
+    is_known = F.col("score") >= MIN_LANGUAGE_SCORE
+    is_known &= F.col("bits_per_byte") <= MAX_BITS_PER_BYTE
     return _restored(identify_languages(_set_aside(docs, "text"), model).where(is_known), docs)
 
 
@@ -75,11 +76,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result before the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    store = materialized(lambda rows, stage: stage(spark, rows, sf_dir))
-    for _, stage in STAGES:
-        docs = store(docs, stage)
-    return docs
+    return _through(read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+@materialized
+def _through(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
+    """The stored result of the last stage; each earlier one is released once the next is stored."""
+    *earlier, (_, stage) = stages
+    return stage(docs.sparkSession, _through(docs, earlier, sf_dir) if earlier else docs, sf_dir)
 
 
 def _set_aside(docs: DataFrame, *inputs: str) -> DataFrame:
