@@ -190,8 +190,12 @@ def test_nested_and_compressed_files_load_and_ignored_ones_are_reported(spark, t
         (export / name).parent.mkdir(parents=True, exist_ok=True)
         (export / name).write_bytes(compress(name.encode()))
     landed = read_export_folder(spark, str(export)).select("line_text", "table_name", "export_no")
-    assert sorted_rows(landed) == sorted((name, table, 1) for name, table in tables.items() if table)
-    assert all((f"{name} is ignored" in caplog.text) == (not table) for name, table in tables.items())
+    assert sorted_rows(landed) == sorted(
+        (name, table, 1) for name, table in tables.items() if table
+    )
+    assert all(
+        (f"{name} is ignored" in caplog.text) == (not table) for name, table in tables.items()
+    )
 
     (export / "orders-3.csv.zip").write_bytes(b"PK")
     with pytest.raises(ExportRefusedError, match="orders-3.csv.zip"):

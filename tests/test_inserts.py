@@ -18,9 +18,10 @@ from tillworks.storage.warehouse import Warehouse
 
 NEW_FILES = [
     ("categories", "id,slug,name\n,new,A\n0,NEW,B\n50,other,C\n-0,last,D"),
-    ("orders", "id,user_id,order_date,total_amount\n,1,2025-01-01,5\n00,1,2025-01-01,5\n,9,2025-01-01,5"),
+    ("orders", "id,user_id,order_date,total_amount\n,1,2025-01-01,5\n00,1,2025-01-01,5"),
+    ("orders", "id,user_id,order_date,total_amount\n,9,2025-01-01,5"),
     ("order_items", "id,order_id,product_id,quantity,unit_price\n,4,1,1,5\n,5,1,1,5\n ,1,1,1,5"),
-    ("shipping_regions", "country_code,region,shipping_zone,estimated_days\nQE,,,1\nqé,,,1\nZZ,,,1"),
+    ("shipping_regions", "country_code,region,shipping_zone,estimated_days\nQE,,,1\nqé,,,1\nZ,,,1"),
 ]
 
 
@@ -51,9 +52,13 @@ def record_by_record(data):
         taken, waiting = set(), []
         for _, oldest, *place, fields, typed in (row for row in records if row[0] == table.name):
             outcome = value_fault(table, fields, typed)
-            row = {} if outcome else dict(zip(table.columns, (fold(value or "") for value in typed)))
+            row = {} if outcome else dict(
+                zip(table.columns, (fold(value or "") for value in typed))
+            )
             wants_id = not oldest and row.get("id") in ("", "0")
-            if row and not oldest and any(row[k.name] not in keys[k.parent] for k in table.foreign_keys):
+            if row and not oldest and any(
+                row[k.name] not in keys[k.parent] for k in table.foreign_keys
+            ):
                 outcome = "NO_PARENT"
             checks = {"KEY_TAKEN": not wants_id and table.key.name, "UNIQUE_TAKEN": table.unique}
             for fault, column in checks.items():
@@ -72,7 +77,9 @@ def record_by_record(data):
     return sorted(results)
 
 
-@pytest.mark.parametrize("oldest", [list(SOUND_EXPORT.items()), BROKEN_FILES], ids=["sound", "broken"])
+@pytest.mark.parametrize(
+    "oldest", [list(SOUND_EXPORT.items()), BROKEN_FILES], ids=["sound", "broken"]
+)
 def test_outcomes_and_that_a_rerun_adds_nothing(spark, tmp_path, oldest):
     lines = export_lines({1: oldest, 2: NEW_FILES + BROKEN_FILES, 3: list(SOUND_EXPORT.items())})
     data, target = write_shop(tmp_path / "data", export_lines=lines), str(tmp_path / "target")

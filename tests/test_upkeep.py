@@ -146,7 +146,9 @@ def test_upkeep_survives_a_stop_and_can_be_repeated(spark, data, target, monkeyp
         warehouse_upkeep(spark, data, target)
     assert sorted_rows(Warehouse(spark, target).read("orders")) == TABLES["orders"]
     for _ in range(2):
-        assert_matches_sql(warehouse_upkeep(spark, data, target), STATEMENTS["warehouse_upkeep"], data)
+        assert_matches_sql(
+            warehouse_upkeep(spark, data, target), STATEMENTS["warehouse_upkeep"], data
+        )
 
 
 def test_an_interrupted_intake_is_finished_and_adds_nobody_twice(spark, data, target, monkeypatch):

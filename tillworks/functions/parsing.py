@@ -69,7 +69,8 @@ def parse_enclosed_json(body: str) -> str:
 def enclosed_json_value(enclosed: str, key: str, value_type: str = "variant") -> str:
     """The body's value under ``key``; null unless the body is one JSON object with such a value."""
     before, after = (f"try_variant_get({enclosed}, '$[{place}]', 'bigint')" for place in (0, 2))
-    return f"if({before} = {after}, try_variant_get({enclosed}, '$[1].{key}', '{value_type}'), NULL)"
+    value = f"try_variant_get({enclosed}, '$[1].{key}', '{value_type}')"
+    return f"if({before} = {after}, {value}, NULL)"
 
 
 def exceeds_json_limits(body: str) -> str:

@@ -120,7 +120,9 @@ def _count_with_oversize(baskets: Baskets, needs: DataFrame, min_shared: int) ->
         )
     )
 
-    pairs = _pairs_within(baskets.ordinary).unionByName(_pairs_across_tiles(rest, baskets.tile_size))
+    pairs = _pairs_within(baskets.ordinary).unionByName(
+        _pairs_across_tiles(rest, baskets.tile_size)
+    )
     at_best = F.col("shared_baskets") + F.least("a.baskets", "b.baskets")
     in_reach = F.col("a").isNotNull() & F.col("b").isNotNull()
     in_reach &= at_best >= F.greatest("a.needed", "b.needed")

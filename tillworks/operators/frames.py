@@ -57,7 +57,9 @@ def near(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
         width = (highest - lowest) // _KEY_RANGES + 1
         ranges = numbers.groupBy(F.expr(f"number div {width}")).agg(*bounds).collect()
         value = ("date_from_unix_date({})" if is_date else "{}").format
-        tests = (f"{column} >= {value(low)} AND {column} <= {value(high)}" for _, low, high in ranges)
+        tests = (
+            f"{column} >= {value(low)} AND {column} <= {value(high)}" for _, low, high in ranges
+        )
         rows = rows.where(" OR ".join(tests))
     return rows
 

@@ -97,7 +97,9 @@ def refuse_taken(
     return held.withColumn("reason", outcome).drop("_held")
 
 
-def with_presence(rows: DataFrame, column: str, stored: DataFrame, key: str, flag: str) -> DataFrame:
+def with_presence(
+    rows: DataFrame, column: str, stored: DataFrame, key: str, flag: str
+) -> DataFrame:
     """Add ``flag``: whether a row's ``column`` is among the unique ``key`` values of ``stored``."""
     keys = stored.select(compared(stored, key).alias("_stored"))
     joined = rows.join(keys, compared(rows, column) == F.col("_stored"), "left")

@@ -24,7 +24,9 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     pruned = Baskets.of(frequent_members, baskets.tile_size)
     pairs = materialize(with_support(count_pairs(pruned, min_baskets), support))
     directed = _from_rare_to_popular(pairs)
-    partners = materialize(directed.groupBy("newest").agg(F.collect_list("partner").alias("partners")))
+    partners = materialize(
+        directed.groupBy("newest").agg(F.collect_list("partner").alias("partners"))
+    )
 
     found = [pairs.select(F.array(*PAIR), "shared_baskets").toDF("products", "baskets")]
     singles = _narrow(_grow(_empty_sets(pruned.ordinary)), partners)

@@ -14,9 +14,10 @@ from tillworks.operators.ordered import SumBefore, in_order
 from tillworks.plans.analytics.customers import buyer_profiles
 from tillworks.plans.learning.publishing import publish_with_quality
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, releasing_scratch
 
 
+@releasing_scratch
 def repeat_purchase_scores(
     spark: SparkSession, source: Source, target_dir: str | None = None, horizon_days: int = 90
 ) -> DataFrame:

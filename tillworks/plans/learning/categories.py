@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from tillworks.operators.frames import spread
 from tillworks.plans.learning.publishing import publish_with_quality
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, releasing_scratch
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A clue counts as if it had also been seen on this many products of the catalog's usual mix.
 _SMOOTHING = 8.0
 
 
+@releasing_scratch
 def product_category_prediction(
     spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import with_order_age
 from tillworks.plans.learning.publishing import publish_with_quality
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, releasing_scratch
 
 # Time is counted backwards in periods of one forecast horizon; period 0 is held out.
 _RATE_PERIODS = {"recent": 1, "quarterly": 3, "yearly": 13}
 
 
+@releasing_scratch
 def demand_forecast(
     spark: SparkSession, source: Source, target_dir: str | None = None, horizon_days: int = 28
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from tillworks.operators.frames import lookup, union_all
 from tillworks.operators.ordered import SumBefore, in_order, top_per_group
 from tillworks.plans.learning.publishing import publish_with_quality
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, releasing_scratch
 
 _BUYER_PRODUCT = ["user_id", "product_id"]
 # A category's chart is named by its id, and the chart of all products by this.
@@ -27,6 +27,7 @@ _OVERALL = "overall"
 _RANKS_PER_BLOCK = 1024
 
 
+@releasing_scratch
 def product_recommendations(
     spark: SparkSession,
     source: Source,

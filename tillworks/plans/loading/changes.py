@@ -52,9 +52,11 @@ def apply_export_change_set(
 
 
 def table_changes(table: Table, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each ``change`` that leads from the stored rows to the wanted ones, with ``old`` and ``new``."""
+    """Each ``change`` from the stored rows to the wanted ones, with ``old`` and ``new``."""
     sides = [
-        rows.select(compared(rows, table.key.name).alias("key"), F.struct(*table.columns).alias(side))
+        rows.select(
+            compared(rows, table.key.name).alias("key"), F.struct(*table.columns).alias(side)
+        )
         for side, rows in (("old", stored), ("new", wanted))
     ]
     old, new = F.col("old"), F.col("new")
@@ -69,7 +71,9 @@ def _apply(warehouse: Warehouse, landing: Warehouse, export: CheckedExport) -> d
 
     def stage(name: str) -> Version:
         table, stored = TABLES[name], warehouse.read(name)
-        changes = materialize(table_changes(table, stored, landing.read_version(export.tables[name])))
+        changes = materialize(
+            table_changes(table, stored, landing.read_version(export.tables[name]))
+        )
         counts[name] = Counter(dict(changes.groupBy("change").count().collect()))
         arriving = changes.where("change <> 'DELETE'").select("new.*")
         if not counts[name]:

@@ -13,7 +13,7 @@ from tillworks.operators.ordered import FirstAfter, LastBefore, SumBefore, in_or
 from tillworks.schema import ARRIVAL_COLUMNS, ARRIVAL_ORDER, PRODUCT_DETAILS
 from tillworks.sources import feed
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize, scratch_scope
+from tillworks.storage.scratch import materialize, releasing_scratch, scratch_scope
 from tillworks.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,6 +81,7 @@ def product_details_upsert(
         return warehouse.rewrite(PRODUCT_DETAILS, merged).drop(*ARRIVAL_ORDER)
 
 
+@releasing_scratch
 def product_detail_history(
     spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:

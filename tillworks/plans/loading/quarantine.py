@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import small_frame
 from tillworks.operators.integrity import refuse_repeats
 from tillworks.schema import CSV_TABLES, FILE_ORDER
 from tillworks.sources import exports
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, releasing_scratch
 from tillworks.storage.warehouse import Warehouse
 
 REASONS = ("malformed", "bad_value", "repeated_key", "repeated_unique")
 
 
+@releasing_scratch
 def csv_load_with_quarantine(
     spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
@@ -44,7 +46,9 @@ def csv_load_with_quarantine(
         )
     )
     with_files = exports.tables_with_files(lines).where(F.col("table_name").isin(list(tables)))
-    return with_files.join(counts, list(exports.PER_TABLE), "left").fillna(0)
+    report = with_files.join(counts, list(exports.PER_TABLE), "left").fillna(0)
+    # At most seven rows per export.
+    return small_frame(spark, report.collect(), report.schema.toNullable().toDDL())
 
 
 def _refusals(records: DataFrame) -> DataFrame:

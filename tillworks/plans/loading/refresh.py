@@ -7,6 +7,7 @@ a sound export then only publishes its tables, so no row is written twice.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from tillworks.session import map_concurrently
 from tillworks.sources import exports
 from tillworks.sources.exports import PER_TABLE
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import scratch_path, scratch_scope
+from tillworks.storage.scratch import releasing_scratch, scratch_path, scratch_scope
 from tillworks.storage.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,9 @@ log = logging.getLogger(__name__)
 ALL_EXPORTS, OLDEST_EXPORT, NEWEST_EXPORT = slice(None), slice(1), slice(-1, None)
 
 _FINDING_COLUMNS = "export_no int, table_name string, reason string, records bigint, example string"
-_STEP_COLUMNS = "export_no int, table_name string, outcome string, row_count bigint"
+_STEP_COLUMNS = (
+    "export_no int, table_name string, outcome string, records_read bigint, row_count bigint"
+)
 
 
 class Finding(NamedTuple):
@@ -106,6 +109,7 @@ def export_refusal_reasons(spark: SparkSession, source: Source) -> DataFrame:
     return small_frame(spark, problems, _FINDING_COLUMNS)
 
 
+@releasing_scratch
 def csv_full_refresh(
     spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
@@ -120,20 +124,16 @@ def csv_full_refresh(
     lines = shop.table("export_lines")
     checked = check_exports(warehouse, lines)
     report_refusals(warehouse, checked)
+    counts = exports.record_lines(lines).groupBy(*PER_TABLE).count().collect()
+    read = Counter({(export_no, name): records for export_no, name, records in counts})
     steps, stored = [], None
     for export in checked:
         loaded = apply_export(warehouse, export)
         if loaded or stored is None:
             stored = map_concurrently(spark, lambda name: warehouse.read(name).count(), TABLES)
-        outcome = "LOADED" if loaded else "REFUSED"
-        steps += [(export.export_no, name, outcome, stored[name]) for name in TABLES]
-
-    read = exports.record_lines(lines).groupBy(*PER_TABLE).count()
-    return (
-        small_frame(spark, steps, _STEP_COLUMNS)
-        .join(read, list(PER_TABLE), "left")
-        .select(*PER_TABLE, "outcome", F.zeroifnull("count").alias("records_read"), "row_count")
-    )
+        number, outcome = export.export_no, "LOADED" if loaded else "REFUSED"
+        steps += [(number, name, outcome, read[number, name], stored[name]) for name in TABLES]
+    return small_frame(spark, steps, _STEP_COLUMNS)
 
 
 def _record_problems(records: DataFrame) -> list[Finding]:

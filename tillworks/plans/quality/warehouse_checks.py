@@ -36,7 +36,7 @@ def table_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def warehouse_column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """The range, distinct values and commonest value of every column, to show placeholders and skew.
+    """Each column's range, distinct values and commonest value, to show placeholders and skew.
 
     Values are compared exactly and returned as text; of equally common ones the lowest is shown.
     Each table is scanned once, and its tasks count their own values before anything is shuffled.

@@ -133,12 +133,15 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
         WHEN {" OR ".join(missing)} THEN 'NULL_VALUE' WHEN {" OR ".join(invalid)} THEN 'BAD_VALUE'
     END"""
     typed = F.struct(*(F.expr(sql).alias(name) for name, sql in values.items()))
-    return rows.withColumn("typed", typed).select(
+    if "reason" in rows.columns:
+        reason = f"coalesce(reason, {reason})"
+    checked = rows.withColumn("typed", typed).select(
         *FILE_ORDER,
-        *(F.expr("nullif(typed.id, 0) AS id") if name == "id" else f"typed.{name}" for name in values),
-        F.expr(f"coalesce(reason, {reason})" if "reason" in rows.columns else reason).alias("reason"),
+        "typed.*",
+        F.expr(reason).alias("reason"),
         F.struct(*rows.drop("reason").columns).alias("offered"),
     )
+    return checked.withColumn("id", F.nullif("id", F.lit(0))) if "id" in values else checked
 
 
 def _decide(table: Table, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:

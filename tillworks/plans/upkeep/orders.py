@@ -98,8 +98,9 @@ def monthly_sales_refresh(
     """Merge the incoming orders, and bring the stored table ``monthly_sales`` up to date with them.
 
     A new version of an order takes its predecessor out of one month and puts itself into another,
-    and other months are left alone. All orders are summarised only on the first run, and when a load
-    or another job has changed them since. Returns each month's figures before and after this run.
+    and other months are left alone. All orders are summarised only on the first run, and when a
+    load or another job has changed them since. Returns each month's figures before and after this
+    run.
     """
     shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
@@ -114,7 +115,9 @@ def monthly_sales_refresh(
         summary = before if is_current else materialize(fresh)
         merged = warehouse.stage(ORDERS.name, merged_orders(orders, shop.table("incoming_orders")))
         added = materialize(warehouse.read_version(merged).where("action <> 'UNCHANGED'"))
-        touched = adjust_totals(summary, order_month(), added, orders.join(added, "id", "left_semi"))
+        touched = adjust_totals(
+            summary, order_month(), added, orders.join(added, "id", "left_semi")
+        )
         summary = replace_keys(summary, materialize(touched), ["order_month"])
         warehouse.publish(stage_summary(warehouse, merged, summary.where("order_count > 0")))
 

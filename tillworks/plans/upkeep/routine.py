@@ -51,7 +51,9 @@ def keep_current(warehouse: Warehouse, deliveries: DataFrame, responses: DataFra
     warehouse.publish(done[stage_orders] | done[stage_details])
 
 
-def warehouse_upkeep(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:
+def warehouse_upkeep(
+    spark: SparkSession, source: Source, target_dir: str | None = None
+) -> DataFrame:
     """Work off a backlog of order messages and feed pages, one run per month, the newest first.
 
     Returns the stored state: count and total per month of the orders and of their summary, and the
@@ -66,7 +68,9 @@ def warehouse_upkeep(spark: SparkSession, source: Source, target_dir: str | None
     for (month,) in sorted(months.dropna().collect(), reverse=True):
         first_day = F.lit(month)
         start, end = (day.cast("timestamp_ntz") for day in (first_day, F.add_months(first_day, 1)))
-        shares = (rows.where((F.col(at) >= start) & (F.col(at) < end)) for at, rows in inputs.items())
+        shares = (
+            rows.where((F.col(at) >= start) & (F.col(at) < end)) for at, rows in inputs.items()
+        )
         keep_current(warehouse, *shares)
     return _stored_state(warehouse)
 

@@ -45,9 +45,10 @@ def user_intake(spark: SparkSession, source: Source, target_dir: str | None = No
     with scratch_scope(spark):
         assessed = materialize(_with_refusal_reason(undecided, users))
         acceptable = assessed.where("reason IS NULL").drop("reason")
+        refused = assessed.where("reason IS NOT NULL")
         decided = {
             _ADMISSIONS: assign_ids(acceptable, SENT_ORDER, highest_id(users, deliveries)),
-            _QUARANTINE: assessed.where("reason IS NOT NULL").withColumnRenamed("reason", "outcome"),
+            _QUARANTINE: refused.withColumnRenamed("reason", "outcome"),
         }
         warehouse.publish({name: warehouse.stage_append(name, decided[name]) for name in decided})
     warehouse.append(USERS.name, warehouse.read(_ADMISSIONS).join(users, "id", "left_anti"))

@@ -208,6 +208,6 @@ FILE_ORDER = ("file_id", "line_no")
 ARRIVAL_ORDER = ("fetched_at", "page_id", "pos")
 SENT_ORDER = ("sent_at", "message_id")
 
-# A merged row keeps these columns, hidden from readers, so that a late input cannot undo a newer one.
+# A merged row keeps these columns, hidden from readers, so late input cannot undo newer input.
 ARRIVAL_COLUMNS = "fetched_at timestamp_ntz, page_id bigint, pos int"
 SENT_COLUMNS = "sent_at timestamp_ntz, message_id bigint"

@@ -71,8 +71,8 @@ def list_export_files(spark: SparkSession, folder: str) -> list[ExportFile]:
     """The files below ``folder`` in the order of their exports, but for empty and hidden ones.
 
     A table's files are ``orders.csv``, ``orders-2.csv`` or any ``*.csv`` at any depth of a folder
-    ``orders``, compressed or not. Several exports go in folders called ``export_no=<number>``; files
-    outside such folders are export 1. Only the part of a path below ``folder`` counts.
+    ``orders``, compressed or not. Several exports go in folders called ``export_no=<number>``;
+    files outside such folders are export 1. Only the part of a path below ``folder`` counts.
     """
     root = PurePosixPath(files.qualify(spark, folder))
     listing = spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True)
@@ -103,7 +103,7 @@ def read_export_folder(
 
     labels = small_frame(
         spark,
-        [(no, file.file_path, file.export_no, file.table_name) for no, file in enumerate(loaded, 1)],
+        [(no, one.file_path, one.export_no, one.table_name) for no, one in enumerate(loaded, 1)],
         "file_id bigint, file_path string, export_no int, table_name string",
     )
     text = _in_sequence(text_lines(spark.read, [files.literal(file.path) for file in loaded]))
@@ -172,7 +172,7 @@ def _number_lines(counted: DataFrame) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Put each record whose quoted text has line breaks into one row, under its first line number."""
+    """Put each record whose quoted text has line breaks into one row, at its first line."""
     quoting = lines.where(F.col("line_text").contains('"'))
     if quoting.where(opens_quoted_text("line_text")).isEmpty():
         return lines

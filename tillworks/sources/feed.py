@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.coercion import from_json_number
-from tillworks.functions.parsing import enclosed_json_value, exceeds_json_limits, parse_enclosed_json
+from tillworks.functions.parsing import (
+    enclosed_json_value,
+    exceeds_json_limits,
+    parse_enclosed_json,
+)
 from tillworks.operators.frames import lookup, spread, with_costly_column
 from tillworks.schema import ARRIVAL_ORDER, BIGINT, PRODUCT_DETAILS, Field
 from tillworks.session import REPEATED_JSON_KEYS, apply_job_settings
@@ -83,8 +87,9 @@ def walk_fetches(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row for each offset that a fetch of the parsed ``pages`` visits.
 
     The row has the ``page_id``, ``total`` and ``record_count`` of the last readable page at its
-    ``page_skip``. If there is none they are null, and the fetch ends there incomplete; ``over_limit``
-    says whether a response there was. ``pages`` is read twice, so it should be materialized.
+    ``page_skip``. If there is none they are null, and the fetch ends there incomplete;
+    ``over_limit`` says whether a response there was. ``pages`` is read twice, so it should be
+    materialized.
 
     Stepping from page to page would need a whole fetch in one task. Instead each response names
     the offsets that a walk could visit: 0, its own and the next. The walk ends at the lowest of

@@ -55,6 +55,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def releasing_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job whose result reads no scratch table, so that it runs in a scope of its own."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **options)
+
+    return run
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return them as read back from a scratch table.
 

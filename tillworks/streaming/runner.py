@@ -42,7 +42,9 @@ def open_stream(spark: SparkSession, shop: Shop, name: str, folder: str, pace: P
     """
     if stored := shop.stored_folders(name):
         if pace.interval:
-            raise SourceError("a stream cannot wait for a warehouse; run it again after each change")
+            raise SourceError(
+                "a stream cannot wait for a warehouse; run it again after each change"
+            )
         followed = f"_sources/{name}"
         if not files.find(spark, folder, followed):
             files.create_text(spark, f"{folder}/{followed}", stored[0])
