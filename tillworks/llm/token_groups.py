@@ -1,4 +1,4 @@
-"""The token-group matrix: groups of similar sets, the union of each group's tokens, and opening them.
+"""The token-group matrix: groups of similar sets, the unions of their tokens, and opening them.
 
 A set cannot share more tokens with a member of a group than with the group's union. That bound
 decides for a whole group at once whether it has to be opened. See Li, Yu and Koudas, "LES3:
@@ -32,7 +32,8 @@ def build_groups(sets: DataFrame, threshold: Threshold, group_tokens: int) -> Da
 
     ``sets`` has ``set_id``, ``size``, ``copies``, ``family`` and the ``tokens`` that any other set
     has too, the rarest first. A group has its ``content`` and two parts of its union: a member
-    shares one of the ``probes`` with any set linked to it, and one of the ``keys`` with a larger one.
+    shares one of the ``probes`` with any set linked to it, and one of the ``keys`` with a larger
+    one.
     """
     weight = F.sum(F.size("tokens") + _MEMBER_WEIGHT)
     families = sets.groupBy("family").agg(F.ceil(weight / group_tokens).alias("parts"))
@@ -42,10 +43,12 @@ def build_groups(sets: DataFrame, threshold: Threshold, group_tokens: int) -> Da
         length = F.greatest(F.size("tokens") - least_overlap + 1, F.lit(0)).cast("int")
         return F.array_distinct(F.flatten(F.collect_list(F.slice("tokens", 1, length))))
 
+    # With "family" as a key of its own, Spark would keep the join's partitions: one per family.
     groups = (
         lookup(sets, families, "family")
-        .groupBy("family", part.alias("part"))
+        .groupBy(F.struct("family", part))
         .agg(
+            F.min("family").alias("family"),
             F.min("set_id").alias("group"),
             F.collect_list(F.struct("set_id", "size", "copies", "tokens")).alias("members"),
             rarest(threshold.least_overlap(F.col("size"))).alias("probes"),
@@ -161,7 +164,9 @@ def _links(queries: _Group, members: _Group, threshold: Threshold) -> np.ndarray
 
     overlaps = np.zeros((len(queries.set_ids), len(members.set_ids)), np.int64)
     for start in range(0, len(ours), _TOKENS_AT_ONCE):
-        left, right = (side.holds[:, start : start + _TOKENS_AT_ONCE] for side in (queries, members))
+        left, right = (
+            side.holds[:, start : start + _TOKENS_AT_ONCE] for side in (queries, members)
+        )
         overlaps += (left.astype(np.float32) @ right.astype(np.float32).T).astype(np.int64)
     linked = threshold.is_met(overlaps, queries.sizes[:, None] + members.sizes - overlaps)
     linked &= queries.set_ids[:, None] < members.set_ids if is_one_group else True
