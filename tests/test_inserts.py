@@ -118,3 +118,7 @@ def test_one_table_alone_with_defaults_automatic_ids_and_a_stop(spark, tmp_path,
     assert sorted_rows(warehouse.read("product_details")) == [(7, 5, 0, 0)]
     refused = warehouse.read("insert_quarantine").select("file_id", "line_no", "outcome")
     assert sorted_rows(refused) == [(1, 2, "NULL_VALUE"), (1, 3, "BAD_VALUE"), (2, 2, "NULL_VALUE")]
+
+    # The same rows again add nothing, but another row at a known place is a new one.
+    insert_rows(warehouse, {"order_items": lines.fillna({"quantity": 3})})
+    assert sorted_rows(warehouse.read("order_items").select("id", "quantity")) == [(1, 2), (2, 3)]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +45,12 @@ def upsert(target: DataFrame, updates: DataFrame, key: str, order_by: Sequence[s
     others = [column for column in target.columns if column != key]
     values = [column for column in others if column not in order_by]
 
-    def old_and_new(columns: Sequence[str]) -> list[Column]:
-        return [F.expr(f"struct({side}{f', {side}'.join(columns)})") for side in ("", "_new.")]
+    def offered(columns: Sequence[str]) -> Column:
+        return F.struct(*(f"_new.{column}" for column in columns))
 
-    is_later = F.col("_new").isNotNull() & operator.lt(*old_and_new(order_by))
-    action = F.when(is_later & operator.ne(*old_and_new(values)), "UPDATED").otherwise("UNCHANGED")
+    is_later = F.col("_new").isNotNull() & (offered(order_by) > F.struct(*order_by))
+    differs = offered(values) != F.struct(*values)
+    action = F.when(is_later & differs, "UPDATED").otherwise("UNCHANGED")
     merged = F.when(is_later, F.col("_new")).otherwise(F.struct(*others))
     known = (
         target.join(updates.select(key, F.struct(*others).alias("_new")), key, "left")

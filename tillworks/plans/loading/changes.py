@@ -29,10 +29,10 @@ def apply_export_change_set(
 ) -> DataFrame:
     """Bring the stored tables to each sound export in turn by inserts, updates and deletes.
 
-    The tables end as after a full refresh, but one without changes is left alone and one with only
-    inserts is appended to, so streams that follow it go on. An export changes all seven tables or
-    none; ``export_refusals`` says why one was refused. Returns the changes and the stored count and
-    control total for each export and table.
+    The seven tables end as after a full refresh, but one without changes is left alone and one with
+    only inserts is appended to, so streams that follow it go on. The product details stay. An
+    export changes all seven tables or none; ``export_refusals`` says why one was refused. Returns
+    the changes and the stored count and control total for each export and table.
     """
     warehouse = Warehouse(spark, target_dir)
     warehouse.ensure(*CSV_TABLES)

@@ -39,7 +39,8 @@ def insert_rows(
     ``foreign_keys``, a row's parents must be stored or added in the same call.
 
     Each row's outcome goes to the table ``insert_outcomes``, and the refused rows with their values
-    to ``insert_quarantine``. A row that has an outcome already is skipped, so reruns are harmless.
+    to ``insert_quarantine``. A row with the place and values of one that has an outcome is skipped,
+    so reruns are harmless.
     """
     warehouse.ensure(*TABLES.values())
     versions = {name: warehouse.version(name) for name in TABLES}
@@ -47,7 +48,7 @@ def insert_rows(
 
     def stage(name: str) -> Version:
         table = TABLES[name]
-        rows = _typed(table, _undecided(warehouse, name, offered[name]))
+        rows = _undecided(warehouse, name, _typed(table, offered[name]))
         for key in table.foreign_keys if foreign_keys else []:
             parents = warehouse.read_version(versions[key.parent])
             rows = with_presence(rows, key.name, parents, TABLES[key.parent].key.name, "has_parent")
@@ -70,7 +71,7 @@ def insert_rows(
             pending.done(*ready)
         decided = union_all(decisions)
         logs = {OUTCOMES: decided.drop("offered"), QUARANTINE: decided.where("outcome <> 'ADDED'")}
-        staged = {name: warehouse.stage_append(name, rows) for name, rows in logs.items()}
+        staged = {name: warehouse.stage_append(name, logs[name], ["digest"]) for name in logs}
     warehouse.publish(staged | {name: versions[name] for name in offered})
 
 
@@ -79,8 +80,8 @@ def warehouse_checked_insert(
 ) -> DataFrame:
     """Load the oldest export, and insert the records of all later ones under every rule.
 
-    A target that has its tables already keeps them. Returns each record's outcome and, if it asked
-    for an id, the one it got.
+    A target that has its tables already keeps them. Returns the outcome of each record that the
+    target has been offered and, if it asked for an id, the one it got.
     """
     warehouse = Warehouse(spark, target_dir)
     with scratch_scope(spark):
@@ -115,8 +116,8 @@ def _as_offered(records: DataFrame, table: Table) -> DataFrame:
 def _undecided(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     if OUTCOMES not in warehouse:
         return rows
-    decided = warehouse.read(OUTCOMES).where(F.col("table_name") == name)
-    return rows.join(decided, list(FILE_ORDER), "left_anti")
+    decided = warehouse.read(OUTCOMES, "digest bigint").where(F.col("table_name") == name)
+    return rows.join(decided, [*FILE_ORDER, "digest"], "left_anti")
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:
@@ -135,11 +136,13 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
     typed = F.struct(*(F.expr(sql).alias(name) for name, sql in values.items()))
     if "reason" in rows.columns:
         reason = f"coalesce(reason, {reason})"
+    offered = F.struct(*sorted(rows.drop("reason").columns))
     checked = rows.withColumn("typed", typed).select(
         *FILE_ORDER,
         "typed.*",
         F.expr(reason).alias("reason"),
-        F.struct(*rows.drop("reason").columns).alias("offered"),
+        offered.alias("offered"),
+        F.xxhash64(offered.cast("string")).alias("digest"),
     )
     return checked.withColumn("id", F.nullif("id", F.lit(0))) if "id" in values else checked
 
@@ -149,13 +152,13 @@ def _decide(table: Table, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame
     rows = materialize(refuse_taken(rows, stored, table.key.name, FILE_ORDER, "KEY_TAKEN"))
     if table.unique:
         rows = materialize(refuse_taken(rows, stored, table.unique, FILE_ORDER, "UNIQUE_TAKEN"))
-    added = rows.where("reason IS NULL").select(*FILE_ORDER, *table.columns)
+    added = rows.where("reason IS NULL").select(*FILE_ORDER, "digest", *table.columns)
     new_id = F.lit(None).cast("bigint")
     if table.key.name == "id" and not added.where("id IS NULL").isEmpty():
         added = assign_ids(added, FILE_ORDER, highest_id(stored, added))
         new_id = F.when(F.col("assigned"), F.col("id"))
 
-    place = [*FILE_ORDER, F.lit(table.name).alias("table_name")]
+    place = [*FILE_ORDER, F.lit(table.name).alias("table_name"), "digest"]
     accepted = added.select(*place, F.lit("ADDED").alias("outcome"), new_id.alias("new_id"))
     refused = rows.where("reason IS NOT NULL").select(
         *place, F.col("reason").alias("outcome"), F.to_json("offered").alias("offered")
