@@ -42,7 +42,7 @@ from tillworks.llm.arrays import (
     without_spans,
 )
 from tillworks.llm.documents import KEY, KEY_COLUMNS, SPANS, document_key, keyed_texts, with_match
-from tillworks.operators.frames import spread
+from tillworks.operators.frames import lookup, spread, union_all
 from tillworks.storage.scratch import materialize, materialized
 
 _BATCH_BYTES = 1 << 19
@@ -72,18 +72,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, first_length: in
 def _repeated_spans(docs: DataFrame, window: int, first_length: int) -> DataFrame:
     """The ``spans`` of words to remove, for each document that has any."""
     passages = spread(keyed_texts(docs), *KEY).withColumn("origin", F.lit(0).cast("long"))
+    removed = []
     for length in accumulate(doubling_steps(first_length, window), initial=first_length):
+        if length > first_length:
+            removed.append(materialize(_later_copies(passages)))
+            passages = passages.join(removed[-1], _PASSAGE, "left_anti")
         anchors = _anchors(passages, length, window)
         cleared = _first_windows(anchors) if length == window else _lone_anchors(anchors)
         passages = materialize(_narrowed(passages, cleared, window))
         if passages.isEmpty():
             break
+    spans = union_all(rows.select(*_PASSAGE, "stop") for rows in (*removed, passages))
     span = F.struct(F.col("origin").alias("start"), "stop")
-    return passages.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
+    return spans.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
+
+
+def _later_copies(passages: DataFrame) -> DataFrame:
+    """The passages that equal an earlier one. They repeat at every length, so need no extending."""
+    place = F.struct(*_PASSAGE)
+    digests = passages.select(*_PASSAGE, "stop", F.unhex(F.sha2("text", 256)).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min(place).alias("first"))
+    return lookup(digests, firsts, "digest").where(place > F.col("first")).drop("digest", "first")
 
 
 def _anchors(passages: DataFrame, length: int, window: int) -> DataFrame:
-    """The hash of each anchor, with the window starts from ``start`` to ``stop`` that it stands for.
+    """Each anchor's hash, with the window starts from ``start`` to ``stop`` that it stands for.
 
     At the full length every window is its own anchor, and gets a second hash as a ``check``.
     """
