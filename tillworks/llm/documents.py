@@ -84,6 +84,13 @@ def with_match(
     return with_fields(joined, record(F.col(match))).drop(*names, match)
 
 
+def with_document_match(
+    docs: DataFrame, per_document: DataFrame, record: Callable[[Column], Column]
+) -> DataFrame:
+    """``with_match`` for results by ``KEY``. They grow with the corpus, so are never broadcast."""
+    return with_match(docs, document_key(), per_document.hint("merge"), record)
+
+
 def unused_prefix(rows: DataFrame) -> str:
     """A start for the names of working columns that makes them longer than any of the caller's."""
     return "_" * max(map(len, rows.columns))

@@ -16,7 +16,7 @@ from tillworks.llm.documents import (
     document_id,
     document_key,
     keyed_texts,
-    with_match,
+    with_document_match,
 )
 from tillworks.llm.shingles import Threshold, with_shingles
 from tillworks.llm.token_groups import (
@@ -55,7 +55,7 @@ def link_near_duplicates(
     hash. Repeated rows are copies of each other. An empty table gives an empty result.
     """
     results = _components(docs, n_words, Threshold.at(similarity), count_links, group_tokens)
-    return with_match(docs, document_key(), results, lambda result: result)
+    return with_document_match(docs, results, lambda result: result)
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, similarity: float = 0.8) -> DataFrame:

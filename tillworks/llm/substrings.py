@@ -41,7 +41,7 @@ from tillworks.llm.arrays import (
     window_starts,
     without_spans,
 )
-from tillworks.llm.documents import KEY, KEY_COLUMNS, SPANS, document_key, keyed_texts, with_match
+from tillworks.llm.documents import KEY, KEY_COLUMNS, SPANS, keyed_texts, with_document_match
 from tillworks.operators.frames import lookup, spread, union_all
 from tillworks.storage.scratch import materialize, materialized
 
@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, first_length: in
     if window < 1 or first_length < 1:
         raise ValueError("window and first_length must be positive")
     spans = _repeated_spans(docs, window, min(first_length, window))
-    return with_match(docs, document_key(), spans, lambda found: _cut(found["spans"]))
+    return with_document_match(docs, spans, lambda found: _cut(found["spans"]))
 
 
 @materialized

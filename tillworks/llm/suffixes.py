@@ -46,10 +46,9 @@ from tillworks.llm.documents import (
     KEY,
     KEY_COLUMNS,
     SPANS,
-    document_key,
     keyed_texts,
     text_or_empty,
-    with_match,
+    with_document_match,
 )
 from tillworks.operators.frames import lookup, spread
 from tillworks.storage.scratch import materialize, materialized
@@ -78,7 +77,7 @@ def remove_repeated_bytes(
     if length < 1:
         raise ValueError("length must be positive")
     spans = _repeated_spans(docs, length, excerpts_per_shard)
-    return with_match(docs, document_key(), spans, lambda found: _cut(found["spans"]))
+    return with_document_match(docs, spans, lambda found: _cut(found["spans"]))
 
 
 def sort_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +117,7 @@ def _repeated_spans(docs: DataFrame, length: int, excerpts_per_shard: int) -> Da
     size = F.col("stop") - F.col("start") + length - 1
     excerpts = (
         texts.withColumn("text", F.col("text").cast("binary"))
-        .join(wanted, KEY)
+        .join(wanted.hint("merge"), KEY)
         .select(*KEY, "text", F.inline("excerpts"))
         .withColumn("text", F.substring("text", F.col("start") + 1, size))
         .drop("stop")
