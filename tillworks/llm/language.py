@@ -170,12 +170,15 @@ def _summed(counts: DataFrame, *key: str) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams down to the lowest count that fits; their tails are among them."""
+    """Each language's grams down to the lowest count that fits; their tails are among them.
+
+    The cut is found on a logarithmic histogram, which has a few hundred rows per language at most.
+    """
     share = max_grams // max(counts.select("lang").distinct().count(), 1)
     so_far = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
     floors = (
-        counts.groupBy("lang", "count")
-        .agg(F.count("*").alias("grams"))
+        counts.groupBy("lang", F.floor(4 * F.log2("count")))
+        .agg(F.count("*").alias("grams"), F.min("count").alias("count"))
         .withColumn("so_far", so_far)
         .where(F.col("so_far") <= share)
         .groupBy("lang")
