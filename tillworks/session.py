@@ -28,6 +28,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # The JVM interprets longer generated methods instead of compiling them, at a tenth the speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A Python task holds several copies of its batch, and long texts fill one quickly.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams keep a row per key for good, which outgrows the heap, so their state lives on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
