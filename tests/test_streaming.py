@@ -116,6 +116,8 @@ def test_keyed_table_follows_a_dictionary_through_merges_and_repeats(spark, tmp_
     for batch_id, state in enumerate(states, -1):
         assert sorted_rows(table.read(batch_id)) == sorted(state.items())
     assert sorted_rows(read_stream_table(spark, str(tmp_path))) == sorted(states[-1].items())
+    with pytest.raises(SourceError, match="another layout"):
+        KeyedTable(spark, str(tmp_path), columns, ["value"], merge_every=2)
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)

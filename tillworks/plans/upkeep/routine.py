@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +65,12 @@ def warehouse_upkeep(
     warehouse = Warehouse(spark, target_dir)
     kept = (ORDERS, ORDER_ITEMS, PRODUCTS, PRODUCT_DETAILS)
     warehouse.seed({table.name: shop.table(table.name) for table in kept})
-    inputs = {"sent_at": shop.table("incoming_orders"), "fetched_at": shop.table("feed_pages")}
-    months = union_all(rows.select(_month(moment)) for moment, rows in inputs.items()).distinct()
-    for (month,) in sorted(months.dropna().collect(), reverse=True):
-        first_day = F.lit(month)
-        start, end = (day.cast("timestamp_ntz") for day in (first_day, F.add_months(first_day, 1)))
-        shares = (
-            rows.where((F.col(at) >= start) & (F.col(at) < end)) for at, rows in inputs.items()
-        )
+    deliveries, responses = shop.table("incoming_orders"), shop.table("feed_pages")
+    months = deliveries.select(_month("sent_at")).union(responses.select(_month("fetched_at")))
+    newest_first = sorted((row.month for row in months.dropna().distinct().collect()), reverse=True)
+    # Without any input, one run still repairs the totals and stores the summary.
+    for month in newest_first or [None]:
+        shares = _in_month(deliveries, "sent_at", month), _in_month(responses, "fetched_at", month)
         keep_current(warehouse, *shares)
     return _stored_state(warehouse)
 
@@ -79,6 +79,13 @@ def _month(moment: str) -> Column:
     return F.trunc(F.col(moment).cast("date"), "month").alias("month")
 
 
+def _in_month(rows: DataFrame, moment: str, month: date | None) -> DataFrame:
+    """The rows of one month, as a range that reaches the Parquet scan."""
+    first_day = F.lit(month).cast("date")
+    start, end = (day.cast("timestamp_ntz") for day in (first_day, F.add_months(first_day, 1)))
+    return rows.where((F.col(moment) >= start) & (F.col(moment) < end))
+
+
 def _stored_state(warehouse: Warehouse) -> DataFrame:
     summaries = {
         ORDERS.name: sales_totals(warehouse.read(ORDERS.name), order_month()),

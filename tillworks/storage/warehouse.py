@@ -201,10 +201,10 @@ class Warehouse:
         release = json.loads(files.read_text(self.spark, path))
         self.database = release["database"]
         self._release_no = int(PurePosixPath(path).stem)
-        self._versions = {
-            name: Version(tuple(entry["folders"]), StructType.fromJson(entry["schema"]))
-            for name, entry in release["tables"].items()
-        }
+        for name, entry in release["tables"].items():
+            # Releases from before tables could span several folders name just one.
+            folders = entry.get("folders") or [entry["folder"]]
+            self._versions[name] = Version(tuple(folders), StructType.fromJson(entry["schema"]))
 
     def _update_catalog(self, changed: Iterable[str]) -> None:
         """Point the catalog's entries for the ``changed`` shop tables to their current folders."""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.errors import SourceError
 from tillworks.operators.frames import near, small_frame
 from tillworks.operators.merge import latest_per_key
 from tillworks.storage import files
@@ -45,6 +46,8 @@ class BatchLog:
         self._marked: dict[range, str] = {}
         if not files.find(spark, folder, _DESCRIPTION):
             files.create_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps(self._description()))
+        elif _stored_description(spark, folder) != self._description():
+            raise SourceError(f"{folder} holds a table of another layout; choose a new target")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch. Every micro-batch must be stored, in order."""
@@ -171,11 +174,15 @@ class KeyedTable(BatchLog):
 
 def read_stream_table(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of a table that a streaming job keeps, also while that job is running."""
-    description = json.loads(files.read_text(spark, f"{folder}/{_DESCRIPTION}"))
+    description = _stored_description(spark, folder)
     kind = KeyedTable if "key" in description else BatchLog
     return kind(spark, folder, **description).read()
 
 
+def _stored_description(spark: SparkSession, folder: str) -> dict:
+    return json.loads(files.read_text(spark, f"{folder}/{_DESCRIPTION}"))
+
+
 def _mark(span: range) -> str:
     return f"{span.start}-{span.stop}.done"
 
