@@ -68,8 +68,8 @@ def train_url_model(
 ) -> UrlModel:
     """Learn from rows with a ``url`` and a ``verdict``; other and null verdicts are ignored.
 
-    The suffix statistics cover all rows. The trees are fitted on the ``max_examples`` distinct
-    examples with the lowest hashes, a sample that does not depend on how the rows are stored.
+    The suffix statistics cover all rows. The trees are fitted on at most ``max_examples`` distinct
+    examples, those of lowest hash, so the sample does not depend on how the rows are stored.
     """
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         text_or_empty("url").alias("url"), (F.col("verdict") == BLOCK).cast("int").alias("label")
@@ -78,8 +78,13 @@ def train_url_model(
     suffixes = materialize(
         per_suffix.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
     )
-    rate = suffixes.agg(F.sum("blocked") / F.sum("urls")).first()[0] or 0.0
-    sample = examples.distinct().orderBy(F.xxhash64("url"), "label").limit(max_examples)
+    n_urls, n_blocked = suffixes.agg(F.sum("urls"), F.sum("blocked")).first()
+    if not n_urls:
+        return UrlModel(None, suffixes, 0.0)
+    rate, draw = n_blocked / n_urls, F.xxhash64("url") / 2.0**64 + 0.5
+    # Without this first cut, every partition would send its own lowest examples to one task.
+    drawn = examples.where(draw < 2 * max_examples / n_urls).distinct()
+    sample = drawn.orderBy(draw, "url", "label").limit(max_examples)
     with scratch_scope(labelled.sparkSession):
         sample = materialize(_with_features(materialize(sample), "features", suffixes, rate))
         if sample.select("label").distinct().count() < 2:
