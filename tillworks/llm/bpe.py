@@ -186,6 +186,21 @@ def decoded(ids: Column, codec: BytePairCodec) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, codec: BytePairCodec) -> Column:
+    """The ``ids`` of ``encoded`` and the text ``decoded`` from them, in one Python worker."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids, offsets = codec.encode(texts)
+        fields = [list_array(ids, offsets), codec.decode(ids, offsets)]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([both(texts[rows]) for rows in text_slices(texts, BATCH_BYTES)])
+
+    return encode_and_decode(encodable(text))
+
+
 def encodable(text: Column) -> Column:
     """A text as ``BytePairCodec.encode`` takes it: not null, and valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))

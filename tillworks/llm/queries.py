@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.bpe import BytePairCodec, decoded, encoded
+from tillworks.llm.bpe import BytePairCodec, round_trip
 from tillworks.llm.chat import DEFAULT_TEMPLATE, expand_replies, trainable_text
 from tillworks.llm.documents import read_table, text_or_empty, with_fields, words_of
 from tillworks.llm.jaccard import link_near_duplicates
@@ -62,12 +62,11 @@ def token_round_trip(
 ) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the decoded text."""
     codec = BytePairCodec.from_file(folder=tokenizer_dir)
-    ids = F.struct(encoded(F.col("text"), codec).alias("ids"))
-    return with_fields(_documents(spark, data_dir), ids).select(
+    return with_fields(_documents(spark, data_dir), round_trip(F.col("text"), codec)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(decoded(F.col("ids"), codec)).alias("decoded_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
 
 
