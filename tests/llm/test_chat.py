@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import sample_table, with_clashing_columns
 from tests.support import rows, sorted_rows
-from tillworks.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, expand_replies, trainable_text
+from tillworks.llm.chat import (
+    DEFAULT_TEMPLATE,
+    PART_CHARS,
+    ChatTemplate,
+    expand_replies,
+    trainable_text,
+)
 from tillworks.llm.queries import chat_example_digests
 from tillworks.operators.frames import small_frame
 
@@ -78,7 +84,41 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert expand_replies(turns(spark, [])).isEmpty()
 
 
-def test_digests_of_sample_and_long_conversations(spark):
+@pytest.mark.parametrize("keep_unanswered", [True, False])
+def test_the_rows_of_split_examples_join_up_to_the_whole_ones(
+    spark, like_a_cluster, keep_unanswered
+):
+    chance = random.Random(2)
+    roles, texts = ["user", "assistant", None], [None, "", "<s>é😀", "ok", "long " * 200]
+    given = [
+        (conv_id, chance.choice([None, *range(20)]), chance.choice(roles), chance.choice(texts))
+        for conv_id in [None, 1] * 60 + [2, 3, 3]
+    ]
+
+    def examples(**options):
+        found = expand_replies(turns(spark, given), keep_unanswered=keep_unanswered, **options)
+        joined = {}
+        for row in found.withColumn("loss", trainable_text()).orderBy("offset").collect():
+            text, loss = joined.get(row[:3], ("", ""))
+            assert row.offset == len(text)
+            joined[row[:3]] = (text + row.text, loss + row.loss)
+        return joined
+
+    assert examples(part_chars=150) == examples()
+
+
+def test_no_row_or_task_holds_a_whole_long_conversation(spark, like_a_cluster):
+    given = [(1, no, ("user", "assistant")[no % 2], f"turn {no}") for no in range(2000)]
+    examples = expand_replies(turns(spark, given), part_chars=1000)
+    tasks = examples.select(F.spark_partition_id().alias("task"), F.length("text").alias("size"))
+    sizes = tasks.groupBy("task").agg(F.max("size"), F.sum("size"))
+    _, longest, totals = zip(*rows(sizes), strict=True)
+    assert max(longest) < 1100
+    assert max(totals) < sum(totals) / 3
+
+
+@pytest.mark.parametrize("part_chars", [PART_CHARS, 2000])
+def test_digests_of_sample_and_long_conversations(spark, part_chars):
     given = sorted(tuple(row.values()) for row in sample_table("conversations"))
     given += [(10**6, no, ("user", "assistant")[no % 2], f"turn {no}") for no in range(301)]
     given += [(10**7, 0, "assistant", "long <s> " * 200_000)]
@@ -88,7 +128,8 @@ def test_digests_of_sample_and_long_conversations(spark):
         loss = "".join(text for _, _, role, text in said if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for _, _, role, text in said)
         expected.append((conv_id, len(said), _digest(whole), len(loss), _digest(loss)))
-    assert [row[:5] for row in sorted_rows(chat_example_digests(turns(spark, given)))] == expected
+    found = chat_example_digests(turns(spark, given), part_chars)
+    assert [row[:5] for row in sorted_rows(found)] == expected
 
 
 def _exchange(text):

@@ -1,4 +1,9 @@
-"""Chat formatting by prefix-target expansion: one training example for each assistant turn."""
+"""Chat formatting by prefix-target expansion: one training example for each assistant turn.
+
+A conversation is formatted once, and every example is a prefix of that text. A long conversation is
+cut between turns into parts of a bounded size, so that no task or row has to hold all of it. Only
+built-in functions are used.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.documents import let, text_or_empty
+from tillworks.operators.ordered import FirstAfter, SumBefore, in_order
+from tillworks.storage.scratch import materialize, materialized
 
 ASSISTANT = "assistant"
-EXAMPLES_PER_TASK = 32
+PART_CHARS = 1 << 16
+
+_TURN_ORDER = ["place", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -77,78 +86,134 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def expand_replies(
-    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, keep_unanswered: bool = True
+    turns: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    keep_unanswered: bool = True,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """One example per assistant turn, with all earlier turns as context and that reply trainable.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. An
     example has ``conv_id``, ``n_turns``, ``is_last``, the formatted ``text`` and its loss mask,
-    which covers the code points from ``loss_start`` (counted from 0) up to ``loss_stop``. With
-    ``keep_unanswered``, a conversation that does not end in a reply gets a last example with an
-    empty mask, so that no turn is lost.
+    which covers that row's code points from ``loss_start`` (counted from 0) up to ``loss_stop``.
+    With ``keep_unanswered``, a conversation that does not end in a reply gets a last example with
+    an empty mask, so that no turn is lost.
+
+    Nothing is truncated. An example is one row, unless its conversation is longer than about
+    ``part_chars`` and so ``is_split``. It then has a row of whole turns for each part that it
+    reaches, and ``offset`` counts the example's code points before that row.
 
     Every row is a turn, repeated rows too. A null role or text is empty, a null turn number comes
-    last, equal numbers are ordered by role and text, and null ids form one conversation. Nothing is
-    truncated, so a conversation must fit in one row. No rows give no examples.
+    last, equal numbers are ordered by role and text, and null ids form one conversation. No rows
+    give no examples.
     """
-    conversations = _conversations(_placed_turns(turns, template), keep_unanswered)
-    examples = _spread_long(conversations).select("conv_id", "text", F.inline("endings"))
-    return examples.select(
+    if part_chars < 1:
+        raise ValueError("part_chars must be positive")
+    turns = turns.select(
         "conv_id",
-        "n_turns",
-        "is_last",
-        F.left("text", "n_chars").alias("text"),
-        "loss_start",
-        "loss_stop",
+        F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn").alias("place"),
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+    n_chars = F.sum(F.length(template.render(F.col("role"), F.col("text")))).alias("n_chars")
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(n_chars)
+    long = materialize(sizes.where(F.col("n_chars") > part_chars).select("long_id"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+
+    whole = _whole_conversations(turns.join(long, is_long, "left_anti"), template, keep_unanswered)
+    parts = _split_conversations(
+        turns.join(long, is_long, "left_semi"), template, keep_unanswered, part_chars
     )
+    split = _prefixes(parts).unionByName(_contexts(parts)).withColumn("is_split", F.lit(True))
+    return _prefixes(whole).withColumn("is_split", F.lit(False)).unionByName(split)
 
 
 def trainable_text(template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
-    """The original text under an example's loss mask."""
+    """The original text under a row's loss mask."""
     start, stop = F.col("loss_start"), F.col("loss_stop")
     return template.unescape(F.substring("text", start + 1, stop - start))
 
 
-def _placed_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each turn ``rendered``, with the ``ending`` of the example that would stop after it."""
-    turns = turns.select(
-        "conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    ).withColumn("body", template.escape(F.col("text")))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _rendered(template: ChatTemplate) -> Column:
+    return template.render(template.escape(F.col("role")), template.escape(F.col("text")))
+
+
+def _whole_conversations(
+    turns: DataFrame, template: ChatTemplate, keep_unanswered: bool
+) -> DataFrame:
+    """Short conversations, each as its only part."""
+    first = {name: F.lit(0).cast("long") for name in ("part", "turns_before", "chars_before")}
+    placed = turns.repartition("conv_id").withColumns(first | {"is_final": F.lit(True)})
+    return _formatted_parts(placed, template, keep_unanswered)
+
+
+@materialized
+def _split_conversations(
+    turns: DataFrame, template: ChatTemplate, keep_unanswered: bool, part_chars: int
+) -> DataFrame:
+    """Long conversations in parts, each with the turns that start in a span of ``part_chars``."""
+    ordered = in_order(turns.withColumn("chat", F.struct("conv_id")), _TURN_ORDER, ["chat"])
+    placed = ordered.with_columns(
+        turns_before=SumBefore(F.lit(1)),
+        chars_before=SumBefore(F.length(_rendered(template))),
+        next_role=FirstAfter(F.col("role")),
+    ).rows
+    part = F.call_function("div", F.col("chars_before"), F.lit(part_chars))
+    placed = placed.withColumns({"part": part, "is_final": F.col("next_role").isNull()})
+    return _formatted_parts(placed.repartition("conv_id", "part"), template, keep_unanswered)
+
+
+def _formatted_parts(placed: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
+    """Each part's ``offset`` and ``text``, and the ``endings`` of the examples that stop in it."""
+    part = Window.partitionBy("conv_id", "part").orderBy(*_TURN_ORDER)
+    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_of = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_chars = F.sum(F.length("rendered")).over(so_far).cast("int")
     loss_stop = n_chars - len(template.turn_end)
     is_reply = F.col("role") == ASSISTANT
+    loss_chars = F.when(is_reply, F.length(template.escape(F.col("text")))).otherwise(0)
     ending = F.struct(
-        F.row_number().over(in_order).alias("n_turns"),
-        F.lead("role").over(in_order).isNull().alias("is_last"),
+        (F.min("turns_before").over(all_of) + F.row_number().over(part)).alias("n_turns"),
+        (F.max("is_final").over(all_of) & F.lead("role").over(part).isNull()).alias("is_last"),
         n_chars.alias("n_chars"),
-        (loss_stop - F.when(is_reply, F.length("body")).otherwise(0)).alias("loss_start"),
+        (loss_stop - loss_chars).alias("loss_start"),
         loss_stop.alias("loss_stop"),
     )
-    rendered = template.render(template.escape(F.col("role")), F.col("body"))
-    return turns.withColumn("rendered", rendered).select(
-        "conv_id", "rendered", is_reply.alias("is_reply"), ending.alias("ending")
+    ends_example = is_reply | (F.col("ending.is_last") & F.lit(keep_unanswered))
+    rendered = F.sort_array(F.collect_list(F.struct("ending.n_turns", "rendered")))["rendered"]
+    return (
+        placed.withColumn("rendered", _rendered(template))
+        .withColumn("ending", ending)
+        .groupBy("conv_id", "part")
+        .agg(
+            F.min("chars_before").alias("offset"),
+            F.array_join(rendered, "").alias("text"),
+            F.collect_list(F.when(ends_example, F.col("ending"))).alias("endings"),
+        )
     )
 
 
-def _conversations(placed: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Each conversation's ``text``, of which every example is a prefix, and its ``endings``."""
-    ends_example = F.col("is_reply") | (F.col("ending.is_last") & F.lit(keep_unanswered))
-    in_order = F.sort_array(F.collect_list(F.struct("ending.n_turns", "rendered")))
-    return placed.groupBy("conv_id").agg(
-        F.array_join(in_order["rendered"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(ends_example, F.col("ending")))).alias("endings"),
+def _prefixes(parts: DataFrame) -> DataFrame:
+    """The last row of each example: the part in which it stops, up to there."""
+    return parts.select("conv_id", "offset", "text", F.inline("endings")).select(
+        *("conv_id", "n_turns", "is_last", "offset"),
+        F.left("text", "n_chars").alias("text"),
+        *("loss_start", "loss_stop"),
     )
 
 
-def _spread_long(conversations: DataFrame) -> DataFrame:
-    """Share out the examples of a long conversation, whose total size grows with its square."""
-    is_long = F.size("endings") > EXAMPLES_PER_TASK
-    firsts = F.sequence(F.lit(1), F.size("endings"), F.lit(EXAMPLES_PER_TASK))
-    shares = (
-        conversations.withColumn("first", F.explode(F.when(is_long, firsts)))
-        .withColumn("endings", F.slice("endings", "first", EXAMPLES_PER_TASK))
-        .repartition("conv_id", "first")
+def _contexts(parts: DataFrame) -> DataFrame:
+    """The other rows of each example: every earlier part, with an empty loss mask."""
+    earlier = F.explode(F.sequence(F.lit(0), F.col("part") - 1))
+    key = F.struct("conv_id", "part").alias("key")
+    wanted = parts.where("part > 0 AND size(endings) > 0").withColumn("part", earlier)
+    # These few rows stand for much text, so Spark must not merge their partitions by size.
+    n_tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        wanted.select(key, "endings")
+        .repartition(n_tasks, "key")
+        .join(parts.select(key, "offset", "text").hint("merge"), "key")
+        .select("key.conv_id", "offset", "text", F.inline("endings"))
+        .withColumns({"loss_start": F.lit(0), "loss_stop": F.lit(0)})
+        .drop("n_chars")
     )
-    return conversations.where(~is_long).unionByName(shares.drop("first"))

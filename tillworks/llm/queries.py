@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.bpe import BytePairCodec, round_trip
-from tillworks.llm.chat import DEFAULT_TEMPLATE, expand_replies, trainable_text
+from tillworks.llm.chat import DEFAULT_TEMPLATE, PART_CHARS, expand_replies, trainable_text
 from tillworks.llm.documents import read_table, text_or_empty, with_fields, words_of
 from tillworks.llm.jaccard import link_near_duplicates
 from tillworks.llm.language import identify_languages, train_language_model
@@ -27,24 +27,14 @@ SITE_RULES = (
 )
 
 
-def chat_example_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and read back from the examples each one's turns and trainable text."""
-    read_back = expand_replies(turns).select(
-        "conv_id",
-        F.when(F.col("is_last"), DEFAULT_TEMPLATE.parse(F.col("text"))).alias("turns"),
-        F.struct("n_turns", trainable_text().alias("text")).alias("reply"),
-        F.length("text").alias("n_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    replies = F.array_join(F.sort_array(F.collect_list("reply"))["text"], "")
-    return read_back.groupBy("conv_id").agg(
-        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
-        F.max(_sha256(F.array_join(lines, ""))).alias("turns_sha256"),
-        F.sum(F.length("reply.text")).alias("loss_chars"),
-        _sha256(replies).alias("loss_sha256"),
-        F.sum("n_chars").alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
-    )
+def chat_example_digests(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """Format conversations, and read back from the examples each one's turns and trainable text.
+
+    SHA-256 cannot be computed in parts, so this report joins each conversation's text in one row.
+    """
+    examples = expand_replies(turns, part_chars=part_chars)
+    # Taken on their own, the examples of short conversations need no second shuffle.
+    return _read_back(examples.where("NOT is_split")).union(_read_back(examples.where("is_split")))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +110,29 @@ def packed_pieces(
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def _read_back(examples: DataFrame) -> DataFrame:
+    def joined(place: str, text: Column) -> Column:
+        pieces = F.collect_list(F.when(text != "", F.struct(place, text.alias("text"))))
+        return F.array_join(F.sort_array(pieces)["text"], "")
+
+    read_back = examples.select(
+        *("conv_id", "n_turns", "offset"),
+        F.when(F.col("is_last"), DEFAULT_TEMPLATE.parse(F.col("text"))).alias("turns"),
+        trainable_text().alias("reply"),
+        F.length("text").alias("n_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    per_conversation = read_back.withColumn("lines", F.array_join(lines, "")).groupBy("conv_id")
+    return per_conversation.agg(
+        F.sum(F.array_size("turns")).alias("n_turns"),
+        _sha256(joined("offset", F.col("lines"))).alias("turns_sha256"),
+        F.sum(F.length("reply")).alias("loss_chars"),
+        _sha256(joined("n_turns", F.col("reply"))).alias("loss_sha256"),
+        F.sum("n_chars").alias("formatted_chars"),
+        F.count_if(F.col("offset") == 0).alias("n_examples"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
