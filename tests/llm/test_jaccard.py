@@ -19,9 +19,11 @@ from tests.llm.support import (
     words,
 )
 from tests.support import sample_data, sorted_rows
+from tillworks.llm import jaccard
 from tillworks.llm.jaccard import drop_near_duplicates, link_near_duplicates
 from tillworks.llm.queries import near_duplicate_components
 from tillworks.llm.statements import NEAR_DUPLICATE_COMPONENTS
+from tillworks.llm.token_groups import open_groups
 
 
 def all_pairs(texts, n_words, similarity):
@@ -60,6 +62,21 @@ def test_equal_to_all_pairs(spark, n_words, similarity, vocabulary, group_tokens
     assert sorted_rows(found.drop("text", "is_first")) == expected
 
 
+def test_links_among_close_copies_are_counted_without_opening_their_groups(spark, monkeypatch):
+    chance, opened = random.Random(8), []
+    original = prose(chance, 200)
+    texts = [f"{original} copy{no // 2}" for no in range(3000)]
+
+    def counting(groups, pairs, threshold):
+        opened.append(pairs.count())
+        return open_groups(groups, pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "open_groups", counting)
+    found = link_near_duplicates(documents(spark, list(enumerate(texts))), group_tokens=5000)
+    assert sorted_rows(found.groupBy("component_id", "n_links").count()) == [(0, 2999, 3000)]
+    assert opened == [0]
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     chance = random.Random(7)
     long = prose(chance, 150_000)

@@ -7,6 +7,8 @@ with the members of a group only if its overlap with the group's token union all
 
 from __future__ import annotations
 
+from operator import eq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ from tillworks.llm.documents import (
     keyed_texts,
     with_document_match,
 )
+from tillworks.llm.rings import are_linked, in_rings, ring_links
 from tillworks.llm.shingles import Threshold, with_shingles
 from tillworks.llm.token_groups import (
     build_groups,
+    family_sizes,
     open_groups,
     pairs_across,
     pairs_with_leaders,
@@ -46,9 +50,9 @@ def link_near_duplicates(
 
     Adds ``n_shingles``, ``component_id``, the least ``doc_id`` that a chain of links reaches,
     ``is_first`` for that document, and ``n_links``, the number of other rows linked directly.
-    Counting these compares all groups of a family of near copies with each other. Without
-    ``count_links``, sets known to be connected are not compared, so the work stays in proportion to
-    a family's size. ``group_tokens`` bounds a group and does not change the result.
+    Close copies in a large family are counted ring by ring; copies further out are compared group
+    with group. Without ``count_links``, no sets that are known to be connected are compared.
+    ``group_tokens`` bounds a group and does not change the result.
 
     A null or empty text has no shingles and no links, and a long one is taken whole. A similarity
     exactly on the threshold links. Null ids come last, and texts under one id are ordered by their
@@ -161,9 +165,11 @@ def _candidates(texts: DataFrame, sets: DataFrame, n_words: int, threshold: Thre
 
 def _all_links(sets: DataFrame, threshold: Threshold, group_tokens: int) -> DataFrame:
     """The ``component`` and ``n_links`` of the linked sets."""
+    sets = in_rings(sets, family_sizes(sets, group_tokens).where("parts > 1"), threshold)
     groups = build_groups(sets, threshold, group_tokens)
-    pairs = pairs_within_groups(groups).union(pairs_across(groups, "group"))
-    links = materialize(open_groups(groups, pairs, threshold))
+    uncertain = groups.where(~are_linked(F.col("family"), F.col("family")))
+    pairs = pairs_within_groups(uncertain).union(pairs_across(groups, are_linked))
+    links = materialize(open_groups(groups, pairs, threshold).union(ring_links(sets)))
     counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     return counts.join(_connected(links), "set_id", "left")
 
@@ -177,7 +183,7 @@ def _connecting_links(sets: DataFrame, threshold: Threshold, group_tokens: int)
     family = F.coalesce("component", "set_id")
     regrouped = sets.join(within, "set_id", "left").withColumn("family", family)
     groups = build_groups(regrouped, threshold, group_tokens)
-    between = open_groups(groups, pairs_across(groups, "family"), threshold)
+    between = open_groups(groups, pairs_across(groups, eq), threshold)
     return _connected(between.select("set_id", "lowest").union(within))
 
 

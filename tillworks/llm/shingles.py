@@ -50,6 +50,11 @@ class Threshold:
         """How many tokens it shares with any linked set that is at least as large."""
         return _rounded_up(size, 2 * self.shared, self.of + self.shared)
 
+    def distance_steps(self, overlap: Column, union: Column, steps: int) -> Column:
+        """A distance, rounded up, if the greatest that links has ``steps``; null if that is 0."""
+        greatest = F.nullif(union * (self.of - self.shared), F.lit(0))
+        return _rounded_up(union - overlap, steps * self.of, greatest)
+
 
 def with_shingles(rows: DataFrame, n_words: int) -> DataFrame:
     """Replace the non-null ``text`` by its ``tokens``, their number ``size`` and their ``digest``.
@@ -89,5 +94,5 @@ def _token_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[is_new[:-1]], offsets_of(is_new)[offsets]
 
 
-def _rounded_up(size: Column, numerator: int, denominator: int) -> Column:
+def _rounded_up(size: Column, numerator: int, denominator: int | Column) -> Column:
     return F.call_function("div", size * numerator + denominator - 1, F.lit(denominator))

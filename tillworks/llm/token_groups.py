@@ -7,7 +7,7 @@ Learning-based Exact Set Similarity Search" (2021).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,12 @@ _CONTENT = (
 )
 
 
+def family_sizes(sets: DataFrame, group_tokens: int) -> DataFrame:
+    """Each family's ``n_sets``, and the ``parts`` of about ``group_tokens`` tokens they fill."""
+    parts = F.ceil(F.sum(F.size("tokens") + _MEMBER_WEIGHT) / group_tokens)
+    return sets.groupBy("family").agg(F.count("*").alias("n_sets"), parts.alias("parts"))
+
+
 def build_groups(sets: DataFrame, threshold: Threshold, group_tokens: int) -> DataFrame:
     """Deal the sets of each ``family`` to groups of about ``group_tokens`` tokens.
 
@@ -35,8 +41,6 @@ def build_groups(sets: DataFrame, threshold: Threshold, group_tokens: int) -> Da
     shares one of the ``probes`` with any set linked to it, and one of the ``keys`` with a larger
     one.
     """
-    weight = F.sum(F.size("tokens") + _MEMBER_WEIGHT)
-    families = sets.groupBy("family").agg(F.ceil(weight / group_tokens).alias("parts"))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
 
     def rarest(least_overlap: Column) -> Column:
@@ -45,7 +49,7 @@ def build_groups(sets: DataFrame, threshold: Threshold, group_tokens: int) -> Da
 
     # With "family" as a key of its own, Spark would keep the join's partitions: one per family.
     groups = (
-        lookup(sets, families, "family")
+        lookup(sets, family_sizes(sets, group_tokens), "family")
         .groupBy(F.struct("family", part))
         .agg(
             F.min("family").alias("family"),
@@ -72,18 +76,18 @@ def pairs_with_leaders(groups: DataFrame) -> DataFrame:
     return paired.where("group != other").select("group", "other")
 
 
-def pairs_across(groups: DataFrame, side: str) -> DataFrame:
-    """The pairs of groups that differ in the column ``side`` and meet in a rare token's row.
+def pairs_across(groups: DataFrame, is_settled: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs of groups that meet in a rare token's row, but for families that need no opening.
 
-    Sides are matched before groups, so the many groups of one side never meet each other.
+    Families are matched before groups, so where ``is_settled`` their many groups never meet.
     """
-    sided = groups.withColumn("side", F.col(side))
-    probes = sided.select(F.explode("probes").alias("token"), "side", "group")
-    keys = sided.select(F.explode("keys"), "side", "group").toDF("token", "other_side", "other")
+    probes = groups.select(F.explode("probes").alias("token"), "family", "group")
+    keys = groups.select(F.explode("keys"), "family", "group").toDF("token", "side", "other")
     return (
-        lookup(probes, keys.select("token", "other_side").distinct(), "token")
-        .where("side != other_side")
-        .join(keys, ["token", "other_side"])
+        lookup(probes, keys.select("token", "side").distinct(), "token")
+        .where(~is_settled(F.col("family"), F.col("side")))
+        .join(keys, ["token", "side"])
+        .where("group != other")
         .select(F.greatest("group", "other"), F.least("group", "other"))
         .toDF("group", "other")
         .distinct()
