@@ -193,9 +193,16 @@ def _formatted_parts(placed: DataFrame, template: ChatTemplate, keep_unanswered:
     )
 
 
+def _per_ending(parts: DataFrame) -> DataFrame:
+    # Unlike inline, explode lets Spark prune a branch of the plan that a filter has emptied.
+    return parts.withColumn("ending", F.explode("endings")).select(
+        "conv_id", "offset", "text", "ending.*"
+    )
+
+
 def _prefixes(parts: DataFrame) -> DataFrame:
     """The last row of each example: the part in which it stops, up to there."""
-    return parts.select("conv_id", "offset", "text", F.inline("endings")).select(
+    return _per_ending(parts).select(
         *("conv_id", "n_turns", "is_last", "offset"),
         F.left("text", "n_chars").alias("text"),
         *("loss_start", "loss_stop"),
@@ -213,7 +220,8 @@ def _contexts(parts: DataFrame) -> DataFrame:
         wanted.select(key, "endings")
         .repartition(n_tasks, "key")
         .join(parts.select(key, "offset", "text").hint("merge"), "key")
-        .select("key.conv_id", "offset", "text", F.inline("endings"))
+        .withColumn("conv_id", F.col("key.conv_id"))
+        .transform(_per_ending)
         .withColumns({"loss_start": F.lit(0), "loss_stop": F.lit(0)})
         .drop("n_chars")
     )
