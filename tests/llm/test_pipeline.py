@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import edited, library_tokenizer, prose, with_clashing_columns
+from tests.metrics import measured
 from tests.support import sample_data, sorted_rows
 from tillworks.llm.chat import expand_replies
 from tillworks.llm.fingerprints import compare_versions
@@ -50,6 +52,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
     assert {doc_id: library_tokenizer().decode(own) for doc_id, own in ids.items()} == texts
 
 
+def test_cutting_passages_sorts_no_row_per_window(spark):
+    shared = prose(random.Random(13), 30_000)
+    docs = small_frame(spark, [(n, f"{n} {shared}", "xx", "a", 0) for n in (1, 2)], COLUMNS)
+    stage = partial(corpus_pipeline.cut_repeated_passages, spark, docs, "")
+    assert sum(measured(stage, "SortAggregate", "numOutputRows")) < 100
+    assert sorted_rows(stage().select("doc_id", "text")) == [(1, f"1 {shared}"), (2, "2 ")]
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = small_frame(spark, [(1, "words", None, "a", 5), (2, "12", None, "a", 2)], COLUMNS)
     assert sorted_rows(

@@ -34,6 +34,21 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[
             yield batch[rows]
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, content: str, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows sorted by ``key`` into batches of about ``max_bytes`` that cut no group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        edges = np.append(np.flatnonzero(changes(batch[key].to_numpy())), len(batch))
+        sizes = np.diff(flat_bytes(batch[content])[1][edges])
+        parts = [batch[edges[cut.start] : edges[cut.stop]] for cut in slices_of(sizes, max_bytes)]
+        yield from parts[:-1]
+        held = parts[-1:]
+    yield from held
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the offsets between the texts."""
     texts = texts.cast(pa.large_binary())

@@ -6,7 +6,7 @@ left, until it reaches the full window or no passage survives.
 
 Below the full length a window is represented by its anchor, the short window of lowest hash inside
 it. Equal windows have equal anchors, so no repeat is missed, and neighbouring windows mostly share
-theirs, so the first level shuffles only about one row for eight words.
+theirs, so the first level shuffles only about one hash for eight words.
 """
 
 from __future__ import annotations
@@ -41,14 +41,12 @@ from tillworks.llm.arrays import (
     window_starts,
     without_spans,
 )
-from tillworks.llm.documents import KEY, KEY_COLUMNS, SPANS, keyed_texts, with_document_match
+from tillworks.llm.documents import KEY, SPANS, keyed_texts, with_document_match
+from tillworks.llm.repeats import PASSAGE, PASSAGE_COLUMNS, WINDOWS, repeated_runs
 from tillworks.operators.frames import lookup, spread, union_all
 from tillworks.storage.scratch import materialize, materialized
 
 _BATCH_BYTES = 1 << 19
-# A passage is a run of a document's words; ``origin`` is the number of words before it.
-_PASSAGE = [*KEY, "origin"]
-_PASSAGE_COLUMNS = f"{KEY_COLUMNS}, origin long"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, first_length: int = 5) -> DataFrame:
@@ -76,74 +74,66 @@ def _repeated_spans(docs: DataFrame, window: int, first_length: int) -> DataFram
     for length in accumulate(doubling_steps(first_length, window), initial=first_length):
         if length > first_length:
             removed.append(materialize(_later_copies(passages)))
-            passages = passages.join(removed[-1], _PASSAGE, "left_anti")
-        anchors = _anchors(passages, length, window)
-        cleared = _first_windows(anchors) if length == window else _lone_anchors(anchors)
-        passages = materialize(_narrowed(passages, cleared, window))
+            passages = passages.join(removed[-1], PASSAGE, "left_anti")
+        repeated = _repeated_windows(passages, length, window)
+        if length == window:
+            start, stop = (F.col("origin") + F.col(name) for name in ("start", "stop"))
+            removed.append(repeated.withColumns({"origin": start, "stop": stop + window - 1}))
+            break
+        passages = materialize(_narrowed(passages, repeated, window))
         if passages.isEmpty():
+            removed.append(passages)
             break
-    spans = union_all(rows.select(*_PASSAGE, "stop") for rows in (*removed, passages))
+    spans = union_all(rows.select(*PASSAGE, "stop") for rows in removed)
     span = F.struct(F.col("origin").alias("start"), "stop")
     return spans.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def _later_copies(passages: DataFrame) -> DataFrame:
     """The passages that equal an earlier one. They repeat at every length, so need no extending."""
-    place = F.struct(*_PASSAGE)
-    digests = passages.select(*_PASSAGE, "stop", F.unhex(F.sha2("text", 256)).alias("digest"))
+    place = F.struct(*PASSAGE)
+    digests = passages.select(*PASSAGE, "stop", F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min(place).alias("first"))
     return lookup(digests, firsts, "digest").where(place > F.col("first")).drop("digest", "first")
 
 
-def _anchors(passages: DataFrame, length: int, window: int) -> DataFrame:
-    """Each anchor's hash, with the window starts from ``start`` to ``stop`` that it stands for.
+def _repeated_windows(passages: DataFrame, length: int, window: int) -> DataFrame:
+    """The runs of window starts, from ``start`` to ``stop``, whose anchor of ``length`` repeats.
 
-    At the full length every window is its own anchor, and gets a second hash as a ``check``.
+    At the full length every window is its own anchor and gets a second hash as a ``check``, and
+    its earliest occurrence does not count.
     """
 
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in text_batches(batches, _BATCH_BYTES):
             words = Words.split(*flat_bytes(batch["text"]))
             hashes = words.hashes()
             short = window_hashes(hashes, length)
             anchors = window_minima(short, window - length + 1)
-            # An anchor that occurs again within reach starts a new row, so that it counts twice.
+            # An anchor that occurs again within reach starts a new run, so that it counts twice.
             is_new = changes(anchors) | (short[window - length :] == anchors)
             starts, stops = runs(window_starts(words.offsets, window), np.flatnonzero(is_new))
             rows = row_of(starts, words.offsets)
-            checks = window_hashes(mix(hashes), window) if length == window else anchors
-            yield pa.record_batch(
-                {name: batch[name].take(rows) for name in _PASSAGE}
-                | {"start": starts - words.offsets[rows], "stop": stops - words.offsets[rows]}
-                | {"hash": anchors[starts].view(np.int64), "check": checks[starts].view(np.int64)}
-            )
-
-    columns = f"{_PASSAGE_COLUMNS}, start long, stop long, hash long, check long"
-    return passages.mapInArrow(find, columns)
-
-
-def _lone_anchors(anchors: DataFrame) -> DataFrame:
-    """The windows whose anchor occurs once. A common anchor shrinks to a row in each task."""
-    place = [F.min(name).alias(name) for name in (*_PASSAGE, "start", "stop")]
-    return anchors.groupBy("hash").agg(F.count("*").alias("count"), *place).where("count = 1")
-
+            found = np.zeros(len(starts), WINDOWS)
+            for name in PASSAGE:
+                found[name] = batch[name].to_numpy()[rows]
+            found["start"] = starts - words.offsets[rows]
+            found["stop"] = stops - words.offsets[rows]
+            found["hash"] = anchors[starts].view(np.int64)
+            if length == window:
+                found["check"] = window_hashes(mix(hashes), window)[starts].view(np.int64)
+            yield found
 
-def _first_windows(windows: DataFrame) -> DataFrame:
-    """The earliest occurrence of each window."""
-    first = F.min(F.struct(*KEY, "origin", "start")).alias("first")
-    firsts = windows.groupBy("hash", "check").agg(first).select("first.*")
-    return firsts.withColumn("stop", F.col("start") + 1)
+    return repeated_runs(passages, find, spare_first=length == window)
 
 
-def _narrowed(passages: DataFrame, cleared: DataFrame, window: int) -> DataFrame:
-    """A new passage for each run of windows that are not ``cleared``."""
+def _narrowed(passages: DataFrame, repeated: DataFrame, window: int) -> DataFrame:
+    """A new passage for each run of ``repeated`` windows."""
 
     def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
             words = Words.split(*flat_bytes(batch["text"]))
-            is_open = window_starts(words.offsets, window)
-            is_open &= ~covered(len(is_open), *flat_spans(batch["cleared"], words.offsets[:-1]))
-            starts, stops = runs(is_open, words.offsets)
+            starts, stops = flat_spans(batch["spans"], words.offsets[:-1])
             stops += window - 1
             rows = row_of(starts, words.offsets)
             shift = batch["origin"].to_numpy()[rows] - words.offsets[rows]
@@ -154,9 +144,9 @@ def _narrowed(passages: DataFrame, cleared: DataFrame, window: int) -> DataFrame
                 | {"origin": starts + shift, "stop": stops + shift, "text": texts.cast(pa.binary())}
             )
 
-    spans = F.collect_list(F.struct("start", "stop")).alias("cleared")
-    joined = passages.join(cleared.groupBy(*_PASSAGE).agg(spans), _PASSAGE, "left")
-    return joined.mapInArrow(narrow, f"{_PASSAGE_COLUMNS}, stop long, text binary")
+    spans = F.collect_list(F.struct("start", "stop")).alias("spans")
+    joined = passages.join(repeated.groupBy(*PASSAGE).agg(spans).hint("merge"), PASSAGE)
+    return joined.mapInArrow(narrow, f"{PASSAGE_COLUMNS}, stop long, text binary")
 
 
 def _cut(spans: Column) -> Column:
