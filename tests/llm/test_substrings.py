@@ -15,6 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
+from tests.metrics import measured
 from tests.support import sample_data, sorted_rows
 from tillworks.llm.queries import repeated_passage_removals
 from tillworks.llm.statements import REPEATED_PASSAGE_REMOVALS
@@ -73,3 +74,11 @@ def test_tables_without_words(spark, given):
 def test_sample_documents_match_the_sql(spark):
     found = repeated_passage_removals(spark, sample_data("sf0.01"))
     assert sorted_rows(found) == sample_query(REPEATED_PASSAGE_REMOVALS)
+
+
+def test_windows_are_not_shuffled_one_by_one(spark):
+    shared = prose(random.Random(11), 40_000)
+    docs = documents(spark, [(1, shared), (2, shared.replace("\n", " "))])
+    shuffled = measured(lambda: remove_repeated_passages(docs), "Exchange", "shuffleRecordsWritten")
+    assert sum(shuffled) < 20_000
+    assert sorted_rows(remove_repeated_passages(docs).select("n_removed")) == [(0,), (40_000,)]
