@@ -7,10 +7,16 @@ shop's mix as far as they have shown a habit of trying new ones (Witten-Bell smo
 All buyers thus rank the products of one category alike, and likewise all products of categories
 that are new to them. A buyer's best suggestions are therefore near the top of a few shared
 charts, and are found exactly without scoring every product for every buyer.
+
+Most buyers own so little that they never get beyond the heads of the charts. The heads are small
+enough to go to every task, so these buyers' candidates are made, ranked and dropped in one place.
+Only the candidates of the few heavy buyers are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +31,7 @@ _BUYER_PRODUCT = ["user_id", "product_id"]
 # A category's chart is named by its id, and the chart of all products by this.
 _OVERALL = "overall"
 _RANKS_PER_BLOCK = 1024
+_HEAD_RANKS = 256
 
 
 @releasing_scratch
@@ -44,14 +51,29 @@ def product_recommendations(
     owned = purchases.where("bought_before")
     charts = materialize(_charts(owned))
     interests = materialize(_interests(owned, charts))
-    candidates = _contenders(interests, charts, top)
-    popular = _chart_toppers(interests.where(F.col("chart") == _OVERALL), charts, top)
+    heads = materialize(charts.where(F.col("rank") < _HEAD_RANKS).repartition("chart"))
+    is_overall = F.col("chart") == _OVERALL
+    is_heavy = F.col("all_owned") + top > _HEAD_RANKS
+    light, heavy = interests.where(~is_heavy).repartition("user_id"), interests.where(is_heavy)
+    heavy_buyers = materialize(heavy.where(is_overall).select("user_id"))
+    heavy_purchases = purchases.join(heavy_buyers, "user_id", "left_semi")
+    baskets = materialize(_baskets(purchases.join(heavy_buyers, "user_id", "left_anti"), heads))
+
+    def best_new(of_light: DataFrame, of_heavy: DataFrame) -> DataFrame:
+        marked = _marked(of_light, baskets), of_heavy.join(heavy_purchases, _BUYER_PRODUCT, "left")
+        return union_all(_best_new(candidates, top) for candidates in marked)
 
     def compare(suggestions: DataFrame) -> DataFrame:
-        methods = {"personal": suggestions, "most_popular": _best_new(popular, purchases, top)}
-        return union_all(_hits(rows, method) for method, rows in methods.items())
-
-    suggestions = _best_new(candidates, purchases, top)
+        popular = best_new(
+            _head_toppers(light.where(is_overall), heads, top),
+            _chart_toppers(heavy.where(is_overall), charts, top),
+        )
+        return _hits(suggestions, "personal").union(_hits(popular, "most_popular"))
+
+    suggestions = best_new(
+        _contenders(light, heads, top, _head_toppers),
+        _contenders(heavy, charts, top, _chart_toppers),
+    )
     return publish_with_quality("product_recommendations", suggestions, compare, target_dir)
 
 
@@ -93,12 +115,14 @@ def _interests(owned: DataFrame, charts: DataFrame) -> DataFrame:
     known_appeal = novel_appeal + F.col("owned") / F.col("chart_buyers") / evidence
     return (
         lookup(lookup(tastes, chart_sizes, "chart"), buyers, "user_id")
-        .select("user_id", "chart", "owned", known_appeal.alias("appeal"))
-        .union(buyers.select("user_id", F.lit(_OVERALL), "all_owned", novel_appeal))
+        .select("user_id", "chart", "owned", "all_owned", known_appeal.alias("appeal"))
+        .union(buyers.select("user_id", F.lit(_OVERALL), "all_owned", "all_owned", novel_appeal))
     )
 
 
-def _contenders(interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
+def _contenders(
+    interests: DataFrame, charts: DataFrame, top: int, toppers: Callable[..., DataFrame]
+) -> DataFrame:
     """The products that can be among a buyer's ``top`` new ones, with their scores.
 
     Down to a certain rank, each chart alone has enough products that the buyer lacks. The score
@@ -111,13 +135,20 @@ def _contenders(interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
         .agg(F.max(_score()).alias("floor"))
     )
     return (
-        _chart_toppers(lookup(interests, floors, "user_id", "left"), charts, top)
+        toppers(lookup(interests, floors, "user_id", "left"), charts, top)
         .where(F.col("score") >= F.zeroifnull("floor"))
         .groupBy(_BUYER_PRODUCT)
         .agg(F.max("score").alias("score"))
     )
 
 
+def _head_toppers(interests: DataFrame, heads: DataFrame, top: int) -> DataFrame:
+    """``_chart_toppers`` for buyers who need only the ``heads``; their rows stay together."""
+    ranks = F.sequence(F.lit(0), F.col("owned") + top - 1)
+    ranked = interests.withColumn("rank", F.explode(ranks))
+    return ranked.join(heads, ["chart", "rank"]).withColumn("score", _score())
+
+
 def _chart_toppers(interests: DataFrame, charts: DataFrame, top: int) -> DataFrame:
     """Score as many of each chart's first products as are sure to hold ``top`` the buyer lacks.
 
@@ -139,12 +170,27 @@ def _score() -> Column:
     return F.col("appeal") * F.col("buyers")
 
 
-def _best_new(candidates: DataFrame, purchases: DataFrame, top: int) -> DataFrame:
-    new = (
-        candidates.join(purchases, _BUYER_PRODUCT, "left")
-        .fillna(False)
-        .where(~F.col("bought_before"))
+def _baskets(purchases: DataFrame, heads: DataFrame) -> DataFrame:
+    """Which products of the ``heads`` each buyer bought ``before`` and ``later``."""
+    lists = (
+        F.collect_list(F.when(F.col(f"bought_{time}"), F.col("product_id"))).alias(time)
+        for time in ("before", "later")
     )
+    # A task sees few purchases of any one buyer, so plain rows shuffle smaller than partial lists.
+    of_heads = purchases.join(heads, "product_id", "left_semi").repartition("user_id")
+    return of_heads.groupBy("user_id").agg(*lists)
+
+
+def _marked(candidates: DataFrame, baskets: DataFrame) -> DataFrame:
+    bought = {
+        f"bought_{time}": F.array_contains(time, F.col("product_id"))
+        for time in ("before", "later")
+    }
+    return candidates.join(baskets, "user_id", "left").withColumns(bought)
+
+
+def _best_new(candidates: DataFrame, top: int) -> DataFrame:
+    new = candidates.fillna(False).where(~F.col("bought_before"))
     best = top_per_group(new, "user_id", [F.desc("score"), F.col("product_id")], top)
     return best.select("user_id", "place", "product_id", "score", "bought_later")
 
