@@ -36,3 +36,7 @@ def shuffled(name, *arguments, **options):
 
 def test_candidate_products_are_ranked_where_they_are_made(spark, data):
     assert max(shuffled("product_recommendations", spark, data, top=100)) <= N_LINES
+
+
+def test_order_lines_are_shuffled_twice_for_the_fact_table(spark, data, like_a_cluster):
+    assert shuffled("sales_fact_build", spark, data).count(N_LINES) == 2

@@ -24,23 +24,29 @@ def sales_fact_build(
 
     A missing parent leaves nulls and never drops a line. The table is partitioned by
     ``order_month``, with lines that have no order in the null partition. Users and products are
-    completed first, so the lines themselves go through only two joins.
+    completed first, so the lines themselves are shuffled at most twice, and without any names.
+    The tasks of the last join write the table, each one file a month.
     """
     shop = Shop(spark, source)
     countries = shop.table("countries").select(
         "code", F.col("name").alias("country_name"), F.col("region").alias("country_region")
     )
-    buyers = (
-        shop.users.join(countries, _in_country("code"), "left")
+    # One row per spelling of a known country's code, so there are few however many users.
+    places = (
+        shop.users.select("country_code")
+        .distinct()
+        .join(countries, _in_country("code"), "left")
         .join(_delivery_terms(shop), _in_country("ships_to"), "left")
-        .select("user_id", "country_name", "country_region", "shipping_zone")
+        .where("code IS NOT NULL OR ships_to IS NOT NULL")
+        .select("country_code", "country_name", "country_region", "shipping_zone")
     )
     products = shop.products.join(shop.categories, "category_id", "left").join(
         shop.details, "product_id", "full"
     )
     fact = (
-        shop.lines.join(shop.orders.join(buyers, "user_id", "left"), "order_id", "left")
+        shop.lines.join(shop.orders.join(shop.users, "user_id", "left"), "order_id", "left")
         .join(products, "product_id", "left")
+        .join(F.broadcast(places), "country_code", "left")
         .select(
             "line_id",
             "order_id",
@@ -48,7 +54,10 @@ def sales_fact_build(
             "quantity",
             line_revenue().cast(MONEY_SUM).alias("revenue"),
             "order_date",
-            *buyers.columns,
+            "user_id",
+            "country_name",
+            "country_region",
+            "shipping_zone",
             "product_name",
             F.col("price").alias("list_price"),
             F.col("slug").alias("category_slug"),
@@ -57,8 +66,7 @@ def sales_fact_build(
         )
     )
     warehouse = Warehouse(spark, target_dir)
-    # Rebalancing gives each month files of a good size and spreads a large month over many tasks.
-    warehouse.replace({"sales_fact": fact.hint("rebalance", "order_month")}, ["order_month"])
+    warehouse.replace({"sales_fact": fact}, ["order_month"])
     return warehouse.read("sales_fact").drop("order_month")
 
 
