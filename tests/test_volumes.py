@@ -40,3 +40,16 @@ def test_candidate_products_are_ranked_where_they_are_made(spark, data):
 
 def test_order_lines_are_shuffled_twice_for_the_fact_table(spark, data, like_a_cluster):
     assert shuffled("sales_fact_build", spark, data).count(N_LINES) == 2
+
+
+def test_an_input_split_of_exports_is_not_sorted_in_one_task(spark, tmp_path, capsys):
+    lines = """
+        SELECT export_no, n, export_no, 'categories',
+            if(n = 1, 'id,slug,name', n || ',s' || n || ',' || if(n = 9, export_no, 0))
+        FROM range(1, 500) AS t(n), range(2) AS e(export_no)
+    """
+    changes = all_jobs()["export_change_set"](spark, generate_shop(tmp_path, export_lines=lines))
+    assert changes.collect() == [(1, "categories", 9, "UPDATE", "name")]
+    changes.explain()
+    above_parsing = capsys.readouterr().out.split("Generate")[0]
+    assert "Exchange" in above_parsing.rsplit("Sort [", 1)[1]

@@ -36,7 +36,7 @@ def export_change_set(spark: SparkSession, source: Source) -> DataFrame:
     """The inserts, updates and deletes that lead from each export to the next.
 
     Only the first valid record of an id counts, and values are compared as their types. Each
-    record is sent to the two comparisons that it is a side of, so one shuffle serves all exports.
+    record is sent to the two comparisons that it is a side of, so one pass serves all exports.
     """
     lines = Shop(spark, source).table("export_lines")
     sides = small_frame(
@@ -53,6 +53,10 @@ def export_change_set(spark: SparkSession, source: Source) -> DataFrame:
     differing = (
         exports.checked_records(lines, [table for table in CSV_TABLES if table.key.name == "id"])
         .where(F.col("reason").isNull())
+        # Picking the first record sorts all rows of a task, and an input split holds too many.
+        .withColumn("record", F.hash("table_name", "id"))
+        .select("record", *exports.PER_TABLE, *FILE_ORDER, "id", "values")
+        .hint("rebalance", "record")
         .join(sides, "export_no")
         .groupBy("comparison", "table_name", "id")
         .agg(
