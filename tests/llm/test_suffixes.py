@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -17,6 +18,7 @@ from tests.llm.support import (
     sample_table,
     with_clashing_columns,
 )
+from tests.metrics import measured
 from tests.support import sample_data, sorted_rows
 from tillworks.llm.queries import repeated_byte_removals
 from tillworks.llm.suffixes import remove_repeated_bytes, sort_suffixes
@@ -90,3 +92,11 @@ def test_sample_documents(spark):
         (doc_id, *counts, sha256(kept).hexdigest())
         for (doc_id, _), (*counts, kept) in zip(sample, results, strict=True)
     ]
+
+
+def test_near_copies_are_not_expanded_suffix_by_suffix(spark):
+    text = prose(random.Random(12), 80)
+    docs = documents(spark, [(at, f"{text[:at]}<{at}>{text[at:]}") for at in range(len(text))])
+    job = partial(remove_repeated_bytes, docs, excerpts_per_shard=128)
+    assert sum(measured(job, "Generate", "numOutputRows")) < 30 * len(text)
+    assert_equal_to_every_string(docs, 200, excerpts_per_shard=128)

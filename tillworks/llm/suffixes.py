@@ -9,6 +9,9 @@ The suffix array of a corpus is too large for one task, so it is built in shards
 the shard of its anchor, the short string of lowest hash within its first bytes. Suffixes that start
 alike meet there; neighbours mostly share an anchor and travel together as one excerpt of the text;
 and an anchor that occurs once, which is the usual case, needs no shard at all.
+
+The excerpts of a very common anchor fill several shards. Each of those passes its distinct excerpts
+on to up to two further searches, in which ever longer anchors tell them apart.
 """
 
 from __future__ import annotations
@@ -26,17 +29,16 @@ from tillworks.llm.arrays import (
     doubling_steps,
     flat_bytes,
     flat_spans,
-    list_array,
     mix,
     octets,
     offsets_of,
     ranges,
     row_of,
     runs,
-    slices_of,
     span_lists,
     text_batches,
     text_slices,
+    whole_groups,
     window_hashes,
     window_minima,
     window_starts,
@@ -50,7 +52,7 @@ from tillworks.llm.documents import (
     text_or_empty,
     with_document_match,
 )
-from tillworks.operators.frames import lookup, spread
+from tillworks.operators.frames import lookup, spread, union_all
 from tillworks.storage.scratch import materialize, materialized
 
 _Q = 8
@@ -59,6 +61,8 @@ _SUFFIXES_PER_EXCERPT = 512
 _SCAN_BYTES = 1 << 16
 _SORT_BYTES = 1 << 16
 _CUT_BYTES = 1 << 20
+# A text is a document or a part of one; ``origin`` is the number of bytes before it.
+_TEXT = [*KEY, "origin"]
 
 
 def remove_repeated_bytes(
@@ -112,53 +116,67 @@ def _split_buckets(
 @materialized
 def _repeated_spans(docs: DataFrame, length: int, excerpts_per_shard: int) -> DataFrame:
     """The ``spans`` of bytes to remove, for each document that has any."""
-    texts = keyed_texts(docs)
-    wanted = _shared_anchors(spread(texts, *KEY), length, excerpts_per_shard)
+    texts = keyed_texts(docs).withColumn("origin", F.lit(0).cast("long"))
+    repeated = []
+    for reach in (length - min(_ANCHOR_BYTES, (length + 1) // 2), length // 4, length // 16):
+        found = materialize(_searched(texts, length, reach, excerpts_per_shard))
+        repeated.append(found.where("text IS NULL").drop("text"))
+        texts = found.where("text IS NOT NULL").selectExpr(*KEY, "start AS origin", "text")
+        if texts.isEmpty():
+            break
+    else:
+        repeated.append(_across_shards(texts, length))
+    span = F.struct("start", (F.col("stop") + length - 1).alias("stop"))
+    return union_all(repeated).groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
+
+
+def _searched(texts: DataFrame, length: int, reach: int, excerpts_per_shard: int) -> DataFrame:
+    """What ``_search`` finds in all shards, with anchors that start within ``reach`` bytes."""
+    wanted = _shared_anchors(spread(texts, *_TEXT), length, reach, excerpts_per_shard)
     size = F.col("stop") - F.col("start") + length - 1
     excerpts = (
         texts.withColumn("text", F.col("text").cast("binary"))
-        .join(wanted.hint("merge"), KEY)
-        .select(*KEY, "text", F.inline("excerpts"))
+        .join(wanted.hint("merge"), _TEXT)
+        .select(*_TEXT, "text", F.inline("excerpts"))
         .withColumn("text", F.substring("text", F.col("start") + 1, size))
-        .drop("stop")
+        .withColumn("start", F.col("origin") + F.col("start"))
+        .drop("origin", "stop")
     )
-    found = materialize(
-        excerpts.repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(
-            lambda batches: (_search(shards, length) for shards in _whole_shards(batches)),
-            f"{KEY_COLUMNS}, start long, stop long, repeated boolean, "
-            "digests array<struct<hash: long, check: long>>",
-        )
-    )
-    starts = found.where("repeated").select(*KEY, "start", "stop").union(_across_shards(found))
-    span = F.struct("start", (F.col("stop") + length - 1).alias("stop"))
-    return starts.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shards in whole_groups(batches, "shard", "text", _SORT_BYTES):
+            yield _search(shards, length)
+
+    by_shard = excerpts.repartition("shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(search, f"{KEY_COLUMNS}, start long, stop long, text binary")
 
 
 @materialized
-def _shared_anchors(texts: DataFrame, length: int, excerpts_per_shard: int) -> DataFrame:
-    """Per document, the ``excerpts`` whose anchor occurs more than once, and the shard of each.
+def _shared_anchors(
+    texts: DataFrame, length: int, reach: int, excerpts_per_shard: int
+) -> DataFrame:
+    """Per text, the ``excerpts`` whose anchor occurs more than once, and the shard of each.
 
     The excerpts of a very common anchor are dealt to several shards, and marked as ``split``.
     """
-    columns = f"{KEY_COLUMNS}, start long, stop long, anchor long, occurrences long"
-    anchors = materialize(texts.mapInArrow(lambda batches: _anchors(batches, length), columns))
+    columns = f"{KEY_COLUMNS}, origin long, start long, stop long, anchor long, occurrences long"
+    anchors = materialize(texts.mapInArrow(lambda rows: _anchors(rows, length, reach), columns))
     shared = (
         anchors.groupBy("anchor")
         .agg(F.sum("occurrences").alias("total"), F.count("*").alias("excerpts"))
         .where("total > 1")
         .select("anchor", F.ceil(F.col("excerpts") / excerpts_per_shard).alias("shards"))
     )
-    shard = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), F.col("shards")))
+    shard = F.xxhash64("anchor", F.pmod(F.xxhash64(*_TEXT, "start"), F.col("shards")))
     excerpt = F.struct("start", "stop", shard.alias("shard"), (F.col("shards") > 1).alias("split"))
-    per_document = lookup(anchors, shared, "anchor").groupBy(*KEY)
+    per_document = lookup(anchors, shared, "anchor").groupBy(*_TEXT)
     return per_document.agg(F.collect_set(excerpt).alias("excerpts"))
 
 
-def _anchors(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _anchors(
+    batches: Iterable[pa.RecordBatch], length: int, reach: int
+) -> Iterator[pa.RecordBatch]:
     """The runs of suffixes, from ``start`` to ``stop``, that have the same ``anchor``."""
-    reach = length - min(_ANCHOR_BYTES, (length + 1) // 2)
     for batch in text_batches(batches, _CUT_BYTES):
         data, offsets = flat_bytes(batch["text"])
         is_suffix = window_starts(offsets, length)
@@ -175,7 +193,7 @@ def _anchors(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             rows = row_of(starts + origin, offsets)
             shift = origin - offsets[rows]
             yield pa.record_batch(
-                {name: batch[name].take(rows) for name in KEY}
+                {name: batch[name].take(rows) for name in _TEXT}
                 | {"start": starts + shift, "stop": stops + shift}
                 | {"anchor": anchors[starts], "occurrences": occurrences}
             )
@@ -188,29 +206,16 @@ def _shortened(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.minimum(starts + _SUFFIXES_PER_EXCERPT, np.repeat(stops, pieces))
 
 
-def _string_hashes(data: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
-    byte_hashes = mix(np.arange(256 * seed, 256 * seed + 256, dtype=np.uint64))
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    byte_hashes = mix(np.arange(256, dtype=np.uint64))
     return window_hashes(byte_hashes.take(data), length).view(np.int64)
 
 
-def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup excerpts that are sorted by shard into small batches that cut no shard."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        batch = pa.concat_batches([*held, batch])
-        edges = np.append(np.flatnonzero(changes(batch["shard"].to_numpy())), len(batch))
-        sizes = np.diff(flat_bytes(batch["text"])[1][edges])
-        parts = [batch[edges[cut.start] : edges[cut.stop]] for cut in slices_of(sizes, _SORT_BYTES)]
-        yield from parts[:-1]
-        held = parts[-1:]
-    yield from held
-
-
 def _search(excerpts: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The runs of suffixes that share their bucket with another one, marked as ``repeated``.
+    """The runs of suffixes that share their bucket with another one, as rows without a ``text``.
 
-    Equal excerpts are sorted once and counted as often as they occur. For a split shard, the other
-    runs are returned too, and one copy of each run has the ``digests`` of its suffixes.
+    Equal excerpts are sorted once and counted as often as they occur. A split shard may have
+    further matches in another, so one copy of each of its excerpts is returned with its ``text``.
     """
     coded = excerpts["text"].dictionary_encode()
     which = coded.indices.to_numpy()
@@ -219,40 +224,37 @@ def _search(excerpts: pa.RecordBatch, length: int) -> pa.RecordBatch:
     _, pointers = sort_suffixes(data, length)
     copies = np.repeat(np.bincount(which), np.diff(offsets)) * is_suffix
     is_repeated = np.bincount(pointers, copies)[pointers] > 1
-    starts, stops = runs(is_suffix, np.append(np.flatnonzero(changes(is_repeated)), offsets))
+    starts, stops = runs(is_suffix & is_repeated, offsets)
 
     first_runs = np.searchsorted(starts, offsets)
     n_runs = np.diff(first_runs)[which]
     rows, run = np.repeat(np.arange(len(which)), n_runs), ranges(first_runs[which], n_runs)
-    is_split = excerpts["split"].to_numpy(zero_copy_only=False)
-    wanted = is_repeated[starts[run]] | is_split[rows]
-    rows, starts, stops = rows[wanted], starts[run[wanted]], stops[run[wanted]]
-
-    is_first_copy = changes(np.maximum.accumulate(which))
-    n_digests = (stops - starts) * (is_split & is_first_copy)[rows]
     shift = excerpts["start"].to_numpy()[rows] - offsets[which[rows]]
-    return pa.record_batch(
+    repeated = pa.record_batch(
         {name: excerpts[name].take(rows) for name in KEY}
-        | {"start": starts + shift, "stop": stops + shift, "repeated": is_repeated[starts]}
-        | {"digests": _digests(data, starts, n_digests, length)}
+        | {"start": starts[run] + shift, "stop": stops[run] + shift}
+        | {"text": pa.nulls(len(rows), excerpts["text"].type)}
     )
 
-
-def _digests(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> pa.Array:
-    """For each start, the 128-bit digests of so many strings that begin there one after another."""
-    places = ranges(starts, counts)
-    needed = data[: places.max(initial=-length) + length]
-    halves = [_string_hashes(needed, length, seed)[places] for seed in (1, 2)]
-    return list_array(pa.StructArray.from_arrays(halves, ["hash", "check"]), offsets_of(counts))
+    is_first_copy = changes(np.maximum.accumulate(which))
+    unsettled = excerpts.filter(excerpts["split"].to_numpy(zero_copy_only=False) & is_first_copy)
+    passed_on = pa.record_batch(
+        {name: unsettled[name] for name in (*KEY, "start")}
+        | {"stop": pa.nulls(len(unsettled), pa.int64()), "text": unsettled["text"]}
+    )
+    return pa.concat_batches([repeated, passed_on])
 
 
-def _across_shards(found: DataFrame) -> DataFrame:
-    """Merge the buckets of split shards: the suffixes whose only matches lie in another shard."""
-    suffixes = found.select(*KEY, "start", "repeated", F.posexplode("digests")).select(
-        *KEY, (F.col("start") + F.col("pos")).alias("start"), "repeated", "col.hash", "col.check"
+def _across_shards(texts: DataFrame, length: int) -> DataFrame:
+    """The repeated suffixes of excerpts that even long anchors leave split, by their digests."""
+    places = F.explode(F.sequence(F.lit(0), F.length("text") - length))
+    suffixes = texts.withColumn("place", places).select(
+        *KEY,
+        (F.col("origin") + F.col("place")).alias("start"),
+        F.unhex(F.sha2(F.substring("text", F.col("place") + 1, length), 256)).alias("digest"),
     )
-    shared = suffixes.groupBy("hash", "check").count().where("count > 1")
-    matched = lookup(suffixes.where(~F.col("repeated")), shared, ["hash", "check"], "left_semi")
+    shared = suffixes.groupBy("digest").count().where("count > 1")
+    matched = lookup(suffixes, shared, "digest", "left_semi")
     return matched.select(*KEY, "start", (F.col("start") + 1).alias("stop"))
 
 
