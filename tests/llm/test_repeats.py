@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -25,3 +27,20 @@ def test_both_hashes_must_agree_and_neighbours_are_merged(spark, tasks, spare_fi
     windows = small_frame(spark, given, columns).repartition(tasks)
     found = repeated_runs(windows, windows_of, spare_first).select("doc", "start", "stop")
     assert sorted_rows(found) == [(doc, *run) for doc in docs for run in [(0, 3), (5, 6)]]
+
+
+def test_no_block_is_sent_while_input_is_waiting(spark):
+    def windows_of(batches):
+        for number in batches:
+            windows = np.zeros(200_000, WINDOWS)
+            windows["hash"] = number * len(windows) + np.arange(len(windows))
+            yield windows
+
+    passages = small_frame(spark, [], PASSAGE_COLUMNS)
+    with patch.object(passages, "mapInArrow", wraps=passages.mapInArrow) as mapped:
+        repeated_runs(passages, windows_of, spare_first=True)
+    waiting, sent = iter(range(3)), []
+    for blocks in mapped.call_args.args[0](waiting):
+        assert next(waiting, None) is None
+        sent += blocks["block"].to_pylist()
+    assert sorted(np.frombuffer(b"".join(sent), WINDOWS)["hash"]) == list(range(600_000))

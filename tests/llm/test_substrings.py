@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
 
 from tests.llm.support import (
+    ODD_TEXTS,
     assert_clashing_columns_survive,
     documents,
+    edited,
     overlapping_texts,
     prose,
     sample_query,
@@ -18,6 +21,7 @@ from tests.llm.support import (
 from tests.metrics import measured
 from tests.support import sample_data, sorted_rows
 from tillworks.llm.queries import repeated_passage_removals
+from tillworks.llm.repeats import repeated_runs
 from tillworks.llm.statements import REPEATED_PASSAGE_REMOVALS
 from tillworks.llm.substrings import remove_repeated_passages
 
@@ -82,3 +86,42 @@ def test_windows_are_not_shuffled_one_by_one(spark):
     shuffled = measured(lambda: remove_repeated_passages(docs), "Exchange", "shuffleRecordsWritten")
     assert sum(shuffled) < 20_000
     assert sorted_rows(remove_repeated_passages(docs).select("n_removed")) == [(0,), (40_000,)]
+
+
+def test_only_the_ends_of_copied_passages_reach_longer_windows(spark, monkeypatch):
+    sizes = []
+
+    def measure_and_search(passages, *args, **options):
+        sizes.append(passages.selectExpr("sum(octet_length(text))").first()[0])
+        return repeated_runs(passages, *args, **options)
+
+    monkeypatch.setattr("tillworks.llm.substrings.repeated_runs", measure_and_search)
+    chance = random.Random(14)
+    original = prose(chance, 5000)
+    texts = [edited(chance, original, 2) for _ in range(6)]
+    found = remove_repeated_passages(documents(spark, list(enumerate(texts))))
+    whole, *narrowed = sizes
+    assert len(narrowed) == 2 and max(narrowed) < whole / 10
+    expected = [kept for kept, _ in every_window(texts, 20)]
+    assert [words(row.text) for row in found.orderBy("doc_id").collect()] == expected
+
+
+@pytest.mark.parametrize(("window", "first_length", "vocabulary"), [(20, 5, 5000), (8, 2, 3)])
+def test_repeated_rows_in_different_tasks(spark, monkeypatch, window, first_length, vocabulary):
+    # A large input is not dealt out by document, so the copies of a row may be anywhere.
+    monkeypatch.setattr("tillworks.llm.substrings.spread", lambda rows, *key: rows.repartition(7))
+    texts = overlapping_texts(15, vocabulary)
+    docs = documents(spark, 2 * list(enumerate(texts)))
+    found = remove_repeated_passages(docs, window, first_length).orderBy("doc_id").collect()
+    expected = [kept for kept, _ in every_window(texts, window) for _ in range(2)]
+    assert [words(row.text) for row in found] == expected
+
+
+def test_digests_part_words_at_ascii_white_space_only(spark, tmp_path):
+    # Control characters made up for the test.
+    texts = [*ODD_TEXTS, "\r\n a\x0bb\x0c\tc\x1c\x1fd\x85e\x08\x0e \n"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_passage_removals(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.kept_sha256 for row in found] == [
+        hashlib.sha256(" ".join(kept).encode()).hexdigest() for kept, _ in every_window(texts, 20)
+    ]

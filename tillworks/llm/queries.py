@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.bpe import BytePairCodec, round_trip
 from tillworks.llm.chat import DEFAULT_TEMPLATE, PART_CHARS, expand_replies, trainable_text
-from tillworks.llm.documents import read_table, text_or_empty, with_fields, words_of
+from tillworks.llm.documents import read_table, text_or_empty, with_fields
 from tillworks.llm.jaccard import link_near_duplicates
 from tillworks.llm.language import identify_languages, train_language_model
 from tillworks.llm.packing import cut_into_pieces, pack_pieces
@@ -86,7 +86,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 20-word windows that occur earlier."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=20)
-    kept = F.concat_ws(" ", words_of(text_or_empty()))
+    kept = _single_spaced(text_or_empty())
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(kept).alias("kept_sha256"))
 
 
@@ -137,5 +137,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def _single_spaced(text: Column) -> Column:
+    """The words joined by one space. Most gaps are one already, so only the others are matched."""
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)

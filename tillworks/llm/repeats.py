@@ -1,6 +1,6 @@
 """Finding which hashed windows of a corpus repeat, without a Spark row for each of them.
 
-Windows are many and tiny, so they are shuffled in blocks: first by hash, which brings equal windows
+Windows are many and tiny, so they are shuffled in blocks: first by a hash that brings equal windows
 together, and then those that repeat by document, which brings neighbours together again as runs.
 """
 
@@ -14,18 +14,21 @@ from pyspark.sql import DataFrame
 
 from tillworks.llm.arrays import binary_array, changes, flat_bytes, mix, whole_groups
 from tillworks.llm.documents import KEY, KEY_COLUMNS
+from tillworks.llm.spooling import reading_first
 
 # A passage is a run of a document's words; ``origin`` is the number of words before it.
 PASSAGE = [*KEY, "origin"]
 PASSAGE_COLUMNS = f"{KEY_COLUMNS}, origin long"
-# The windows of a passage that start from ``start`` to ``stop``, and the hash that stands for them.
+# The windows of a passage that start from ``start`` to ``stop``. ``hash`` and ``check`` stand for
+# all of them together, and runs that have any window in common have the same ``anchor``.
 WINDOWS = np.dtype(
-    [(name, np.int64) for name in (*KEY, "hash", "check")]
-    + [(name, np.int32) for name in ("origin", "start", "stop")]
-    + [("repeated", bool)]
+    [(name, np.int64) for name in ("anchor", "hash", "check", *reversed(KEY))]
+    + [(name, np.int32) for name in ("state", "origin", "start", "stop")]
 )
 
-_RUN = np.dtype([(name, WINDOWS[name]) for name in (*PASSAGE, "start", "stop")])
+# A run is alone or contested while it is still to be compared, and ends up open or repeated.
+_ALONE, _CONTESTED, _OPEN, _REPEATED = range(4)
+_RUN = np.dtype([(name, WINDOWS[name]) for name in (*PASSAGE, "state", "start", "stop")])
 _BLOCK_COLUMNS = "bucket long, block binary"
 _CHUNK_BYTES = 8 << 20
 _MIN_BUCKETS = 2048
@@ -36,63 +39,127 @@ def repeated_runs(
     passages: DataFrame,
     windows_of: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]],
     spare_first: bool,
+    anchored: bool = False,
 ) -> DataFrame:
     """The runs of windows, from ``start`` to ``stop``, whose hash and check occur more than once.
 
     ``windows_of`` turns batches of passages into arrays of ``WINDOWS``. With ``spare_first``, the
     earliest occurrence of each is left out. A task holds about 8 MB or one bucket at a time.
+
+    If the runs are ``anchored``, unequal ones with the same anchor may repeat in part. Unless they
+    are found to repeat whole, they are returned as ``is_open``, for a finer comparison.
     """
     partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(_MIN_BUCKETS, _BUCKETS_PER_PARTITION * partitions)
+    key = "anchor" if anchored else "hash"
 
+    @reading_first
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(windows_of(batches)):
-            windows, is_first = _compared(chunk, spare_first)
-            # Later copies are settled and may go anywhere, so a common window crowds no bucket.
-            yield _blocks(windows, np.where(is_first, windows["hash"], _document(windows)), buckets)
-
+        for windows in _chunks(windows_of(batches)):
+            states, envoys = _compared(windows, key, spare_first)
+            # Only envoys are compared further. The others are settled here and may go anywhere,
+            # so a common window crowds no bucket.
+            sent = windows.compress(envoys)
+            sent["state"] = np.where(states[envoys] == _OPEN, _CONTESTED, _ALONE)
+            windows["state"] = np.where(envoys & (states == _OPEN), _ALONE, states)
+            settled = _merged(_settled(windows), WINDOWS)
+            keys = np.concatenate((sent[key], _document(settled)))
+            yield _blocks(_joined([sent, settled]), keys, buckets)
+
+    def judge(windows: np.ndarray) -> np.ndarray:
+        is_sent = windows["state"] < _OPEN
+        windows = _joined([windows])
+        windows["state"][is_sent] = _compared(windows.compress(is_sent), key, spare_first)[0]
+        return _settled(windows)
+
+    @reading_first
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compared = (_compared(chunk, spare_first)[0] for chunk in _unpacked(batches, WINDOWS))
-        repeated = (chunk.compress(chunk["repeated"])[list(_RUN.names)] for chunk in compared)
-        for runs in _chunks(chunk.astype(_RUN) for chunk in repeated):
+        for runs in _chunks(map(judge, _unpacked(batches, WINDOWS))):
             yield _blocks(runs, _document(runs), buckets)
 
+    @reading_first
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_merged, _unpacked(batches, _RUN))
+        for chunk in _unpacked(batches, _RUN):
+            runs = _merged(chunk, _RUN)
+            columns = {name: runs[name].astype(np.int64) for name in (*PASSAGE, "start", "stop")}
+            yield pa.record_batch(columns | {"is_open": runs["state"] == _OPEN})
+
+    by_key = _by_bucket(passages.mapInArrow(deal, _BLOCK_COLUMNS))
+    by_document = _by_bucket(by_key.mapInArrow(compare, _BLOCK_COLUMNS))
+    columns = f"{PASSAGE_COLUMNS}, start long, stop long, is_open boolean"
+    return by_document.mapInArrow(merge, columns)
 
-    by_hash = _by_bucket(passages.mapInArrow(deal, _BLOCK_COLUMNS))
-    by_document = _by_bucket(by_hash.mapInArrow(compare, _BLOCK_COLUMNS))
-    return by_document.mapInArrow(merge, f"{PASSAGE_COLUMNS}, start long, stop long")
 
+def _compared(windows: np.ndarray, key: str, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The state of each run among these, and whether it is an envoy.
 
-def _compared(windows: np.ndarray, spare_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The windows with their repeats marked, and for each whether it is the first of its kind."""
-    windows = windows.take(np.argsort(windows["hash"]))
-    is_new = _differs(windows, ["hash", "check"])
-    if not np.array_equal(is_new, changes(windows["hash"])):
-        windows = windows.take(np.lexsort((windows["check"], windows["hash"])))
-        is_new = _differs(windows, ["hash", "check"])
+    Each anchor, or else each hash and check, has one envoy, which is an earliest occurrence.
+    """
+    states = np.where(windows["state"] == _CONTESTED, _OPEN, _ALONE)
+    envoys = np.ones(len(windows), bool)
+    shared, groups = _sharing(windows[key])
+    if not len(shared):
+        return states, envoys
+    windows = windows.take(shared)
+    kinds, is_first = _occurrences(windows)
+    if key == "anchor":
+        is_rival = changes(kinds) & ~changes(groups)
+        is_contested = np.bincount(groups, is_rival | (windows["state"] == _CONTESTED)) > 0
+        states[shared[is_contested[groups]]] = _OPEN
+    else:
+        groups = kinds
+    is_repeated = ~is_first if spare_first else np.bincount(kinds, ~is_first)[kinds] > 0
+    states[shared[is_repeated]] = _REPEATED
+    envoys[shared] = False
+    envoys[shared[is_first][np.unique(groups[is_first], return_index=True)[1]]] = True
+    return states, envoys
+
+
+def _sharing(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the keys that occur more than once, key by key, and each one's group."""
+    order = np.argsort(keys)
+    is_new = changes(keys[order])
+    is_shared = ~(is_new & np.roll(is_new, -1))
+    return order[is_shared], np.cumsum(is_new[is_shared]) - 1
+
+
+def _occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each run's hash and check, and whether it is the earliest that has them.
+
+    A repeated row has its runs at the same places, so they are one occurrence.
+    """
+    order = np.argsort(windows["hash"])
+    ordered = windows.take(order)
+    if not np.array_equal(_differs(ordered, ["hash", "check"]), changes(ordered["hash"])):
+        order = np.lexsort((windows["check"], windows["hash"]))
+        ordered = windows.take(order)
+    is_new = _differs(ordered, ["hash", "check"])
     edges, kinds = np.flatnonzero(is_new), np.cumsum(is_new) - 1
-    is_first = np.ones(len(windows), bool)
+    is_first = np.ones(len(ordered), bool)
     for name in (*PASSAGE, "start"):
-        values = np.where(is_first, windows[name], np.iinfo(WINDOWS[name]).max)
+        values = np.where(is_first, ordered[name], np.iinfo(WINDOWS[name]).max)
         is_first &= values == np.minimum.reduceat(values, edges)[kinds]
-    windows["repeated"] |= ~is_first if spare_first else np.bincount(kinds)[kinds] > 1
-    # A repeated row has its windows at the same places, and one of them is enough.
-    is_wanted = ~is_first
-    is_wanted[is_first] = changes(kinds[is_first])
-    return windows.compress(is_wanted), is_first[is_wanted]
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return kinds[places], is_first[places]
 
 
-def _merged(runs: np.ndarray) -> pa.RecordBatch:
-    """Join the runs of a passage that touch."""
-    runs = runs.take(np.lexsort([runs[name] for name in ("start", *PASSAGE)]))
-    is_new = _differs(runs, PASSAGE)
-    is_new[1:] |= runs["start"][1:] > runs["stop"][:-1]
-    edges = np.flatnonzero(is_new)
-    columns = {name: runs[name][edges] for name in (*PASSAGE, "start")}
-    columns["stop"] = np.maximum.reduceat(runs["stop"], edges)
-    return pa.record_batch({name: values.astype(np.int64) for name, values in columns.items()})
+def _settled(windows: np.ndarray) -> np.ndarray:
+    """The open and the repeated runs, without their hashes."""
+    return windows.compress(windows["state"] >= _OPEN)[list(_RUN.names)].astype(_RUN)
+
+
+def _merged(runs: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """Join the runs of a passage that have the same state and touch or overlap."""
+    runs = runs.take(np.lexsort([runs[name] for name in ("start", "state", *PASSAGE)]))
+    # Lifting each passage and state above the one before lets one running maximum serve them all.
+    lift = np.cumsum(_differs(runs, [*PASSAGE, "state"])) << 32
+    reach = np.maximum.accumulate(lift + runs["stop"])
+    edges = np.flatnonzero(lift + runs["start"] > np.append(0, reach)[:-1])
+    merged = np.zeros(len(edges), dtype)
+    merged[list(_RUN.names)] = runs.take(edges)
+    merged["stop"] = np.maximum.reduceat(runs["stop"], edges)
+    return merged
 
 
 def _differs(records: np.ndarray, names: Iterable[str]) -> np.ndarray:
@@ -103,6 +170,11 @@ def _document(records: np.ndarray) -> np.ndarray:
     return records["doc"] ^ records["variant"]
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """The records in one new array. Copied as bytes, they are not taken apart field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
 def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """The same records in arrays of about ``_CHUNK_BYTES``, none of them empty."""
     held, size = [], 0
@@ -110,16 +182,16 @@ def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         held.append(part)
         size += part.nbytes
         if size >= _CHUNK_BYTES:
-            yield np.concatenate(held)
+            yield _joined(held)
             held, size = [], 0
     if size:
-        yield np.concatenate(held)
+        yield _joined(held)
 
 
 def _blocks(records: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """One ``block`` of records for each ``bucket`` that their keys fall into."""
     buckets = (mix(keys.view(np.uint64)) % np.uint64(n_buckets)).view(np.int64)
-    order = np.argsort(buckets)
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     edges = np.flatnonzero(changes(buckets[order]))
     offsets = np.append(edges, len(records)) * records.itemsize
     blocks = binary_array(records.take(order).view(np.uint8), offsets)

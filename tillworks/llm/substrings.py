@@ -6,7 +6,11 @@ left, until it reaches the full window or no passage survives.
 
 Below the full length a window is represented by its anchor, the short window of lowest hash inside
 it. Equal windows have equal anchors, so no repeat is missed, and neighbouring windows mostly share
-theirs, so the first level shuffles only about one hash for eight words.
+theirs, so the first level shuffles only about one record for eight words.
+
+Such neighbours are also compared as a whole. If they all occur earlier together, they repeat at
+every length and are settled at once. Only anchors with differing surroundings go on to the next
+level, so of a copied passage only the ends do, however long it is and however often it is copied.
 """
 
 from __future__ import annotations
@@ -43,7 +47,8 @@ from tillworks.llm.arrays import (
 )
 from tillworks.llm.documents import KEY, SPANS, keyed_texts, with_document_match
 from tillworks.llm.repeats import PASSAGE, PASSAGE_COLUMNS, WINDOWS, repeated_runs
-from tillworks.operators.frames import lookup, spread, union_all
+from tillworks.llm.spooling import reading_first, spooled
+from tillworks.operators.frames import spread, union_all
 from tillworks.storage.scratch import materialize, materialized
 
 _BATCH_BYTES = 1 << 19
@@ -72,36 +77,22 @@ def _repeated_spans(docs: DataFrame, window: int, first_length: int) -> DataFram
     passages = spread(keyed_texts(docs), *KEY).withColumn("origin", F.lit(0).cast("long"))
     removed = []
     for length in accumulate(doubling_steps(first_length, window), initial=first_length):
-        if length > first_length:
-            removed.append(materialize(_later_copies(passages)))
-            passages = passages.join(removed[-1], PASSAGE, "left_anti")
-        repeated = _repeated_windows(passages, length, window)
-        if length == window:
-            start, stop = (F.col("origin") + F.col(name) for name in ("start", "stop"))
-            removed.append(repeated.withColumns({"origin": start, "stop": stop + window - 1}))
-            break
-        passages = materialize(_narrowed(passages, repeated, window))
-        if passages.isEmpty():
-            removed.append(passages)
+        found = materialize(_repeated_windows(passages, length, window))
+        removed.append(found.where("NOT is_open"))
+        undecided = found.where("is_open")
+        if length == window or undecided.isEmpty():
             break
-    spans = union_all(rows.select(*PASSAGE, "stop") for rows in removed)
-    span = F.struct(F.col("origin").alias("start"), "stop")
-    return spans.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
-
-
-def _later_copies(passages: DataFrame) -> DataFrame:
-    """The passages that equal an earlier one. They repeat at every length, so need no extending."""
-    place = F.struct(*PASSAGE)
-    digests = passages.select(*PASSAGE, "stop", F.unhex(F.sha2("text", 256)).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min(place).alias("first"))
-    return lookup(digests, firsts, "digest").where(place > F.col("first")).drop("digest", "first")
+        passages = materialize(_narrowed(passages, undecided, window))
+    start, stop = (F.col("origin") + F.col(name) for name in ("start", "stop"))
+    span = F.struct(start.alias("start"), (stop + window - 1).alias("stop"))
+    return union_all(removed).groupBy(*KEY).agg(F.collect_list(span).alias("spans"))
 
 
 def _repeated_windows(passages: DataFrame, length: int, window: int) -> DataFrame:
-    """The runs of window starts, from ``start`` to ``stop``, whose anchor of ``length`` repeats.
+    """The runs of window starts, from ``start`` to ``stop``, that occur earlier or are open.
 
-    At the full length every window is its own anchor and gets a second hash as a ``check``, and
-    its earliest occurrence does not count.
+    Windows that share an anchor of ``length`` are compared together, by the sums of their two
+    hashes. At the full length every window is its own anchor, so none stays open.
     """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -110,7 +101,7 @@ def _repeated_windows(passages: DataFrame, length: int, window: int) -> DataFram
             hashes = words.hashes()
             short = window_hashes(hashes, length)
             anchors = window_minima(short, window - length + 1)
-            # An anchor that occurs again within reach starts a new run, so that it counts twice.
+            # An anchor that recurs within reach starts a new run, so no run has equal windows.
             is_new = changes(anchors) | (short[window - length :] == anchors)
             starts, stops = runs(window_starts(words.offsets, window), np.flatnonzero(is_new))
             rows = row_of(starts, words.offsets)
@@ -119,17 +110,20 @@ def _repeated_windows(passages: DataFrame, length: int, window: int) -> DataFram
                 found[name] = batch[name].to_numpy()[rows]
             found["start"] = starts - words.offsets[rows]
             found["stop"] = stops - words.offsets[rows]
-            found["hash"] = anchors[starts].view(np.int64)
-            if length == window:
-                found["check"] = window_hashes(mix(hashes), window)[starts].view(np.int64)
+            if length < window:
+                found["anchor"] = anchors[starts].view(np.int64)
+            for name, seeds in (("hash", hashes), ("check", mix(hashes))):
+                sums = offsets_of(window_hashes(seeds, window).view(np.int64))
+                found[name] = sums[stops] - sums[starts]
             yield found
 
-    return repeated_runs(passages, find, spare_first=length == window)
+    return repeated_runs(passages, find, spare_first=True, anchored=length < window)
 
 
-def _narrowed(passages: DataFrame, repeated: DataFrame, window: int) -> DataFrame:
-    """A new passage for each run of ``repeated`` windows."""
+def _narrowed(passages: DataFrame, undecided: DataFrame, window: int) -> DataFrame:
+    """A new passage for each run of ``undecided`` windows."""
 
+    @reading_first
     def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
             words = Words.split(*flat_bytes(batch["text"]))
@@ -145,20 +139,24 @@ def _narrowed(passages: DataFrame, repeated: DataFrame, window: int) -> DataFram
             )
 
     spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-    joined = passages.join(repeated.groupBy(*PASSAGE).agg(spans).hint("merge"), PASSAGE)
+    joined = passages.join(undecided.groupBy(*PASSAGE).agg(spans).hint("merge"), PASSAGE)
     return joined.mapInArrow(narrow, f"{PASSAGE_COLUMNS}, stop long, text binary")
 
 
 def _cut(spans: Column) -> Column:
     @F.arrow_udf(f"text string, n_words long, n_removed long, removed_spans {SPANS}")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        slices = text_slices(texts, _BATCH_BYTES)
-        return pa.concat_arrays([_cut_words(texts[rows], spans[rows]) for rows in slices])
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        parts = (
+            _cut_words(texts[rows], spans[rows])
+            for texts, spans in batches
+            for rows in text_slices(texts, _BATCH_BYTES)
+        )
+        return (part.to_struct_array() for part in spooled(parts))
 
     return cut(F.col("text").cast("string"), spans)
 
 
-def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.RecordBatch:
     """Remove each run of words together with the white space that follows it."""
     data, offsets = flat_bytes(texts.fill_null(""))
     words = Words.split(data, offsets)
@@ -173,4 +171,4 @@ def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
         "n_removed": np.diff(offsets_of(is_removed)[words.offsets]),
         "removed_spans": span_lists(starts, stops, words.offsets),
     }
-    return pa.record_batch(columns).to_struct_array()
+    return pa.record_batch(columns)
