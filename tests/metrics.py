@@ -27,6 +27,11 @@ def measured(job: Callable[[], DataFrame], operator: str, metric: str) -> list[i
     return values
 
 
+def scanned(job: Callable[[], DataFrame]) -> list[int]:
+    """The number of rows that each of the job's Parquet scans reads."""
+    return measured(job, "Scan parquet ", "numOutputRows")
+
+
 def _nodes(plan) -> Iterator:
     yield plan
     if plan.nodeName() == "AdaptiveSparkPlan":

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import odd_shop
+from tests.metrics import scanned
 from tests.support import STATEMENTS, assert_matches_sql, rows, sorted_rows, write_shop
 from tillworks.operators import cooccurrence
 from tillworks.operators.controls import count_differing_rows
@@ -181,6 +182,32 @@ def test_a_small_upsert_only_scans_the_stored_table(spark, set_conf, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def test_a_large_upsert_reads_each_side_once(spark, like_a_cluster):
+    target = materialize(spark.range(1000).selectExpr("id", "id AS value", "1 AS sent"))
+    updates = materialize(spark.range(900, 1200).selectExpr("id", "0L AS value", "2 AS sent"))
+    assert sorted(scanned(lambda: upsert(target, updates, "id", ["sent"]))) == [300, 1000]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small", "large"])
+def test_upsert_with_null_and_repeated_keys(spark, set_conf, broadcast_limit):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    stored = [(None, None, None), (1, "a", None), (1, "b", 9), (2, None, 1), (3, "c", 1)]
+    offered = [(None, "n", 5), (1, "x", 5), (2, None, 5), (3, None, 5), (4, None, None)]
+    target, updates = (
+        materialize(small_frame(spark, table, "id int, value string, sent int"))
+        for table in (stored, offered)
+    )
+    assert sorted_rows(upsert(target, updates, "id", ["sent"])) == [
+        (None, None, None, "UNCHANGED"),
+        (None, "n", 5, "INSERTED"),
+        (1, "b", 9, "UNCHANGED"),
+        (1, "x", 5, "UPDATED"),
+        (2, None, 5, "UNCHANGED"),
+        (3, None, 5, "UPDATED"),
+        (4, None, None, "INSERTED"),
+    ]
+
+
 def test_frequent_sets_match_enumeration(spark):
     rng = random.Random(6)
     baskets = [{0, *rng.sample(range(-3, 12), rng.randrange(8))} for _ in range(120)]

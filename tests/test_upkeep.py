@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import odd_shop
+from tests.metrics import scanned
 from tests.support import STATEMENTS, add_file, assert_matches_sql, query, sorted_rows, write_shop
 from tillworks.functions.dates import order_month
 from tillworks.operators.frames import small_frame
@@ -151,6 +152,43 @@ def test_upkeep_survives_a_stop_and_can_be_repeated(spark, data, target, monkeyp
         )
 
 
+@pytest.mark.parametrize("months", [[7], [7, 8, 9]], ids=["one run", "three runs"])
+def test_upkeep_sums_the_lines_once(spark, tmp_path, like_a_cluster, months):
+    lines = [(line, line % 5, 1, 1, "1.00") for line in range(77)]
+    messages = [(month, f"2025-0{month}-01 00:00:00", 1, 1, "2025-01-01", 9) for month in months]
+    orders = [(order, 1, "2025-01-01", 9) for order in range(5)]
+    data = write_shop(tmp_path, orders=orders, order_items=lines, incoming_orders=messages)
+    # The other scan copies them into the new warehouse.
+    assert scanned(lambda: warehouse_upkeep(spark, data)).count(len(lines)) == 2
+
+
+def test_later_runs_repair_and_audit_odd_orders(spark, tmp_path, target):
+    # Made up for the test: a null id, a repeated id, a null total and a sum that is too large.
+    day, july, august = "2025-01-01", "2025-07-01 00:00:00", "2025-08-01 00:00:00"
+    stored = [(None, 1), (1, 1), (1, 2), (2, None), (3, 3), (4, 4)]
+    sold = [(None, 1, 7), (1, 2, 5), (2, 1, 20), (3, 2**31 - 1, 999), (4, 1, 40), (5, 1, 50)]
+    sent = [(august, 4, 41), (july, 4, 42), (july, 1, 11), (july, 3, 33), (july, 5, 55)]
+    sent += [(july, 6, 66), (july, None, 77), (july, 2, None)]
+    data = write_shop(
+        tmp_path / "data",
+        orders=[(order, 1, day, total) for order, total in stored],
+        order_items=[(n, order, 1, *amount) for n, (order, *amount) in enumerate(sold)],
+        incoming_orders=[(n, at, key, 1, day, total) for n, (at, key, total) in enumerate(sent)],
+    )
+    warehouse_upkeep(spark, data, target)
+    warehouse = Warehouse(spark, target)
+    totals = sorted_rows(warehouse.read("orders").select("id", "total_amount"))
+    assert totals == [(None, 1), (1, 10), (1, 10), (2, 20), (3, 33), (4, 40), (5, 50), (6, 66)]
+    audit = sorted_rows(warehouse.read("order_total_audit").select("order_id", "old_total"))
+    assert audit == [(1, 1), (1, 2), (1, 11), (1, 11), (4, 41), (5, 55)]
+    assert_summary_is_fresh(spark, target)
+
+    # Lines that are added afterwards count the next time, though no message names their order.
+    warehouse.append("order_items", warehouse.read("order_items").where("order_id = 2"))
+    warehouse_upkeep(spark, data, target)
+    assert Warehouse(spark, target).read("orders").where("id = 2").first().total_amount == 40
+
+
 def test_an_interrupted_intake_is_finished_and_adds_nobody_twice(spark, data, target, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Warehouse, "append", stop)

@@ -76,6 +76,11 @@ def spread(rows: DataFrame, *row_key: str) -> DataFrame:
     return rows.repartition(cores, *row_key)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the tables behind ``rows`` are within the session's limit for a broadcast join."""
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
     """Add a column so that later filters use its value instead of computing it again.
 

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import fits_broadcast
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key. Tasks reduce their own rows first, so a hot key costs nothing."""
@@ -40,7 +42,8 @@ def upsert(target: DataFrame, updates: DataFrame, key: str, order_by: Sequence[s
     Both sides must have each key at most once; a row of ``target`` with a null order is older than
     any update. The result has the columns of ``target`` and ``action``, which is INSERTED, UPDATED
     or UNCHANGED. Pass materialized updates: when Spark sees that they are few, it broadcasts them
-    and only scans the target, which a full outer join would not allow.
+    and only scans the target, which a full outer join would not allow. Larger updates do take
+    that join, which reads and shuffles each side once.
     """
     others = [column for column in target.columns if column != key]
     values = [column for column in others if column not in order_by]
@@ -48,15 +51,21 @@ def upsert(target: DataFrame, updates: DataFrame, key: str, order_by: Sequence[s
     def offered(columns: Sequence[str]) -> Column:
         return F.struct(*(f"_new.{column}" for column in columns))
 
+    stored = target.withColumn("_stored", F.lit(True))
+    offers = updates.select(key, F.struct(*others).alias("_new"))
+    if fits_broadcast(updates):
+        matched = target.select(key).join(updates, key, "left_semi")
+        new = offers.join(matched, key, "left_anti")
+        paired = stored.join(offers, key, "left").unionByName(new, allowMissingColumns=True)
+    else:
+        paired = stored.join(offers, key, "full")
+
+    is_new = F.col("_stored").isNull()
     is_later = F.col("_new").isNotNull() & (offered(order_by) > F.struct(*order_by))
     differs = offered(values) != F.struct(*values)
-    action = F.when(is_later & differs, "UPDATED").otherwise("UNCHANGED")
-    merged = F.when(is_later, F.col("_new")).otherwise(F.struct(*others))
-    known = (
-        target.join(updates.select(key, F.struct(*others).alias("_new")), key, "left")
-        .select(key, merged.alias("merged"), action.alias("action"))
-        .select(key, "merged.*", "action")
-    )
-    matched = target.select(key).join(updates, key, "left_semi")
-    new = updates.join(matched, key, "left_anti")
-    return known.union(new.select(key, *others, F.lit("INSERTED")))
+    action = F.when(is_new, "INSERTED").when(is_later & differs, "UPDATED").otherwise("UNCHANGED")
+    merged = [
+        F.when(is_new | is_later, F.col(f"_new.{column}")).otherwise(F.col(column)).alias(column)
+        for column in others
+    ]
+    return paired.select(key, *merged, action.alias("action"))

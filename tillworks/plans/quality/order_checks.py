@@ -15,9 +15,13 @@ _HEADER = ["user_id", "order_date", "total_amount"]
 _LINE = ["product_id", "quantity", "unit_price"]
 
 
-def with_line_total(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``line_total``, the exact sum of each order's lines, null for an order without any."""
-    totals = lines.groupBy("order_id").agg(money_sum(line_revenue()).alias("line_total"))
+def line_totals(lines: DataFrame) -> DataFrame:
+    """Each ``order_id`` that has lines, with ``line_total``, their exact sum."""
+    return lines.groupBy("order_id").agg(money_sum(line_revenue()).alias("line_total"))
+
+
+def with_line_total(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add each order's ``line_total`` from the ``line_totals``, null for an order without lines."""
     return orders.join(totals, "order_id", "left")
 
 
@@ -28,7 +32,7 @@ def reconciliation_by_month(spark: SparkSession, source: Source) -> DataFrame:
     gap = header_total - F.col("line_total")
     no_lines = F.col("line_total").isNull()
     return (
-        with_line_total(shop.orders, shop.lines)
+        with_line_total(shop.orders, line_totals(shop.lines))
         .groupBy(order_month())
         .agg(
             F.count("*").alias("order_count"),

@@ -10,7 +10,7 @@ from tillworks.functions.money import money_sum_or_zero
 from tillworks.operators.frames import small_frame
 from tillworks.operators.merge import earliest_per_key, replace_keys, upsert
 from tillworks.operators.sales_totals import adjust_totals, sales_totals
-from tillworks.plans.quality.order_checks import with_line_total
+from tillworks.plans.quality.order_checks import line_totals, with_line_total
 from tillworks.schema import MONEY_SUM, ORDER_ITEMS, ORDER_TOTAL, ORDERS, SENT_COLUMNS, SENT_ORDER
 from tillworks.sources.messages import current_order_versions, distinct_messages
 from tillworks.sources.shop import Shop, Source
@@ -87,7 +87,8 @@ def order_total_repair(
     shop = Shop(spark, source)
     warehouse = Warehouse(spark, target_dir)
     orders = shop.kept_in(warehouse, ORDERS.name, SENT_COLUMNS)
-    release, changes = stage_repair(warehouse, orders, shop.kept_in(warehouse, ORDER_ITEMS.name))
+    totals = correct_totals(shop.kept_in(warehouse, ORDER_ITEMS.name))
+    release, changes = stage_repair(warehouse, with_correct_total(orders, totals))
     warehouse.publish(release)
     return changes
 
@@ -136,20 +137,42 @@ def monthly_sales_refresh(
     )
 
 
-def merged_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``orders`` and their sent order with the last complete message of each id upserted."""
-    return upsert(orders, materialize(current_order_versions(deliveries)), "id", SENT_ORDER)
+def merged_orders(
+    orders: DataFrame, deliveries: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
+    """``orders`` and their sent order with the last complete message of each id upserted.
+
+    For ``orders`` that have a ``line_total``, pass the ``totals`` that give the messages theirs.
+    Joining those to the merged rows instead would shuffle all of them a second time.
+    """
+    updates = materialize(current_order_versions(deliveries))
+    if totals is not None:
+        # Spark cannot tell the size of this join's result, and would hash the stored orders.
+        updates = with_correct_total(updates, totals).hint("merge")
+    return upsert(orders, updates, "id", SENT_ORDER)
+
+
+def correct_totals(lines: DataFrame) -> DataFrame:
+    """The ``line_totals`` in the type of an order's total, null where they are too large for it."""
+    return line_totals(lines).withColumn("line_total", F.col("line_total").try_cast(ORDER_TOTAL))
 
 
-def stage_repair(
-    warehouse: Warehouse, orders: DataFrame, lines: DataFrame
-) -> tuple[dict[str, Version], DataFrame]:
-    """The release of ``orders`` with repaired totals and of the longer audit, and the changes."""
-    repaired = with_line_total(orders.withColumnRenamed("id", "order_id"), lines).select(
-        F.col("order_id").alias("id"),
+def with_correct_total(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``line_total`` from the ``correct_totals`` to orders with their stored column names."""
+    joined = with_line_total(orders.withColumnRenamed("id", "order_id"), totals)
+    return joined.withColumnRenamed("order_id", "id")
+
+
+def stage_repair(warehouse: Warehouse, orders: DataFrame) -> tuple[dict[str, Version], DataFrame]:
+    """The release of ``orders`` with repaired totals and of the longer audit, and the changes.
+
+    An order's ``line_total`` becomes its total, unless it is null.
+    """
+    repaired = orders.select(
+        "id",
         "user_id",
         "order_date",
-        F.coalesce(F.col("line_total").try_cast(ORDER_TOTAL), "total_amount").alias("total_amount"),
+        F.coalesce("line_total", "total_amount").alias("total_amount"),
         F.col("total_amount").alias("old_total"),
         *SENT_ORDER,
     )

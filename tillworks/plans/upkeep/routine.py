@@ -12,10 +12,18 @@ from tillworks.operators.controls import control_totals
 from tillworks.operators.frames import union_all
 from tillworks.operators.sales_totals import sales_totals
 from tillworks.plans.loading.enrichment import merged_details
-from tillworks.plans.upkeep.orders import MONTHLY_SALES, merged_orders, stage_repair, stage_summary
+from tillworks.plans.upkeep.orders import (
+    MONTHLY_SALES,
+    correct_totals,
+    merged_orders,
+    stage_repair,
+    stage_summary,
+    with_correct_total,
+)
 from tillworks.schema import (
     ARRIVAL_COLUMNS,
     ORDER_ITEMS,
+    ORDER_TOTAL,
     ORDERS,
     PRODUCT_DETAILS,
     PRODUCTS,
@@ -24,20 +32,36 @@ from tillworks.schema import (
 from tillworks.session import map_concurrently
 from tillworks.sources.feed import valid_readings
 from tillworks.sources.shop import Shop, Source
-from tillworks.storage.scratch import scratch_scope
+from tillworks.storage.scratch import materialize, releasing_scratch, scratch_scope
 from tillworks.storage.warehouse import Version, Warehouse
 
 
-def keep_current(warehouse: Warehouse, deliveries: DataFrame, responses: DataFrame) -> None:
+def keep_current(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    responses: DataFrame,
+    totals: DataFrame | None = None,
+    repaired: bool = False,
+) -> None:
     """One run: merge order messages and feed pages, repair the totals and renew the summary.
 
     All tables change in one step. Stored rows remember when they were sent or fetched, so runs may
     come in any order and be repeated.
+
+    Runs that directly follow one another can share ``totals``, the ``correct_totals`` of the stored
+    lines. After the first of them the stored orders are ``repaired``, and only the messages' totals
+    still need a look.
     """
+    if totals is None:
+        totals = correct_totals(warehouse.read(ORDER_ITEMS.name))
 
     def stage_orders() -> dict[str, Version]:
-        merged = merged_orders(warehouse.read(ORDERS.name, SENT_COLUMNS), deliveries)
-        release, _ = stage_repair(warehouse, merged, warehouse.read(ORDER_ITEMS.name))
+        orders = warehouse.read(ORDERS.name, SENT_COLUMNS)
+        if repaired:
+            orders = orders.withColumn("line_total", F.lit(None).cast(ORDER_TOTAL))
+        else:
+            orders = with_correct_total(orders, totals)
+        release, _ = stage_repair(warehouse, merged_orders(orders, deliveries, totals))
         summary = sales_totals(warehouse.read_version(release[ORDERS.name]), order_month())
         return release | stage_summary(warehouse, release[ORDERS.name], summary)
 
@@ -53,6 +77,7 @@ def keep_current(warehouse: Warehouse, deliveries: DataFrame, responses: DataFra
     warehouse.publish(done[stage_orders] | done[stage_details])
 
 
+@releasing_scratch
 def warehouse_upkeep(
     spark: SparkSession, source: Source, target_dir: str | None = None
 ) -> DataFrame:
@@ -68,10 +93,14 @@ def warehouse_upkeep(
     deliveries, responses = shop.table("incoming_orders"), shop.table("feed_pages")
     months = deliveries.select(_month("sent_at")).union(responses.select(_month("fetched_at")))
     newest_first = sorted((row.month for row in months.dropna().distinct().collect()), reverse=True)
+    # No run changes the lines, so they are summed once for all runs.
+    totals = correct_totals(warehouse.read(ORDER_ITEMS.name))
+    if len(newest_first) > 1:
+        totals = materialize(totals)
     # Without any input, one run still repairs the totals and stores the summary.
     for month in newest_first or [None]:
         shares = _in_month(deliveries, "sent_at", month), _in_month(responses, "fetched_at", month)
-        keep_current(warehouse, *shares)
+        keep_current(warehouse, *shares, totals, repaired=month in newest_first[1:])
     return _stored_state(warehouse)
 
 
