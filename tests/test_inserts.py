@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tests.made_up import BROKEN_FILES, SOUND_EXPORT
+from tests.metrics import measured, scanned
 from tests.support import export_lines, query, sample_data, sorted_rows, write_shop
 from tillworks.operators.frames import small_frame
 from tillworks.plain_sql import with_parts
@@ -122,3 +123,57 @@ def test_one_table_alone_with_defaults_automatic_ids_and_a_stop(spark, tmp_path,
     # The same rows again add nothing, but another row at a known place is a new one.
     insert_rows(warehouse, {"order_items": lines.fillna({"quantity": 3})})
     assert sorted_rows(warehouse.read("order_items").select("id", "quantity")) == [(1, 2), (2, 3)]
+
+
+@pytest.fixture
+def insert_orders(spark, tmp_path, like_a_cluster):
+    """A job that offers 500 orders: 300 ids, some repeated or stored, and one without an id."""
+    values = ["1L AS user_id", "DATE '2025-01-01' AS order_date", "5.00 AS total_amount"]
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace({"orders": spark.range(1, 100).selectExpr("id", *values)})
+    place = ["1L AS file_id", "id AS line_no"]
+    offered = spark.range(500).selectExpr(*place, "if(id = 0, NULL, id % 300 + 1) AS id", *values)
+
+    def job():
+        insert_rows(warehouse, {"orders": offered})
+        return warehouse.read("orders")
+
+    return job
+
+
+def test_offered_rows_are_read_twice_for_their_keys_and_once_per_output(insert_orders):
+    assert scanned(insert_orders).count(500) == 5
+
+
+def test_offered_rows_are_shuffled_once_for_their_keys(insert_orders):
+    shuffled = measured(insert_orders, "Exchange", "shuffleRecordsWritten")
+    # The other large shuffle has only the keys and their places.
+    assert sum(count > 300 for count in shuffled) == 2
+
+
+def test_null_and_repeated_ids_and_rows_that_come_twice(spark, tmp_path, like_a_cluster):
+    columns = "id long, slug string, name string"
+    stored = [(None, None, "x"), (1, "a", "x"), (1, "b", "x")]
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace({"categories": small_frame(spark, stored, columns)})
+    offered = [(1, 1, "c"), (2, 1, None), (3, 2, None), (4, 2, "d"), (4, 2, "d"), (5, 2, "e")]
+    offered += [(6, 99, "Á"), (7, None, "e"), (8, 0, "E"), (9, 0, "f")]
+    rows = small_frame(
+        spark, [(1, *row, "x") for row in offered], f"file_id long, line_no long, {columns}"
+    )
+    insert_rows(warehouse, {"categories": rows})
+    assert sorted_rows(warehouse.read("insert_outcomes").drop("file_id", "table_name")) == [
+        *[(1, "KEY_TAKEN", None)] * 2,
+        *[(2, "NULL_VALUE", None)] * 2,
+        (3, "NULL_VALUE", None),
+        *[(4, "ADDED", None)] * 2,
+        (5, "KEY_TAKEN", None),
+        (6, "UNIQUE_TAKEN", None),
+        (7, "ADDED", 3),
+        (8, "UNIQUE_TAKEN", None),
+        (9, "ADDED", 4),
+    ]
+    insert_rows(warehouse, {"categories": rows.limit(0)})
+    added = warehouse.read("categories").where("id > 1").drop("name")
+    assert sorted_rows(added) == [(2, "d"), (2, "d"), (3, "e"), (4, "f")]
+    assert warehouse.read("insert_quarantine").count() == 8

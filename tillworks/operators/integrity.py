@@ -67,34 +67,35 @@ def refuse_repeats(
     order_by: Sequence[str],
     reason: Column,
     within: Sequence[str] = (),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Give ``reason`` to each row whose value in ``column`` an earlier row already holds.
+    """Give ``reason`` to each row whose value in ``column`` an earlier or a ``stored`` row holds.
 
-    Rows with a null value, or whose ``reason`` column is already filled, take no part. Only the
-    values that repeat are joined back, and those are usually few.
+    Rows with a null value, or whose ``reason`` column is already filled, take no part. The values
+    are judged on their own, and only those that repeat or are stored are joined back.
     """
     key = [*within, "_compared"]
-    position = F.struct(*order_by)
-    takes_part = F.col("reason").isNull() & F.col(column).isNotNull()
-    keyed = rows.where(takes_part).withColumn("_compared", compared(rows, column))
-    first_holders = (
-        keyed.groupBy(*key)
-        .agg(F.min(position).alias("_first"), F.count("*").alias("_holders"))
-        .where(F.col("_holders") > 1)
+    position = F.when(F.col("reason").isNull(), F.struct(*order_by))
+    keyed = rows.withColumn("_compared", compared(rows, column))
+    values = (
+        keyed.where(F.col(column).isNotNull())
+        .groupBy(*key)
+        .agg(F.min(position).alias("_first"), F.count(position).alias("_holders"))
     )
-    outcome = F.when(position > F.col("_first"), reason)
-    assessed = lookup(keyed, first_holders, key, "left").withColumn("reason", outcome)
-    return assessed.select(rows.columns).union(rows.where(~takes_part))
+    if stored is None:
+        values = values.withColumn("_held", F.lit(False))
+    else:
+        values = with_presence(values, "_compared", stored, column, "_held")
+    contested = values.where("_held OR _holders > 1")
+    outcome = F.coalesce("reason", F.when(F.col("_held") | (position > F.col("_first")), reason))
+    return lookup(keyed, contested, key, "left").withColumn("reason", outcome).select(rows.columns)
 
 
 def refuse_taken(
     rows: DataFrame, stored: DataFrame, column: str, order_by: Sequence[str], reason: str
 ) -> DataFrame:
-    """Like ``refuse_repeats``, but also for the values that a ``stored`` row holds."""
-    assessed = refuse_repeats(rows, column, order_by, F.lit(reason))
-    held = with_presence(assessed, column, stored, column, "_held")
-    outcome = F.coalesce("reason", F.when(F.col("_held"), reason))
-    return held.withColumn("reason", outcome).drop("_held")
+    """Refuse the rows that would repeat a value in ``column`` if they were added to ``stored``."""
+    return refuse_repeats(rows, column, order_by, F.lit(reason), stored=stored)
 
 
 def with_presence(
@@ -124,7 +125,8 @@ def assign_ids(rows: DataFrame, order_by: Sequence[str], above: int) -> DataFram
 
     The added column ``assigned`` says which rows got a new id.
     """
-    wants_id = F.coalesce("id", F.lit(0)) == 0
+    # Unlike a coalesce, this test reaches Parquet, which skips the files without such rows.
+    wants_id = F.col("id").isNull() | (F.col("id") == 0)
     numbered = in_order(rows.where(wants_id), order_by).with_columns(_earlier=SumBefore(F.lit(1)))
     new_id = F.col("_earlier") + 1 + above
     assigned = numbered.rows.withColumns({"id": new_id, "assigned": F.lit(True)}).drop("_earlier")

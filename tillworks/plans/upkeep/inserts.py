@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.coercion import from_text
@@ -70,7 +70,10 @@ def insert_rows(
             versions |= map_concurrently(warehouse.spark, stage, ready)
             pending.done(*ready)
         decided = union_all(decisions)
-        logs = {OUTCOMES: decided.drop("offered"), QUARANTINE: decided.where("outcome <> 'ADDED'")}
+        logs = {
+            OUTCOMES: decided.drop("offered").fillna({"outcome": "ADDED"}),
+            QUARANTINE: decided.where("outcome <> 'ADDED'"),
+        }
         staged = {name: warehouse.stage_append(name, logs[name], ["digest"]) for name in logs}
     warehouse.publish(staged | {name: versions[name] for name in offered})
 
@@ -148,19 +151,32 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _decide(table: Table, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Check the keys and hand out ids; return the rows to add, and the outcomes of all rows."""
-    rows = materialize(refuse_taken(rows, stored, table.key.name, FILE_ORDER, "KEY_TAKEN"))
+    """Check the keys and hand out ids; return the rows to add, and the outcomes of all rows.
+
+    The ``outcome`` is null for a row that is added.
+    """
+    rows = refuse_taken(rows, stored, table.key.name, FILE_ORDER, "KEY_TAKEN")
     if table.unique:
-        rows = materialize(refuse_taken(rows, stored, table.unique, FILE_ORDER, "UNIQUE_TAKEN"))
-    added = rows.where("reason IS NULL").select(*FILE_ORDER, "digest", *table.columns)
-    new_id = F.lit(None).cast("bigint")
-    if table.key.name == "id" and not added.where("id IS NULL").isEmpty():
-        added = assign_ids(added, FILE_ORDER, highest_id(stored, added))
-        new_id = F.when(F.col("assigned"), F.col("id"))
+        rows = refuse_taken(materialize(rows), stored, table.unique, FILE_ORDER, "UNIQUE_TAKEN")
+
+    is_added = F.col("reason").isNull()
+    own_id = F.col("id") if table.key.name == "id" else F.lit(0)
+    wants_id = is_added & own_id.isNull()
+    # What the numbering needs to know is noted while the rows are written.
+    ids = Observation()
+    wanted, highest = F.bool_or(wants_id), F.max(F.when(is_added, own_id))
+    rows = materialize(rows.observe(ids, wanted.alias("wanted"), highest.alias("highest")))
 
+    added = rows.where(is_added).select(*FILE_ORDER, "digest", *table.columns)
     place = [*FILE_ORDER, F.lit(table.name).alias("table_name"), "digest"]
-    accepted = added.select(*place, F.lit("ADDED").alias("outcome"), new_id.alias("new_id"))
-    refused = rows.where("reason IS NOT NULL").select(
-        *place, F.col("reason").alias("outcome"), F.to_json("offered").alias("offered")
+    decided = rows.where(~wants_id).select(
+        *place,
+        F.col("reason").alias("outcome"),
+        F.lit(None).cast("bigint").alias("new_id"),
+        F.to_json("offered").alias("offered"),
     )
-    return added, accepted.unionByName(refused, allowMissingColumns=True)
+    if ids.get["wanted"]:
+        added = assign_ids(added, FILE_ORDER, max(highest_id(stored), ids.get["highest"] or 0))
+        numbered = added.where("assigned").select(*place, F.col("id").alias("new_id"))
+        decided = decided.unionByName(numbered, allowMissingColumns=True)
+    return added, decided
