@@ -63,3 +63,19 @@ def test_the_profile_equals_counting_each_column(spark, tmp_path):
             shown = map(str, (values[0], values[-1], top)) if values else [None] * 3
             expected.append((name, column, len(values), len(set(values)), *shown, top_count))
     assert sorted_rows(warehouse_column_profile(spark, data)) == sorted(expected)
+
+
+def test_the_profile_of_nulls_repeated_rows_and_extreme_values(spark, tmp_path):
+    lowest, highest = -(2**63), 2**63 - 1
+    orders = [(lowest, None, "0001-01-01", "-0.05")] * 2 + [(highest, None, None, "9999999999.99")]
+    categories = [(9, None, ""), (10, "a", ""), (None, "B", None)]
+    data = write_shop(tmp_path, orders=orders, categories=categories)
+    assert sorted_rows(warehouse_column_profile(spark, data).where("row_count > 0")) == [
+        ("categories", "id", 3, 3, None, "10", None, 1),
+        ("categories", "name", 3, 2, None, "", "", 2),
+        ("categories", "slug", 3, 3, None, "a", None, 1),
+        ("orders", "id", 3, 2, str(lowest), str(highest), str(lowest), 2),
+        ("orders", "order_date", 3, 2, None, "0001-01-01", "0001-01-01", 2),
+        ("orders", "total_amount", 3, 2, "-0.05", "9999999999.99", "-0.05", 2),
+        ("orders", "user_id", 3, 1, None, None, None, 3),
+    ]

@@ -42,6 +42,13 @@ def test_order_lines_are_shuffled_twice_for_the_fact_table(spark, data, like_a_c
     assert shuffled("sales_fact_build", spark, data).count(N_LINES) == 2
 
 
+def test_the_profile_counts_numbers_without_their_text(spark, tmp_path):
+    lines = f"SELECT n, 1, 1, 1, 1 FROM range({N_LINES}) AS t(n)"
+    data = generate_shop(tmp_path, order_items=lines)
+    job = partial(all_jobs()["warehouse_column_profile"], spark, data)
+    assert max(measured(job, "Exchange", "dataSize")) < 40 * N_LINES
+
+
 def test_an_input_split_of_exports_is_not_sorted_in_one_task(spark, tmp_path, capsys):
     lines = """
         SELECT export_no, n, export_no, 'categories',

warehouse_column_profile: count numbers without their text

Symptom: warehouse_column_profile spilled on large tables, because every distinct value was held with its table name, column name and text, and all of them were then sorted.
Evidence: At ten times sf0.1 a task held up to 252 MB; in a local run on a copy at 100 times with a hot product, the scan stage held 537 MB in a task and spilled 423 MB.
Fix: Count numbers and dates as a column number and a whole number, apart from the text columns; reduce equally common values to one row before the aggregate that sorts, and turn only the shown values into text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 476 s, shuffle 1.50 -> 0.89 GB, spill 0.53 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 4140 -> 1860 s, shuffle 8.51 -> 5.37 GB, spill 5.37 -> 0.15 GB, read 3.72 -> 3.73 GB, longest task 45 -> 24 s, peak JVM execution memory of a task 1510 -> 772 MB; with hot keys, at 1 GB of input CPU 849 -> 471 s, shuffle 1.49 -> 0.88 GB, spill 0.52 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 973 -> 638 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from decimal import Decimal
 from functools import partial
 from graphlib import TopologicalSorter
 
@@ -29,6 +31,10 @@ _IMPLAUSIBLE = {
     "order_items": {"no_quantity": "quantity = 0", "no_price": "unit_price <= 0"},
 }
 
+# A profile names a column by its place in this list, which keeps the keys that it counts narrow.
+_COLUMNS = [(name, field) for name, table in TABLES.items() for field in table.fields]
+_SHOWN_VALUES = ("lowest", "highest", "top_value")
+
 
 def table_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows of each of the eight tables, marking the empty ones."""
@@ -39,32 +45,17 @@ def warehouse_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each column's range, distinct values and commonest value, to show placeholders and skew.
 
     Values are compared exactly and returned as text; of equally common ones the lowest is shown.
-    Each table is scanned once, and its tasks count their own values before anything is shuffled.
+    Each column is read once, and tasks count their own values before anything is shuffled. Numbers
+    and dates are counted as whole numbers, and only those that are shown become text.
     """
-    shop, column = Shop(spark, source), ["table_name", "column_name"]
-    cells = union_all(
-        shop.table(name).selectExpr(
-            f"'{name}' AS table_name", f"inline(array({', '.join(map(_cell, table.fields))}))"
-        )
-        for name, table in TABLES.items()
-    )
-    value = F.struct("number", "text")
-    profiles = (
-        cells.groupBy(*column, "number", "text")
-        .count()
-        .groupBy(column)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_values"),
-            F.min(value)["text"].alias("lowest"),
-            F.max(value)["text"].alias("highest"),
-            F.min_by("text", F.struct(-F.col("count"), value)).alias("top_value"),
-            F.max("count").alias("top_count"),
-        )
-    )
-    declared = [(name, own) for name, table in TABLES.items() for own in table.columns]
-    columns = small_frame(spark, declared, "table_name string, column_name string")
-    return columns.join(profiles, column, "left").fillna(0)
+    shop = Shop(spark, source)
+    tables = {name: shop.table(name) for name in TABLES}
+    texts = _profiles(_cells(tables, lambda field: field.type == TEXT))
+    numbers = _profiles(_cells(tables, lambda field: field.type != TEXT))
+    numbers = numbers.withColumns({name: F.expr(_as_text(name)) for name in _SHOWN_VALUES})
+    declared = [(place, name, field.name) for place, (name, field) in enumerate(_COLUMNS)]
+    columns = small_frame(spark, declared, "column_no int, table_name string, column_name string")
+    return columns.join(texts.union(numbers), "column_no", "left").drop("column_no").fillna(0)
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,13 +121,57 @@ def orphan_cascade(spark: SparkSession, source: Source, target_dir: str | None =
     )
 
 
-def _cell(field: Field) -> str:
-    """A value as ``text``, with the whole ``number`` that orders it if it is not text itself."""
-    number = {TEXT: "NULL", DATE: f"unix_date({field.name})"}.get(field.type, field.name)
+def _cells(tables: Mapping[str, DataFrame], wanted: Callable[[Field], bool]) -> DataFrame:
+    """One row with ``column_no`` and ``value`` for each value in the ``wanted`` columns."""
+    parts = []
+    for name, rows in tables.items():
+        if cells := [_cell(name, field) for field in TABLES[name].fields if wanted(field)]:
+            parts.append(rows.selectExpr(f"inline(array({', '.join(cells)}))"))
+    return union_all(parts)
+
+
+def _cell(table_name: str, field: Field) -> str:
+    """A column's ``value``: text as it is, anything else as the whole number that orders it."""
     if isinstance(field.type, DecimalType):
-        number += f" * {10**field.type.scale}"
-    value = f"bigint({number}) AS number, string({field.name}) AS text"
-    return f"struct('{field.name}' AS column_name, {value})"
+        number = f"{field.name} * {10**field.type.scale}"
+    else:
+        number = f"unix_date({field.name})" if field.type == DATE else field.name
+    value = field.name if field.type == TEXT else f"bigint({number})"
+    return f"struct({_COLUMNS.index((table_name, field))} AS column_no, {value} AS value)"
+
+
+def _as_text(number: str) -> str:
+    """The text of the value that ``_cell`` turned into a whole ``number``."""
+    values = {}
+    for place, (_, field) in enumerate(_COLUMNS):
+        if field.type == DATE:
+            values[place] = f"date_from_unix_date(int({number}))"
+        elif isinstance(field.type, DecimalType):
+            values[place] = f"{number} * {Decimal(10) ** -field.type.scale:f}"
+    branches = " ".join(f"WHEN {place} THEN string({value})" for place, value in values.items())
+    return f"CASE column_no {branches} ELSE string({number}) END"
+
+
+def _profiles(cells: DataFrame) -> DataFrame:
+    """The counts and shown values of each column. Null counts as a value, and as the lowest.
+
+    Spark sorts the input of an aggregate over structs. So the equally common values of a column
+    are first reduced to one row, which leaves about the square root of its rows at most.
+    """
+    equally_common = (
+        cells.groupBy("column_no", "value")
+        .count()
+        .groupBy("column_no", "count", F.isnull("value"))
+        .agg(F.count("*").alias("tied"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    return equally_common.groupBy("column_no").agg(
+        F.sum(F.col("count") * F.col("tied")).alias("row_count"),
+        F.sum("tied").alias("distinct_values"),
+        F.min(F.struct("low"))["low"].alias("lowest"),
+        F.max("high").alias("highest"),
+        F.min_by("low", F.struct(-F.col("count"), "low")).alias("top_value"),
+        F.max("count").alias("top_count"),
+    )
 
 
 def _stage_by_fate(
